@@ -1,0 +1,65 @@
+"""Small-file access on whatever file system Spark is configured for (HDFS, object stores, local)."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through Hadoop's ``FileSystem`` with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def absolute(self) -> str:
+        """The path with its scheme, so that it means the same from any working directory."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def names(self) -> list[str]:
+        """The names of this folder's entries."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Make this file appear with its whole content at once. An existing file is never replaced."""
+        draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
+            raise FileExistsError(f"{self.path} was written by another job")
