@@ -13,7 +13,11 @@ from txnrisk.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
     session = build_session("txnrisk-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -149,7 +149,10 @@ MODELS = [
     ),
     _model(
         "RF",
-        trees=[_tree(0.5, ("amt", 100.0, 0.0, 1.0)), _tree(0.5, ("amt_vs_category_avg", 2.0, ("lat", 40.0, 0.0, 0.5), 1.0))],
+        trees=[
+            _tree(0.5, ("amt", 100.0, 0.0, 1.0)),
+            _tree(0.5, ("amt_vs_category_avg", 2.0, ("lat", 40.0, 0.0, 0.5), 1.0)),
+        ],
     ),
     _model("LR", -2.0, [0.004, 0.01, 0.0, -1e-7, 1e-11, 0.0, 0.001, -1e-11, -0.01, 0.02, 0.01, 0.005, 0.002, 0.1]),
 ]
@@ -251,7 +254,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     def file_of(size: int) -> list[dict]:
         rows = [row(number) for number in range(size)]
         names = [("a", None), (None, "a"), ("", "a"), ("a", "")]
-        twins = [transaction(amt=amt, first=first, last=last) for amt in (None, NAN, 0.0, -0.0) for first, last in names]
+        amounts = (None, NAN, 0.0, -0.0)
+        twins = [transaction(amt=amt, first=first, last=last) for amt in amounts for first, last in names]
         return [fields | {"row_no": number} for number, fields in enumerate([*rows, *rows[:20], *twins, {}])]
 
     def verdict(number: int, models: Sequence[str | None]) -> dict:
@@ -261,7 +265,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     verdicts = (verdict(number, ["GBT", "RF", "LR", "gbt", ""]) for number in range(500))
     stored = {(fields["transaction_id"], fields["model"]): fields for fields in verdicts}
-    writes = [verdict(number, ["GBT", "GBT", "RF", "RF ", "", None]) | {"write_seq": number - 9} for number in range(300)]
+    writers = ["GBT", "GBT", "RF", "RF ", "", None]
+    writes = [verdict(number, writers) | {"write_seq": number - 9} for number in range(300)]
     bodies = [*(row(number) for number in range(300)), *ODD_MESSAGES]
     alerts = [
         verdict(number, ["GBT"])
@@ -293,6 +298,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "stored_predictions": [fields for fields in stored.values() if fields["transaction_id"] is not None],
         "prediction_writes": rng.sample(writes, len(writes)) + writes[::7],
         "stored_alerts": alerts,
-        "holdout_scores": [*holdout, {"model": "one class", "is_fraud": 0, "prediction": 0.0, "probability": [0.9, 0.1]}],
+        "holdout_scores": [
+            *holdout,
+            {"model": "one class", "is_fraud": 0, "prediction": 0.0, "probability": [0.9, 0.1]},
+        ],
         "saved_models": MODELS,
     }

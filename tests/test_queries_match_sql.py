@@ -1,45 +1,56 @@
-"""Every query that has a DuckDB statement returns what that statement returns."""
+"""Every query that has a DuckDB statement returns what that statement returns.
+
+Each is run on the sample tables, on empty tables, and on odd rows in the harsh session.
+"""
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
-from txnrisk import queries
-
-MODULES = [importlib.import_module(f"{queries.__name__}.{info.name}") for info in pkgutil.iter_modules(queries.__path__)]
-STATED = {
-    name.removesuffix("_SQL").lower(): (getattr(module, name.removesuffix("_SQL").lower()), statement)
-    for module in MODULES
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
+from txnrisk.queries import all_queries
+
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 NEED_BOTH_CLASSES = ("class_weights", "training_set")
+CASES = [
+    (tables, name)
+    for tables in ("sample", "odd", "empty")
+    for name in STATEMENTS
+    if not (tables == "empty" and name in NEED_BOTH_CLASSES)
+]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, small_dir, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, small_dir), statement, small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, harsh_spark, small_dir, odd_dir, empty_dir):
+    """The selected cases, running side by side: on its own, a query on small tables leaves most cores idle."""
+    settings = {"sample": (spark, small_dir), "odd": (harsh_spark, odd_dir), "empty": (spark, empty_dir)}
 
+    def compare(tables: str, name: str) -> None:
+        session, data_dir = settings[tables]
+        assert_matches_sql(QUERIES[name](session, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_in_another_time_zone_without_broadcasts(harsh_spark, odd_dir, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(harsh_spark, odd_dir), statement, odd_dir)
+    # PySpark sets up its callbacks when the first stream starts, and that step is not thread-safe.
+    QUERIES["rejected_messages"](spark, empty_dir)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in NEED_BOTH_CLASSES])
-def test_on_empty_tables(spark, empty_dir, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, empty_dir), statement, empty_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_returns_what_its_statement_returns(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize("name", NEED_BOTH_CLASSES)
 def test_training_data_cannot_come_from_empty_tables(spark, empty_dir, name):
-    query, _ = STATED[name]
     with pytest.raises(ValueError, match="no usable training rows"):
-        query(spark, empty_dir)
+        QUERIES[name](spark, empty_dir)

@@ -14,9 +14,11 @@ from txnrisk.functions.times import calendar_date, instant
 from txnrisk.functions.values import ColumnOrName, as_column
 from txnrisk.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP
 
-_WHITE_SPACE = " \t\n\x0b\f\r"
-# A comma and blanks, then the field: an optional quoted part and whatever precedes the next comma.
-_FIELD = r',\s*+((?:"(?:[^"]++|"")*+"?+)?+[^,]*+)'
+# The types that can be inferred, in order of preference, each with its bit in a set of types.
+TYPE_BITS = {INT: 1, BIGINT: 2, DOUBLE: 4, DATE: 8, TIMESTAMP: 16}
+
+# A comma and blanks, then the field: an optional quoted part, and the rest up to its last visible character.
+_FIELD = r',\s*+((?:"(?:[^"]++|"")*+"?+)?+(?:[^,]*[^,\s])?)'
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -28,9 +30,7 @@ def is_blank(line: ColumnOrName) -> Column:
 
 def split_fields(line: ColumnOrName) -> Column:
     """The line's fields as an array, trimmed and unquoted. Empty fields are null."""
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    trimmed = F.transform(raw_fields, lambda field: F.rtrim(field, F.lit(_WHITE_SPACE)))
-    return F.transform(trimmed, _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _unquoted)
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:
@@ -45,7 +45,33 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(shape), text.try_cast(data_type.simpleString()))
 
 
-def _unquote(field: Column) -> Column:
+def fitting_types(text: Column) -> Column:
+    """The types for which ``typed_value`` would accept the text, as a sum of ``TYPE_BITS``.
+
+    Ranges are checked on a decimal, because a cast that overflows costs a Java exception, and every
+    card number overflows 32 bits.
+    """
+    whole = text.try_cast("decimal(38, 0)")
+    as_integer = (
+        F.when(whole.between(-(2**31), 2**31 - 1), _bits(INT, BIGINT, DOUBLE))
+        .when(whole.between(-(2**63), 2**63 - 1), _bits(BIGINT, DOUBLE))
+        .otherwise(_bits(DOUBLE))
+    )
+    return (
+        F.when(text >= "A", _bits())
+        .when(text.rlike(_INTEGER), as_integer)
+        .when(text.rlike(_DECIMAL), _bits(DOUBLE))
+        .when(calendar_date(text).isNotNull(), _bits(DATE))
+        .when(instant(text).isNotNull(), _bits(TIMESTAMP))
+        .otherwise(_bits())
+    )
+
+
+def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    return F.when(is_quoted, F.when(field != '""', inner)).when(field != "", field)
+
+
+def _bits(*types: DataType) -> int:
+    return sum(TYPE_BITS[data_type] for data_type in types)

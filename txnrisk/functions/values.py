@@ -42,6 +42,17 @@ def present_value(field: StructField) -> Column:
     return nan_to_null(column) if isinstance(field.dataType, (DoubleType, FloatType)) else column
 
 
+def fingerprint(*values: ColumnOrName) -> list[Column]:
+    """Two 64-bit hashes that stand in for a whole row where rows only have to be told apart.
+
+    They are a twentieth of a transaction's size to shuffle. The chance that any two of a trillion
+    different rows share them is about 1e-15. Hashing skips nulls, so their places are hashed as well.
+    """
+    columns = [as_column(value) for value in values]
+    parts = [*columns, *(column.isNull() for column in columns)]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"fingerprint_{seed}") for seed in (1, 2)]
+
+
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, or 0 where there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -47,11 +47,13 @@ def boosting_curve(transactions: DataFrame, model: FormulaModel) -> DataFrame:
     if not model.trees or LOG_ODDS_SCALE[model.name] is None:
         raise ValueError(f"{model.name} is not a boosted model")
     inputs = build_features(transactions.where(is_trainable()), model.means).withColumns(model_inputs())
-    staged = model.with_staged_scores(inputs).select(LABEL, F.posexplode_outer("staged_scores").alias("index", "raw_score"))
+    each_round = F.posexplode_outer("staged_scores").alias("index", "raw_score")
+    staged = model.with_staged_scores(inputs).select(LABEL, each_round)
     raw_score = F.col("raw_score")
     judged = staged.withColumn("prediction", verdict(model.probability_of(raw_score)))
     return judged.groupBy((F.col("index") + 1).alias("round_no")).agg(
-        *confusion_counts(LABEL, "prediction"), F.avg(log_loss(raw_score * LOG_ODDS_SCALE[model.name])).alias("log_loss")
+        *confusion_counts(LABEL, "prediction"),
+        F.avg(log_loss(raw_score * LOG_ODDS_SCALE[model.name])).alias("log_loss"),
     )
 
 

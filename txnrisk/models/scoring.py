@@ -32,13 +32,21 @@ def score_models(
     Without ``full_features``, the seven derived inputs are 0 instead of being computed. With
     ``keep_features``, the inputs that each model saw are added as the array ``features``.
     """
-    scored = with_scores(transactions, models, "_scores", full_features, keep_features)
+    return one_row_per_model(with_scores(transactions, models, "_scores", full_features, keep_features), "_scores")
+
+
+def one_row_per_model(scored: DataFrame, column: str) -> DataFrame:
+    """Unpack the array that ``with_scores`` added, and give each of its entries its ``prediction``."""
     # The array is never empty, but for a plain ``inline`` Spark would check that by scoring a second time.
-    return scored.select("*", F.inline_outer("_scores")).drop("_scores").withColumn("prediction", verdict("probability"))
+    return scored.select("*", F.inline_outer(column)).drop(column).withColumn("prediction", verdict("probability"))
 
 
 def with_scores(
-    transactions: DataFrame, models: Sequence[Model], column: str, full_features: bool = True, keep_features: bool = False
+    transactions: DataFrame,
+    models: Sequence[Model],
+    column: str,
+    full_features: bool = True,
+    keep_features: bool = False,
 ) -> DataFrame:
     """Add an array ``column`` with one (model, probability) entry per model. All else stays as it is."""
     set_aside = {f"_own_{name}": name for name in _WORK_COLUMNS if name in transactions.columns}
@@ -66,5 +74,9 @@ def holdout_rows(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Scored, labelled rows in the form that the evaluation operators read (``schemas.HOLDOUT_SCORE``)."""
     fraud = F.col("probability")
     return scored.select(
-        *keep, "model", LABEL, verdict(fraud).cast("double").alias("prediction"), F.array(1 - fraud, fraud).alias("probability")
+        *keep,
+        "model",
+        LABEL,
+        verdict(fraud).cast("double").alias("prediction"),
+        F.array(1 - fraud, fraud).alias("probability"),
     )

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.cleaning import is_trainable, unservable_reason
 from txnrisk.operators.features import CategoryMeans, build_features, drop_non_features, model_inputs
+from txnrisk.operators.keyed import row_id
 from txnrisk.schemas import LABEL
+from txnrisk.session import checkpointed
 
 TRAIN, HOLDOUT = "train", "holdout"
 CLASSES = (0, 1)
@@ -55,31 +57,36 @@ class ClassSizes:
     @classmethod
     def of(cls, split: DataFrame) -> ClassSizes:
         """Count the rows of ``split_usable``. Raises a ``ValueError`` if a class has nothing to train on."""
-        cells = [(side, label) for side in (TRAIN, HOLDOUT) for label in CLASSES]
-        row = split.agg(*(F.count_if((F.col("split") == side) & (F.col(LABEL) == label)) for side, label in cells)).first()
-        counts = dict(zip(cells, row))
+        return cls.from_counts(_class_counts(split))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> ClassSizes:
+        rows = counts.where(F.col(LABEL).isin(*CLASSES)).collect()
+        sizes = cls({row[LABEL]: row.train_rows for row in rows}, {row[LABEL]: row.holdout_rows for row in rows})
         for label in CLASSES:
-            if not counts[TRAIN, label]:
+            if not sizes.train.get(label):
                 raise ValueError(f"Cannot train: there are no usable training rows with {LABEL} = {label}")
-        return cls(*({label: counts[side, label] for label in CLASSES} for side in (TRAIN, HOLDOUT)))
+        return sizes
+
+    def weight(self) -> Column:
+        """The weight of a row that makes its class count for half of the training set."""
+        class_rows = F.when(F.col(LABEL) == 1, self.train[1]).otherwise(self.train[0])
+        return sum(self.train.values()) / (2.0 * class_rows)
 
-    def weight(self, label: int) -> float:
-        """The weight of one row that makes its class count for half of the training set."""
-        return sum(self.train.values()) / (2 * self.train[label])
 
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """One row per class: ``train_rows``, ``holdout_rows`` and ``class_weight``."""
-        rows = ", ".join(f"({k}, {self.train[k]}L, {self.holdout[k]}L, {self.weight(k)!r}D)" for k in CLASSES)
-        return spark.sql(f"VALUES {rows}").toDF(LABEL, "train_rows", "holdout_rows", "class_weight")
+def class_weights(split: DataFrame) -> DataFrame:
+    """One row per class: ``train_rows``, ``holdout_rows`` and ``class_weight``. Fails like ``ClassSizes.of``."""
+    counts = checkpointed(_class_counts(split))
+    return counts.withColumn("class_weight", ClassSizes.from_counts(counts).weight())
 
 
 def model_ready_rows(split: DataFrame, means: CategoryMeans, sizes: ClassSizes) -> DataFrame:
     """The side, the label, the 14 inputs and, for training rows, ``class_weight``; also ``row_no``, if any."""
-    weight = F.when(F.col(LABEL) == 1, sizes.weight(1)).otherwise(sizes.weight(0))
-    rows = build_features(split, means).withColumns({**model_inputs(), "class_weight": F.when(is_training_row(), weight)})
+    weight = F.when(is_training_row(), sizes.weight())
+    rows = build_features(split, means).withColumns({**model_inputs(), "class_weight": weight})
     return drop_non_features(rows, [*row_id(split), "split", LABEL], ["class_weight"])
 
 
-def row_id(df: DataFrame) -> list[str]:
-    """The column that traces a row back to its file, if the data has one."""
-    return ["row_no"] if "row_no" in df.columns else []
+def _class_counts(split: DataFrame) -> DataFrame:
+    trains = is_training_row()
+    return split.groupBy(LABEL).agg(F.count_if(trains).alias("train_rows"), F.count_if(~trains).alias("holdout_rows"))

@@ -36,10 +36,12 @@ def build_alerts(predictions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def alert_notifications(predictions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The subject and body to send for each flagged row, followed by the columns named in ``keep``."""
     merchant, category = (F.coalesce(name, F.lit(UNKNOWN)) for name in ("merchant", "category"))
+    # Rounding first keeps a refund of less than half a cent from reading "$-0.00".
+    amount = F.round(zero_if_missing("amt"), 2)
     return fraud_only(predictions).select(
         *PREDICTION_KEY,
         F.format_string(SUBJECT, "transaction_id").alias("subject"),
-        F.format_string(BODY, "transaction_id", zero_if_missing("amt"), merchant, category, "model").alias("body"),
+        F.format_string(BODY, "transaction_id", amount, merchant, category, "model").alias("body"),
         *keep,
     )
 
@@ -52,7 +54,8 @@ def missing_alerts(predictions: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def recent_alerts(alerts: DataFrame, predictions: DataFrame, limit: int = 10) -> DataFrame:
     """The newest alerts, each dated by the latest readable time among its transaction's predictions."""
-    times = predictions.groupBy("transaction_id").agg(F.max(instant()).alias("event_time"))
+    alerted = predictions.join(alerts.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    times = alerted.groupBy("transaction_id").agg(F.max(instant()).alias("event_time"))
     # A transaction's alerts share one time, so only its first few by id can make the list. Dropping
     # the others changes no result, and keeps a much-replayed transaction from crowding one task.
     contenders = first_per_key(alerts, ["transaction_id"], ["alert_id"], limit)

@@ -17,7 +17,7 @@ from txnrisk.session import run_together
 
 def amount_percentile(df: DataFrame, fraction: float = 0.99, name: str = "p99") -> DataFrame:
     """One row: the number of finite amounts and their exact, interpolated percentile."""
-    found = exact_quantiles(numeric_values(df, ["amt"]), ["column_name"], "value", {name: fraction})
+    found = exact_quantiles(numeric_values(df, ["amt"]), ["column_no"], "value", {name: fraction})
     return found.agg(F.coalesce(F.max("value_count"), F.lit(0)).alias("amount_count"), F.max(name).alias(name))
 
 
@@ -31,14 +31,15 @@ def approximate_amount_percentiles(df: DataFrame, by: str, fractions: Mapping[st
             F.percentile_approx("amt", list(fractions.values()), QUANTILE_ACCURACY).alias("found"),
         )
     )
-    return sketched.select(by, "amount_count", *(F.col("found")[index].alias(name) for index, name in enumerate(fractions)))
+    percentiles = (F.col("found")[index].alias(name) for index, name in enumerate(fractions))
+    return sketched.select(by, "amount_count", *percentiles)
 
 
 def amount_outliers(df: DataFrame, by: str = "merchant", fraction: float = 0.99) -> DataFrame:
     """The rows above their own group's exact percentile, with ``group_rows`` and that ``cut_off``."""
     known = _known_amounts(df, by)
     found = exact_quantiles(known, [by], "amt", {"cut_off": fraction})
-    cut_offs = Lookup(found.select(by, F.col("value_count").alias("group_rows"), "cut_off"), [by])
+    cut_offs = Lookup(found.select(by, F.col("value_count").alias("group_rows"), "cut_off"), [by], "group_rows")
     return cut_offs.join(known, "inner").where("amt > cut_off")
 
 
@@ -50,12 +51,12 @@ def amount_vs_group_avg(df: DataFrame, **ratios: str) -> DataFrame:
     amount = finite("amt")
 
     def means_by(key: str) -> Lookup:
-        return Lookup(df.groupBy(key).agg(F.avg(amount).alias("_mean")), [key])
+        return Lookup(df.groupBy(key).agg(F.avg(amount).alias("_mean"), F.count("*").alias("_rows")), [key], "_rows")
 
     lookups = run_together(df.sparkSession, *(partial(means_by, key) for key in ratios.values()))
     related = df
     for name, means in zip(ratios, lookups):
-        related = means.join(related).withColumn(name, F.try_divide(amount, "_mean")).drop("_mean")
+        related = means.join(related).withColumn(name, F.try_divide(amount, "_mean")).drop("_mean", "_rows")
     return related
 
 

@@ -7,28 +7,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from txnrisk.functions.csv_text import is_blank, split_fields, typed_value
+from txnrisk.functions.csv_text import TYPE_BITS, fitting_types, is_blank, split_fields, typed_value
 from txnrisk.operators.lookup import Lookup
-from txnrisk.schemas import BIGINT, CSV_LINE, DATE, DOUBLE, INT, TEXT, TIMESTAMP, TYPED_TRANSACTION, struct_of
+from txnrisk.operators.reshape import computed_once
+from txnrisk.schemas import BIGINT, CSV_LINE, TEXT, TYPED_TRANSACTION, struct_of
 
-LINE_KEY = ("file_name", "line_no")
 LOADED_LINE = struct_of(struct_of(file_name=TEXT, line_no=BIGINT), TYPED_TRANSACTION)
 QUARANTINED_LINE = struct_of(CSV_LINE, reason=TEXT, detail=TEXT)
 
 # What a data line can turn out to be. The first outcome that applies counts.
 BLANK, WRONG_WIDTH, BAD_VALUE, GOOD = OUTCOMES = ("blank", "wrong_width", "bad_value", "good")
 
-# Types that can be inferred, in order of preference, each with all the types that its values fit.
-_ALSO_FITS = {
-    INT: (INT, BIGINT, DOUBLE),
-    BIGINT: (BIGINT, DOUBLE),
-    DOUBLE: (DOUBLE,),
-    DATE: (DATE,),
-    TIMESTAMP: (TIMESTAMP,),
-}
-
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its 22 typed fields, its ``outcome`` and, for a bad line, a ``detail``."""
@@ -74,10 +64,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
     seen = (
         values.where("value IS NOT NULL")
         .groupBy("file_name", "index")
-        .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("value_count"))
+        .agg(F.bit_and(fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("value_count"))
     )
     columns = headers.table.select("file_name", F.posexplode("names").alias("index", "name"))
-    narrowest = [F.when(F.col("fits").bitwiseAND(_bit(kind)) != 0, kind.simpleString()) for kind in _ALSO_FITS]
+    narrowest = [F.when(F.col("fits").bitwiseAND(bit) != 0, kind.simpleString()) for kind, bit in TYPE_BITS.items()]
     return columns.join(seen, ["file_name", "index"], "left").select(
         "file_name",
         (F.col("index") + 1).alias("position"),
@@ -88,7 +78,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> Lookup:
-    first = lines.groupBy("file_name").agg(
+    """Each file's first line. Picking a text takes a sort, so lines that cannot be a header are dropped first."""
+    header_numbers = lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
+    candidates = lines.where(F.col("line_no") <= header_numbers.agg(F.max("header_no")).scalar())
+    first = candidates.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
     )
     named = first.select(
@@ -102,40 +95,30 @@ def _headers(lines: DataFrame) -> Lookup:
 
 def _split(lines: DataFrame, headers: Lookup) -> DataFrame:
     data = headers.join(lines, "inner").where("line_no > header_no").drop("header_no", "names")
-    # Filters cannot be pushed below a generator, so they don't each split the line once more.
-    return data.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
+    return data.withColumn("fields", computed_once(split_fields("line_text")))
 
 
 def _checked(lines: DataFrame, headers: Lookup) -> DataFrame:
     shift = F.col("has_index").cast("int")
-    texts = {name: F.get("fields", shift + index) for index, name in enumerate(TYPED_TRANSACTION.names)}
-    typed = _split(lines, headers).withColumns(
-        {field.name: typed_value(texts[field.name], field.dataType) for field in TYPED_TRANSACTION}
-    )
-    checked_names = [field.name for field in TYPED_TRANSACTION if field.dataType != TEXT]
-    misfit = F.coalesce(*(F.when(texts[name].isNotNull() & F.isnull(name), name) for name in checked_names))
-    found = F.size("fields")
+    names = TYPED_TRANSACTION.names
+    texts = _split(lines, headers).withColumns({name: F.get("fields", shift + i) for i, name in enumerate(names)})
+
+    types = {field.name: field.dataType for field in TYPED_TRANSACTION if field.dataType != TEXT}
+    given = {f"_has_{name}": F.isnotnull(name) for name in types}
+    typed = texts.withColumns(given | {name: typed_value(F.col(name), kind) for name, kind in types.items()})
+    misfit = F.coalesce(*(F.when(F.col(f"_has_{name}") & F.isnull(name), name) for name in types))
+
+    misshapen = F.size("fields") != F.col("width")
     outcome = (
         F.when(is_blank("line_text"), BLANK)
-        .when(found != F.col("width"), WRONG_WIDTH)
+        .when(misshapen, WRONG_WIDTH)
         .when(F.isnotnull("misfit"), BAD_VALUE)
         .otherwise(GOOD)
     )
-    detail = F.when(found != F.col("width"), F.format_string("%d fields instead of %d", found, "width")).otherwise(
-        F.col("misfit")
-    )
-    judged = typed.withColumn("misfit", misfit).withColumns({"outcome": outcome, "detail": detail})
-    return judged.drop("fields", "width", "misfit")
+    widths = F.format_string("%d fields instead of %d", F.size("fields"), "width")
+    verdicts = {"outcome": outcome, "detail": F.when(misshapen, widths).otherwise(F.col("misfit"))}
+    return typed.withColumn("misfit", misfit).withColumns(verdicts).drop("fields", "width", "misfit", *given)
 
 
 def _is_bad() -> Column:
     return F.col("outcome").isin(WRONG_WIDTH, BAD_VALUE)
-
-
-def _bit(kind: DataType) -> int:
-    return 1 << list(_ALSO_FITS).index(kind)
-
-
-def _fitting_types(value: Column) -> Column:
-    fits = (F.when(typed_value(value, kind).isNotNull(), sum(map(_bit, wider))) for kind, wider in _ALSO_FITS.items())
-    return F.coalesce(*fits, F.lit(0))

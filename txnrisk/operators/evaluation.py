@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.times import event_date
 from txnrisk.functions.values import is_binary, nan_to_null, share, zero_if_missing
 from txnrisk.functions.verdicts import confusion_counts, precision, recall
+from txnrisk.operators.keyed import row_id
 from txnrisk.operators.profiling import QUANTILE_ACCURACY
 from txnrisk.schemas import LABEL
 
@@ -85,10 +86,28 @@ def threshold_sweep(holdout: DataFrame) -> DataFrame:
     return totals.select("*", recall(), precision(), F.expr("try_divide(fp, fp + tn)").alias("false_alarm_rate"))
 
 
+def calibration(holdout: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and equal band of fraud probability: the mean score next to the share that really was fraud.
+
+    Class weights make a model overstate the chance of fraud, so its scores cannot be read as risks
+    until this table translates them. Scores outside 0 to 1 are no probabilities and are left out.
+    """
+    band = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int").alias("band_no")
+    bands = (
+        _scored(holdout)
+        .where("score BETWEEN 0 AND 1")
+        .groupBy("model", band)
+        .agg(F.count("*").alias("scored_rows"), F.sum(LABEL).alias("fraud_rows"), F.avg("score").alias("mean_score"))
+    )
+    return bands.withColumn("fraud_share", F.col("fraud_rows") / F.col("scored_rows"))
+
+
 def true_labels(transactions: DataFrame) -> DataFrame:
     """(transaction_id, label): each transaction's label from the last delivered row that has one."""
     labelled = transactions.where(is_binary(LABEL))
-    return labelled.groupBy(F.col("trans_num").alias("transaction_id")).agg(F.max_by(LABEL, "row_no").alias("label"))
+    order = row_id(transactions) or [LABEL]
+    label = F.max_by(LABEL, F.struct(*order) if len(order) > 1 else order[0]).alias("label")
+    return labelled.groupBy(F.col("trans_num").alias("transaction_id")).agg(label)
 
 
 def weekly_quality(predictions: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -117,14 +136,16 @@ def model_agreement(predictions: DataFrame) -> DataFrame:
     compared within the few distinct patterns, never within each transaction.
     """
     pattern = F.sort_array(F.collect_list(F.struct("model", "prediction"))).alias("pattern")
-    patterns = predictions.where(is_binary("prediction")).groupBy("transaction_id").agg(pattern).groupBy("pattern").count()
+    verdicts = predictions.where(is_binary("prediction"))
+    patterns = verdicts.groupBy("transaction_id").agg(pattern).groupBy("pattern").count()
     compared = patterns.withColumn("a", F.explode("pattern")).withColumn(
         "b", F.explode(F.filter("pattern", lambda other: other["model"] > F.col("a.model")))
     )
     a, b = F.col("a.prediction") == 1, F.col("b.prediction") == 1
     cells = {"both_flagged": a & b, "only_a": a & ~b, "only_b": ~a & b, "neither": ~a & ~b}
     counts = compared.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
-        F.sum("count").alias("shared_count"), *(_sum_if(cell, F.col("count")).alias(name) for name, cell in cells.items())
+        F.sum("count").alias("shared_count"),
+        *(_sum_if(cell, F.col("count")).alias(name) for name, cell in cells.items()),
     )
     return counts.selectExpr(
         "*",

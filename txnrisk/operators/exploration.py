@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from txnrisk.functions.times import age_as_of, calendar_date, wall_clock
 from txnrisk.functions.values import finite, is_binary, percent, share
 from txnrisk.operators.features import CategoryMeans, build_features
+from txnrisk.operators.profiling import numeric_values
 from txnrisk.operators.quantiles import exact_quantiles
+from txnrisk.operators.ranking import numbered
 from txnrisk.operators.reshape import require_columns, stacked, with_totals
 from txnrisk.schemas import LABEL
+from txnrisk.session import stored
 
 PATTERN_DIMENSIONS = ("gender", "category", "hour", "weekday", "month")
 SHIFT_DIMENSIONS = ("category", "merchant", "gender", "state", "hour")
@@ -86,7 +89,7 @@ def category_share_diff(df: DataFrame, by: str = "category") -> DataFrame:
 
 def rank_categories(diffs: DataFrame, by: str = "category") -> DataFrame:
     """Number the rows of ``category_share_diff``, the most over-represented in fraud first."""
-    return diffs.withColumn("position", F.row_number().over(Window.orderBy(F.desc("diff"), by)))
+    return numbered(diffs, [F.desc("diff"), by]).withColumn("position", F.col("position").cast("int"))
 
 
 def amount_histogram(df: DataFrame, bins: int = 25, cap: float = 1000) -> DataFrame:
@@ -141,10 +144,12 @@ def age_density(df: DataFrame, as_of_year: int, points: int = 200) -> DataFrame:
 def feature_class_profile(df: DataFrame, features: Sequence[str] = PROFILED_FEATURES) -> DataFrame:
     """Count, mean, sample deviation and exact median of model inputs in each class."""
     featured = build_features(_labelled(df), CategoryMeans.of(df))
-    values = featured.select(LABEL, stacked({name: F.col(name).cast("double") for name in features}, "feature", "value"))
+    # An exact median takes several passes, and reading the features back is cheaper than deriving them again.
+    values = numeric_values(stored(featured.select(LABEL, *features), "profiled-features"), features, keep=[LABEL])
     moments = {"mean": F.avg("value"), "stddev": F.stddev_samp("value")}
-    profile = exact_quantiles(values, ["feature", LABEL], "value", {"median": 0.5}, also=moments)
-    return profile.select("feature", LABEL, "value_count", *moments, "median")
+    profile = exact_quantiles(values, ["column_no", LABEL], "value", {"median": 0.5}, also=moments)
+    feature = F.get(F.lit(list(features)), "column_no").alias("feature")
+    return profile.select(feature, LABEL, "value_count", *moments, "median")
 
 
 def _labelled(df: DataFrame) -> DataFrame:

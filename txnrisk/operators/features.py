@@ -29,7 +29,7 @@ class CategoryMeans:
     happen to be scored with it.
     """
 
-    by_category: Lookup | Mapping[str, float]
+    by_category: Lookup | Mapping[str | None, float]
     overall: float | None
 
     @classmethod
@@ -50,9 +50,9 @@ class CategoryMeans:
         if isinstance(self.by_category, Lookup):
             df = self.by_category.join(df).drop("amounts")
         else:
-            entries = (F.lit(part) for entry in self.by_category.items() for part in entry)
-            means = F.create_map(*entries).cast("map<string,double>")
-            df = df.withColumn("mean_amt", F.try_element_at(means, "category"))
+            named = (F.lit(part) for entry in self.by_category.items() if entry[0] is not None for part in entry)
+            listed = F.try_element_at(F.create_map(*named).cast("map<string,double>"), "category")
+            df = df.withColumn("mean_amt", F.nvl2("category", listed, F.lit(self.by_category.get(None))))
         mean = F.coalesce("mean_amt", F.lit(self.overall))
         return df.withColumn(AMOUNT_RATIO, F.try_divide(finite("amt"), mean)).drop("mean_amt")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ranking import first_per_key
+from txnrisk.schemas import LINE_KEY
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,11 @@ class MergeRule:
     minima: Sequence[str] = ()
 
 
+def row_id(transactions: DataFrame) -> list[str]:
+    """The columns that trace a row back to its file, if the data has any. A greater id was delivered later."""
+    return next((list(names) for names in (("row_no",), LINE_KEY) if set(names) <= set(transactions.columns)), [])
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest in ``order``; without an order, any one of them."""
     return first_per_key(df, keys, [F.desc_nulls_last(name) for name in order] or keys)

@@ -7,11 +7,13 @@ spreads each busy key over as many tasks as its share of the rows calls for.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.values import quoted
 from txnrisk.session import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.txnrisk.broadcastBytes"
@@ -19,52 +21,72 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # Keys are hashed into this many slots to find the busy ones, which bounds the table of slots.
 KEY_SLOTS = 65536
+# A stream's keys cannot be counted in advance, so there every key is split this many ways.
+STREAM_WAYS = 32
 
 
 class Lookup:
     """A table with one or a few rows per key, computed once and joined to many rows.
 
     Null is a key like any other. Aggregates given as ``measures`` are computed over the table along with
-    its size, and end up in ``self.measures``.
+    its size, and end up in ``self.measures``. A table that was aggregated from the very rows that it is
+    joined to can name its column of ``rows_per_key``, which saves a scan for the busy keys.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
+    def __init__(self, table: DataFrame, keys: Sequence[str], rows_per_key: str | None = None, **measures: Column):
         self.keys = list(keys)
+        self.rows_per_key = rows_per_key
         self.table = checkpointed(table)
         measures["size_in_bytes"] = F.expr("sum(octet_length(to_json(struct(*))))")
+        measures["null_keys"] = F.sum(sum(F.isnull(key).cast("int") for key in self.keys))
         self.measures = self.table.agg(*(measure.alias(name) for name, measure in measures.items())).first()
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.is_small = (self.measures["size_in_bytes"] or 0) <= limit
 
+    def where(self, condition: Column) -> Lookup:
+        """A part of the table. It is measured anew only if the whole was too large to broadcast."""
+        if not self.is_small:
+            return Lookup(self.table.where(condition), self.keys)
+        part = copy(self)
+        part.table = self.table.where(condition)
+        return part
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` with the table's other columns added. ``how`` is ``left`` or ``inner``."""
         aliases = {key: f"_lookup_{key}" for key in self.keys}
         table = self.table.withColumnsRenamed(aliases)
-        same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        # Plain equality lets Spark use a faster hash table, and means the same when no key is null.
+        equals = "<=>" if self.measures["null_keys"] else "="
+        same_key = [F.expr(f"{quoted(key)} {equals} {quoted(alias)}") for key, alias in aliases.items()]
         if self.is_small:
             return rows.join(F.broadcast(table), same_key, how).drop(*aliases.values())
 
-        busy = F.broadcast(_busy_slots(rows, self.keys))
+        busy = F.broadcast(self._busy_slots(rows))
         ways = F.coalesce("_ways", F.lit(1))
-        # The salt is a hash of the row, so a task that is run again sends its rows the same way.
-        salted = _with_ways(rows, self.keys, busy).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
-        copies = _with_ways(table, aliases.values(), busy).withColumn("_copy", F.explode(F.sequence(F.lit(0), ways - 1)))
-        same_salt = F.col("_salt") == F.col("_copy")
-        joined = salted.drop("_ways").join(copies.drop("_ways").hint("merge"), [*same_key, same_salt], how)
+        # The salt is a hash of the row, so a task that is run again sends its rows the same way. Equal
+        # rows stay together only within one input task.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)), ways)
+        salted = _with_ways(rows, self.keys, busy).withColumn("_salt", salt).drop("_ways")
+        every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+        copies = _with_ways(table, aliases.values(), busy).withColumn("_copy", every_salt).drop("_ways")
+        joined = salted.join(copies.hint("merge"), [*same_key, F.col("_salt") == F.col("_copy")], how)
         return joined.drop("_salt", "_copy", *aliases.values())
 
-
-def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    def _busy_slots(self, rows: DataFrame) -> DataFrame:
+        """Slots with more than a quarter of one task's fair share of the rows, and how many ways to split them."""
+        spark = rows.sparkSession
+        if rows.isStreaming:
+            return spark.range(KEY_SLOTS).select(F.col("id").alias("_slot"), F.lit(STREAM_WAYS).alias("_ways"))
+        counted, size = (self.table, F.sum(self.rows_per_key)) if self.rows_per_key else (rows, F.count("*"))
+        sizes = counted.groupBy(_slot(self.keys).alias("_slot")).agg(size.alias("size"))
+        pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ways = F.ceil(F.col("size") / F.sum("size").over(Window.partitionBy()) * pieces)
+        return sizes.select("_slot", ways.alias("_ways")).where("_ways > 1")
 
 
-def _busy_slots(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Slots with more than a quarter of one task's fair share of the rows, and how many ways to split them."""
-    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(_slot(keys).alias("_slot")).count()
-    ways = F.ceil(F.col("count") / F.sum("count").over(Window.partitionBy()) * pieces)
-    return counts.select("_slot", ways.alias("_ways")).where("_ways > 1")
+def _slot(keys: Iterable[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
 
 
-def _with_ways(df: DataFrame, keys: Sequence[str], busy: DataFrame) -> DataFrame:
+def _with_ways(df: DataFrame, keys: Iterable[str], busy: DataFrame) -> DataFrame:
     return df.withColumn("_slot", _slot(keys)).join(busy, "_slot", "left").drop("_slot")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from txnrisk.operators.cleaning import format_dates, is_servable, unservable_reason
+from txnrisk.operators.reshape import computed_once
 from txnrisk.schemas import MESSAGE, TEXT, TRANSACTION, struct_of
 
 REJECTED_MESSAGE = struct_of(
@@ -37,8 +38,7 @@ def parse_transactions(messages: DataFrame, fields: Sequence[str] = tuple(TRANSA
     object makes all of them null. No message is dropped, and none raises an error.
     """
     schema = StructType([TRANSACTION[name] for name in fields])
-    # Filters cannot be pushed below a generator, so they don't each parse the message once more.
-    parsed = messages.withColumn("_envelope", F.explode(F.array(_parse_in_envelope(schema))))
+    parsed = messages.withColumn("_envelope", computed_once(_parse_in_envelope(schema)))
     body = F.when(F.col("_envelope.complete"), F.col("_envelope.body"))
     unpacked = parsed.withColumns({"_body": body, "is_object": body.isNotNull()})
     return unpacked.select(*messages.columns, "is_object", "_body.*")
@@ -55,6 +55,11 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_servable()).withColumn("reason", reason).select(REJECTED_MESSAGE.names)
 
 
+def without_accepted_texts(parsed: DataFrame) -> DataFrame:
+    """Keep ``msg_value`` only where ``rejected_messages`` needs it, which halves the size of a batch."""
+    return parsed.withColumn("msg_value", F.when(~is_servable(), F.col("msg_value")))
+
+
 def _parse_in_envelope(schema: StructType) -> Column:
     """Parse the message as the first value of a larger object.
 

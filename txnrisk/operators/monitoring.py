@@ -91,7 +91,8 @@ def dashboard_panels(predictions: DataFrame) -> DataFrame:
         "amount": amount_band("amt"),
     }
     judged = predictions.where("prediction IS NOT NULL")
-    return fraud_rate_by(judged.select("model", "prediction", stacked(buckets, "panel", "bucket")), "model", "panel", "bucket")
+    entries = judged.select("model", "prediction", stacked(buckets, "panel", "bucket"))
+    return fraud_rate_by(entries, "model", "panel", "bucket")
 
 
 def _as_text(moment: datetime) -> str:

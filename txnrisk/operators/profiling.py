@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, NumericType, StructField, TimestampType
 
 from txnrisk.functions.times import TEMPORAL_TYPES, epoch_seconds
-from txnrisk.functions.values import ColumnOrName, finite, percent, present_value, quoted
+from txnrisk.functions.values import ColumnOrName, fingerprint, finite, percent, present_value, quoted
 from txnrisk.operators.quantiles import exact_quantiles
-from txnrisk.operators.reshape import one_row_each, require_columns, stacked
+from txnrisk.operators.reshape import one_row_each, require_columns
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # The rank error of an approximate quantile is at most the number of values divided by this.
@@ -19,6 +19,9 @@ QUANTILE_ACCURACY = 5000
 # HyperLogLog with 2^14 registers: a standard error of 0.8%, and exact counts for small sets.
 DISTINCT_SKETCH_BITS = 14
 
+# The slots in which distinct values are counted, each with what it holds when it is not used.
+_SLOTS = {"whole": "0L", "real": "0D", "text": "''"}
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """Per column: its position and type, with the table's numbers of rows and columns."""
@@ -45,8 +48,8 @@ def missing_counts(df: DataFrame) -> DataFrame:
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row: ``row_count``, and ``duplicate_rows`` beyond the first of equal rows. NaN counts as null."""
-    copies = df.groupBy([present_value(field) for field in df.schema]).agg(F.count("*").alias("_copies"))
-    rows = F.coalesce(F.sum("_copies"), F.lit(0))
+    copies = df.groupBy(fingerprint(*map(present_value, df.schema))).count()
+    rows = F.coalesce(F.sum("count"), F.lit(0))
     return copies.agg(rows.alias("row_count"), (rows - F.count("*")).alias("duplicate_rows"))
 
 
@@ -96,14 +99,14 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """
     fields = _measurable_fields(df, columns)
     moments = {"mean": F.avg("value"), "stddev": F.stddev_samp("value")}
-    described = exact_quantiles(numeric_values(df, columns), ["column_name"], "value", QUARTILES, also=moments)
-    dates = [field.name for field in fields if isinstance(field.dataType, TEMPORAL_TYPES)]
-    every_column = one_row_each(df.sparkSession, "column_name", [field.name for field in fields])
-    return every_column.join(described, "column_name", "left").select(
-        "column_name",
+    described = exact_quantiles(numeric_values(df, columns), ["column_no"], "value", QUARTILES, also=moments)
+    dates = [number for number, field in enumerate(fields) if isinstance(field.dataType, TEMPORAL_TYPES)]
+    every_column = one_row_each(df.sparkSession, "column_no", range(len(fields)))
+    return every_column.join(described, "column_no", "left").select(
+        F.get(F.lit([field.name for field in fields]), "column_no").alias("column_name"),
         F.coalesce("value_count", F.lit(0)).alias("value_count"),
         "mean",
-        F.when(~F.col("column_name").isin(dates), F.col("stddev")).alias("stddev"),
+        F.when(~F.col("column_no").isin(dates), F.col("stddev")).alias("stddev"),
         "minimum",
         *QUARTILES,
         "maximum",
@@ -129,10 +132,11 @@ def approximate_quartiles(df: DataFrame, columns: Sequence[str] | None = None) -
     return measured.select("column_name", "value_count", "minimum", *quartiles, "maximum")
 
 
-def numeric_values(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Numeric and date columns as (column_name, value) rows, where a value is a finite double or null."""
-    numbers = {field.name: _as_number(field) for field in _measurable_fields(df, columns)}
-    return df.select(stacked(numbers, "column_name", "value"))
+def numeric_values(df: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Numeric and date columns as rows of (column_no from 0, value), where a value is a finite double or null."""
+    numbers = F.array(*map(_as_number, _measurable_fields(df, columns)))
+    # The array is never empty, but for a plain ``posexplode`` Spark would check that by building it twice.
+    return df.select(*keep, F.posexplode_outer(numbers).alias("column_no", "value"))
 
 
 def is_measurable(field: StructField) -> bool:
@@ -171,16 +175,16 @@ def _one_row_per_measure(df: DataFrame, fields: Sequence[StructField], measures:
 def _value_tallies(df: DataFrame) -> DataFrame:
     """(position, value_count, distinct_count) for the columns that have values.
 
-    All columns share one aggregation. Each value goes to the slot for its type, which keeps the
-    shuffled rows narrow and needs no conversion that could make different values equal.
+    All columns share one aggregation. Each value goes to a slot that holds it without loss, and the
+    other slots get a constant, because Spark's fastest hash table takes no null keys.
     """
-    types = list(dict.fromkeys(field.dataType.simpleString() for field in df.schema))
-    slots = [f"slot_{index}" for index in range(len(types))]
-    empty = F.lit(None)
     cells = []
     for position, field in enumerate(df.schema, start=1):
-        cells += [F.lit(position), *(present_value(field) if t == field.dataType.simpleString() else empty for t in types)]
-    values = df.select(F.stack(F.lit(len(df.columns)), *cells).alias("position", *slots)).dropna("all", subset=slots)
+        own_slot, value = _slotted(field)
+        cells.append(F.when(value.isNotNull(), position))
+        cells.extend(value if slot == own_slot else F.expr(unused) for slot, unused in _SLOTS.items())
+    slots = list(_SLOTS)
+    values = df.select(F.stack(F.lit(len(df.columns)), *cells).alias("position", *slots)).where("position IS NOT NULL")
     return (
         values.groupBy("position", *slots)
         .count()
@@ -189,6 +193,19 @@ def _value_tallies(df: DataFrame) -> DataFrame:
     )
 
 
+def _slotted(field: StructField) -> tuple[str, Column]:
+    value = present_value(field)
+    if isinstance(field.dataType, IntegralType):
+        return "whole", value.cast("bigint")
+    if isinstance(field.dataType, TimestampType):
+        return "whole", F.unix_micros(value)
+    if isinstance(field.dataType, DateType):
+        return "whole", F.unix_date(value).cast("bigint")
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        return "real", value.cast("double")
+    return "text", value.cast("string")
+
+
 def _per_column(df: DataFrame, tallies: DataFrame, *table_wide: str) -> DataFrame:
     """One row for every column of ``df``, from at most one tally each and figures for the whole table."""
     tally = F.when(F.isnotnull("position"), F.struct("position", F.struct("value_count", "distinct_count")))

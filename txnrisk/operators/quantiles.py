@@ -5,6 +5,9 @@ Spark's ``percentile`` gathers all distinct values of a group in one task. Here
 histogram cuts it into cells, and only the cells that hold a wanted rank go on as narrower spans.
 Each such pass is a scan with a small shuffle; two of them bring a trillion evenly spread rows down
 to size. Only the rows of the final spans are sorted.
+
+A span is a row with its group's keys and ``value_count``, its ends ``_low`` and ``_high``, the number
+of ``_rows`` in it, and the number of the group's rows ``_before`` it.
 """
 
 from __future__ import annotations
@@ -18,9 +21,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.lookup import Lookup
 
-MAX_SORTED_ROWS = 200_000
+MAX_SORTED_ROWS = 250_000
 CELLS_PER_SPAN = 4096
 
+_SPAN = ("value_count", "_low", "_high", "_rows", "_before")
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -35,32 +40,39 @@ def exact_quantiles(
     The quantile for a fraction p lies at position p * (n - 1) of the n sorted values, interpolated
     linearly. Values have to be finite or null; nulls are left out, and so are groups without values.
     """
-    df = df.where(F.col(value).isNotNull())
-    values = df.select(*keys, F.col(value).cast("double").alias("_value"))
-    summary = {"value_count": F.count(value), "minimum": F.min(value), "maximum": F.max(value), **(also or {})}
-    groups = df.groupBy(*keys).agg(F.struct(*(column.alias(name) for name, column in summary.items())).alias("_group"))
+    if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
+        raise ValueError(f"Quantiles need fractions from 0 to 1, not {dict(fractions)}")
+    values = df.withColumn("_value", F.col(value).cast("double")).where("_value IS NOT NULL")
+    summary = {"value_count": F.count("*"), "minimum": F.min("_value"), "maximum": F.max("_value"), **(also or {})}
+    summaries = values.groupBy(*keys).agg(*(column.alias(name) for name, column in summary.items()))
+    values = values.select(*keys, "_value")
 
     too_large = (F.col("_rows") > max_sorted_rows) & (F.col("_low") < F.col("_high"))
-    whole_groups = groups.selectExpr(
-        "*",
-        "double(_group.minimum) AS _low",
-        "double(_group.maximum) AS _high",
-        "_group.value_count AS _rows",
-        "0L AS _before",
-    )
-    spans = Lookup(whole_groups, keys, too_large=F.count_if(too_large))
+    wanted = _holds_any(fractions.values())
+    whole = summaries.selectExpr("*", "minimum AS _low", "maximum AS _high", "value_count AS _rows", "0L AS _before")
+    groups = spans = Lookup(whole, keys, "value_count", too_large=F.count_if(too_large))
     while spans.measures["too_large"]:
-        inside = _inside(values, Lookup(spans.table.where(too_large), keys))
-        narrowed = _wanted_cells(inside, keys, _histogram_cell(), fractions.values())
-        spans = Lookup(spans.table.where(~too_large).unionByName(narrowed), keys, too_large=F.count_if(too_large))
-
-    ranked = _wanted_cells(_inside(values, spans), keys, F.col("_value"), fractions.values())
-    quantiles = [_interpolated(fraction).alias(name) for name, fraction in fractions.items()]
-    return ranked.groupBy(*keys, "_group").agg(*quantiles).select(*keys, "_group.*", *fractions)
-
-
-def _inside(values: DataFrame, spans: Lookup) -> DataFrame:
-    return spans.join(values, "inner").where("_value BETWEEN _low AND _high")
+        narrowed = _cut(values, spans.where(too_large), _histogram_cell()).where(wanted)
+        settled = spans.table.where(~too_large).select(*keys, *_SPAN)
+        spans = Lookup(settled.unionByName(narrowed), keys, "value_count", too_large=F.count_if(too_large))
+
+    # Cut at every distinct value, a span's ends are the value that holds its ranks.
+    ranked = _cut(values, spans, F.col("_value")).where(wanted)
+    parts = ranked.unionByName(groups.table.select(*keys, *summary), allowMissingColumns=True)
+    quantiles = (_interpolated(fraction).alias(name) for name, fraction in fractions.items())
+    others = (F.max(name).alias(name) for name in summary if name != "value_count")
+    return parts.groupBy(*keys, "value_count").agg(*others, *quantiles)
+
+
+def _cut(values: DataFrame, spans: Lookup, cell: Column) -> DataFrame:
+    """Cut spans into narrower ones by a ``cell`` number that never falls as the value rises."""
+    span = [*spans.keys, "value_count", "_before"]
+    inside = spans.join(values, "inner").where("_value BETWEEN _low AND _high")
+    cells = inside.groupBy(*span, cell.alias("_cell")).agg(
+        F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_rows")
+    )
+    so_far = Window.partitionBy(*span).orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
+    return cells.withColumn("_before", F.col("_before") + F.sum("_rows").over(so_far) - F.col("_rows")).drop("_cell")
 
 
 def _histogram_cell() -> Column:
@@ -70,19 +82,8 @@ def _histogram_cell() -> Column:
     return F.floor((value - low) / (high - low) * CELLS_PER_SPAN)
 
 
-def _wanted_cells(inside: DataFrame, keys: Sequence[str], cell: Column, fractions: Iterable[float]) -> DataFrame:
-    """Cut spans into cells, and return those that hold a wanted rank as spans of their own."""
-    cells = inside.groupBy(*keys, "_group", "_before", cell.alias("_cell")).agg(
-        F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
-    so_far = Window.partitionBy(*keys, "_before").orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
-    placed = cells.withColumn("_before", F.col("_before") + F.sum("_rows").over(so_far) - F.col("_rows"))
-    wanted = (_holds(rank) for fraction in fractions for rank in _neighbours(fraction))
-    return placed.where(reduce(operator.or_, wanted)).drop("_cell")
-
-
 def _position(fraction: float) -> Column:
-    return (F.col("_group.value_count") - 1) * float(fraction)
+    return (F.col("value_count") - 1) * float(fraction)
 
 
 def _neighbours(fraction: float) -> tuple[Column, Column]:
@@ -94,6 +95,10 @@ def _holds(rank: Column) -> Column:
     return rank.between(F.col("_before"), F.expr("_before + _rows - 1"))
 
 
+def _holds_any(fractions: Iterable[float]) -> Column:
+    return reduce(operator.or_, (_holds(rank) for fraction in fractions for rank in _neighbours(fraction)))
+
+
 def _interpolated(fraction: float) -> Column:
     lower, upper = (F.max(F.when(_holds(rank), F.col("_low"))) for rank in _neighbours(fraction))
     return lower + (upper - lower) * (_position(fraction) % 1)

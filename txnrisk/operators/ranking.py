@@ -1,4 +1,4 @@
-"""Top-k selections that never sort a whole table, or a whole key, in one task."""
+"""Rankings and top-k selections that never sort a whole table, or a whole key, in one task."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.values import ColumnOrName
+from txnrisk.session import checkpointed
 
 
 def top_rows(df: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
@@ -27,3 +28,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+
+
+def numbered(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """All rows, with their ``position`` from 1 in ``order`` added.
+
+    Each task sorts and counts one range of the order, and its numbers go on from the ranges before it.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    # The ranges come from a sample, so both uses below have to share one sorting.
+    placed = checkpointed(df.orderBy(*order).withColumns(places))
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
+    shifts = ranges.select("_range", (F.sum("rows").over(Window.orderBy("_range")) - F.col("last")).alias("_shift"))
+    # There is one shift per shuffle partition, which bounds the window and the broadcast.
+    shifted = placed.join(F.broadcast(shifts), "_range")
+    return shifted.withColumn("position", F.col("_place") + F.col("_shift")).drop("_shift", *places)

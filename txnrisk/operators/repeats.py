@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.values import has_text
+from txnrisk.functions.values import fingerprint, has_text
 from txnrisk.schemas import LABEL, TRANSACTION
 
 
 def repeated_transactions(transactions: DataFrame) -> DataFrame:
     """Per id with several rows: how many are distinct versions, how many plain copies, and if labels clash."""
-    versions = transactions.where(has_text("trans_num")).groupBy(TRANSACTION.names).count()
+    identified = transactions.where(has_text("trans_num"))
+    versions = identified.groupBy("trans_num", LABEL, *fingerprint(*TRANSACTION.names)).count()
     rows, label = F.sum("count"), F.col(LABEL)
     counts = versions.groupBy("trans_num").agg(
         rows.alias("row_count"),

@@ -63,7 +63,8 @@ def fraud_by_time_of_day(predictions: DataFrame) -> DataFrame:
     """Counts and fraud rate by quarter of the day."""
     timed = predictions.select(F.hour(wall_clock()).alias("hour"), "prediction")
     rates = fraud_rate_by(timed, bands.day_part_no("hour").alias("day_part_no"))
-    return rates.select("day_part_no", bands.label_of("day_part_no", bands.DAY_PARTS).alias("day_part"), *rates.columns[1:])
+    label = bands.label_of("day_part_no", bands.DAY_PARTS).alias("day_part")
+    return rates.select("day_part_no", label, *rates.columns[1:])
 
 
 def fraud_trend(predictions: DataFrame, grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:
@@ -83,7 +84,8 @@ def affected_cards(predictions: DataFrame, grains: Sequence[str] = ("day", "mont
         .groupBy(event_date().alias("day"))
         .agg(F.count("*").alias("row_count"), *(distinct_sketch(value).alias(name) for name, value in cards.items()))
     )
-    return _by_period(days, grains, *_sums("row_count"), *(estimate(F.hll_union_agg(name)).alias(name) for name in cards))
+    estimates = (estimate(F.hll_union_agg(name)).alias(name) for name in cards)
+    return _by_period(days, grains, *_sums("row_count"), *estimates)
 
 
 def decomposition_tree(
@@ -115,7 +117,8 @@ def cross_filter_totals(predictions: DataFrame) -> DataFrame:
     slicers = ["model", *_TRANSACTION_SLICERS]
     cells = rows.groupBy(slicers).agg(*flag_counts(), _total_amount())
     additive = ("total_count", "fraud_count", "total_amount")
-    parts = cells.cube(slicers).agg(*_sums(*additive)).unionByName(_distinct_transactions(rows), allowMissingColumns=True)
+    cube = cells.cube(slicers).agg(*_sums(*additive))
+    parts = cube.unionByName(_distinct_transactions(rows), allowMissingColumns=True)
     totals = parts.groupBy(slicers).agg(*_sums(*additive, "transactions"))
     transaction_count = F.coalesce("transactions", "total_count").alias("transaction_count")
     return totals.select(*slicers, "total_count", "fraud_count", fraud_rate(), "total_amount", transaction_count)

@@ -22,6 +22,14 @@ def stacked(values: Mapping[str, ColumnOrName], name_column: str, value_column:
     return F.stack(F.lit(len(values)), *pairs).alias(name_column, value_column)
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generator of one row, for a costly expression whose result is filtered on.
+
+    Spark copies an ordinary expression into every filter that it pushes below it, but not a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def one_row_each(spark: SparkSession, column: str, values: Sequence[str | int]) -> DataFrame:
     """A fixed list as a table, to give a row to groups that the data may lack."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))

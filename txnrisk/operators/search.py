@@ -20,7 +20,13 @@ _PATTERN_FLAGS = "(?iud)"
 def status_view(predictions: DataFrame) -> DataFrame:
     """The columns that lists show, with the event time as a timestamp and the verdict as a status."""
     return predictions.select(
-        *PREDICTION_KEY, instant().alias("event_time"), "cc_num", "amt", "merchant", "category", status().alias("status")
+        *PREDICTION_KEY,
+        instant().alias("event_time"),
+        "cc_num",
+        "amt",
+        "merchant",
+        "category",
+        status().alias("status"),
     )
 
 

@@ -12,9 +12,10 @@ from txnrisk.operators.cleaning import parse_dates
 from txnrisk.operators.keyed import MergeRule
 from txnrisk.operators.messages import encode_transactions
 from txnrisk.operators.reshape import combine_datasets
-from txnrisk.schemas import NUMBERED_TRANSACTION
+from txnrisk.schemas import LINE_KEY, NUMBERED_TRANSACTION
 from txnrisk.session import cached, run_together
 from txnrisk.sources.datasets import read_delivery, read_transactions
+from txnrisk.sources.spreading import spread
 from txnrisk.sources.tables import Table
 from txnrisk.sources.topics import Topic
 
@@ -25,10 +26,10 @@ def ingest_csv(spark: SparkSession, source: str, table: str, quarantine: str | N
     Both tables are keyed by file and line, so loading a file again doubles nothing. The quarantine is
     ``<table>_quarantine`` unless given.
     """
-    rule = MergeRule(deliveries.LINE_KEY)
+    rule = MergeRule(LINE_KEY)
     loaded = Table(spark, table).declare(deliveries.LOADED_LINE, rule)
     set_aside = Table(spark, quarantine or f"{table.rstrip('/')}_quarantine").declare(deliveries.QUARANTINED_LINE, rule)
-    with cached(deliveries.check_lines(read_delivery(spark, source))) as checked:
+    with cached(deliveries.check_lines(spread(read_delivery(spark, source)))) as checked:
         run_together(
             spark,
             lambda: loaded.upsert(deliveries.good_lines(checked), distinct_keys=True),
@@ -40,7 +41,7 @@ def ingest_csv(spark: SparkSession, source: str, table: str, quarantine: str | N
 def combine_files(spark: SparkSession, sources: Mapping[str, str], table: str) -> DataFrame:
     """Replace a table with all rows of the named sources, with real timestamps and dates, and return it."""
     parts = (
-        read_transactions(spark, path).to(NUMBERED_TRANSACTION).select(F.lit(name).alias("source"), "*")
+        spread(read_transactions(spark, path)).to(NUMBERED_TRANSACTION).select(F.lit(name).alias("source"), "*")
         for name, path in sources.items()
     )
     return Table(spark, table).replace(parse_dates(combine_datasets(*parts))).read()
@@ -48,4 +49,4 @@ def combine_files(spark: SparkSession, sources: Mapping[str, str], table: str) -
 
 def publish_file(spark: SparkSession, source: str, topic: Topic) -> None:
     """Publish every row of a transaction file to the topic as one JSON message."""
-    topic.publish(encode_transactions(read_transactions(spark, source)))
+    topic.publish(encode_transactions(spread(read_transactions(spark, source))))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.operators import exploration
+from txnrisk.operators.amounts import amount_percentile
 from txnrisk.operators.cleaning import parse_dates
-from txnrisk.operators.exploration import PATTERN_DIMENSIONS, class_distribution
 from txnrisk.operators.profiling import describe_columns, preview_rows, summarize_table
 from txnrisk.operators.reshape import combine_datasets
 from txnrisk.schemas import EVENT_TIME, NUMBERED_TRANSACTION, TRANSACTION
 from txnrisk.session import run_together
 from txnrisk.sources.datasets import read_transactions
+from txnrisk.sources.spreading import spread
 from txnrisk.sources.tables import Table
 
 FILE_ORDER = ("file_no", "row_no", EVENT_TIME, "trans_num")
@@ -26,24 +29,54 @@ def read_history(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
 
 
 def write_profile(spark: SparkSession, sources: Sequence[str], folder: str) -> DataFrame:
-    """Replace the tables ``summary``, ``statistics`` and ``first_rows`` of a profile, and return the summary."""
+    """Profile transaction files: shape, types, missing and distinct values, repeats, statistics, first rows.
+
+    Replaces the tables ``summary``, ``statistics`` and ``first_rows`` in the folder, and returns the summary.
+    """
     history = parse_dates(read_history(spark, sources))
     fields = history.select(TRANSACTION.names)
-    summary, _, _ = run_together(
-        spark,
-        lambda: Table(spark, f"{folder}/summary").replace(summarize_table(fields)),
-        lambda: Table(spark, f"{folder}/statistics").replace(describe_columns(fields)),
-        lambda: Table(spark, f"{folder}/first_rows").replace(preview_rows(history, FILE_ORDER).select(fields.columns)),
-    )
-    return summary.read()
+    tables = {
+        "summary": lambda: summarize_table(spread(fields)),
+        "statistics": lambda: describe_columns(fields),
+        "first_rows": lambda: preview_rows(history, FILE_ORDER).select(fields.columns),
+    }
+    return _replace_tables(spark, folder, tables)["summary"].read()
 
 
 def write_pattern_report(
-    spark: SparkSession, sources: Sequence[str], folder: str, dimensions: Sequence[str] = PATTERN_DIMENSIONS
+    spark: SparkSession, sources: Sequence[str], folder: str, dimensions: Sequence[str] = exploration.PATTERN_DIMENSIONS
 ) -> DataFrame:
     """Replace the report on how each class spreads over the dimensions, and return it.
 
     Each chart's table is one partition of the report, so all charts are replaced together.
     """
-    shares = class_distribution(read_history(spark, sources), dimensions)
+    shares = exploration.class_distribution(read_history(spark, sources), dimensions)
     return Table(spark, folder).replace(shares, partition_by=["dimension"]).read()
+
+
+def write_exploration(spark: SparkSession, sources: Sequence[str], folder: str, as_of_year: int) -> None:
+    """Replace the tables behind all exploration charts: classes, amounts, categories, ages and patterns.
+
+    Ages are counted as of the given year, so that the report can be repeated.
+    """
+    history = read_history(spark, sources)
+    tables = {
+        "class_balance": lambda: exploration.class_balance(history),
+        "amount_percentile": lambda: amount_percentile(history),
+        "amount_histogram": lambda: exploration.amount_histogram(history),
+        "category_ranking": lambda: exploration.rank_categories(exploration.category_share_diff(history)),
+        "age_density": lambda: exploration.age_density(history, as_of_year),
+        "patterns": lambda: exploration.class_distribution(history),
+    }
+    _replace_tables(spark, folder, tables)
+
+
+def _replace_tables(
+    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, Table]:
+    """Build and write the named tables side by side."""
+
+    def replace(name: str) -> Table:
+        return Table(spark, f"{folder}/{name}").replace(tables[name]())
+
+    return dict(zip(tables, run_together(spark, *(partial(replace, name) for name in tables))))

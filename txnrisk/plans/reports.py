@@ -11,6 +11,7 @@ from txnrisk.operators.reporting import report_dataset
 from txnrisk.plans.store import apply_writes
 from txnrisk.schemas import PREDICTION
 from txnrisk.sources.csv_files import read_report_csv, write_report_csv
+from txnrisk.sources.spreading import spread
 from txnrisk.sources.stores import read_predictions
 from txnrisk.sources.tables import Table
 
@@ -36,4 +37,4 @@ def export_window(spark: SparkSession, store: str, folder: str, hours: int = 24,
 
 def refresh_bi_dataset(spark: SparkSession, store: str, folder: str) -> DataFrame:
     """Replace the dataset that the business report imports, and return it."""
-    return Table(spark, folder).replace(report_dataset(read_predictions(spark, store))).read()
+    return Table(spark, folder).replace(report_dataset(spread(read_predictions(spark, store)))).read()

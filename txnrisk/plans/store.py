@@ -11,29 +11,39 @@ from txnrisk.functions.times import is_readable_time
 from txnrisk.models.catalog import load_models
 from txnrisk.models.fitted import DEFAULT_MODELS
 from txnrisk.models.scoring import prediction_rows, score_models
-from txnrisk.models.training_data import row_id
 from txnrisk.operators.cleaning import is_servable
-from txnrisk.operators.keyed import MergeRule, latest_per_key
+from txnrisk.operators.keyed import MergeRule, latest_per_key, row_id
 from txnrisk.operators.writes import has_key
 from txnrisk.schemas import PREDICTION_KEY, PREDICTION_WRITE
 from txnrisk.session import run_together, stored
 from txnrisk.sources.datasets import read_dataset, read_transactions
+from txnrisk.sources.spreading import spread
 from txnrisk.sources.stores import prediction_store, read_store
 from txnrisk.sources.tables import Table
 
 
-def score_file(spark: SparkSession, source: str, models: str, table: str, names: Sequence[str] | None = None) -> DataFrame:
+def score_file(
+    spark: SparkSession, source: str, models: str, table: str, names: Sequence[str] | None = None
+) -> DataFrame:
     """Replace a table with the scores of a transaction file by the named models, or by all, and return it.
 
     All 14 inputs are computed as in training. Rows without an id or a readable time are left out.
     """
-    transactions = read_transactions(spark, source).where(is_servable())
+    transactions = spread(read_transactions(spark, source)).where(is_servable())
     scores = score_models(transactions, load_models(spark, models, names)).select(
         *row_id(transactions), "model", F.col("trans_num").alias("transaction_id"), "probability", "prediction"
     )
     return Table(spark, table).replace(scores).read()
 
 
+def create_store(spark: SparkSession, store: str, start_from: str | None = None) -> None:
+    """Create a prediction store, empty or as a writable copy of existing predictions.
+
+    Plain Parquet is copied on write: its files are never changed, and are needed until the store is compacted.
+    """
+    prediction_store(spark, store, start_from)
+
+
 def apply_writes(spark: SparkSession, writes: str, store: str, quarantine: str) -> DataFrame:
     """Merge numbered writes into the prediction store, setting aside those without a key; return the store.
 
@@ -51,7 +61,12 @@ def apply_writes(spark: SparkSession, writes: str, store: str, quarantine: str)
 
 
 def backfill_predictions(
-    spark: SparkSession, source: str, models: str, store: str, name: str = DEFAULT_MODELS[0], full_features: bool = False
+    spark: SparkSession,
+    source: str,
+    models: str,
+    store: str,
+    name: str = DEFAULT_MODELS[0],
+    full_features: bool = False,
 ) -> DataFrame:
     """Score the transactions of a file that the store lacks for one model, add them, and return them.
 
@@ -76,7 +91,7 @@ def rescore_predictions(spark: SparkSession, models: str, store: str) -> DataFra
     successors = load_models(spark, models)
     predictions = prediction_store(spark, store)
     eligible = predictions.read().where(F.col("model").isin([model.name for model in successors]) & is_readable_time())
-    before = eligible.withColumnsRenamed({"model": "own_model", "prediction": "old_prediction"})
+    before = spread(eligible).withColumnsRenamed({"model": "own_model", "prediction": "old_prediction"})
     changed = ~F.col("prediction").eqNullSafe(F.col("old_prediction"))
     predictions.upsert(score_models(before, successors).where("model = own_model").where(changed), distinct_keys=True)
 

@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 
 from txnrisk.models import training_data
 from txnrisk.models.catalog import load_models, save_model
+from txnrisk.models.export import as_saved_model
 from txnrisk.models.fitted import ALL_MODELS, FittedModel, check_model_names, fit_model
 from txnrisk.models.scoring import holdout_rows, score_models
-from txnrisk.models.training_data import ClassSizes, is_training_row, row_id
+from txnrisk.models.training_data import ClassSizes, is_training_row
 from txnrisk.operators.cleaning import is_servable, is_trainable
 from txnrisk.operators.evaluation import auc_roc, classification_metrics
 from txnrisk.operators.features import CategoryMeans
-from txnrisk.operators.keyed import latest_per_key
+from txnrisk.operators.keyed import latest_per_key, row_id
 from txnrisk.operators.reshape import combine_datasets, one_row_each
 from txnrisk.plans.ingest import publish_file
 from txnrisk.schemas import PREDICTION_KEY
 from txnrisk.session import run_together, stored, work_folder
 from txnrisk.sources.datasets import read_dataset, read_transactions
+from txnrisk.sources.spreading import spread
 from txnrisk.sources.tables import Table
 from txnrisk.sources.topics import FolderTopic
 from txnrisk.streaming.scoring import ScoringOutputs, score_topic
@@ -54,7 +56,8 @@ class TrainingSet:
 
     def fit(self, name: str) -> FittedModel:
         train = self.train
-        tasks = min(sum(self.sizes.train.values()) // MIN_ROWS_PER_TASK, train.sparkSession.sparkContext.defaultParallelism)
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, sum(self.sizes.train.values()) // MIN_ROWS_PER_TASK)
         if len(train.inputFiles()) < tasks:
             train = train.repartition(tasks)
         return fit_model(name, train, self.means)
@@ -68,10 +71,13 @@ def prepare_training_set(spark: SparkSession, source: str, folder: str, train: f
     """
     transactions = read_transactions(spark, source)
     split = training_data.split_usable(transactions, train)
-    sizes, means = run_together(spark, partial(ClassSizes.of, split), partial(CategoryMeans.of, split.where(is_training_row())))
+    sizes, means = run_together(
+        spark, lambda: ClassSizes.of(split), lambda: CategoryMeans.of(split.where(is_training_row()))
+    )
+    rows = training_data.model_ready_rows(spread(split), means, sizes)
     written, _, _ = run_together(
         spark,
-        lambda: _table(spark, folder, "training_set").replace(training_data.model_ready_rows(split, means, sizes), ["split"]),
+        lambda: _table(spark, folder, "training_set").replace(rows, partition_by=["split"]),
         lambda: _table(spark, folder, "unusable_rows").replace(training_data.unusable_rows(transactions)),
         lambda: _table(spark, folder, "category_means").replace(means.as_table()),
     )
@@ -105,6 +111,15 @@ def train_and_compare(spark: SparkSession, source: str, folder: str, names: Sequ
     return _table(spark, folder, "comparison").replace(comparison.na.fill(0.0)).read()
 
 
+def export_models(spark: SparkSession, folder: str, table: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Replace a table with a folder's trained models as plain numbers, one row each.
+
+    Every scoring job takes that table in place of the folder, and then needs no MLlib.
+    """
+    rows = (as_saved_model(spark, model) for model in load_models(spark, folder, names))
+    return Table(spark, table).replace(combine_datasets(*rows)).read()
+
+
 def evaluate_on_later(spark: SparkSession, history: str, later: str, names: Sequence[str] = ALL_MODELS) -> DataFrame:
     """Fit the named models on the whole history and judge them on a later file, as they would fare in service."""
     check_model_names(names)

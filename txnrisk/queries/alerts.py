@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import alerting
+from txnrisk.operators import alerting, bursts
 from txnrisk.plans.alerts import backfill_alerts, queue_notifications, raise_alerts
 from txnrisk.queries import sql_parts as sql
 from txnrisk.session import work_folder
@@ -22,13 +22,18 @@ BUILD_ALERTS_SQL = f"SELECT {sql.ALERT_COLUMNS} FROM {sql.WINNING_WRITES} WHERE
 
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox with notifications switched on: one for every flagged transaction and model."""
-    return queue_notifications(spark, standard_path(data_dir, "stored_predictions"), work_folder(spark, "outbox"), enabled=True)
+    store = standard_path(data_dir, "stored_predictions")
+    return queue_notifications(spark, store, work_folder(spark, "outbox"), enabled=True)
 
 
 ALERT_NOTIFICATIONS_SQL = f"""
 SELECT transaction_id, model, 'Fraud Alert: Transaction ' || transaction_id AS subject,
-    concat_ws(chr(10), '- ID: ' || transaction_id, '- Amount: $' || replace(printf('%.2f', {sql.AMOUNT}), 'inf', 'Infinity'),
-        '- Merchant: ' || coalesce(merchant, 'None'), '- Category: ' || coalesce(category, 'None'), '- Model: ' || model) AS body
+    concat_ws(chr(10),
+        '- ID: ' || transaction_id,
+        '- Amount: $' || replace(printf('%.2f', {sql.AMOUNT}), 'inf', 'Infinity'),
+        '- Merchant: ' || coalesce(merchant, 'None'),
+        '- Category: ' || coalesce(category, 'None'),
+        '- Model: ' || model) AS body
 FROM stored_predictions WHERE prediction = 1"""
 
 
@@ -39,19 +44,22 @@ def backfill_missing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BACKFILL_MISSING_ALERTS_SQL = f"""
-SELECT {sql.ALERT_COLUMNS} FROM (FROM stored_predictions ANTI JOIN stored_alerts USING (transaction_id)) WHERE prediction = 1"""
+SELECT {sql.ALERT_COLUMNS}
+FROM (FROM stored_predictions ANTI JOIN stored_alerts USING (transaction_id)) WHERE prediction = 1"""
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recent alerts, dated by their transactions."""
-    return alerting.recent_alerts(_alerts(spark, data_dir), read_standard(spark, data_dir, "stored_predictions"), limit=10)
+    predictions = read_standard(spark, data_dir, "stored_predictions")
+    return alerting.recent_alerts(_alerts(spark, data_dir), predictions, limit=10)
 
 
 RECENT_ALERTS_SQL = f"""
 SELECT (row_number() OVER (ORDER BY event_time DESC NULLS LAST, alert_id))::INTEGER AS position,
     alert_id, transaction_id, event_time, cc_num, amt, merchant, alert_type, risk_score, status
 FROM stored_alerts
-LEFT JOIN (SELECT transaction_id, max({sql.TIME}) AS event_time FROM stored_predictions GROUP BY 1) USING (transaction_id)
+LEFT JOIN (SELECT transaction_id, max({sql.TIME}) AS event_time FROM stored_predictions GROUP BY 1)
+    USING (transaction_id)
 ORDER BY 1 LIMIT 10"""
 
 
@@ -61,7 +69,8 @@ def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALERT_RECONCILIATION_SQL = """
-SELECT transaction_id, coalesce(kept, 0) AS stored_rows, coalesce(flagged, 0) AS flagged_rows, coalesce(raised, 0) AS alert_count,
+SELECT transaction_id, coalesce(kept, 0) AS stored_rows, coalesce(flagged, 0) AS flagged_rows,
+    coalesce(raised, 0) AS alert_count,
     CASE WHEN stored_rows = 0 THEN 'orphan' WHEN flagged_rows = 0 THEN 'not_flagged'
         WHEN alert_count < flagged_rows THEN 'missing' ELSE 'surplus' END AS problem
 FROM (SELECT transaction_id, count(*) AS kept, count(*) FILTER (WHERE prediction = 1) AS flagged
@@ -97,5 +106,24 @@ FROM (SELECT cc_num, count(*) AS alerts, max({sql.AMOUNT}) AS amount, max({sql.n
 GROUP BY cc_num ORDER BY 1 LIMIT 100"""
 
 
+def card_fraud_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's flagged transactions grouped into cases, each of which ends after a quiet day."""
+    return bursts.flagged_bursts(read_standard(spark, data_dir, "stored_predictions"), quiet_hours=24)
+
+
+CARD_FRAUD_BURSTS_SQL = f"""WITH
+    flagged AS (
+        SELECT cc_num, min({sql.TIME}) AS moment, max({sql.AMOUNT}) AS amount FROM stored_predictions
+        WHERE prediction = 1 AND cc_num <> '' AND {sql.TIME} IS NOT NULL GROUP BY cc_num, transaction_id),
+    paused AS (
+        SELECT *, moment > lag(moment) OVER (PARTITION BY cc_num ORDER BY moment) + INTERVAL 24 HOUR AS after_pause
+        FROM flagged)
+SELECT cc_num, burst_no, min(moment) AS first_time, max(moment) AS last_time,
+    count(*) AS transaction_count, sum(amount) AS flagged_amount
+FROM (SELECT *, 1 + count(*) FILTER (WHERE after_pause) OVER (PARTITION BY cc_num ORDER BY moment) AS burst_no
+    FROM paused)
+GROUP BY cc_num, burst_no"""
+
+
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_standard(spark, data_dir, "stored_alerts")

@@ -19,7 +19,8 @@ def amount_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AMOUNT_BY_STATUS_SQL = f"""
-SELECT {sql.STATUS} AS status, count(*) AS txn_count, sum({sql.AMOUNT}) AS total_amount FROM stored_predictions GROUP BY 1"""
+SELECT {sql.STATUS} AS status, count(*) AS txn_count, sum({sql.AMOUNT}) AS total_amount
+FROM stored_predictions GROUP BY 1"""
 
 
 def fraud_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def bi_dataset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BI_DATASET_REFRESH_SQL = f"""
-SELECT transaction_id, model, {sql.STATUS} AS status, {sql.TIME} AS event_time, strftime(event_time, '%b') AS month_name,
+SELECT transaction_id, model, {sql.STATUS} AS status, {sql.TIME} AS event_time,
+    strftime(event_time, '%b') AS month_name,
     strftime(event_time, '%a') AS weekday, {sql.DAY_PART} AS day_part, {sql.AGE} AS age, {sql.AGE_GROUP} AS age_group,
     city, category, amt, {sql.AMOUNT_BAND} AS amount_band
 FROM stored_predictions"""

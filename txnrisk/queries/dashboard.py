@@ -20,7 +20,8 @@ _FIRST_DAY = f"""(SELECT * FROM stored_predictions
 
 
 def _newest_sql(rows: str, limit: int, count_matches: bool = False) -> str:
-    return f"""SELECT (row_number() OVER (ORDER BY {sql.TIME} DESC NULLS LAST, transaction_id, model))::INTEGER AS position,
+    return f"""
+    SELECT (row_number() OVER (ORDER BY {sql.TIME} DESC NULLS LAST, transaction_id, model))::INTEGER AS position,
         transaction_id, model, {sql.TIME} AS event_time, cc_num, amt, merchant, category, {sql.STATUS} AS status
         {", count(*) OVER () AS match_count" if count_matches else ""}
     FROM {rows} ORDER BY 1 LIMIT {limit}"""
@@ -51,7 +52,8 @@ def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.fraud_rate_by(_predictions(spark, data_dir), "category")
 
 
-FRAUD_RATE_BY_CATEGORY_SQL = f"SELECT category, {sql.RATES} FROM stored_predictions WHERE category IS NOT NULL GROUP BY 1"
+FRAUD_RATE_BY_CATEGORY_SQL = f"""
+SELECT category, {sql.RATES} FROM stored_predictions WHERE category IS NOT NULL GROUP BY 1"""
 
 
 def fraud_rate_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,8 @@ def fraud_rate_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FRAUD_RATE_BY_AMOUNT_SQL = f"""SELECT band_no, amount_band, {sql.RATES}
-FROM (VALUES (1, 'Less than $100'), (2, '$100-$500'), (3, '$500-$1000'), (4, 'Over $1000')) AS bands(band_no, amount_band)
+FROM (VALUES (1, 'Less than $100'), (2, '$100-$500'), (3, '$500-$1000'), (4, 'Over $1000'))
+    AS bands(band_no, amount_band)
 LEFT JOIN stored_predictions ON amount_band = {sql.AMOUNT_BAND} GROUP BY 1, 2"""
 
 
@@ -90,14 +93,16 @@ def latest_flagged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_FLAGGED_FEED_SQL = _newest_sql(
-    f"(SELECT * FROM stored_predictions WHERE prediction = 1 QUALIFY {sql.TIME} >= max({sql.TIME}) OVER () - INTERVAL 72 HOUR)",
+    f"""(SELECT * FROM stored_predictions WHERE prediction = 1
+        QUALIFY {sql.TIME} >= max({sql.TIME}) OVER () - INTERVAL 72 HOUR)""",
     50,
 )
 
 
 def search_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """A search by merchant pattern and amount: cafés and web marts, from 100 to 1000 dollars."""
-    return search.search_transactions(_predictions(spark, data_dir), merchant=MERCHANT_PATTERN, amount_min=100, amount_max=1000)
+    predictions = _predictions(spark, data_dir)
+    return search.search_transactions(predictions, merchant=MERCHANT_PATTERN, amount_min=100, amount_max=1000)
 
 
 SEARCH_BY_MERCHANT_SQL = _newest_sql(
@@ -148,10 +153,11 @@ WHERE bucket IS NOT NULL GROUP BY 1, 2, 3"""
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV report of the dashboard's time window, as read back from its files."""
-    return reports.export_window(spark, standard_path(data_dir, "stored_predictions"), work_folder(spark, "report"), hours=24)
+    store = standard_path(data_dir, "stored_predictions")
+    return reports.export_window(spark, store, work_folder(spark, "report"), hours=24)
 
 
-_EMPTY_AS_NULL = [f"""nullif("{field.name}", '') AS "{field.name}" """ for field in PREDICTION if field.dataType == TEXT]
+_EMPTY_AS_NULL = [f"""nullif("{f.name}", '') AS "{f.name}" """ for f in PREDICTION if f.dataType == TEXT]
 _NAN_AS_NULL = [f"{sql.no_nan(field.name)} AS {field.name}" for field in PREDICTION if field.dataType == DOUBLE]
 EXPORT_REPORT_SQL = f"SELECT * REPLACE ({', '.join(_EMPTY_AS_NULL + _NAN_AS_NULL)}) FROM {_FIRST_DAY}"
 

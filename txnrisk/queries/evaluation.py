@@ -10,7 +10,8 @@ from txnrisk.operators import evaluation
 from txnrisk.queries import sql_parts as sql
 from txnrisk.sources.datasets import read_standard, standard_path
 
-_SCORES = "(SELECT model, is_fraud, probability[2] AS score FROM holdout_scores WHERE is_fraud IN (0, 1) AND NOT isnan(score))"
+_SCORES = """(SELECT model, is_fraud, probability[2] AS score FROM holdout_scores
+    WHERE is_fraud IN (0, 1) AND NOT isnan(score))"""
 
 
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,9 @@ def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 AUC_ROC_SQL = f"""
 SELECT model, count(*) FILTER (WHERE is_fraud = 1) AS fraud_rows, count(*) - fraud_rows AS legit_rows,
     (sum(mid_rank * is_fraud) - fraud_rows * (fraud_rows + 1) / 2) / nullif(fraud_rows * legit_rows, 0) AS auc
-FROM (SELECT *, rank() OVER (PARTITION BY model ORDER BY score) + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS mid_rank
+FROM (SELECT *,
+        rank() OVER (PARTITION BY model ORDER BY score)
+            + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS mid_rank
     FROM {_SCORES})
 GROUP BY model"""
 
@@ -52,10 +55,22 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 THRESHOLD_SWEEP_SQL = f"""
 SELECT model, cut::INTEGER AS threshold_percent, {sql.confusion("is_fraud", "score > cut / 100")},
-    tp / nullif(tp + fn, 0) AS recall, tp / nullif(tp + fp, 0) AS "precision", fp / nullif(fp + tn, 0) AS false_alarm_rate
+    tp / nullif(tp + fn, 0) AS recall, tp / nullif(tp + fp, 0) AS "precision",
+    fp / nullif(fp + tn, 0) AS false_alarm_rate
 FROM (SELECT *, unnest(range(101)) AS cut FROM {_SCORES}) GROUP BY model, cut"""
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tenth of a model's probability range, how much of it really was fraud."""
+    return evaluation.calibration(read_standard(spark, data_dir, "holdout_scores"), bins=10)
+
+
+SCORE_CALIBRATION_SQL = f"""
+SELECT model, least(floor(score * 10), 9)::INTEGER AS band_no, count(*) AS scored_rows,
+    count(*) FILTER (WHERE is_fraud = 1) AS fraud_rows, avg(score) AS mean_score, avg(is_fraud) AS fraud_share
+FROM {_SCORES} WHERE score BETWEEN 0 AND 1 GROUP BY 1, 2"""
+
+
 def live_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's stored verdicts against the true labels, week by week."""
     predictions = read_standard(spark, data_dir, "stored_predictions")
@@ -97,7 +112,8 @@ def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 _BOTH_WAYS = f"(SELECT *, unnest([14, 7]) AS known FROM txn_test WHERE {sql.SERVABLE})"
 SERVING_SKEW_REPORT_SQL = f"""{sql.scoring(_BOTH_WAYS, f"list_resize(({sql.ALL_INPUTS})[:known], 14, 0)")}
 SELECT model, count(row_no) AS scored_rows, count(*) FILTER (WHERE a.verdict = 1) AS flagged_full,
-    count(*) FILTER (WHERE b.verdict = 1) AS flagged_zeroed, count(*) FILTER (WHERE a.verdict <> b.verdict) AS changed_rows,
+    count(*) FILTER (WHERE b.verdict = 1) AS flagged_zeroed,
+    count(*) FILTER (WHERE a.verdict <> b.verdict) AS changed_rows,
     count(*) FILTER (WHERE a.verdict = 1 AND a.is_fraud = 1) AS caught_full,
     count(*) FILTER (WHERE b.verdict = 1 AND a.is_fraud = 1) AS caught_zeroed,
     avg(abs(a.probability - b.probability)) AS mean_probability_gap
@@ -111,7 +127,8 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return boosting_curve(read_standard(spark, data_dir, "txn_test"), model)
 
 
-BOOSTING_ROUND_CURVE_SQL = f"""{sql.scoring(f"(FROM txn_test WHERE {sql.TRAINABLE})", sql.ALL_INPUTS, "saved.model = 'GBT'")}
+_LATER_LABELLED = f"(FROM txn_test WHERE {sql.TRAINABLE})"
+BOOSTING_ROUND_CURVE_SQL = f"""{sql.scoring(_LATER_LABELLED, sql.ALL_INPUTS, "saved.model = 'GBT'")}
 SELECT tree_no::INTEGER AS round_no, {sql.confusion("is_fraud", "so_far > 0.5")},
     avg(-ln(if(is_fraud = 1, so_far, 1 - so_far))) AS log_loss
 FROM (SELECT tree_no, is_fraud,

@@ -82,7 +82,8 @@ AGE_DENSITY_SQL = f"""WITH
     curves AS (
         SELECT is_fraud, stddev_samp(own) * pow(count(*), -0.2) AS h, min(own) - 3 * h AS low, max(own) + 3 * h AS high
         FROM ages GROUP BY is_fraud HAVING count(DISTINCT own) > 1)
-SELECT is_fraud, point_no::INTEGER AS point_no, age, avg(exp(-pow((age - own) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
+SELECT is_fraud, point_no::INTEGER AS point_no, age,
+    avg(exp(-pow((age - own) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
 FROM (SELECT *, low + (high - low) * point_no / 199 AS age FROM (SELECT *, unnest(range(200)) AS point_no FROM curves))
 JOIN ages USING (is_fraud) GROUP BY ALL"""
 
@@ -142,7 +143,8 @@ def amount_outliers_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 AMOUNT_OUTLIERS_BY_MERCHANT_SQL = """WITH cut_offs AS (
-    SELECT merchant, count(*) AS merchant_rows, list(amt ORDER BY amt) AS sorted, 99 * (merchant_rows - 1) AS hundredths,
+    SELECT merchant, count(*) AS merchant_rows, list(amt ORDER BY amt) AS sorted,
+        99 * (merchant_rows - 1) AS hundredths,
         sorted[hundredths // 100 + 1] AS below, sorted[(hundredths + 99) // 100 + 1] AS above,
         below + (above - below) * (hundredths % 100) / 100 AS merchant_p99
     FROM txn_train WHERE isfinite(amt) GROUP BY merchant)

@@ -11,6 +11,7 @@ from txnrisk.queries import sql_parts as sql
 from txnrisk.schemas import TRANSACTION, TYPED_TRANSACTION
 from txnrisk.session import work_folder
 from txnrisk.sources.datasets import read_standard, standard_path
+from txnrisk.sources.spreading import spread
 from txnrisk.sources.topics import FolderTopic
 
 
@@ -21,7 +22,10 @@ def _typed_sql(text: str, sql_type: str) -> str:
     return {"timestamp": sql.time_of(text), "date": sql.date_of(text), "string": text}[sql_type]
 
 
-_FIELD_TEXTS = {field.name: f"fields[{place} + has_index::INTEGER]" for place, field in enumerate(TYPED_TRANSACTION, 1)}
+_FIELD_TEXTS = {name: f"fields[{place} + has_index::INTEGER]" for place, name in enumerate(TRANSACTION.names, 1)}
+_TYPED_FIELDS = ", ".join(
+    f'{_typed_sql(_FIELD_TEXTS[f.name], f.dataType.simpleString())} AS "{f.name}"' for f in TYPED_TRANSACTION
+)
 _CHECKED_LINES = rf"""WITH
     split AS MATERIALIZED (
         SELECT *, list_transform(
@@ -30,11 +34,12 @@ _CHECKED_LINES = rf"""WITH
             lambda field: nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
         ) AS fields FROM txn_csv_lines),
     headers AS (
-        SELECT file_name, line_no AS header_no, fields AS header_names, starts_with(line_text, ',') AS has_index FROM split
+        SELECT file_name, line_no AS header_no, fields AS header_names, starts_with(line_text, ',') AS has_index
+        FROM split
         QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) = 1),
     checked AS (
         SELECT *,
-            {", ".join(f'{_typed_sql(_FIELD_TEXTS[f.name], f.dataType.simpleString())} AS "{f.name}"' for f in TYPED_TRANSACTION)},
+            {_TYPED_FIELDS},
             CASE WHEN regexp_full_match(line_text, '\s*') THEN 'blank'
                 WHEN len(fields) <> len(header_names) THEN 'wrong_width'
                 WHEN {" OR ".join(f'({text} IS NOT NULL AND "{name}" IS NULL)' for name, text in _FIELD_TEXTS.items())}
@@ -44,7 +49,8 @@ _CHECKED_LINES = rf"""WITH
 
 def ingest_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that results from loading the delivered CSV files; bad lines are quarantined."""
-    return ingest.ingest_csv(spark, standard_path(data_dir, "txn_csv_lines"), f"{work_folder(spark, 'ingest')}/transactions")
+    table = f"{work_folder(spark, 'ingest')}/transactions"
+    return ingest.ingest_csv(spark, standard_path(data_dir, "txn_csv_lines"), table)
 
 
 INGEST_TRANSACTIONS_CSV_SQL = f"""{_CHECKED_LINES}
@@ -53,7 +59,7 @@ SELECT file_name, line_no, {sql.FIELDS} FROM checked WHERE outcome = 'good'"""
 
 def quarantined_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that loading would set aside, with the reason, for their senders to repair."""
-    return deliveries.bad_lines(deliveries.check_lines(read_standard(spark, data_dir, "txn_csv_lines"))).drop("detail")
+    return deliveries.bad_lines(deliveries.check_lines(_lines(spark, data_dir))).drop("detail")
 
 
 QUARANTINED_CSV_LINES_SQL = f"""{_CHECKED_LINES}
@@ -62,7 +68,7 @@ SELECT file_name, line_no, line_text, outcome AS reason FROM checked WHERE outco
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's good, blank, misshapen and mistyped lines, to decide whether to load it."""
-    return deliveries.audit_files(read_standard(spark, data_dir, "txn_csv_lines"))
+    return deliveries.audit_files(_lines(spark, data_dir))
 
 
 CSV_LOAD_AUDIT_SQL = f"""{_CHECKED_LINES}
@@ -77,7 +83,7 @@ FROM headers LEFT JOIN checked USING (file_name, has_index) GROUP BY ALL"""
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's column types as its values imply them, which reveals files that drift."""
-    return deliveries.infer_types(read_standard(spark, data_dir, "txn_csv_lines"))
+    return deliveries.infer_types(_lines(spark, data_dir))
 
 
 _FIRST_FITTING_TYPE = " ".join(
@@ -118,3 +124,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(work_folder(spark, "topic"))
     ingest.publish_file(spark, standard_path(data_dir, "txn_test"), topic)
     return parse_transactions(topic.read(spark)).select("msg_value", *TRANSACTION.names)
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_standard(spark, data_dir, "txn_csv_lines"))

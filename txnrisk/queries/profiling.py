@@ -13,16 +13,18 @@ from txnrisk.queries import sql_parts as sql
 from txnrisk.schemas import DOUBLE, HISTORY_TABLES, LABEL, STANDARD_TABLES, TRANSACTION, TYPED_TRANSACTION
 from txnrisk.session import work_folder
 from txnrisk.sources.datasets import read_standard, standard_path
+from txnrisk.sources.spreading import spread
 
 CHECKED_TABLES = ("txn_train", "txn_test", "stored_predictions", "stored_alerts")
 
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiling job's summary of both files: shape, types, missing and distinct values, repeated rows."""
-    return write_profile(spark, [standard_path(data_dir, name) for name in HISTORY_TABLES], work_folder(spark, "profile"))
+    sources = [standard_path(data_dir, name) for name in HISTORY_TABLES]
+    return write_profile(spark, sources, work_folder(spark, "profile"))
 
 
-_NAN_AS_NULL = ", ".join(f"{sql.no_nan(field.name)} AS {field.name}" for field in TRANSACTION if field.dataType == DOUBLE)
+_NAN_AS_NULL = ", ".join(f"{sql.no_nan(f.name)} AS {f.name}" for f in TRANSACTION if f.dataType == DOUBLE)
 PROFILE_DATASET_SQL = f"""WITH
     typed AS MATERIALIZED (SELECT * EXCLUDE (row_no)
         REPLACE ({sql.TIME} AS trans_date_trans_time, {sql.DOB} AS dob, {_NAN_AS_NULL}) FROM {sql.HISTORY}),
@@ -44,7 +46,8 @@ _MEASURES = {name: f"{sql.finite(name)}::DOUBLE" for name in NUMERIC_FIELDS}
 _DATE_MEASURES = {"trans_date_trans_time": f"epoch({sql.TIME})", "dob": f"epoch({sql.DOB})"}
 DESCRIBE_COLUMNS_SQL = sql.union_all(
     f"""SELECT '{name}' AS column_name, count(x) AS value_count, avg(x) AS mean,
-        {"NULL" if name in _DATE_MEASURES else "stddev_samp(x)"} AS stddev, min(x) AS minimum, quantile_cont(x, 0.25) AS p25,
+        {"NULL" if name in _DATE_MEASURES else "stddev_samp(x)"} AS stddev,
+        min(x) AS minimum, quantile_cont(x, 0.25) AS p25,
         quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS maximum
     FROM (SELECT {measure} AS x FROM {sql.HISTORY})"""
     for name, measure in (_MEASURES | _DATE_MEASURES).items()
@@ -79,12 +82,33 @@ def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPEATED_TRANSACTIONS_SQL = f"""
-SELECT trans_num, sum(copies)::BIGINT AS row_count, count(*) AS version_count, row_count - version_count AS exact_copies,
+SELECT trans_num, sum(copies)::BIGINT AS row_count, count(*) AS version_count,
+    row_count - version_count AS exact_copies,
     count(DISTINCT is_fraud) FILTER (WHERE is_fraud IN (0, 1)) = 2 AS label_conflict
 FROM (SELECT {sql.FIELDS}, count(*) AS copies FROM {sql.HISTORY} WHERE trans_num <> '' GROUP BY ALL)
 GROUP BY trans_num HAVING row_count > 1"""
 
 
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of distinct values of every field as stored, to hold the estimates against."""
+    return profiling.distinct_counts(spread(_history(spark, data_dir)))
+
+
+DISTINCT_COUNTS_SQL = f"WITH present AS (SELECT * REPLACE ({_NAN_AS_NULL}) FROM {sql.HISTORY})" + sql.union_all(
+    f"""SELECT '{name}' AS column_name, count("{name}") AS value_count, count(DISTINCT "{name}") AS distinct_count
+    FROM present"""
+    for name in TRANSACTION.names
+)
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five transactions of the history file, for a first look at what was delivered."""
+    return profiling.preview_rows(read_standard(spark, data_dir, "txn_train"), ["row_no"], n=5)
+
+
+PREVIEW_ROWS_SQL = "SELECT * FROM txn_train ORDER BY row_no LIMIT 5"
+
+
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values of every field, for histories too large to count exactly."""
     return profiling.approximate_distinct_counts(_history(spark, data_dir))
@@ -92,7 +116,8 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of the numeric fields with a guaranteed rank error, from a single scan."""
-    return profiling.approximate_quartiles(_history(spark, data_dir), [name for name in NUMERIC_FIELDS if name != LABEL])
+    columns = [name for name in NUMERIC_FIELDS if name != LABEL]
+    return profiling.approximate_quartiles(_history(spark, data_dir), columns)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

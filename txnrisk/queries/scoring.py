@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.plans.store import apply_writes, backfill_predictions, rescore_predictions, score_file
+from txnrisk.plans.store import apply_writes, backfill_predictions, create_store, rescore_predictions, score_file
 from txnrisk.queries import sql_parts as sql
 from txnrisk.session import work_folder
 from txnrisk.sources.datasets import standard_path
-from txnrisk.sources.stores import prediction_store
 
 
 def score_models_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +55,6 @@ FROM scored"""
 
 
 def _copy_of_store(spark: SparkSession, data_dir: str) -> str:
-    return prediction_store(spark, work_folder(spark, "store"), start_from=standard_path(data_dir, "stored_predictions")).path
+    store = work_folder(spark, "store")
+    create_store(spark, store, start_from=standard_path(data_dir, "stored_predictions"))
+    return store

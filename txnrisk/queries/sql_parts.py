@@ -17,7 +17,8 @@ def union_all(selects: Iterable[str]) -> str:
 
 def time_of(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    return f"(CASE WHEN regexp_full_match({text}, '{shape}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END)"
+    is_shaped = f"regexp_full_match({text}, '{shape}') AND {text} >= '0001'"
+    return f"(CASE WHEN {is_shaped} THEN try_cast({text} AS TIMESTAMP) END)"
 
 
 def date_of(text: str) -> str:
@@ -94,11 +95,11 @@ def _message_field(name: str) -> str:
 
 MESSAGES = f"""(SELECT msg_partition, msg_offset, make_timestamp(epoch_us(sent_at)) AS sent_at, msg_value,
         body IS NOT NULL AS is_object, {", ".join(map(_message_field, TRANSACTION.names))}
-    FROM (SELECT *, CASE WHEN json_valid(msg_value) AND regexp_matches(msg_value, '^\\s*[{{]') THEN msg_value END AS body
+    FROM (SELECT *, if(json_valid(msg_value) AND regexp_matches(msg_value, '^\\s*[{{]'), msg_value, NULL) AS body
         FROM txn_messages))"""
 ACCEPTED_MESSAGES = f"(SELECT *, trans_num AS transaction_id FROM {MESSAGES} WHERE {SERVABLE})"
 NEWEST_FIRST = "ORDER BY sent_at DESC, msg_partition DESC, msg_offset DESC"
-LAST_MESSAGES = f"(SELECT * FROM {ACCEPTED_MESSAGES} QUALIFY row_number() OVER (PARTITION BY trans_num {NEWEST_FIRST}) = 1)"
+LAST_MESSAGES = f"(FROM {ACCEPTED_MESSAGES} QUALIFY row_number() OVER (PARTITION BY trans_num {NEWEST_FIRST}) = 1)"
 
 _HALF_CHORD = """pow(sin(radians(merch_lat - lat) / 2), 2)
     + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2)"""
@@ -138,18 +139,20 @@ def scoring(rows: str, inputs: str, models: str = "true") -> str:
     visits AS (
         SELECT case_no, features, model, tree_no, node_no FROM cases JOIN tree_nodes USING (model) WHERE node_no = 0
         UNION ALL
-        SELECT case_no, features, model, tree_no, CASE WHEN features[input_no + 1] <= threshold THEN left_no ELSE right_no END
+        SELECT case_no, features, model, tree_no, if(features[input_no + 1] <= threshold, left_no, right_no)
         FROM visits JOIN tree_nodes USING (model, tree_no, node_no) WHERE input_no >= 0),
     leaves AS MATERIALIZED (
         SELECT case_no, tree_no, tree_weight * leaf_value AS output
         FROM visits JOIN tree_nodes USING (model, tree_no, node_no) WHERE input_no < 0),
     scored AS (
         SELECT *, intercept + coalesce(tree_sum, 0)
-                + coalesce(list_sum(list_transform(coefficients, lambda weight, place: weight * features[place])), 0) AS raw,
-            CASE model WHEN 'RF' THEN raw WHEN 'LR' THEN 1 / (1 + exp(-raw)) ELSE 1 / (1 + exp(-2 * raw)) END AS probability,
+                + coalesce(list_sum(list_transform(coefficients, lambda weight, i: weight * features[i])), 0) AS raw,
+            CASE model WHEN 'RF' THEN raw WHEN 'LR' THEN 1 / (1 + exp(-raw)) ELSE 1 / (1 + exp(-2 * raw)) END
+                AS probability,
             (probability > 0.5 AND NOT isnan(probability))::INTEGER AS verdict
         FROM cases LEFT JOIN (SELECT case_no, sum(output) AS tree_sum FROM leaves GROUP BY 1) USING (case_no))"""
 
 
 # The rows of ``scored`` in the prediction store's form.
-SCORED_PREDICTIONS = f"SELECT {PREDICTION_COLUMNS} FROM (SELECT * REPLACE ({CLEANED_NUMBERS}), verdict AS prediction FROM scored)"
+SCORED_PREDICTIONS = f"""SELECT {PREDICTION_COLUMNS}
+FROM (SELECT * REPLACE ({CLEANED_NUMBERS}), verdict AS prediction FROM scored)"""

@@ -38,7 +38,8 @@ def score_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = work_folder(spark, "live")
     outputs = ScoringOutputs.under(folder)
-    rehearse_live_run(read_standard(spark, data_dir, "txn_messages"), standard_path(data_dir, "saved_models"), outputs, folder)
+    messages, models = read_standard(spark, data_dir, "txn_messages"), standard_path(data_dir, "saved_models")
+    rehearse_live_run(messages, models, outputs, folder)
     return read_predictions(spark, outputs.predictions)
 
 
@@ -131,7 +132,8 @@ def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_TOPIC_HEALTH_SQL = f"""
 SELECT msg_partition, date_trunc('hour', sent_at) AS hour_start, count(*) AS message_count,
-    count(*) - count(delay) AS rejected_count, count(delay) FILTER (WHERE amt IS NULL OR isnan(amt)) AS missing_amount_count,
+    count(*) - count(delay) AS rejected_count,
+    count(delay) FILTER (WHERE amt IS NULL OR isnan(amt)) AS missing_amount_count,
     max(delay) AS max_delay_seconds, avg(delay) AS avg_delay_seconds
 FROM (SELECT *, CASE WHEN {sql.SERVABLE} THEN (floor(epoch(sent_at)) - epoch({sql.TIME}))::BIGINT END AS delay
     FROM {sql.MESSAGES})
@@ -169,7 +171,8 @@ GROUP BY 1, 2"""
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly chart, kept current as predictions are written and rewritten."""
     folder, checkpoint = _places(spark, "hourly")
-    rates.track_hourly_counts(spark, standard_path(data_dir, "prediction_writes"), folder, checkpoint).awaitTermination()
+    writes = standard_path(data_dir, "prediction_writes")
+    rates.track_hourly_counts(spark, writes, folder, checkpoint).awaitTermination()
     return rates.read_hourly_counts(spark, folder)
 
 
@@ -200,7 +203,9 @@ def _places(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{folder}/output", f"{folder}/checkpoint"
 
 
-def _score(spark: SparkSession, data_dir: str, names: Sequence[str], *optional: str, full_features: bool = False) -> ScoringOutputs:
+def _score(
+    spark: SparkSession, data_dir: str, names: Sequence[str], *optional: str, full_features: bool = False
+) -> ScoringOutputs:
     folder, checkpoint = _places(spark, "scoring")
     outputs, models = ScoringOutputs.under(folder, *optional), standard_path(data_dir, "saved_models")
     score_topic(spark, _topic(data_dir), models, outputs, checkpoint, names, full_features).awaitTermination()

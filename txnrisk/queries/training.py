@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.models.diagnostics import logistic_terms
-from txnrisk.models.training_data import ClassSizes, split_train_test, split_usable
+from txnrisk.models import diagnostics, training_data
 from txnrisk.operators.features import FEATURES, CategoryMeans, build_features, drop_non_features
 from txnrisk.plans import training
 from txnrisk.queries import sql_parts as sql
@@ -31,15 +30,16 @@ FROM (SELECT *, avg({sql.finite("amt")}) OVER (PARTITION BY category) AS mean_am
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history split 80 to 20, by a seeded draw for each row that no partitioning can change."""
     history = read_standard(spark, data_dir, "txn_train").select("row_no", LABEL)
-    return split_train_test(history, train=0.8, seed=42, key="row_no")
+    return training_data.split_train_test(history, train=0.8, seed=42, key="row_no")
 
 
-SPLIT_RANDOM_SQL = "SELECT row_no, is_fraud, if(md5('42:' || row_no) < 'cccd', 'train', 'holdout') AS split FROM txn_train"
+SPLIT_RANDOM_SQL = """
+SELECT row_no, is_fraud, if(md5('42:' || row_no) < 'cccd', 'train', 'holdout') AS split FROM txn_train"""
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that let the rare fraud class count as much as the legitimate one in training."""
-    return ClassSizes.of(split_usable(read_standard(spark, data_dir, "txn_train"))).as_table(spark)
+    return training_data.class_weights(training_data.split_usable(read_standard(spark, data_dir, "txn_train")))
 
 
 CLASS_WEIGHTS_SQL = f"""
@@ -81,7 +81,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the weighted logistic regression, so that its decisions can be explained."""
     data = training.prepare_training_set(spark, standard_path(data_dir, "txn_train"), work_folder(spark, "models"))
-    return logistic_terms(data.fit("LR"), data.train)
+    return diagnostics.logistic_terms(data.fit("LR"), data.train)
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

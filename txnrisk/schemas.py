@@ -56,6 +56,7 @@ TRANSACTION = struct_of(
 TYPED_TRANSACTION = struct_of(TRANSACTION, trans_date_trans_time=TIMESTAMP, dob=DATE)
 NUMBERED_TRANSACTION = struct_of(struct_of(row_no=BIGINT), TRANSACTION)
 
+LINE_KEY = ("file_name", "line_no")
 CSV_LINE = struct_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT)
 
 # Where a message stands in its topic. Of two messages, the one that is greater in this order is newer.
@@ -71,9 +72,7 @@ PREDICTION = struct_of(
     prediction=INT,
 )
 PREDICTION_WRITE = struct_of(struct_of(write_seq=BIGINT), PREDICTION)
-SCORE = struct_of(
-    transaction_id=TEXT, model=TEXT, features=ArrayType(DOUBLE), probability=DOUBLE, prediction=INT
-)
+SCORE = struct_of(transaction_id=TEXT, model=TEXT, features=ArrayType(DOUBLE), probability=DOUBLE, prediction=INT)
 
 ALERT = struct_of(
     alert_id=TEXT,

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this encoding has min/max statistics for time filters to use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Checkpoint files are then removed as soon as nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column operation slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -69,9 +71,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors while it feeds several writes. Lost blocks are recomputed."""
+    """Compute ``df`` now and keep it on the executors while it feeds several writes.
+
+    Writes that start together would otherwise each compute it. Lost blocks are recomputed.
+    """
     df.persist()
     try:
+        df.count()
         yield df
     finally:
         df.unpersist()

@@ -44,6 +44,8 @@ class ConnectorTable:
         return self.spark.read.format(self.format).options(**self.options).load().select(self.schema.names)
 
 
-def cassandra_table(spark: SparkSession, keyspace: str, table: str, schema: StructType, rule: MergeRule) -> ConnectorTable:
+def cassandra_table(
+    spark: SparkSession, keyspace: str, table: str, schema: StructType, rule: MergeRule
+) -> ConnectorTable:
     """An existing Cassandra table. The session needs the connector and ``spark.cassandra.connection.host``."""
     return ConnectorTable(spark, CASSANDRA_FORMAT, {"keyspace": keyspace, "table": table}, schema, rule, "writetime")

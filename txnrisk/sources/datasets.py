@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txnrisk.operators.cleaning import format_dates
-from txnrisk.schemas import CSV_LINE, STANDARD_TABLES
+from txnrisk.operators.reshape import require_columns
+from txnrisk.schemas import CSV_LINE, STANDARD_TABLES, TRANSACTION
 from txnrisk.sources.csv_files import read_csv_lines, read_transactions_csv
 from txnrisk.sources.tables import Table
 
@@ -26,7 +27,9 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Transactions from CSV, Parquet or a table, with the event time and the birth date as text."""
     if path.endswith(CSV_ENDINGS):
         return read_transactions_csv(spark, path)
-    return format_dates(read_dataset(spark, path))
+    transactions = read_dataset(spark, path)
+    require_columns(transactions, TRANSACTION.names)
+    return format_dates(transactions)
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,14 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def row_group_sizes(self) -> list[int]:
+        """The number of rows in each row group of this Parquet file, from its footer."""
+        jvm, settings = self._spark._jvm, self._file_system.getConf()
+        file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._hadoop_path, settings)
+        with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+            groups = reader.getRowGroups()
+            return [groups.get(index).getRowCount() for index in range(groups.size())]
+
     def names(self) -> list[str]:
         """The names of this folder's entries."""
         entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
@@ -47,19 +56,13 @@ class Location:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Make this file appear with its whole content at once. An existing file is never replaced."""
         draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
-        try:
+        with closing(self._file_system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
             raise FileExistsError(f"{self.path} was written by another job")

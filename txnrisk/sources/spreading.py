@@ -1,0 +1,30 @@
+"""Sharing out an input that is stored in too few pieces to keep the cores busy.
+
+A Parquet row group is read by one task, and some writers put a million rows into one. Where each row
+is costly to parse, score or encode, one cheap shuffle up front pays off. A large input has more row
+groups than the cluster has cores, and is never shuffled here.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from txnrisk.sources.files import Location
+
+# With fewer rows than this, starting a task costs more than it saves.
+MIN_ROWS_PER_TASK = 4000
+
+
+def spread(df: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
+    """``df`` over more tasks, if that at least doubles them. For a stream, name the ``files`` that it reads."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # Unlike ``df.inputFiles()``, this doesn't copy a large table's every file name into Python.
+    files = df._jdf.inputFiles() if files is None else files
+    if not 0 < 2 * len(files) <= cores or not all(name.endswith(".parquet") for name in files):
+        return df
+    row_groups = [rows for name in files for rows in Location(spark, name).row_group_sizes()]
+    tasks = min(cores, sum(row_groups) // MIN_ROWS_PER_TASK)
+    return df.repartition(tasks) if 0 < 2 * len(row_groups) <= tasks else df

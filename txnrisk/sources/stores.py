@@ -83,7 +83,9 @@ def is_database(address: str) -> bool:
     return urlsplit(address).scheme == "cassandra"
 
 
-def _open(spark: SparkSession, address: str, schema: StructType, rule: MergeRule, start_from: str | None = None) -> Store:
+def _open(
+    spark: SparkSession, address: str, schema: StructType, rule: MergeRule, start_from: str | None = None
+) -> Store:
     if not is_database(address):
         return Table(spark, address).declare(struct_of(schema, ORIGIN), rule, start_from)
     if start_from:

@@ -21,8 +21,10 @@ from txnrisk.sources.files import Location
 from txnrisk.sources.versions import Versions
 
 MAX_LAYERS = 8
-# An oldest layer of this many times the size of the others sends only its rewritten rows to the merge.
-BYPASS_RATIO = 10
+# While the newer layers are this small, Spark can broadcast their keys, and the oldest layer's other
+# rows bypass the merge unshuffled. Beyond it, one shuffle of everything is cheaper than two joins.
+MAX_BYPASS_BYTES = 32 * 1024 * 1024
+MAX_BYPASS_SHARE = 0.25
 
 
 class Batch(NamedTuple):
@@ -101,9 +103,9 @@ class Table:
         return self._snapshot().batches.get(batch.stream, -1) >= batch.number
 
     def compact(self) -> None:
-        """Fold all layers into one, after which reading is a plain Parquet scan."""
+        """Fold all layers into one of the table's own, after which reading is a plain Parquet scan."""
         snapshot = self._snapshot()
-        if len(snapshot.layers) > 1:
+        if len(snapshot.layers) != 1 or snapshot.layers[0].borrowed:
             self._publish(self._folded(snapshot, 0))
 
     def read(self) -> DataFrame:
@@ -173,7 +175,8 @@ class Table:
         if not newer:
             # Spark lists partition columns last; this puts them back in their place.
             return oldest.to(snapshot.schema.toNullable())
-        if snapshot.layers[0].size < BYPASS_RATIO * sum(layer.size for layer in snapshot.layers[1:]):
+        oldest_size, *newer_sizes = (layer.size for layer in snapshot.layers)
+        if sum(newer_sizes) > min(MAX_BYPASS_BYTES, MAX_BYPASS_SHARE * oldest_size):
             return _merged(_stacked([oldest, *newer]), snapshot.rule)
         keys = list(snapshot.rule.keys)
         rewritten = _stacked(newer).select(keys)

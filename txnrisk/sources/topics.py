@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from txnrisk.schemas import MESSAGE
 from txnrisk.sources.files import Location
+from txnrisk.sources.spreading import spread
 
 # Upper bounds on one micro-batch, so that a backlog is worked off in steps of a manageable size.
 MAX_BYTES_PER_BATCH = 16 * 1024**3
@@ -42,7 +43,8 @@ class FolderTopic:
         messages.select(MESSAGE.names).write.mode("append").parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
+        stream = stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
+        return spread(stream, [self.path]) if Location(spark, self.path).is_file() else stream
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far, as a batch."""
@@ -63,14 +65,17 @@ class KafkaTopic:
         writer.options(**{"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}).save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return messages_of_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        options = self.reader_options(spark.sparkContext.defaultParallelism)
+        return messages_of_records(spark.readStream.format("kafka").options(**options).load())
 
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, cores: int) -> dict[str, str]:
+        """``minPartitions`` cuts the offsets of a busy partition into ranges, so no one task parses them all."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest",
             "maxOffsetsPerTrigger": str(MAX_MESSAGES_PER_BATCH),
+            "minPartitions": str(cores),
             **self.options,
         }
 

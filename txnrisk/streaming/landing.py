@@ -29,7 +29,9 @@ PREVIEW = struct_of(struct_of(msg_partition=BIGINT, msg_offset=BIGINT), TRANSACT
 LANDED_TRANSACTION = struct_of(TYPED_TRANSACTION, delivery_count=BIGINT, first_sent_at=TIMESTAMP)
 
 
-def preview_topic(spark: SparkSession, topic: Topic, sink: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def preview_topic(
+    spark: SparkSession, topic: Topic, sink: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Append every message, decoded but not cleaned, to the ``console`` or to a Parquet folder."""
     writer = stream_writer(parse_transactions(topic.subscribe(spark)).select(PREVIEW.names), checkpoint, interval)
     return writer.format("console").start(truncate=False) if sink == CONSOLE else writer.format("parquet").start(sink)

@@ -36,7 +36,8 @@ def watch_topic_health(
 ) -> StreamingQuery:
     """Per partition and hour of sending: all messages, rejected ones, missing amounts and delays."""
     parsed = parse_transactions(topic.subscribe(spark), ["trans_num", EVENT_TIME, "amt"])
-    timed = parsed.withColumn("delay", F.when(has_text("trans_num"), F.unix_seconds("sent_at") - F.unix_seconds(instant())))
+    delay = F.unix_seconds("sent_at") - F.unix_seconds(instant())
+    timed = parsed.withColumn("delay", F.when(has_text("trans_num"), delay))
     accepted = F.isnotnull("delay")
     health = timed.groupBy("msg_partition", hour_start("sent_at").alias("hour_start")).agg(
         F.count("*").alias("message_count"),
@@ -60,7 +61,8 @@ def watch_model_quality(
 ) -> StreamingQuery:
     """Per day: a model's hits, misses and false alarms on the messages that carry a label."""
     served = load_models(spark, models, [name])
-    parsed = parse_transactions(topic.subscribe(spark), ["trans_num", EVENT_TIME, "category", "dob", LABEL, *FIELD_FEATURES])
+    needed = ["trans_num", EVENT_TIME, "category", "dob", LABEL, *FIELD_FEATURES]
+    parsed = parse_transactions(topic.subscribe(spark), needed)
     scored = score_models(parsed.where(is_trainable()), served, full_features)
     counts = scored.groupBy(event_date().alias("event_date")).agg(*confusion_counts(LABEL, "prediction"))
     return _mirror_aggregate(counts.select("*", precision(), recall()), ["event_date"], table, checkpoint, interval)

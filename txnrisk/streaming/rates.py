@@ -117,10 +117,8 @@ class Tracker:
     def __call__(self, writes: DataFrame, batch: Batch) -> None:
         with cached(winning_writes(writes)) as winners:
             # Totals go first: a replay can work out the same differences only while ``current`` is unchanged.
-            # Counting fills the cache, so that Spark knows the batch's size when it plans the lookup.
-            if not self.totals.has_batch(batch) and winners.count():
-                self.totals.upsert(self._differences(winners), batch)
-            self.current.upsert(winners, batch)
+            self.totals.upsert(self._differences(winners), batch)
+            self.current.upsert(winners, batch, distinct_keys=True)
 
     def _differences(self, winners: DataFrame) -> DataFrame:
         keys = list(PREDICTION_KEY)

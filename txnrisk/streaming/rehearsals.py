@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from txnrisk.schemas import MESSAGE_ORDER
 from txnrisk.sources.files import Location
+from txnrisk.sources.spreading import spread
 from txnrisk.sources.stores import Store
 from txnrisk.sources.tables import Batch
 from txnrisk.sources.topics import FolderTopic
-from txnrisk.streaming.runner import start_job
 from txnrisk.streaming.scoring import Scorer, ScoringOutputs, score_topic
 
 
@@ -47,12 +47,12 @@ def rehearse_restart(messages: DataFrame, scorer: Scorer, folder: str, batches:
 
     outage = Outage(scorer.alerts, stop_in)
     try:
-        start_job(topic.subscribe(spark), replace(scorer, alerts=outage), checkpoint).awaitTermination()
+        replace(scorer, alerts=outage).start(topic.subscribe(spark), checkpoint).awaitTermination()
     except StreamingQueryException:
         if not outage.happened:
             raise
     for _restart in range(2):
-        start_job(topic.subscribe(spark), scorer, checkpoint).awaitTermination()
+        scorer.start(topic.subscribe(spark), checkpoint).awaitTermination()
 
 
 def rehearse_live_run(messages: DataFrame, models: str, outputs: ScoringOutputs, folder: str) -> None:
@@ -62,7 +62,7 @@ def rehearse_live_run(messages: DataFrame, models: str, outputs: ScoringOutputs,
     Location(spark, topic.path).make_folder()
     job = score_topic(spark, topic, models, outputs, f"{folder}/checkpoint", interval="250 milliseconds")
     try:
-        topic.publish(messages)
+        topic.publish(spread(messages))
         job.processAllAvailable()
         # That may have been answered by a poll that began before the last file arrived; the next cannot be.
         job.processAllAvailable()

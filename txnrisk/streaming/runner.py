@@ -41,5 +41,9 @@ def start_job(
     def stream_id() -> str:
         return json.loads((Location(stream.sparkSession, checkpoint) / "metadata").read_text())["id"]
 
-    writer = stream_writer(stream, checkpoint, interval).outputMode(output_mode)
-    return writer.foreachBatch(lambda rows, number: on_batch(rows, Batch(stream_id(), number))).start()
+    def run_batch(rows: DataFrame, number: int) -> None:
+        # A batch is cached too briefly for compression to pay. The session is the stream's private copy.
+        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        on_batch(rows, Batch(stream_id(), number))
+
+    return stream_writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(run_batch).start()

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.models.catalog import Model, load_models
 from txnrisk.models.fitted import DEFAULT_MODELS
-from txnrisk.models.scoring import prediction_rows, score_models
+from txnrisk.models.scoring import one_row_per_model, prediction_rows, with_scores
 from txnrisk.operators.alerting import alert_notifications, build_alerts
-from txnrisk.operators.messages import accepted_messages, parse_transactions, rejected_messages
+from txnrisk.operators.keyed import latest_per_key
+from txnrisk.operators.messages import accepted_messages, parse_transactions, rejected_messages, without_accepted_texts
 from txnrisk.schemas import MESSAGE_ORDER
 from txnrisk.session import cached, run_together
 from txnrisk.sources import stores
@@ -40,7 +41,7 @@ class ScoringOutputs:
 
 @dataclass(frozen=True)
 class Scorer:
-    """What happens to one micro-batch.
+    """Loaded models and the tables that their verdicts go to.
 
     Every output is an upsert under a key that depends only on the message, and the newest message wins.
     So the final tables depend neither on batch boundaries nor on reading order, and a batch that failed
@@ -56,7 +57,9 @@ class Scorer:
     scores: stores.Store | None
 
     @classmethod
-    def open(cls, spark: SparkSession, models: Sequence[Model], outputs: ScoringOutputs, full_features: bool = False) -> Scorer:
+    def open(
+        cls, spark: SparkSession, models: Sequence[Model], outputs: ScoringOutputs, full_features: bool = False
+    ) -> Scorer:
         return cls(
             models,
             full_features,
@@ -67,23 +70,30 @@ class Scorer:
             stores.score_store(spark, outputs.scores) if outputs.scores else None,
         )
 
-    def __call__(self, messages: DataFrame, batch: Batch) -> None:
-        with cached(parse_transactions(messages)) as parsed, cached(self._predict(parsed)) as predictions:
+    def start(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Decode and score a stream of messages, and write each micro-batch to all outputs."""
+        parsed = without_accepted_texts(parse_transactions(messages))
+        scored = with_scores(parsed, self.models, "scores", self.full_features, keep_features=bool(self.scores))
+        return start_job(scored, self._write, checkpoint, interval)
+
+    def _write(self, scored: DataFrame, batch: Batch) -> None:
+        with cached(scored):
+            accepted = accepted_messages(scored)
+            # Picking the newest message before unpacking its scores shuffles one row, not one per model.
+            newest = one_row_per_model(latest_per_key(accepted, ["trans_num"], MESSAGE_ORDER), "scores")
+            # Alerts look at every version of a transaction: a later one that is not flagged withdraws nothing.
+            versions = prediction_rows(one_row_per_model(accepted, "scores"), MESSAGE_ORDER)
             writes = [
-                (self.predictions, predictions),
-                (self.alerts, build_alerts(predictions, MESSAGE_ORDER)),
-                (self.rejects, rejected_messages(parsed)),
+                partial(self.predictions.upsert, prediction_rows(newest, MESSAGE_ORDER), batch, distinct_keys=True),
+                partial(self.alerts.upsert, build_alerts(versions, MESSAGE_ORDER), batch),
+                partial(self.rejects.upsert, rejected_messages(scored), batch),
             ]
             if self.outbox:
-                writes.append((self.outbox, alert_notifications(predictions, MESSAGE_ORDER)))
+                writes.append(partial(self.outbox.upsert, alert_notifications(versions, MESSAGE_ORDER), batch))
             if self.scores:
-                writes.append((self.scores, predictions))
-            run_together(messages.sparkSession, *(partial(store.upsert, rows, batch) for store, rows in writes))
-
-    def _predict(self, parsed: DataFrame) -> DataFrame:
-        details = ("features", "probability") if self.scores else ()
-        scored = score_models(accepted_messages(parsed), self.models, self.full_features, keep_features=bool(details))
-        return prediction_rows(scored, keep=(*MESSAGE_ORDER, *details))
+                details = newest.withColumnRenamed("trans_num", "transaction_id")
+                writes.append(partial(self.scores.upsert, details, batch, distinct_keys=True))
+            run_together(scored.sparkSession, *writes)
 
 
 def score_topic(
@@ -103,4 +113,4 @@ def score_topic(
     ``full_features`` has them derived as in training.
     """
     scorer = Scorer.open(spark, load_models(spark, models, names), outputs, full_features)
-    return start_job(topic.subscribe(spark), scorer, checkpoint, interval)
+    return scorer.start(topic.subscribe(spark), checkpoint, interval)
