@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from txnrisk.schemas import STANDARD_TABLES
 
@@ -25,12 +27,28 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(statement: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.execute(statement).fetchall()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples, with timestamps as zone-less UTC."""
     columns = (column.to_pylist() for column in df.toArrow().columns)
     return [tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in row) for row in zip(*columns)]
 
 
+def values_of(df: DataFrame, column: Column | str) -> list:
+    """One column or expression, in the order of the rows."""
+    return [value for (value,) in rows_of(df.select(column))]
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for mine, theirs in zip(actual, expected):

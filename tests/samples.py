@@ -86,6 +86,12 @@ def frame(spark: SparkSession, rows: Sequence[dict], schema: StructType = NUMBER
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
+def table(spark: SparkSession, schema: StructType | str, rows: Sequence) -> DataFrame:
+    """A DataFrame from tuples, or from plain values if it has one column."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return frame(spark, [dict(zip(schema.names, row if len(schema) > 1 else [row])) for row in rows], schema)
+
+
 def add_file(folder: Path | str, rows: Sequence[dict], schema: StructType = NUMBERED_TRANSACTION) -> str:
     """Write the rows as one more Parquet file of a folder, and return the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -193,6 +199,7 @@ _WHOLE = json.dumps(transaction(trans_num="whole"))
 ODD_MESSAGES = [
     *(None, "", "  ", "null", "42", '"text"', "[]", f"[{_WHOLE}]", "{}", _WHOLE[:-1], _WHOLE[:70]),
     *(f" {_WHOLE}\n", f"{_WHOLE} x", f"{_WHOLE}}}", _WHOLE * 2, _WHOLE.replace('"', "'")),
+    *(f"{_WHOLE},", f"{_WHOLE},7", f"7,{_WHOLE}", f"{_WHOLE},null", f"{_WHOLE}]", f"7,[{_WHOLE}]"),
     {"amt": "pending"},
     transaction(trans_num="mistyped", amt="12.50", zip=3.0, city_pop=2**31, unix_time="7", lat=True, is_fraud=[1]),
     transaction(trans_num="quoted", amt="NaN", lat="Infinity", long="-Infinity"),

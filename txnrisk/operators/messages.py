@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from txnrisk.operators.cleaning import format_dates, is_servable, unservable_reason
 from txnrisk.operators.reshape import computed_once
@@ -39,7 +39,7 @@ def parse_transactions(messages: DataFrame, fields: Sequence[str] = tuple(TRANSA
     """
     schema = StructType([TRANSACTION[name] for name in fields])
     parsed = messages.withColumn("_envelope", computed_once(_parse_in_envelope(schema)))
-    body = F.when(F.col("_envelope.complete"), F.col("_envelope.body"))
+    body = F.when(F.col("_envelope.complete") & (F.size("_envelope.values") == 1), F.get("_envelope.values", 0))
     unpacked = parsed.withColumns({"_body": body, "is_object": body.isNotNull()})
     return unpacked.select(*messages.columns, "is_object", "_body.*")
 
@@ -61,10 +61,11 @@ def without_accepted_texts(parsed: DataFrame) -> DataFrame:
 
 
 def _parse_in_envelope(schema: StructType) -> Column:
-    """Parse the message as the first value of a larger object.
+    """Parse the message as the content of a list inside a larger object.
 
     On its own, ``from_json`` ignores whatever follows the first object, and reports a broken message
-    just like one with a mistyped field. The envelope's last key is reached only after a whole value.
+    just like one with a mistyped field. The envelope's last key is reached only after whole values.
     """
-    text = F.concat(F.lit('{"body":'), "msg_value", F.lit(',"complete":true}'))
-    return F.from_json(text, struct_of(body=schema, complete=BooleanType()), {"allowSingleQuotes": "false"})
+    text = F.concat(F.lit('{"values":['), "msg_value", F.lit('],"complete":true}'))
+    envelope = struct_of(values=ArrayType(schema), complete=BooleanType())
+    return F.from_json(text, envelope, {"allowSingleQuotes": "false"})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from txnrisk.functions.values import present_value
 from txnrisk.operators.lookup import Lookup
@@ -12,6 +12,7 @@ from txnrisk.operators.reshape import require_columns
 from txnrisk.schemas import CSV_LINE, NUMBERED_TRANSACTION, TRANSACTION
 from txnrisk.session import stored
 
+_DELIVERY_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
 # RFC 4180 quoting. A fixed line separator keeps carriage returns inside values from being rewritten.
 _REPORT_OPTIONS = {
     "header": True,
@@ -29,20 +30,15 @@ def read_transactions_csv(spark: SparkSession, path: str, infer: bool = False) -
     guesses the types in an extra pass instead. Files that may be dirty, or differ in their headers,
     are better loaded through ``read_csv_lines`` and the ingest job.
     """
-    raw = spark.read.csv(
-        path,
-        header=True,
-        inferSchema=infer,
-        enforceSchema=False,
-        escape='"',
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
-    ).withColumnRenamed("_c0", "row_no")
+    found = spark.read.csv(path, inferSchema=infer, **_DELIVERY_OPTIONS).schema
+    # Spark calls the unnamed column _c0, but would then refuse each header for not saying so.
+    as_written = StructType([StructField("" if f.name == "_c0" else f.name, f.dataType) for f in found])
+    raw = spark.read.csv(path, as_written, enforceSchema=False, **_DELIVERY_OPTIONS).withColumnRenamed("", "row_no")
     if infer:
         return raw
     require_columns(raw, TRANSACTION.names)
     declared = [field for field in NUMBERED_TRANSACTION if field.name in raw.columns]
-    return raw.selectExpr(*(f"try_cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in declared))
+    return raw.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in declared])
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
