@@ -16,7 +16,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
     }
     session = build_session("txnrisk-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import START, frame, message, table, transaction
 from txnrisk.operators.cleaning import parse_dates
-from txnrisk.operators.messages import encode_transactions, parse_transactions, rejected_messages
+from txnrisk.operators.messages import checked_messages, encode_transactions, rejected_messages
 from txnrisk.queries.ingestion import publish_transactions
 from txnrisk.schemas import MESSAGE, TRANSACTION
 from txnrisk.sources.datasets import read_standard
@@ -18,7 +18,7 @@ from txnrisk.sources.topics import FolderTopic, messages_of_records, open_topic
 
 
 def parsed(spark, *bodies):
-    return parse_transactions(frame(spark, [message(offset, body) for offset, body in enumerate(bodies)], MESSAGE))
+    return checked_messages(frame(spark, [message(offset, body) for offset, body in enumerate(bodies)], MESSAGE))
 
 
 def test_a_mistyped_value_costs_only_its_own_field(spark):

@@ -9,8 +9,8 @@ import pytest
 from tests.comparing import plan_of
 from txnrisk.models.catalog import load_models
 from txnrisk.models.scoring import score_models
-from txnrisk.operators.deliveries import check_lines, good_lines
-from txnrisk.operators.messages import accepted_messages, parse_transactions
+from txnrisk.operators.deliveries import bad_lines, check_lines
+from txnrisk.operators.messages import accepted_messages, checked_messages
 from txnrisk.operators.writes import winning_writes
 from txnrisk.queries import dashboard
 from txnrisk.session import SHARED_FOLDER_SETTING, work_folder
@@ -39,14 +39,14 @@ def test_lists_filter_in_the_scan_and_sort_no_more_than_their_limit(spark, small
 
 
 def test_scoring_parses_once_and_needs_no_shuffle_join_or_python(spark, small_dir, models_path):
-    accepted = accepted_messages(parse_transactions(read_standard(spark, small_dir, "txn_messages")))
+    accepted = accepted_messages(checked_messages(read_standard(spark, small_dir, "txn_messages")))
     plan = plan_of(score_models(accepted, load_models(spark, models_path)))
     assert plan.count("from_json") == 1
     assert not re.search("Exchange|Join|Python", plan)
 
 
 def test_loading_splits_each_line_once_and_shuffles_none(spark, small_dir):
-    plan = plan_of(good_lines(check_lines(read_standard(spark, small_dir, "txn_csv_lines"))))
+    plan = plan_of(bad_lines(check_lines(read_standard(spark, small_dir, "txn_csv_lines"))))
     assert plan.count("regexp_extract_all") == 1 and "hashpartitioning" not in plan
 
 

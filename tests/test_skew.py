@@ -11,7 +11,7 @@ from tests.samples import table
 from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.quantiles import exact_quantiles
 from txnrisk.operators.ranking import numbered
-from txnrisk.sources.spreading import MIN_ROWS_PER_TASK, spread
+from txnrisk.spreading import MIN_ROWS_PER_TASK, spread
 
 FRACTIONS = {"p0": 0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "p100": 1}
 

@@ -128,15 +128,16 @@ def test_merchant_rates(spark, odd_dir, places, run_with_a_crash):
 def test_a_restart_reads_only_new_messages(spark, models_path, places):
     outputs = ScoringOutputs.under(places.output)
 
-    def messages_read() -> int:
+    def read_and_rejected() -> list[tuple[int, int]]:
         job = score_topic(spark, places.topic, models_path, outputs, places.checkpoint)
         job.awaitTermination()
-        return sum(progress.numInputRows for progress in job.recentProgress)
+        return [tuple(report.observedMetrics["scoring"]) for report in job.recentProgress if report.numInputRows]
 
     add_file(places.source, [message(0, transaction(amt=900.0)), message(1, "cut sho")], MESSAGE)
-    assert messages_read() == 2
+    assert read_and_rejected() == [(2, 1)]
     add_file(places.source, [message(2, transaction(amt=9.0))], MESSAGE)
-    assert (messages_read(), messages_read()) == (1, 0)
+    assert read_and_rejected() == [(1, 0)]
+    assert read_and_rejected() == []
 
     # The correction clears the flag, but does not withdraw the alert.
     assert rows_of(read_dataset(spark, outputs.predictions).select("amt", "prediction")) == [(9.0, 0)]

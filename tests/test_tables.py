@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of, values_of
 from tests.samples import add_file, frame, message, prediction, table
 from txnrisk.operators.keyed import MergeRule
 from txnrisk.schemas import BIGINT, MESSAGE_ORDER, MESSAGE_POSITION, PREDICTION, PREDICTION_KEY, TEXT, struct_of
@@ -66,13 +66,33 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, tmp_path):
     assert (opened.count(), report.read().count()) == (3, 5)
 
 
-def test_a_small_change_to_a_large_copy_leaves_the_original_alone(spark, tmp_path):
-    original = add_file(tmp_path / "original", [{"key": str(n), "value": n} for n in range(5000)], SCHEMA)
+def test_a_small_upsert_does_not_shuffle_a_large_table(spark, keyed):
+    keyed.upsert(spark.range(5000).selectExpr("string(id) AS key", "5L AS version", "id AS value"))
+    keyed.upsert(table(spark, SCHEMA, [("1", 4, -1), ("2", 5, -2), ("3", 6, -3), ("new", None, -4)]))
+    expected = {str(n): n for n in range(5000)} | {"2": -2, "3": -3, "new": -4}
+    assert sorted(rows_of(keyed.read().drop("version"))) == sorted(expected.items())
+    assert "BroadcastHashJoin LeftAnti" in plan_of(keyed.read())
+
+    keyed.compact(sort_by=["value"])
+    assert values_of(keyed.read(), "value") == sorted(expected.values())
+
+
+def test_a_table_is_not_created_on_top_of_other_files(spark, tmp_path):
+    occupied = Table(spark, add_file(tmp_path, [], SCHEMA))
+    for create in (lambda: occupied.declare(SCHEMA, NEWEST), lambda: occupied.replace(spark.range(1))):
+        with pytest.raises(ValueError, match="no table"):
+            create()
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_any_upsert_outranks_the_rows_of_a_copy_and_leaves_the_original_alone(spark, tmp_path):
+    rows = [{"key": str(n), "version": n, "value": n} for n in range(50)]
+    original = add_file(tmp_path / "original", rows, SCHEMA)
     before = {path: path.read_bytes() for path in Path(original).iterdir()}
     copy = Table(spark, f"{tmp_path}/copy").declare(SCHEMA, NEWEST, start_from=original)
     copy.upsert(table(spark, SCHEMA, [("7", -5, None), ("new", 1, 1)]))
 
-    expected = {str(n): n for n in range(5000)} | {"7": None, "new": 1}
+    expected = {str(n): n for n in range(50)} | {"7": None, "new": 1}
     assert sorted(rows_of(copy.read().drop("version"))) == sorted(expected.items())
     assert {path: path.read_bytes() for path in Path(original).iterdir()} == before
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -109,9 +110,41 @@ _READERS = {
 }
 _NOT_ON_COMMAND_LINE = ("spark", "schema")
 
+# What the parameters mean that several commands share.
+_MEANINGS = {
+    "alerts": "the alert table: a path, or cassandra://keyspace/table",
+    "anchor": "whether the window starts at the earliest time or ends at the latest",
+    "checkpoint": "the folder that records the job's progress; give the same one to resume",
+    "folder": "the folder that holds the job's tables",
+    "full_features": "derive all 14 model inputs as in training, instead of setting seven to 0",
+    "hours": "the length of the time window",
+    "interval": "run without end, with a batch this often, such as '10 seconds'",
+    "limit": "how many rows to list",
+    "lines": "delivered CSV files",
+    "models": "a folder of trained models, or a table of exported ones",
+    "names": "the models to use",
+    "outbox": "the table of notifications to send",
+    "predictions": "the prediction store: a path, or cassandra://keyspace/table",
+    "quarantine": "the table for rows that are set aside",
+    "rejects": "the table for messages that cannot be scored",
+    "scores": "the table for each prediction's inputs and probability",
+    "source": "transactions as CSV, Parquet or a table",
+    "sources": "transactions as CSV, Parquet or tables",
+    "start_from": "existing predictions to begin with",
+    "store": "the prediction store: a path, or cassandra://keyspace/table",
+    "table": "the path of the table",
+    "topic": "kafka://host:port/name, or a folder of messages",
+    "writes": "numbered writes to the prediction store, as Parquet",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("txnrisk", description="Card-transaction risk analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(
+        "txnrisk",
+        description="Card-transaction risk analytics on Apache Spark.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, function in (JOBS | REPORTS).items():
         description = inspect.getdoc(function).replace("``", "")
@@ -127,6 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("txnrisk").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"txnrisk {args.command}")
     try:
         result = _call((JOBS | REPORTS)[args.command], spark, args)
@@ -155,10 +190,12 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable[..., Any
         if dataclasses.is_dataclass(kind):
             _add_arguments(command, kind)
         elif parameter.default is parameter.empty:
-            command.add_argument(parameter.name, **_parsing_of(kind))
+            command.add_argument(parameter.name, help=_MEANINGS.get(parameter.name), **_parsing_of(kind))
         else:
-            option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, default=parameter.default, help="default: %(default)s", **_parsing_of(kind))
+            option, default = "--" + parameter.name.replace("_", "-"), parameter.default
+            shown = " ".join(default) if isinstance(default, tuple) else default
+            meaning = _MEANINGS.get(parameter.name, "") + (f" (default: {shown})" if shown else "")
+            command.add_argument(option, default=default, help=meaning.strip(), **_parsing_of(kind))
 
 
 def _parsing_of(kind: Any) -> dict[str, Any]:

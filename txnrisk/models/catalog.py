@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.files import Location
 from txnrisk.models.fitted import FittedModel, check_model_names
 from txnrisk.models.formula import LOG_ODDS_SCALE, FormulaModel
 from txnrisk.operators.features import CategoryMeans
@@ -16,8 +17,7 @@ from txnrisk.operators.lookup import Lookup
 from txnrisk.schemas import BIGINT, DOUBLE, SAVED_MODEL, TEXT, struct_of
 from txnrisk.session import run_together
 from txnrisk.sources.datasets import read_dataset
-from txnrisk.sources.files import Location
-from txnrisk.sources.versions import Versions
+from txnrisk.sources.versions import NOTES_FOLDER, Versions
 
 Model = FittedModel | FormulaModel
 
@@ -50,7 +50,7 @@ def load_models(spark: SparkSession, path: str, names: Sequence[str] | None = No
     """
     root = Location(spark, path)
     entries = [] if root.is_file() else root.names()
-    trained = [name for name in entries if any((root / name / part).exists() for part in ("_versions", "metadata"))]
+    trained = [name for name in entries if any((root / name / part).exists() for part in (NOTES_FOLDER, "metadata"))]
     if trained:
         names = trained if names is None else names
         check_model_names(names, trained)

@@ -51,6 +51,8 @@ def boosting_curve(transactions: DataFrame, model: FormulaModel) -> DataFrame:
     staged = model.with_staged_scores(inputs).select(LABEL, each_round)
     raw_score = F.col("raw_score")
     judged = staged.withColumn("prediction", verdict(model.probability_of(raw_score)))
+    every_tree = one_row_each(transactions.sparkSession, "index", range(len(model.trees)))
+    judged = judged.unionByName(every_tree, allowMissingColumns=True)
     return judged.groupBy((F.col("index") + 1).alias("round_no")).agg(
         *confusion_counts(LABEL, "prediction"),
         F.avg(log_loss(raw_score * LOG_ODDS_SCALE[model.name])).alias("log_loss"),

@@ -12,6 +12,7 @@ from txnrisk.functions.csv_text import TYPE_BITS, fitting_types, is_blank, split
 from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.reshape import computed_once
 from txnrisk.schemas import BIGINT, CSV_LINE, TEXT, TYPED_TRANSACTION, struct_of
+from txnrisk.spreading import spread
 
 LOADED_LINE = struct_of(struct_of(file_name=TEXT, line_no=BIGINT), TYPED_TRANSACTION)
 QUARANTINED_LINE = struct_of(CSV_LINE, reason=TEXT, detail=TEXT)
@@ -25,9 +26,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return _checked(lines, _headers(lines))
 
 
-def good_lines(checked: DataFrame) -> DataFrame:
-    """The typed transactions among checked lines."""
-    return checked.where(F.col("outcome") == GOOD).select(LOADED_LINE.names)
+def lines_to_store(checked: DataFrame) -> DataFrame:
+    """The checked lines that are not blank. Only bad ones have a ``reason``, and keep their text."""
+    only_bad = {"reason": F.when(_is_bad(), F.col("outcome")), "line_text": F.when(_is_bad(), F.col("line_text"))}
+    return checked.where(~is_blank("line_text")).withColumns(only_bad).select(*LOADED_LINE.names, *only_bad, "detail")
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def _headers(lines: DataFrame) -> Lookup:
 
 
 def _split(lines: DataFrame, headers: Lookup) -> DataFrame:
-    data = headers.join(lines, "inner").where("line_no > header_no").drop("header_no", "names")
+    data = headers.join(spread(lines), "inner").where("line_no > header_no").drop("header_no", "names")
     return data.withColumn("fields", computed_once(split_fields("line_text")))
 
 

@@ -25,6 +25,10 @@ class MergeRule:
     sums: Sequence[str] = ()
     minima: Sequence[str] = ()
 
+    @property
+    def picks_whole_rows(self) -> bool:
+        return not self.sums and not self.minima
+
 
 def row_id(transactions: DataFrame) -> list[str]:
     """The columns that trace a row back to its file, if the data has any. A greater id was delivered later."""
@@ -38,7 +42,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def merge_rows(df: DataFrame, rule: MergeRule) -> DataFrame:
     """One row per key. Merging in several steps gives the same rows as merging at once."""
-    if not rule.sums and not rule.minima:
+    if rule.picks_whole_rows:
         return latest_per_key(df, rule.keys, rule.order)
     combined = [F.sum(name).alias(name) for name in rule.sums] + [F.min(name).alias(name) for name in rule.minima]
     others = [name for name in df.columns if name not in (*rule.keys, *rule.sums, *rule.minima)]

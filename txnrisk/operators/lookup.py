@@ -63,9 +63,8 @@ class Lookup:
 
         busy = F.broadcast(self._busy_slots(rows))
         ways = F.coalesce("_ways", F.lit(1))
-        # The salt is a hash of the row, so a task that is run again sends its rows the same way. Equal
-        # rows stay together only within one input task.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)), ways)
+        # Salting by input task, unlike a random salt, sends rows the same way when a task is run again.
+        salt = F.spark_partition_id() % ways
         salted = _with_ways(rows, self.keys, busy).withColumn("_salt", salt).drop("_ways")
         every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
         copies = _with_ways(table, aliases.values(), busy).withColumn("_copy", every_salt).drop("_ways")

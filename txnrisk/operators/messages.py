@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
-from txnrisk.operators.cleaning import format_dates, is_servable, unservable_reason
+from txnrisk.operators.cleaning import format_dates, unservable_reason
 from txnrisk.operators.reshape import computed_once
-from txnrisk.schemas import MESSAGE, TEXT, TRANSACTION, struct_of
+from txnrisk.schemas import EVENT_TIME, MESSAGE, TEXT, TRANSACTION, struct_of
 
+ALL_FIELDS = tuple(TRANSACTION.names)
 REJECTED_MESSAGE = struct_of(
     StructType([MESSAGE[name] for name in ("msg_partition", "msg_offset", "sent_at")]), reason=TEXT, msg_value=TEXT
 )
@@ -31,7 +32,7 @@ def encode_transactions(transactions: DataFrame) -> DataFrame:
     )
 
 
-def parse_transactions(messages: DataFrame, fields: Sequence[str] = tuple(TRANSACTION.names)) -> DataFrame:
+def parse_transactions(messages: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """Add the declared transaction ``fields`` from ``msg_value``, uncleaned, and the flag ``is_object``.
 
     An absent or wrongly typed value makes only its own field null. Text that is not exactly one JSON
@@ -44,20 +45,25 @@ def parse_transactions(messages: DataFrame, fields: Sequence[str] = tuple(TRANSA
     return unpacked.select(*messages.columns, "is_object", "_body.*")
 
 
-def accepted_messages(parsed: DataFrame) -> DataFrame:
-    """The parsed messages that can be scored."""
-    return parsed.where(is_servable())
+def checked_messages(messages: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """Parse messages, and add the ``reason`` why one cannot be scored: ``malformed``, ``no_id`` or ``no_time``.
+
+    The id and the time are parsed along with any other ``fields``. Only messages with a reason keep
+    their text, which halves the size of a batch.
+    """
+    parsed = parse_transactions(messages, [name for name in ALL_FIELDS if name in (*fields, "trans_num", EVENT_TIME)])
+    checked = parsed.withColumn("reason", F.when(F.col("is_object"), unservable_reason()).otherwise("malformed"))
+    return checked.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value"))).drop("is_object")
 
 
-def rejected_messages(parsed: DataFrame) -> DataFrame:
-    """The other messages, with their original text and a reason: ``malformed``, ``no_id`` or ``no_time``."""
-    reason = F.when(F.col("is_object"), unservable_reason()).otherwise("malformed")
-    return parsed.where(~is_servable()).withColumn("reason", reason).select(REJECTED_MESSAGE.names)
+def accepted_messages(checked: DataFrame) -> DataFrame:
+    """The checked messages that can be scored."""
+    return checked.where("reason IS NULL")
 
 
-def without_accepted_texts(parsed: DataFrame) -> DataFrame:
-    """Keep ``msg_value`` only where ``rejected_messages`` needs it, which halves the size of a batch."""
-    return parsed.withColumn("msg_value", F.when(~is_servable(), F.col("msg_value")))
+def rejected_messages(checked: DataFrame) -> DataFrame:
+    """The other messages, with the reason and their original text."""
+    return checked.where("reason IS NOT NULL").select(REJECTED_MESSAGE.names)
 
 
 def _parse_in_envelope(schema: StructType) -> Column:

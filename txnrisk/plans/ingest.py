@@ -13,11 +13,10 @@ from txnrisk.operators.keyed import MergeRule
 from txnrisk.operators.messages import encode_transactions
 from txnrisk.operators.reshape import combine_datasets
 from txnrisk.schemas import LINE_KEY, NUMBERED_TRANSACTION
-from txnrisk.session import cached, run_together
 from txnrisk.sources.datasets import read_delivery, read_transactions
-from txnrisk.sources.spreading import spread
 from txnrisk.sources.tables import Table
 from txnrisk.sources.topics import Topic
+from txnrisk.spreading import spread
 
 
 def ingest_csv(spark: SparkSession, source: str, table: str, quarantine: str | None = None) -> DataFrame:
@@ -29,19 +28,16 @@ def ingest_csv(spark: SparkSession, source: str, table: str, quarantine: str | N
     rule = MergeRule(LINE_KEY)
     loaded = Table(spark, table).declare(deliveries.LOADED_LINE, rule)
     set_aside = Table(spark, quarantine or f"{table.rstrip('/')}_quarantine").declare(deliveries.QUARANTINED_LINE, rule)
-    with cached(deliveries.check_lines(spread(read_delivery(spark, source)))) as checked:
-        run_together(
-            spark,
-            lambda: loaded.upsert(deliveries.good_lines(checked), distinct_keys=True),
-            lambda: set_aside.upsert(deliveries.bad_lines(checked)),
-        )
+    checked = deliveries.check_lines(read_delivery(spark, source))
+    bad = loaded.upsert_where(deliveries.lines_to_store(checked), F.isnull("reason"))
+    set_aside.upsert(bad)
     return loaded.read()
 
 
 def combine_files(spark: SparkSession, sources: Mapping[str, str], table: str) -> DataFrame:
     """Replace a table with all rows of the named sources, with real timestamps and dates, and return it."""
     parts = (
-        spread(read_transactions(spark, path)).to(NUMBERED_TRANSACTION).select(F.lit(name).alias("source"), "*")
+        read_transactions(spark, path).to(NUMBERED_TRANSACTION).select(F.lit(name).alias("source"), "*")
         for name, path in sources.items()
     )
     return Table(spark, table).replace(parse_dates(combine_datasets(*parts))).read()

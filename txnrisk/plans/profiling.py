@@ -16,7 +16,6 @@ from txnrisk.operators.reshape import combine_datasets
 from txnrisk.schemas import EVENT_TIME, NUMBERED_TRANSACTION, TRANSACTION
 from txnrisk.session import run_together
 from txnrisk.sources.datasets import read_transactions
-from txnrisk.sources.spreading import spread
 from txnrisk.sources.tables import Table
 
 FILE_ORDER = ("file_no", "row_no", EVENT_TIME, "trans_num")
@@ -36,7 +35,7 @@ def write_profile(spark: SparkSession, sources: Sequence[str], folder: str) -> D
     history = parse_dates(read_history(spark, sources))
     fields = history.select(TRANSACTION.names)
     tables = {
-        "summary": lambda: summarize_table(spread(fields)),
+        "summary": lambda: summarize_table(fields),
         "statistics": lambda: describe_columns(fields),
         "first_rows": lambda: preview_rows(history, FILE_ORDER).select(fields.columns),
     }

@@ -29,14 +29,11 @@ from txnrisk.plans.ingest import publish_file
 from txnrisk.schemas import PREDICTION_KEY
 from txnrisk.session import run_together, stored, work_folder
 from txnrisk.sources.datasets import read_dataset, read_transactions
-from txnrisk.sources.spreading import spread
 from txnrisk.sources.tables import Table
 from txnrisk.sources.topics import FolderTopic
+from txnrisk.spreading import spread
 from txnrisk.streaming.scoring import ScoringOutputs, score_topic
 
-# Fitting scans its data a hundred times or more. Below this size, a task costs more than it saves.
-MIN_ROWS_PER_TASK = 20_000
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -55,12 +52,7 @@ class TrainingSet:
         return self.rows.where(~is_training_row())
 
     def fit(self, name: str) -> FittedModel:
-        train = self.train
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, sum(self.sizes.train.values()) // MIN_ROWS_PER_TASK)
-        if len(train.inputFiles()) < tasks:
-            train = train.repartition(tasks)
-        return fit_model(name, train, self.means)
+        return fit_model(name, spread(self.train), self.means)
 
 
 def prepare_training_set(spark: SparkSession, source: str, folder: str, train: float = 0.8) -> TrainingSet:
@@ -74,7 +66,7 @@ def prepare_training_set(spark: SparkSession, source: str, folder: str, train: f
     sizes, means = run_together(
         spark, lambda: ClassSizes.of(split), lambda: CategoryMeans.of(split.where(is_training_row()))
     )
-    rows = training_data.model_ready_rows(spread(split), means, sizes)
+    rows = training_data.model_ready_rows(split, means, sizes)
     written, _, _ = run_together(
         spark,
         lambda: _table(spark, folder, "training_set").replace(rows, partition_by=["split"]),

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from txnrisk.sources.tables import Table
 
 
-def compact_table(spark: SparkSession, table: str) -> list[str]:
-    """Fold a table into one folder of plain Parquet that any tool can read, and return that folder."""
+def compact_table(spark: SparkSession, table: str, sort_by: Sequence[str] = ()) -> list[str]:
+    """Fold a table into one folder of plain Parquet that any tool can read, and return that folder.
+
+    Sort a prediction store by ``trans_date_trans_time``, and a time window reads only its own files.
+    """
     target = Table(spark, table)
-    target.compact()
+    target.compact(sort_by)
     return target.folders()
 
 

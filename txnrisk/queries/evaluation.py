@@ -134,4 +134,5 @@ SELECT tree_no::INTEGER AS round_no, {sql.confusion("is_fraud", "so_far > 0.5")}
 FROM (SELECT tree_no, is_fraud,
         1 / (1 + exp(-2 * (intercept + sum(output) OVER (PARTITION BY case_no ORDER BY tree_no)))) AS so_far
     FROM cases JOIN leaves USING (case_no))
+RIGHT JOIN (SELECT DISTINCT tree_no FROM tree_nodes WHERE model = 'GBT') USING (tree_no)
 GROUP BY tree_no"""

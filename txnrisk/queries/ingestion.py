@@ -11,7 +11,6 @@ from txnrisk.queries import sql_parts as sql
 from txnrisk.schemas import TRANSACTION, TYPED_TRANSACTION
 from txnrisk.session import work_folder
 from txnrisk.sources.datasets import read_standard, standard_path
-from txnrisk.sources.spreading import spread
 from txnrisk.sources.topics import FolderTopic
 
 
@@ -127,4 +126,4 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_standard(spark, data_dir, "txn_csv_lines"))
+    return read_standard(spark, data_dir, "txn_csv_lines")

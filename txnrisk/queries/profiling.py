@@ -13,7 +13,6 @@ from txnrisk.queries import sql_parts as sql
 from txnrisk.schemas import DOUBLE, HISTORY_TABLES, LABEL, STANDARD_TABLES, TRANSACTION, TYPED_TRANSACTION
 from txnrisk.session import work_folder
 from txnrisk.sources.datasets import read_standard, standard_path
-from txnrisk.sources.spreading import spread
 
 CHECKED_TABLES = ("txn_train", "txn_test", "stored_predictions", "stored_alerts")
 
@@ -91,7 +90,7 @@ GROUP BY trans_num HAVING row_count > 1"""
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct values of every field as stored, to hold the estimates against."""
-    return profiling.distinct_counts(spread(_history(spark, data_dir)))
+    return profiling.distinct_counts(_history(spark, data_dir))
 
 
 DISTINCT_COUNTS_SQL = f"WITH present AS (SELECT * REPLACE ({_NAN_AS_NULL}) FROM {sql.HISTORY})" + sql.union_all(

@@ -8,17 +8,17 @@ layers by key, and small layers are folded together as they pile up.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnrisk.files import Location
 from txnrisk.operators.keyed import MergeRule, merge_rows
-from txnrisk.sources.files import Location
-from txnrisk.sources.versions import Versions
+from txnrisk.sources.versions import DATA_FOLDER, NOTES_FOLDER, Versions
 
 MAX_LAYERS = 8
 # While the newer layers are this small, Spark can broadcast their keys, and the oldest layer's other
@@ -64,7 +64,9 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Make ``rows`` the table's whole content. Such a table has no keys and takes no upserts."""
-        if self.exists() and self._snapshot().rule:
+        if not self.exists():
+            self._require_free_path()
+        elif self._snapshot().rule:
             raise ValueError(f"{self.path} is a keyed table; it can only be upserted")
         self._publish(Snapshot(rows.schema, [self._write_layer(rows, partition_by)], None, {}))
         return self
@@ -74,9 +76,10 @@ class Table:
 
         ``start_from`` names a dataset with the first rows, one per key; columns that it lacks are
         null. Another table is copied at once. Plain Parquet is copied on write: its files are read
-        where they are, have to stay there, and are never changed.
+        where they are and never changed, and any upsert outranks its rows.
         """
         if not self.exists():
+            self._require_free_path()
             self._publish(Snapshot(schema, [self._first_layer(start_from, schema)] if start_from else [], rule, {}))
         elif tuple(self._keyed_snapshot().rule.keys) != tuple(rule.keys):
             raise ValueError(f"{self.path} exists and is not keyed by {', '.join(rule.keys)}")
@@ -93,20 +96,33 @@ class Table:
             return
         before = self._keyed_snapshot()
         rows = rows.to(before.schema)
-        layers = [*before.layers, self._write_layer(rows if distinct_keys else merge_rows(rows, before.rule))]
-        batches = before.batches | ({batch.stream: batch.number} if batch else {})
-        after = before._replace(layers=layers, batches=batches)
-        self._publish(self._folded(after, _first_small_layer(layers)) if len(layers) > MAX_LAYERS else after)
+        self._add(before, self._write_layer(rows if distinct_keys else merge_rows(rows, before.rule)), batch)
+
+    def upsert_where(self, rows: DataFrame, accepted: Column) -> DataFrame:
+        """Upsert the ``accepted`` among rows with distinct keys, and return the others.
+
+        Both kinds are written in one pass, so costly ``rows`` are neither cached nor computed twice.
+        """
+        before, folder = self._keyed_snapshot(), self._versions.new_folder()
+        marked = rows.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+        marked.write.parquet(self._versions.resolve(folder), partitionBy="accepted")
+        kept, others = (self._layer_at(f"{folder}/accepted={flag}") for flag in ("true", "false"))
+        self._add(before, kept)
+        return self.spark.read.schema(rows.schema).parquet(self._path_of(others))
 
     def has_batch(self, batch: Batch) -> bool:
         """Whether this micro-batch has been upserted already."""
         return self._snapshot().batches.get(batch.stream, -1) >= batch.number
 
-    def compact(self) -> None:
-        """Fold all layers into one of the table's own, after which reading is a plain Parquet scan."""
+    def compact(self, sort_by: Sequence[str] = ()) -> None:
+        """Fold all layers into one of the table's own, after which reading is a plain Parquet scan.
+
+        Sorting lets later filters on the ``sort_by`` columns skip most of the files.
+        """
         snapshot = self._snapshot()
-        if len(snapshot.layers) != 1 or snapshot.layers[0].borrowed:
-            self._publish(self._folded(snapshot, 0))
+        if sort_by or len(snapshot.layers) != 1 or snapshot.layers[0].borrowed:
+            rows = self._read(snapshot)
+            self._publish(snapshot._replace(layers=[self._write_layer(rows.orderBy(*sort_by) if sort_by else rows)]))
 
     def read(self) -> DataFrame:
         """The current content. Later changes to the table don't affect the returned DataFrame."""
@@ -115,8 +131,8 @@ class Table:
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys; no other rows are merged."""
         snapshot = self._keyed_snapshot()
-        wanted = _stacked(self._scans(snapshot)).join(keys, list(snapshot.rule.keys), "left_semi")
-        return _merged(wanted, snapshot.rule) if len(snapshot.layers) > 1 else wanted.drop("_layer")
+        wanted = [scan.join(keys, list(snapshot.rule.keys), "left_semi") for scan in self._scans(snapshot)]
+        return _merged(wanted, snapshot.rule)
 
     def folders(self) -> list[str]:
         """The Parquet folders of the current version. A replaced or compacted table has just one."""
@@ -124,8 +140,14 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version, for a retention job to remove once nobody uses them."""
-        stored = map(self._versions.resolve, Location(self.spark, self._versions.data_folder).names())
-        return sorted(set(stored) - set(self.folders()))
+        stored = Location(self.spark, self._versions.data_folder).names()
+        used = {layer.folder.partition("/")[0] for layer in self._snapshot().layers}
+        return [self._versions.resolve(name) for name in stored if name not in used]
+
+    def _require_free_path(self) -> None:
+        """A table created among other files would hide them from every reader of that path."""
+        if set(Location(self.spark, self.path).names()) - {DATA_FOLDER, NOTES_FOLDER}:
+            raise ValueError(f"{self.path} holds files that are no table; start a table elsewhere from them")
 
     def _snapshot(self) -> Snapshot:
         note = self._versions.current()
@@ -145,14 +167,26 @@ class Table:
         plain = {"schema": snapshot.schema.jsonValue(), "rule": snapshot.rule and asdict(snapshot.rule)}
         self._versions.publish(snapshot._asdict() | plain)
 
+    def _add(self, before: Snapshot, layer: Layer, batch: Batch | None = None) -> None:
+        layers = [*before.layers, layer]
+        if len(layers) > MAX_LAYERS:
+            start = _first_small_layer(layers)
+            layers[start:] = [self._write_layer(self._read(before._replace(layers=layers[start:])))]
+        batches = before.batches | ({batch.stream: batch.number} if batch else {})
+        self._publish(before._replace(layers=layers, batches=batches))
+
     def _path_of(self, layer: Layer) -> str:
         return layer.folder if layer.borrowed else self._versions.resolve(layer.folder)
 
     def _write_layer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Layer:
         folder = self._versions.new_folder()
-        path = self._versions.resolve(folder)
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        return Layer(folder, Location(self.spark, path).size())
+        rows.write.parquet(self._versions.resolve(folder), partitionBy=list(partition_by) or None)
+        return self._layer_at(folder)
+
+    def _layer_at(self, folder: str) -> Layer:
+        files = Location(self.spark, self._versions.resolve(folder))
+        files.make_folder()
+        return Layer(folder, files.size())
 
     def _first_layer(self, path: str, schema: StructType) -> Layer:
         source = Table(self.spark, path)
@@ -161,35 +195,44 @@ class Table:
         files = Location(self.spark, path)
         return Layer(files.absolute(), files.size(), borrowed=True)
 
-    def _folded(self, snapshot: Snapshot, start: int) -> Snapshot:
-        folded = self._write_layer(self._read(snapshot._replace(layers=snapshot.layers[start:])))
-        return snapshot._replace(layers=[*snapshot.layers[:start], folded])
-
     def _scans(self, snapshot: Snapshot) -> list[DataFrame]:
-        reader = self.spark.read.schema(snapshot.schema)
-        scans = [reader.parquet(self._path_of(layer)) for layer in snapshot.layers]
-        return scans or [self.spark.createDataFrame([], snapshot.schema).limit(0)]
+        def scan(layer: Layer) -> DataFrame:
+            rows = self.spark.read.schema(snapshot.schema).parquet(self._path_of(layer))
+            return _outranked_by_all(rows, snapshot.rule) if layer.borrowed else rows
+
+        return list(map(scan, snapshot.layers)) or [self.spark.createDataFrame([], snapshot.schema).limit(0)]
 
     def _read(self, snapshot: Snapshot) -> DataFrame:
         oldest, *newer = self._scans(snapshot)
         if not newer:
             # Spark lists partition columns last; this puts them back in their place.
             return oldest.to(snapshot.schema.toNullable())
-        oldest_size, *newer_sizes = (layer.size for layer in snapshot.layers)
-        if sum(newer_sizes) > min(MAX_BYPASS_BYTES, MAX_BYPASS_SHARE * oldest_size):
-            return _merged(_stacked([oldest, *newer]), snapshot.rule)
-        keys = list(snapshot.rule.keys)
+
+        rule, (first, *others) = snapshot.rule, snapshot.layers
+        keys = list(rule.keys)
         rewritten = _stacked(newer).select(keys)
-        contested = _merged(_stacked([oldest.join(rewritten, keys, "left_semi"), *newer]), snapshot.rule)
-        return oldest.join(rewritten, keys, "left_anti").unionByName(contested).select(snapshot.schema.names)
+        if rule.picks_whole_rows and (first.borrowed or not rule.order):
+            contested = newer
+        elif sum(layer.size for layer in others) <= min(MAX_BYPASS_BYTES, MAX_BYPASS_SHARE * first.size):
+            contested = [oldest.join(rewritten, keys, "left_semi"), *newer]
+        else:
+            return _merged([oldest, *newer], rule)
+        untouched = oldest.join(rewritten, keys, "left_anti")
+        return untouched.unionByName(_merged(contested, rule)).select(snapshot.schema.names)
+
+
+def _outranked_by_all(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    return rows.drop(*(name for name in rule.order if name not in rule.keys)).to(rows.schema)
 
 
 def _stacked(scans: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (scan.withColumn("_layer", F.lit(age)) for age, scan in enumerate(scans)))
 
 
-def _merged(stacked: DataFrame, rule: MergeRule) -> DataFrame:
-    return merge_rows(stacked, MergeRule(rule.keys, (*rule.order, "_layer"), rule.sums, rule.minima)).drop("_layer")
+def _merged(scans: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
+    if len(scans) == 1:
+        return scans[0]
+    return merge_rows(_stacked(scans), replace(rule, order=(*rule.order, "_layer"))).drop("_layer")
 
 
 def _first_small_layer(layers: Sequence[Layer]) -> int:

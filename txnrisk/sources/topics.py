@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnrisk.files import Location
 from txnrisk.schemas import MESSAGE
-from txnrisk.sources.files import Location
-from txnrisk.sources.spreading import spread
+from txnrisk.spreading import spread
 
 # Upper bounds on one micro-batch, so that a backlog is worked off in steps of a manageable size.
 MAX_BYTES_PER_BATCH = 16 * 1024**3

@@ -8,20 +8,26 @@ and a reader keeps the version that it opened.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from txnrisk.sources.files import Location
+from txnrisk.files import Location
+
+log = logging.getLogger(__name__)
+
+DATA_FOLDER, NOTES_FOLDER = "data", "_versions"
 
 
 class Versions:
     """The numbered notes of one output. An output has one writer at a time, and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.data_folder = f"{path.rstrip('/')}/data"
-        self._notes = Location(spark, f"{path.rstrip('/')}/_versions")
+        self.path = path.rstrip("/")
+        self.data_folder = f"{self.path}/{DATA_FOLDER}"
+        self._notes = Location(spark, f"{self.path}/{NOTES_FOLDER}")
         newest = self._notes.last_name("*.json")
         self._number = int(newest.removesuffix(".json")) - 1 if newest else 0
         self._current: dict[str, Any] | None = None
@@ -46,6 +52,7 @@ class Versions:
         self._next_note().create_text(json.dumps(note))
         self._current = note
         self._number += 1
+        log.info("Published version %d of %s", self._number, self.path)
 
     def _next_note(self) -> Location:
         return self._notes / f"{self._number + 1:012d}.json"

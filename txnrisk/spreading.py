@@ -1,8 +1,8 @@
 """Sharing out an input that is stored in too few pieces to keep the cores busy.
 
 A Parquet row group is read by one task, and some writers put a million rows into one. Where each row
-is costly to parse, score or encode, one cheap shuffle up front pays off. A large input has more row
-groups than the cluster has cores, and is never shuffled here.
+is text to parse or encode, or is visited a hundred times, one cheap shuffle up front pays off. A large
+input has more row groups than the cluster has cores, and is never shuffled here.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from txnrisk.sources.files import Location
+from txnrisk.files import Location
 
 # With fewer rows than this, starting a task costs more than it saves.
-MIN_ROWS_PER_TASK = 4000
+MIN_ROWS_PER_TASK = 20_000
 
 
 def spread(df: DataFrame, files: Sequence[str] | None = None) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators.cleaning import parse_dates
 from txnrisk.operators.keyed import MergeRule
-from txnrisk.operators.messages import accepted_messages, parse_transactions, rejected_messages
+from txnrisk.operators.messages import accepted_messages, checked_messages, parse_transactions, rejected_messages
 from txnrisk.schemas import (
     BIGINT,
-    EVENT_TIME,
     MESSAGE_ORDER,
     MESSAGE_POSITION,
     TIMESTAMP,
@@ -41,7 +40,7 @@ def quarantine_topic(
     spark: SparkSession, topic: Topic, table: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the messages that cannot be scored, with the reason and their text, so that they can be resent."""
-    rejects = rejected_messages(parse_transactions(topic.subscribe(spark), ["trans_num", EVENT_TIME]))
+    rejects = rejected_messages(checked_messages(topic.subscribe(spark), fields=()))
     return start_job(rejects, reject_store(spark, table).upsert, checkpoint, interval)
 
 
@@ -55,7 +54,7 @@ def land_transactions(
     """
     rule = MergeRule(["trans_num"], MESSAGE_ORDER, sums=["delivery_count"], minima=["first_sent_at"])
     landed = Table(spark, table).declare(struct_of(LANDED_TRANSACTION, MESSAGE_POSITION), rule)
-    deliveries = parse_dates(accepted_messages(parse_transactions(topic.subscribe(spark)))).withColumns(
+    deliveries = parse_dates(accepted_messages(checked_messages(topic.subscribe(spark)))).withColumns(
         {"delivery_count": F.lit(1), "first_sent_at": F.col("sent_at")}
     )
     return start_job(deliveries, landed.upsert, checkpoint, interval)

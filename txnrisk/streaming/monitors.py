@@ -21,7 +21,7 @@ from txnrisk.models.scoring import score_models
 from txnrisk.operators.cleaning import is_trainable
 from txnrisk.operators.features import FIELD_FEATURES
 from txnrisk.operators.keyed import MergeRule
-from txnrisk.operators.messages import accepted_messages, parse_transactions
+from txnrisk.operators.messages import accepted_messages, checked_messages, parse_transactions
 from txnrisk.schemas import BIGINT, DOUBLE, EVENT_TIME, LABEL, TEXT, TIMESTAMP, struct_of
 from txnrisk.sources.tables import Batch, Table
 from txnrisk.sources.topics import Topic
@@ -88,8 +88,8 @@ def watch_sliding_totals(
         windowed = hourly.select("*", F.window("hour", f"{hours} hours", "1 hour"))
         totals.upsert(windowed.selectExpr("*", "window.start AS window_start", "window.end AS window_end"), batch)
 
-    parsed = parse_transactions(topic.subscribe(spark), ["trans_num", EVENT_TIME, "category", "amt", LABEL])
-    counted = accepted_messages(parsed).where("category IS NOT NULL").select(EVENT_TIME, "category", "amt", LABEL)
+    checked = checked_messages(topic.subscribe(spark), ["category", "amt", LABEL])
+    counted = accepted_messages(checked).where("category IS NOT NULL").select(EVENT_TIME, "category", "amt", LABEL)
     return start_job(counted, add_to_windows, checkpoint, interval)
 
 

@@ -7,12 +7,12 @@ from dataclasses import dataclass, replace
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from txnrisk.files import Location
 from txnrisk.schemas import MESSAGE_ORDER
-from txnrisk.sources.files import Location
-from txnrisk.sources.spreading import spread
 from txnrisk.sources.stores import Store
 from txnrisk.sources.tables import Batch
 from txnrisk.sources.topics import FolderTopic
+from txnrisk.spreading import spread
 from txnrisk.streaming.scoring import Scorer, ScoringOutputs, score_topic
 
 

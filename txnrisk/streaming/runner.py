@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+import logging
+import time
 from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnrisk.sources.files import Location
+from txnrisk.files import Location
 from txnrisk.sources.tables import Batch
 
+log = logging.getLogger(__name__)
+
 
 def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that records its progress in ``checkpoint``.
@@ -44,6 +48,8 @@ def start_job(
     def run_batch(rows: DataFrame, number: int) -> None:
         # A batch is cached too briefly for compression to pay. The session is the stream's private copy.
         rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        started = time.monotonic()
         on_batch(rows, Batch(stream_id(), number))
+        log.info("Finished batch %d of %s in %.1f s", number, checkpoint, time.monotonic() - started)
 
     return stream_writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(run_batch).start()

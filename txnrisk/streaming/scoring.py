@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.models.catalog import Model, load_models
@@ -14,7 +15,7 @@ from txnrisk.models.fitted import DEFAULT_MODELS
 from txnrisk.models.scoring import one_row_per_model, prediction_rows, with_scores
 from txnrisk.operators.alerting import alert_notifications, build_alerts
 from txnrisk.operators.keyed import latest_per_key
-from txnrisk.operators.messages import accepted_messages, parse_transactions, rejected_messages, without_accepted_texts
+from txnrisk.operators.messages import accepted_messages, checked_messages, rejected_messages
 from txnrisk.schemas import MESSAGE_ORDER
 from txnrisk.session import cached, run_together
 from txnrisk.sources import stores
@@ -71,8 +72,12 @@ class Scorer:
         )
 
     def start(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """Decode and score a stream of messages, and write each micro-batch to all outputs."""
-        parsed = without_accepted_texts(parse_transactions(messages))
+        """Decode and score a stream of messages, and write each micro-batch to all outputs.
+
+        Each progress report has the numbers of ``messages`` and of ``rejected`` ones as the metric ``scoring``.
+        """
+        counts = F.count("*").alias("messages"), F.count("reason").alias("rejected")
+        parsed = checked_messages(messages).observe("scoring", *counts)
         scored = with_scores(parsed, self.models, "scores", self.full_features, keep_features=bool(self.scores))
         return start_job(scored, self._write, checkpoint, interval)
 
