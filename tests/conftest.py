@@ -33,6 +33,11 @@ def harsh_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def tiny_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

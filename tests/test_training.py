@@ -97,24 +97,27 @@ def test_every_held_out_odd_row_is_scored(spark, odd_dir, query):
     assert all(0 <= probability <= 1 and verdict == (probability > 0.5) for *_, probability, verdict in scored)
 
 
-def test_logistic_coefficients_reach_the_loss_of_newtons_method(spark, small_dir):
+@pytest.mark.parametrize("tables", ["tiny_dir", "small_dir", "odd_dir"])
+def test_logistic_coefficients_reach_the_lowest_possible_loss(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     statement = f"SELECT features, is_fraud, class_weight FROM ({queries.TRAINING_SET_SQL}) WHERE split = 'train'"
-    inputs, labels, weights = map(np.array, zip(*fetch(statement, small_dir)))
+    inputs, labels, weights = map(np.array, zip(*fetch(statement, data_dir)))
 
     def loss(log_odds: np.ndarray) -> float:
         return np.average(np.logaddexp(0, (1 - 2 * labels) * log_odds), weights=weights)
 
-    scaled = np.column_stack([np.ones(len(labels)), (inputs - inputs.mean(0)) / inputs.std(0)])
-    best = np.zeros(scaled.shape[1])
-    for _step in range(50):
-        chance = (1 + np.tanh(scaled @ best / 2)) / 2
-        curvature = scaled.T * (weights * chance * (1 - chance)) @ scaled
-        best -= np.linalg.lstsq(curvature, scaled.T @ (weights * (chance - labels)))[0] / 2
+    basis, _ = np.linalg.qr(np.column_stack([np.ones(len(labels)), inputs]))
+    best = np.zeros(len(labels))
+    for _step in range(100):
+        chance = (1 + np.tanh(best / 2)) / 2
+        curvature = basis.T * (weights * chance * (1 - chance)) @ basis
+        direction = basis @ np.linalg.lstsq(curvature, basis.T @ (weights * (labels - chance)))[0]
+        best = min((best + direction / 2**halvings for halvings in range(40)), key=loss)
 
-    terms = queries.logistic_coefficients(spark, small_dir).orderBy("position").collect()
+    terms = queries.logistic_coefficients(spark, data_dir).orderBy("position").collect()
     intercept, *coefficients = (term.coefficient for term in terms)
     assert terms[0].train_loss == pytest.approx(loss(intercept + inputs @ coefficients))
-    assert terms[0].train_loss == pytest.approx(loss(scaled @ best), rel=0.01, abs=0.005)
+    assert terms[0].train_loss == pytest.approx(loss(best), rel=0.01, abs=0.005)
 
 
 def test_models_trained_on_the_history_find_later_fraud(spark, medium_dir):

@@ -152,6 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         _add_arguments(command, function)
         if name in REPORTS:
+            if "predictions" in inspect.signature(function).parameters:
+                command.add_argument("--model", help="use only this model's predictions")
             command.add_argument("--rows", type=int, default=100, help="how many rows to print (default: 100)")
             command.add_argument("--output", help="a new folder for all rows: CSV if it ends in .csv, else Parquet")
     return parser
@@ -221,6 +223,8 @@ def _call(function: Callable[..., Any], spark: SparkSession, args: argparse.Name
         value = _call(kind, spark, args) if dataclasses.is_dataclass(kind) else getattr(args, parameter.name)
         if kind is DataFrame:
             value = _READERS[parameter.name](spark, value)
+            if parameter.name == "predictions" and args.model:
+                value = value.where(value.model == args.model)
         elif value and get_origin(kind) is Mapping:
             value = dict(value)
         values[parameter.name] = value

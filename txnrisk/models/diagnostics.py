@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.verdicts import confusion_counts, verdict
 from txnrisk.models.catalog import Model
-from txnrisk.models.fitted import FittedModel
 from txnrisk.models.formula import LOG_ODDS_SCALE, FormulaModel
+from txnrisk.models.newton import logistic_optimum
 from txnrisk.models.scoring import with_scores
 from txnrisk.operators.cleaning import is_servable, is_trainable
-from txnrisk.operators.features import build_features, finite_fields, model_inputs
+from txnrisk.operators.features import FEATURES, build_features, finite_fields, model_inputs
 from txnrisk.operators.reshape import one_row_each
 from txnrisk.schemas import LABEL
 
@@ -59,13 +59,12 @@ def boosting_curve(transactions: DataFrame, model: FormulaModel) -> DataFrame:
     )
 
 
-def logistic_terms(model: FittedModel, train: DataFrame) -> DataFrame:
-    """A regression's intercept and coefficients on the inputs' own scales, with its weighted training loss."""
-    regression = model.pipeline.stages[-1]
-    weights = dict(zip(model.inputs, map(float, regression.coefficients.toArray())))
-    log_odds = sum((F.col(name) * weight for name, weight in weights.items()), F.lit(regression.intercept))
+def logistic_terms(train: DataFrame, inputs: Sequence[str] = FEATURES) -> DataFrame:
+    """The best regression's intercept and coefficients on the inputs' own scales, with its weighted loss."""
+    intercept, coefficients = logistic_optimum(train, inputs)
+    log_odds = sum((F.col(name) * weight for name, weight in zip(inputs, coefficients)), F.lit(intercept))
     loss = train.agg((F.sum(log_loss(log_odds) * F.col("class_weight")) / F.sum("class_weight")).alias("train_loss"))
-    terms = F.map_from_arrays(F.lit(["intercept", *weights]), F.lit([regression.intercept, *weights.values()]))
+    terms = F.map_from_arrays(F.lit(["intercept", *inputs]), F.lit([intercept, *coefficients]))
     listed = loss.select(F.posexplode(terms).alias("position", "term", "coefficient"), "train_loss")
     return listed.select("term", "position", "coefficient", "train_loss")
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.models.fitted import FittedModel, fit_model
 from txnrisk.operators.cleaning import is_trainable, unservable_reason
 from txnrisk.operators.features import CategoryMeans, build_features, drop_non_features, model_inputs
 from txnrisk.operators.keyed import row_id
 from txnrisk.schemas import LABEL
-from txnrisk.session import checkpointed
+from txnrisk.session import checkpointed, run_together, stored
+from txnrisk.spreading import spread
 
 TRAIN, HOLDOUT = "train", "holdout"
 CLASSES = (0, 1)
@@ -80,11 +82,42 @@ def class_weights(split: DataFrame) -> DataFrame:
     return counts.withColumn("class_weight", ClassSizes.from_counts(counts).weight())
 
 
-def model_ready_rows(split: DataFrame, means: CategoryMeans, sizes: ClassSizes) -> DataFrame:
-    """The side, the label, the 14 inputs and, for training rows, ``class_weight``; also ``row_no``, if any."""
-    weight = F.when(is_training_row(), sizes.weight())
-    rows = build_features(split, means).withColumns({**model_inputs(), "class_weight": weight})
-    return drop_non_features(rows, [*row_id(split), "split", LABEL], ["class_weight"])
+@dataclass(frozen=True)
+class TrainingSet:
+    """Model-ready rows, and what was learned from their training side.
+
+    A row has its id, if any, its side, its label, the 14 inputs and, if it trains, ``class_weight``.
+    """
+
+    rows: DataFrame
+    means: CategoryMeans
+    sizes: ClassSizes
+
+    @classmethod
+    def of(cls, transactions: DataFrame, train: float = 0.8) -> TrainingSet:
+        """Category means and class weights come from the training side alone, so nothing leaks from the other."""
+        split = split_usable(transactions, train)
+        sizes, means = run_together(
+            split.sparkSession, lambda: ClassSizes.of(split), lambda: CategoryMeans.of(split.where(is_training_row()))
+        )
+        weight = F.when(is_training_row(), sizes.weight())
+        rows = build_features(split, means).withColumns({**model_inputs(), "class_weight": weight})
+        return cls(drop_non_features(rows, [*row_id(split), "split", LABEL], ["class_weight"]), means, sizes)
+
+    def in_shared_folder(self) -> TrainingSet:
+        """The same set, computed once. Fitting reads its rows many times."""
+        return replace(self, rows=stored(self.rows, "training-set"))
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where(is_training_row())
+
+    @property
+    def holdout(self) -> DataFrame:
+        return self.rows.where(~is_training_row())
+
+    def fit(self, name: str) -> FittedModel:
+        return fit_model(name, spread(self.train), self.means)
 
 
 def _class_counts(split: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, NumericType, StructField, TimestampType
 
 from txnrisk.functions.times import TEMPORAL_TYPES, epoch_seconds
-from txnrisk.functions.values import ColumnOrName, fingerprint, finite, percent, present_value, quoted
+from txnrisk.functions.values import ColumnOrName, as_column, fingerprint, finite, percent, present_value, quoted
 from txnrisk.operators.quantiles import exact_quantiles
 from txnrisk.operators.reshape import one_row_each, require_columns
 
@@ -29,9 +30,17 @@ def table_shape(df: DataFrame) -> DataFrame:
     return counted.select(_column_list(df.schema.fields), "row_count", F.lit(len(df.columns)).alias("column_count"))
 
 
-def preview_rows(df: DataFrame, order_by: Sequence[ColumnOrName], n: int = 5) -> DataFrame:
-    """The first ``n`` rows in the given order."""
-    return df.orderBy(*order_by).limit(n)
+def preview_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in the order of the given columns.
+
+    Where that order starts with whole numbers, a scan of just those finds how far the first rows
+    reach, so that the other columns are read only from the files that hold them.
+    """
+    numbers = list(map(as_column, takewhile(lambda name: isinstance(df.schema[name].dataType, IntegralType), order_by)))
+    reach = df.select(numbers).orderBy(numbers).limit(n).agg(*map(F.max, numbers)).first() if numbers else ()
+    for number, highest in zip(numbers, reach):
+        df = df.where(number.isNull() | (number <= highest))
+    return df.orderBy(*map(as_column, order_by)).limit(n)
 
 
 def missing_counts(df: DataFrame) -> DataFrame:

@@ -8,72 +8,44 @@ and with the tables ``training_set``, ``unusable_rows``, ``category_means``, ``h
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.models import training_data
 from txnrisk.models.catalog import load_models, save_model
 from txnrisk.models.export import as_saved_model
-from txnrisk.models.fitted import ALL_MODELS, FittedModel, check_model_names, fit_model
+from txnrisk.models.fitted import ALL_MODELS, check_model_names
 from txnrisk.models.scoring import holdout_rows, score_models
-from txnrisk.models.training_data import ClassSizes, is_training_row
+from txnrisk.models.training_data import TrainingSet, unusable_rows
 from txnrisk.operators.cleaning import is_servable, is_trainable
 from txnrisk.operators.evaluation import auc_roc, classification_metrics
-from txnrisk.operators.features import CategoryMeans
 from txnrisk.operators.keyed import latest_per_key, row_id
 from txnrisk.operators.reshape import combine_datasets, one_row_each
 from txnrisk.plans.ingest import publish_file
 from txnrisk.schemas import PREDICTION_KEY
-from txnrisk.session import run_together, stored, work_folder
+from txnrisk.session import run_together, stored
 from txnrisk.sources.datasets import read_dataset, read_transactions
 from txnrisk.sources.tables import Table
 from txnrisk.sources.topics import FolderTopic
-from txnrisk.spreading import spread
 from txnrisk.streaming.scoring import ScoringOutputs, score_topic
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Model-ready rows as written to storage, and what was learned from their training side."""
-
-    rows: DataFrame
-    means: CategoryMeans
-    sizes: ClassSizes
-
-    @property
-    def train(self) -> DataFrame:
-        return self.rows.where(is_training_row())
-
-    @property
-    def holdout(self) -> DataFrame:
-        return self.rows.where(~is_training_row())
-
-    def fit(self, name: str) -> FittedModel:
-        return fit_model(name, spread(self.train), self.means)
-
-
 def prepare_training_set(spark: SparkSession, source: str, folder: str, train: float = 0.8) -> TrainingSet:
-    """Split labelled transactions, build their inputs and weights, and write them to ``<folder>/training``.
+    """Write the training and hold-out rows, the category means and the unusable rows to ``<folder>/training``.
 
-    Category means and class weights come from the training side alone, so nothing leaks from the
-    held-out rows. Fails before writing anything if a class has no training rows.
+    Fails before writing anything if a class has no training rows.
     """
     transactions = read_transactions(spark, source)
-    split = training_data.split_usable(transactions, train)
-    sizes, means = run_together(
-        spark, lambda: ClassSizes.of(split), lambda: CategoryMeans.of(split.where(is_training_row()))
-    )
-    rows = training_data.model_ready_rows(split, means, sizes)
+    data = TrainingSet.of(transactions, train)
     written, _, _ = run_together(
         spark,
-        lambda: _table(spark, folder, "training_set").replace(rows, partition_by=["split"]),
-        lambda: _table(spark, folder, "unusable_rows").replace(training_data.unusable_rows(transactions)),
-        lambda: _table(spark, folder, "category_means").replace(means.as_table()),
+        lambda: _table(spark, folder, "training_set").replace(data.rows, partition_by=["split"]),
+        lambda: _table(spark, folder, "unusable_rows").replace(unusable_rows(transactions)),
+        lambda: _table(spark, folder, "category_means").replace(data.means.as_table()),
     )
-    return TrainingSet(written.read(), means, sizes)
+    return replace(data, rows=written.read())
 
 
 def train_model(spark: SparkSession, source: str, folder: str, name: str) -> DataFrame:
@@ -115,7 +87,7 @@ def export_models(spark: SparkSession, folder: str, table: str, names: Sequence[
 def evaluate_on_later(spark: SparkSession, history: str, later: str, names: Sequence[str] = ALL_MODELS) -> DataFrame:
     """Fit the named models on the whole history and judge them on a later file, as they would fare in service."""
     check_model_names(names)
-    data = prepare_training_set(spark, history, work_folder(spark, "evaluation"), train=1.0)
+    data = TrainingSet.of(read_transactions(spark, history), train=1.0).in_shared_folder()
     models = run_together(spark, *(partial(data.fit, name) for name in names))
     scored = score_models(read_transactions(spark, later).where(is_trainable()), models)
     counts = _metrics(stored(holdout_rows(scored), "later-scores"), names).na.fill(0, ["tp", "fp", "fn", "tn"])

@@ -79,9 +79,9 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of the weighted logistic regression, so that its decisions can be explained."""
-    data = training.prepare_training_set(spark, standard_path(data_dir, "txn_train"), work_folder(spark, "models"))
-    return diagnostics.logistic_terms(data.fit("LR"), data.train)
+    """The coefficients of the weighted logistic regression at its optimum, so that its decisions can be explained."""
+    data = training_data.TrainingSet.of(read_standard(spark, data_dir, "txn_train")).in_shared_folder()
+    return diagnostics.logistic_terms(data.train)
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,9 +88,9 @@ class Table:
     def upsert(self, rows: DataFrame, batch: Batch | None = None, distinct_keys: bool = False) -> None:
         """Merge ``rows`` in by the table's rule; on equal order the later upsert wins.
 
-        Columns that ``rows`` lacks are null. The ``batch`` is recorded in the same step as its rows,
-        so replaying it changes nothing. A caller that knows that no key comes twice in ``rows`` can
-        say so with ``distinct_keys`` and saves a shuffle.
+        Keys must not be null; other columns that ``rows`` lacks are. The ``batch`` is recorded in the
+        same step as its rows, so replaying it changes nothing. A caller that knows that no key comes
+        twice in ``rows`` can say so with ``distinct_keys`` and saves a shuffle.
         """
         if batch and self.has_batch(batch):
             return

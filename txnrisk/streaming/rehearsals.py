@@ -31,12 +31,13 @@ class Outage:
         self.store.upsert(rows, batch)
 
 
-def rehearse_restart(messages: DataFrame, scorer: Scorer, folder: str, batches: int = 3, stop_in: int = 1) -> None:
+def rehearse_restart(messages: DataFrame, scorer: Scorer, folder: str, batches: int = 3, stop_in: int = 1) -> bool:
     """Score ``messages`` in about so many ``batches``, with a crash in the one numbered ``stop_in``.
 
     That batch writes its predictions but not its alerts, and its progress is not recorded. The job is
     then restarted from its checkpoint, and once more when there is nothing left to do. Afterwards the
-    scorer's tables hold what an undisturbed run would have left.
+    scorer's tables hold what an undisturbed run would have left. Returns whether there were enough
+    messages to reach the crash.
     """
     spark = messages.sparkSession
     topic, checkpoint = FolderTopic(f"{folder}/topic"), f"{folder}/checkpoint"
@@ -53,6 +54,7 @@ def rehearse_restart(messages: DataFrame, scorer: Scorer, folder: str, batches:
             raise
     for _restart in range(2):
         scorer.start(topic.subscribe(spark), checkpoint).awaitTermination()
+    return outage.happened
 
 
 def rehearse_live_run(messages: DataFrame, models: str, outputs: ScoringOutputs, folder: str) -> None:
