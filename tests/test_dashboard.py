@@ -1,4 +1,4 @@
-"""The parameters of the dashboard's and the business report's views."""
+"""The parameters of the dashboard's and the business report's views. Hostile texts are made up for the tests."""
 
 from __future__ import annotations
 

@@ -135,6 +135,7 @@ def test_a_restart_reads_only_new_messages(spark, models_path, places):
         job.awaitTermination()
         return [tuple(report.observedMetrics["scoring"]) for report in job.recentProgress if report.numInputRows]
 
+    # The broken message is made up for the test.
     add_file(places.source, [message(0, transaction(amt=900.0)), message(1, "cut sho")], MESSAGE)
     assert read_and_rejected() == [(2, 1)]
     add_file(places.source, [message(2, transaction(amt=9.0))], MESSAGE)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from txnrisk.models.fitted import FittedModel, fit_model
 from txnrisk.operators.cleaning import is_trainable, unservable_reason
-from txnrisk.operators.features import CategoryMeans, build_features, drop_non_features, model_inputs
+from txnrisk.operators.features import CategoryMeans, amount_sums, build_features, drop_non_features, model_inputs
 from txnrisk.operators.keyed import row_id
 from txnrisk.schemas import LABEL
 from txnrisk.session import checkpointed, run_together, stored
 from txnrisk.spreading import spread
 
-TRAIN, HOLDOUT = "train", "holdout"
+TRAIN, HOLDOUT = SIDES = "train", "holdout"
 CLASSES = (0, 1)
 
 
@@ -57,13 +57,9 @@ class ClassSizes:
     holdout: dict[int, int]
 
     @classmethod
-    def of(cls, split: DataFrame) -> ClassSizes:
-        """Count the rows of ``split_usable``. Raises a ``ValueError`` if a class has nothing to train on."""
-        return cls.from_counts(_class_counts(split))
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame) -> ClassSizes:
-        rows = counts.where(F.col(LABEL).isin(*CLASSES)).collect()
+    def of(cls, counts: DataFrame) -> ClassSizes:
+        """Add up a ``count`` by side and label. Raises a ``ValueError`` if a class has nothing to train on."""
+        rows = _by_class(counts).collect()
         sizes = cls({row[LABEL]: row.train_rows for row in rows}, {row[LABEL]: row.holdout_rows for row in rows})
         for label in CLASSES:
             if not sizes.train.get(label):
@@ -78,8 +74,8 @@ class ClassSizes:
 
 def class_weights(split: DataFrame) -> DataFrame:
     """One row per class: ``train_rows``, ``holdout_rows`` and ``class_weight``. Fails like ``ClassSizes.of``."""
-    counts = checkpointed(_class_counts(split))
-    return counts.withColumn("class_weight", ClassSizes.from_counts(counts).weight())
+    counts = checkpointed(split.groupBy("split", LABEL).count())
+    return _by_class(counts).withColumn("class_weight", ClassSizes.of(counts).weight())
 
 
 @dataclass(frozen=True)
@@ -97,8 +93,11 @@ class TrainingSet:
     def of(cls, transactions: DataFrame, train: float = 0.8) -> TrainingSet:
         """Category means and class weights come from the training side alone, so nothing leaks from the other."""
         split = split_usable(transactions, train)
+        cells = checkpointed(split.groupBy("split", LABEL, "category").agg(F.count("*").alias("count"), *amount_sums()))
         sizes, means = run_together(
-            split.sparkSession, lambda: ClassSizes.of(split), lambda: CategoryMeans.of(split.where(is_training_row()))
+            split.sparkSession,
+            lambda: ClassSizes.of(cells),
+            lambda: CategoryMeans.of_sums(cells.where(is_training_row())),
         )
         weight = F.when(is_training_row(), sizes.weight())
         rows = build_features(split, means).withColumns({**model_inputs(), "class_weight": weight})
@@ -120,6 +119,6 @@ class TrainingSet:
         return fit_model(name, spread(self.train), self.means)
 
 
-def _class_counts(split: DataFrame) -> DataFrame:
-    trains = is_training_row()
-    return split.groupBy(LABEL).agg(F.count_if(trains).alias("train_rows"), F.count_if(~trains).alias("holdout_rows"))
+def _by_class(counts: DataFrame) -> DataFrame:
+    sides = (F.sum(F.when(F.col("split") == side, F.col("count")).otherwise(0)).alias(f"{side}_rows") for side in SIDES)
+    return counts.where(F.col(LABEL).isin(*CLASSES)).groupBy(LABEL).agg(*sides)

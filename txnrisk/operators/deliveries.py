@@ -12,6 +12,7 @@ from txnrisk.functions.csv_text import TYPE_BITS, fitting_types, is_blank, split
 from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.reshape import computed_once
 from txnrisk.schemas import BIGINT, CSV_LINE, TEXT, TYPED_TRANSACTION, struct_of
+from txnrisk.session import checkpointed
 from txnrisk.spreading import spread
 
 LOADED_LINE = struct_of(struct_of(file_name=TEXT, line_no=BIGINT), TYPED_TRANSACTION)
@@ -23,7 +24,7 @@ BLANK, WRONG_WIDTH, BAD_VALUE, GOOD = OUTCOMES = ("blank", "wrong_width", "bad_v
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its 22 typed fields, its ``outcome`` and, for a bad line, a ``detail``."""
-    return _checked(lines, _headers(lines))
+    return _checked(lines, _layouts(_headers(lines)))
 
 
 def lines_to_store(checked: DataFrame) -> DataFrame:
@@ -39,12 +40,12 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: whether it has an index column, its lines by outcome, and the first bad line."""
-    headers = _headers(lines)
+    layouts = _layouts(_headers(lines))
     counts = {"data_lines": F.count("outcome")} | {
         f"{outcome}_lines": F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES
     }
-    outcomes = _checked(lines, headers).select("file_name", "has_index", "line_no", "outcome")
-    every_file = headers.table.select("file_name", "has_index")
+    outcomes = _checked(lines, layouts).select("file_name", "has_index", "line_no", "outcome")
+    every_file = layouts.table.select("file_name", "has_index")
     return (
         outcomes.unionByName(every_file, allowMissingColumns=True)
         .groupBy("file_name", "has_index")
@@ -60,15 +61,15 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     Each value yields a bit set of the types that it fits, so a column's type is one ``bit_and`` away.
     """
-    headers = _headers(lines)
+    headers = checkpointed(_headers(lines))
     fields = F.when(F.size("fields") == F.col("width"), F.col("fields"))
-    values = _split(lines, headers).select("file_name", F.posexplode(fields).alias("index", "value"))
+    values = _split(lines, _layouts(headers)).select("file_name", F.posexplode(fields).alias("index", "value"))
     seen = (
         values.where("value IS NOT NULL")
         .groupBy("file_name", "index")
         .agg(F.bit_and(fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("value_count"))
     )
-    columns = headers.table.select("file_name", F.posexplode("names").alias("index", "name"))
+    columns = headers.select("file_name", F.posexplode("names").alias("index", "name"))
     narrowest = [F.when(F.col("fits").bitwiseAND(bit) != 0, kind.simpleString()) for kind, bit in TYPE_BITS.items()]
     return columns.join(seen, ["file_name", "index"], "left").select(
         "file_name",
@@ -79,31 +80,30 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> Lookup:
+def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line. Picking a text takes a sort, so lines that cannot be a header are dropped first."""
     header_numbers = lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
     candidates = lines.where(F.col("line_no") <= header_numbers.agg(F.max("header_no")).scalar())
     first = candidates.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
     )
-    named = first.select(
-        "file_name",
-        "header_no",
-        F.col("header").startswith(",").alias("has_index"),
-        split_fields("header").alias("names"),
-    )
-    return Lookup(named.withColumn("width", F.size("names")), ["file_name"])
+    return first.withColumns({"has_index": F.col("header").startswith(","), "names": split_fields("header")})
+
+
+def _layouts(headers: DataFrame) -> Lookup:
+    """The little that each line has to know about its file."""
+    return Lookup(headers.select("file_name", "header_no", "has_index", F.size("names").alias("width")), ["file_name"])
 
 
-def _split(lines: DataFrame, headers: Lookup) -> DataFrame:
-    data = headers.join(spread(lines), "inner").where("line_no > header_no").drop("header_no", "names")
+def _split(lines: DataFrame, layouts: Lookup) -> DataFrame:
+    data = layouts.join(spread(lines), "inner").where("line_no > header_no").drop("header_no")
     return data.withColumn("fields", computed_once(split_fields("line_text")))
 
 
-def _checked(lines: DataFrame, headers: Lookup) -> DataFrame:
+def _checked(lines: DataFrame, layouts: Lookup) -> DataFrame:
     shift = F.col("has_index").cast("int")
     names = TYPED_TRANSACTION.names
-    texts = _split(lines, headers).withColumns({name: F.get("fields", shift + i) for i, name in enumerate(names)})
+    texts = _split(lines, layouts).withColumns({name: F.get("fields", shift + i) for i, name in enumerate(names)})
 
     types = {field.name: field.dataType for field in TYPED_TRANSACTION if field.dataType != TEXT}
     given = {f"_has_{name}": F.isnotnull(name) for name in types}

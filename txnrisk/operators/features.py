@@ -35,8 +35,13 @@ class CategoryMeans:
     @classmethod
     def of(cls, transactions: DataFrame) -> CategoryMeans:
         """Learn the means from the finite amounts of ``transactions``. Null is a category of its own."""
-        amount = finite("amt")
-        means = transactions.groupBy("category").agg(F.avg(amount).alias("mean_amt"), F.count(amount).alias("amounts"))
+        return cls.of_sums(transactions.groupBy("category").agg(*amount_sums()))
+
+    @classmethod
+    def of_sums(cls, sums: DataFrame) -> CategoryMeans:
+        """Learn the means from ``amount_sums`` by category, and by anything else."""
+        mean = F.try_divide(F.sum("total_amt"), F.sum("amounts")).alias("mean_amt")
+        means = sums.groupBy("category").agg(mean, F.sum("amounts").alias("amounts"))
         overall = F.expr("try_divide(sum(mean_amt * amounts), sum(amounts))")
         lookup = Lookup(means, ["category"], overall=overall)
         return cls(lookup, lookup.measures["overall"])
@@ -57,6 +62,11 @@ class CategoryMeans:
         return df.withColumn(AMOUNT_RATIO, F.try_divide(finite("amt"), mean)).drop("mean_amt")
 
 
+def amount_sums() -> list[Column]:
+    """The aggregates ``total_amt`` and ``amounts``: the sum and the number of finite amounts."""
+    return [F.sum(finite("amt")).alias("total_amt"), F.count(finite("amt")).alias("amounts")]
+
+
 def build_features(df: DataFrame, means: CategoryMeans) -> DataFrame:
     """Add all 14 features. One that needs a missing, infinite or unreadable value is null."""
     return means.with_ratio(row_features(df))

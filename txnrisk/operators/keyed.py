@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ranking import first_per_key
+from txnrisk.operators.reshape import combine_datasets
 from txnrisk.schemas import LINE_KEY
 
 
@@ -50,3 +51,24 @@ def merge_rows(df: DataFrame, rule: MergeRule) -> DataFrame:
         return df.groupBy(*rule.keys).agg(*combined).select(df.columns)
     latest = F.max_by(F.struct(*others), F.struct(*rule.order)).alias("_latest")
     return df.groupBy(*rule.keys).agg(latest, *combined).select("*", "_latest.*").select(df.columns)
+
+
+def merge_lots(lots: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
+    """Merge tables that each have one row per key, in one shuffle. On equal order, the later table wins."""
+    if len(lots) == 1:
+        return lots[0]
+    numbered = (lot.withColumn("_lot", F.lit(number)) for number, lot in enumerate(lots))
+    return merge_rows(combine_datasets(*numbered), replace(rule, order=(*rule.order, "_lot"))).drop("_lot")
+
+
+def merge_into(base: DataFrame, changes: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
+    """Like ``merge_lots`` for a large table and small changes: rows whose key is not changed are not shuffled."""
+    keys = list(rule.keys)
+    changed_keys = combine_datasets(*changes).select(keys)
+    merged = merge_lots([base.join(changed_keys, keys, "left_semi"), *changes], rule)
+    return base.join(changed_keys, keys, "left_anti").unionByName(merged).select(base.columns)
+
+
+def overwrite_rows(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``changes``, and the rows of ``base`` whose key is not among them."""
+    return base.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes).select(base.columns)

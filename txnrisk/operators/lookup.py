@@ -12,6 +12,7 @@ from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from txnrisk.functions.values import quoted
 from txnrisk.session import checkpointed
@@ -37,7 +38,7 @@ class Lookup:
         self.keys = list(keys)
         self.rows_per_key = rows_per_key
         self.table = checkpointed(table)
-        measures["size_in_bytes"] = F.expr("sum(octet_length(to_json(struct(*))))")
+        measures["size_in_bytes"] = F.sum(_row_bytes(table))
         measures["null_keys"] = F.sum(sum(F.isnull(key).cast("int") for key in self.keys))
         self.measures = self.table.agg(*(measure.alias(name) for name, measure in measures.items())).first()
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -83,6 +84,12 @@ class Lookup:
         return sizes.select("_slot", ways.alias("_ways")).where("_ways > 1")
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    """A row's size in a broadcast: 16 bytes per column, and the text of all but numbers."""
+    texts = [quoted(field.name) for field in table.schema if not isinstance(field.dataType, NumericType)]
+    return F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in texts))) + 16 * len(table.columns)
+
+
 def _slot(keys: Iterable[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
 

@@ -1,15 +1,15 @@
-"""Parquet tables that can be replaced or upserted safely, on plain Spark with no table-format plug-in.
+"""Where jobs keep their results: Parquet that can be replaced or upserted without a table-format plug-in.
 
-A table is a short list of Parquet folders, its *layers*, oldest first. An upsert writes only the
-new rows as one more layer, so its cost follows the batch and not the table. Reading merges the
-layers by key, and small layers are folded together as they pile up.
+A table is a short list of Parquet folders, its *layers*, oldest first. An upsert writes only the new
+rows as one more layer, so its cost follows the batch and not the table. This module only keeps that
+list. Rows are merged by the joins and windows of ``operators.keyed``: on reading, and when small
+layers pile up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, replace
-from functools import reduce
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.files import Location
-from txnrisk.operators.keyed import MergeRule, merge_rows
+from txnrisk.operators.keyed import MergeRule, merge_into, merge_lots, merge_rows, overwrite_rows
 from txnrisk.sources.versions import DATA_FOLDER, NOTES_FOLDER, Versions
 
 MAX_LAYERS = 8
@@ -132,7 +132,7 @@ class Table:
         """The current rows of the given keys; no other rows are merged."""
         snapshot = self._keyed_snapshot()
         wanted = [scan.join(keys, list(snapshot.rule.keys), "left_semi") for scan in self._scans(snapshot)]
-        return _merged(wanted, snapshot.rule)
+        return merge_lots(wanted, snapshot.rule)
 
     def folders(self) -> list[str]:
         """The Parquet folders of the current version. A replaced or compacted table has just one."""
@@ -209,30 +209,15 @@ class Table:
             return oldest.to(snapshot.schema.toNullable())
 
         rule, (first, *others) = snapshot.rule, snapshot.layers
-        keys = list(rule.keys)
-        rewritten = _stacked(newer).select(keys)
         if rule.picks_whole_rows and (first.borrowed or not rule.order):
-            contested = newer
-        elif sum(layer.size for layer in others) <= min(MAX_BYPASS_BYTES, MAX_BYPASS_SHARE * first.size):
-            contested = [oldest.join(rewritten, keys, "left_semi"), *newer]
-        else:
-            return _merged([oldest, *newer], rule)
-        untouched = oldest.join(rewritten, keys, "left_anti")
-        return untouched.unionByName(_merged(contested, rule)).select(snapshot.schema.names)
+            return overwrite_rows(oldest, merge_lots(newer, rule), rule.keys)
+        if sum(layer.size for layer in others) <= min(MAX_BYPASS_BYTES, MAX_BYPASS_SHARE * first.size):
+            return merge_into(oldest, newer, rule)
+        return merge_lots([oldest, *newer], rule)
 
 
 def _outranked_by_all(rows: DataFrame, rule: MergeRule) -> DataFrame:
-    return rows.drop(*(name for name in rule.order if name not in rule.keys)).to(rows.schema)
-
-
-def _stacked(scans: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (scan.withColumn("_layer", F.lit(age)) for age, scan in enumerate(scans)))
-
-
-def _merged(scans: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
-    if len(scans) == 1:
-        return scans[0]
-    return merge_rows(_stacked(scans), replace(rule, order=(*rule.order, "_layer"))).drop("_layer")
+    return rows.drop(*rule.order).to(rows.schema)
 
 
 def _first_small_layer(layers: Sequence[Layer]) -> int:
