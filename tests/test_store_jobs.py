@@ -57,6 +57,12 @@ def test_rescoring_changes_nothing_but_verdicts_and_only_once(spark, store, mode
     assert_same_rows(rows_of(read_predictions(spark, store).drop("prediction")), before)
 
 
+def test_a_store_that_does_not_exist_is_not_repaired(spark, models_path, tmp_path):
+    with pytest.raises(ValueError, match="no prediction store"):
+        rescore_predictions(spark, models_path, f"{tmp_path}/mistyped")
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_unknown_model_is_an_error(spark, models_path, tmp_path):
     with pytest.raises(ValueError, match="Unknown models"):
         score_file(spark, add_file(tmp_path / "file", []), models_path, f"{tmp_path}/scores", ["GBT", "SVM"])

@@ -10,17 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, rows_of, values_of
-from tests.samples import add_file, frame, message, odd_tables, transaction
-from txnrisk.models.catalog import load_models
+from tests.samples import add_file, message, odd_tables, transaction
 from txnrisk.models.fitted import ALL_MODELS
 from txnrisk.queries import streams
 from txnrisk.schemas import ALERT, MESSAGE, PREDICTION, SCORE, STANDARD_TABLES
+from txnrisk.session import SHUFFLE_PARTITIONS_SETTING
 from txnrisk.sources.datasets import read_dataset, standard_path
 from txnrisk.sources.tables import Table
 from txnrisk.sources.topics import FolderTopic
 from txnrisk.streaming import landing, monitors, rates
 from txnrisk.streaming.rehearsals import rehearse_restart
-from txnrisk.streaming.scoring import Scorer, ScoringOutputs, score_topic
+from txnrisk.streaming.scoring import ScoringOutputs, score_topic
 
 
 class Places(NamedTuple):
@@ -148,15 +148,23 @@ def test_a_restart_reads_only_new_messages(spark, models_path, places):
 
 
 def test_the_restart_rehearsal_really_crashes_and_leaves_the_session_as_it_was(spark, models_path, places):
-    outputs = ScoringOutputs.under(places.output)
-    messages = frame(spark, [message(n, transaction(trans_num=f"t{n}", amt=900.0)) for n in range(30)], MESSAGE)
+    add_file(places.source, [message(n, transaction(trans_num=f"t{n}", amt=900.0)) for n in range(30)], MESSAGE)
     settings = spark.conf.getAll
-    scorer = Scorer.open(spark, load_models(spark, models_path, ["GBT"]), outputs)
-    assert rehearse_restart(messages.coalesce(1), scorer, places.checkpoint)
-    assert read_dataset(spark, outputs.alerts).count() == 30
+    assert rehearse_restart(spark, places.source, models_path, places.output)
+    assert read_dataset(spark, ScoringOutputs.under(places.output).alerts).count() == 30
     assert spark.conf.getAll == settings
 
 
+def test_a_small_state_gets_few_partitions_however_large_the_cluster(spark, places):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS_SETTING, "4000")
+    add_file(places.source, [message(0, transaction())], MESSAGE)
+    job = monitors.watch_topic_health(session, places.topic, places.output, places.checkpoint)
+    job.awaitTermination()
+    assert job.lastProgress.stateOperators[0].numShufflePartitions == monitors.STATE_PARTITIONS
+    assert session.conf.get(SHUFFLE_PARTITIONS_SETTING) == "4000"
+
+
 def test_an_unknown_model_stops_the_job_before_it_writes(spark, models_path, places, tmp_path):
     with pytest.raises(ValueError, match="Unknown models"):
         score_topic(spark, places.topic, models_path, ScoringOutputs.under(places.output), places.checkpoint, ["SVM"])

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +26,7 @@ from txnrisk.sources.csv_files import write_report_csv
 from txnrisk.sources.datasets import read_dataset, read_delivery, read_transactions
 from txnrisk.sources.stores import read_alerts, read_predictions
 from txnrisk.sources.topics import Topic, open_topic
-from txnrisk.streaming import landing, monitors, rates, scoring
+from txnrisk.streaming import landing, monitors, rates, rehearsals, scoring
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -47,6 +48,8 @@ JOBS: dict[str, Callable[..., Any]] = {
     "export-models": training.export_models,
     "publish": ingest.publish_file,
     "score-topic": scoring.score_topic,
+    "rehearse-restart": rehearsals.rehearse_restart,
+    "rehearse-live": rehearsals.rehearse_live_run,
     "preview-topic": landing.preview_topic,
     "land-topic": landing.land_transactions,
     "quarantine-topic": landing.quarantine_topic,
@@ -126,6 +129,7 @@ _MEANINGS = {
     "outbox": "the table of notifications to send",
     "predictions": "the prediction store: a path, or cassandra://keyspace/table",
     "quarantine": "the table for rows that are set aside",
+    "recording": "a Parquet file or folder of messages",
     "rejects": "the table for messages that cannot be scored",
     "scores": "the table for each prediction's inputs and probability",
     "source": "transactions as CSV, Parquet or a table",
@@ -149,7 +153,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in (JOBS | REPORTS).items():
         description = inspect.getdoc(function).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=description,
+            epilog=_query_list() if function is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_arguments(command, function)
         if name in REPORTS:
             if "predictions" in inspect.signature(function).parameters:
@@ -166,10 +176,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("txnrisk").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"txnrisk {args.command}")
     try:
-        result = _call((JOBS | REPORTS)[args.command], spark, args)
-    except ValueError as error:
+        _run(spark, args)
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"txnrisk {args.command}: {error}\n")
 
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = _call((JOBS | REPORTS)[args.command], spark, args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, list):
@@ -178,6 +191,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         _deliver(result, args.output, args.rows)
 
 
+def _query_list() -> str:
+    lines = (f"  {name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in sorted(all_queries().items()))
+    return "\n".join(["queries:", *lines])
+
+
 def _parameters(function: Callable[..., Any]) -> Iterator[tuple[inspect.Parameter, Any]]:
     """Each parameter that the user can give, with its type apart from ``None``."""
     hints = get_type_hints(function)

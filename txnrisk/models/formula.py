@@ -2,6 +2,7 @@
 
 A model is turned into a SQL expression, so Spark compiles it along with the query. Scoring needs no
 join, no shuffle and no Python worker, and inputs that are constant prune whole branches beforehand.
+That suits ensembles of a few thousand nodes; serve larger ones as MLlib pipelines.
 """
 
 from __future__ import annotations

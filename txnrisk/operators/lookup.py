@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from txnrisk.functions.values import quoted
-from txnrisk.session import checkpointed
+from txnrisk.session import SHUFFLE_PARTITIONS_SETTING, checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.txnrisk.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -79,7 +79,7 @@ class Lookup:
             return spark.range(KEY_SLOTS).select(F.col("id").alias("_slot"), F.lit(STREAM_WAYS).alias("_ways"))
         counted, size = (self.table, F.sum(self.rows_per_key)) if self.rows_per_key else (rows, F.count("*"))
         sizes = counted.groupBy(_slot(self.keys).alias("_slot")).agg(size.alias("size"))
-        pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        pieces = 4 * int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
         ways = F.ceil(F.col("size") / F.sum("size").over(Window.partitionBy()) * pieces)
         return sizes.select("_slot", ways.alias("_ways")).where("_ways > 1")
 

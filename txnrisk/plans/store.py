@@ -17,7 +17,7 @@ from txnrisk.operators.writes import has_key
 from txnrisk.schemas import PREDICTION_KEY, PREDICTION_WRITE
 from txnrisk.session import run_together, stored
 from txnrisk.sources.datasets import read_dataset, read_transactions
-from txnrisk.sources.stores import prediction_store, read_store
+from txnrisk.sources.stores import existing_prediction_store, prediction_store, read_store
 from txnrisk.sources.tables import Table
 
 
@@ -72,7 +72,7 @@ def backfill_predictions(
     Of several rows of one transaction, the last delivered is scored.
     """
     served = load_models(spark, models, [name])
-    predictions = prediction_store(spark, store)
+    predictions = existing_prediction_store(spark, store)
     present = predictions.read().where(F.col("model") == name).select(F.col("transaction_id").alias("trans_num"))
     transactions = read_transactions(spark, source).where(is_servable())
     lost = latest_per_key(transactions, ["trans_num"], row_id(transactions)).join(present, "trans_num", "left_anti")
@@ -88,12 +88,14 @@ def rescore_predictions(spark: SparkSession, models: str, store: str) -> DataFra
     other models, and rows with an unreadable time, stay untouched and are not returned.
     """
     successors = load_models(spark, models)
-    predictions = prediction_store(spark, store)
-    eligible = predictions.read().where(F.col("model").isin([model.name for model in successors]) & is_readable_time())
-    before = eligible.withColumnsRenamed({"model": "own_model", "prediction": "old_prediction"})
-    changed = ~F.col("prediction").eqNullSafe(F.col("old_prediction"))
-    predictions.upsert(score_models(before, successors).where("model = own_model").where(changed), distinct_keys=True)
-
-    old = eligible.select(*PREDICTION_KEY, F.col("prediction").alias("old_prediction"))
-    new = predictions.read().select(*PREDICTION_KEY, "prediction")
-    return old.join(new, list(PREDICTION_KEY)).withColumn("changed", changed)
+    predictions = existing_prediction_store(spark, store)
+    eligible = F.col("model").isin([model.name for model in successors]) & is_readable_time()
+    own_names = {"model": "own_model", "prediction": "old_prediction"}
+    scored = score_models(predictions.read().where(eligible).withColumnsRenamed(own_names), successors)
+    changes = stored(scored.where("model = own_model AND NOT prediction <=> old_prediction"), "changed-predictions")
+    predictions.upsert(changes, distinct_keys=True)
+
+    replaced = changes.select(*PREDICTION_KEY, "old_prediction", F.lit(True).alias("changed"))
+    after = predictions.read().where(eligible).join(replaced, list(PREDICTION_KEY), "left").na.fill(False, ["changed"])
+    old_prediction = F.when(F.col("changed"), F.col("old_prediction")).otherwise(F.col("prediction"))
+    return after.select(*PREDICTION_KEY, old_prediction.alias("old_prediction"), "prediction", "changed")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import monitoring, search
 from txnrisk.plans import reports
+from txnrisk.plans.store import create_store
 from txnrisk.queries import sql_parts as sql
 from txnrisk.schemas import DOUBLE, PREDICTION, TEXT
 from txnrisk.session import work_folder
 from txnrisk.sources.datasets import read_standard, standard_path
-from txnrisk.sources.stores import prediction_store
 
 ATTRIBUTES = ("merchant", "cc_num", "city", "state", "job", "gender", "model")
 MERCHANT_PATTERN = "café|web.mart"
@@ -140,8 +140,8 @@ FROM stored_predictions QUALIFY model = min(model) OVER (PARTITION BY transactio
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's panels, rebuilt after applying the pending writes to a copy of the store."""
     folder = work_folder(spark, "dashboard")
-    store = prediction_store(spark, f"{folder}/store", start_from=standard_path(data_dir, "stored_predictions"))
-    return reports.refresh_dashboard(spark, store.path, standard_path(data_dir, "prediction_writes"), folder)
+    create_store(spark, f"{folder}/store", start_from=standard_path(data_dir, "stored_predictions"))
+    return reports.refresh_dashboard(spark, f"{folder}/store", standard_path(data_dir, "prediction_writes"), folder)
 
 
 DASHBOARD_REFRESH_SQL = f"""SELECT model, panel, bucket, {sql.RATES}

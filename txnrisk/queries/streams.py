@@ -7,17 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.models.catalog import load_models
 from txnrisk.models.fitted import ALL_MODELS, DEFAULT_MODELS
 from txnrisk.queries import sql_parts as sql
 from txnrisk.schemas import ALERT, EVENT_TIME, PREDICTION_KEY, SCORE
 from txnrisk.session import work_folder
-from txnrisk.sources.datasets import read_dataset, read_standard, standard_path
-from txnrisk.sources.stores import prediction_store, read_predictions
+from txnrisk.sources.datasets import read_dataset, standard_path
+from txnrisk.sources.stores import read_predictions
 from txnrisk.sources.topics import FolderTopic
 from txnrisk.streaming import landing, monitors, rates
 from txnrisk.streaming.rehearsals import rehearse_live_run, rehearse_restart
-from txnrisk.streaming.scoring import Scorer, ScoringOutputs, score_topic
+from txnrisk.streaming.scoring import ScoringOutputs, score_topic
 
 _GBT = "saved.model = 'GBT'"
 
@@ -37,10 +36,8 @@ def score_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     reaches by ``kafka://`` and ``cassandra://`` addresses.
     """
     folder = work_folder(spark, "live")
-    outputs = ScoringOutputs.under(folder)
-    messages, models = read_standard(spark, data_dir, "txn_messages"), standard_path(data_dir, "saved_models")
-    rehearse_live_run(messages, models, outputs, folder)
-    return read_predictions(spark, outputs.predictions)
+    rehearse_live_run(spark, standard_path(data_dir, "txn_messages"), standard_path(data_dir, "saved_models"), folder)
+    return read_predictions(spark, ScoringOutputs.under(folder).predictions)
 
 
 SCORE_LIVE_TOPIC_SQL = SCORE_STREAM_SQL
@@ -67,12 +64,11 @@ SELECT transaction_id, model, features, probability, verdict AS prediction FROM
 
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the filled store, with each row's number of alerts, after a crash in mid-batch and a restart."""
-    folder = work_folder(spark, "restart")
-    outputs = ScoringOutputs.under(folder)
-    prediction_store(spark, outputs.predictions, start_from=standard_path(data_dir, "stored_predictions"))
-    models = load_models(spark, standard_path(data_dir, "saved_models"), DEFAULT_MODELS)
-    rehearse_restart(read_standard(spark, data_dir, "txn_messages"), Scorer.open(spark, models, outputs), folder)
+    folder, store = work_folder(spark, "restart"), standard_path(data_dir, "stored_predictions")
+    recording, models = standard_path(data_dir, "txn_messages"), standard_path(data_dir, "saved_models")
+    rehearse_restart(spark, recording, models, folder, start_from=store)
 
+    outputs = ScoringOutputs.under(folder)
     alert_counts = read_dataset(spark, outputs.alerts).groupBy(*PREDICTION_KEY).agg(F.count("*").alias("alert_count"))
     rows = read_predictions(spark, outputs.predictions).select(*PREDICTION_KEY, EVENT_TIME, "amt", "prediction")
     return rows.join(alert_counts, list(PREDICTION_KEY), "left").na.fill(0, ["alert_count"])

@@ -43,6 +43,13 @@ def prediction_store(spark: SparkSession, address: str, start_from: str | None =
     return _open(spark, address, PREDICTION, _BY_PREDICTION, start_from)
 
 
+def existing_prediction_store(spark: SparkSession, address: str) -> Store:
+    """For jobs that repair a store. On a mistyped path they would otherwise repair a new, empty one."""
+    if not is_database(address) and not Table(spark, address).exists():
+        raise ValueError(f"There is no prediction store at {address}")
+    return prediction_store(spark, address)
+
+
 def alert_store(spark: SparkSession, address: str, start_from: str | None = None) -> Store:
     """One row per alert. The serving database's table, and a copy of it, have its eight columns only."""
     schema = STORED_ALERT if start_from or is_database(address) else ALERT

@@ -39,6 +39,10 @@ class FolderTopic:
     path: str
     files_per_batch: int | None = None
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the empty topic, so that a job can subscribe before anything is published."""
+        Location(spark, self.path).make_folder()
+
     def publish(self, messages: DataFrame) -> None:
         messages.select(MESSAGE.names).write.mode("append").parquet(self.path)
 

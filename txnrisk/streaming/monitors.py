@@ -23,10 +23,14 @@ from txnrisk.operators.features import FIELD_FEATURES
 from txnrisk.operators.keyed import MergeRule
 from txnrisk.operators.messages import accepted_messages, checked_messages, parse_transactions
 from txnrisk.schemas import BIGINT, DOUBLE, EVENT_TIME, LABEL, TEXT, TIMESTAMP, struct_of
+from txnrisk.session import at_most_partitions
 from txnrisk.sources.tables import Batch, Table
 from txnrisk.sources.topics import Topic
 from txnrisk.streaming.runner import start_job
 
+# Every state partition writes a file in every batch, so a state this small should not have thousands.
+STATE_PARTITIONS = 8
+
 _WINDOW_KEY = struct_of(window_start=TIMESTAMP, category=TEXT, window_end=TIMESTAMP)
 _WINDOW_SUMS = struct_of(message_count=BIGINT, labelled_frauds=BIGINT, total_amount=DOUBLE)
 
@@ -112,4 +116,5 @@ def _mirror_aggregate(
         else:
             mirror.upsert(changed, batch)
 
-    return start_job(aggregate, write_changes, checkpoint, interval, output_mode="update")
+    with at_most_partitions(aggregate.sparkSession, STATE_PARTITIONS):
+        return start_job(aggregate, write_changes, checkpoint, interval, output_mode="update")

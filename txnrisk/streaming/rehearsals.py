@@ -1,20 +1,28 @@
-"""Rehearsing the scoring job on recorded messages, before it is trusted with the live topic."""
+"""Rehearsing the scoring job on a recorded topic, before it is trusted with the live one.
+
+A rehearsal shows that a cluster, its storage and a set of models work together. It keeps everything in
+its own folder, where its tables are those of ``ScoringOutputs.under``.
+"""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.files import Location
+from txnrisk.models.catalog import load_models
+from txnrisk.models.fitted import DEFAULT_MODELS
 from txnrisk.schemas import MESSAGE_ORDER
-from txnrisk.sources.stores import Store
+from txnrisk.sources.stores import Store, prediction_store
 from txnrisk.sources.tables import Batch
 from txnrisk.sources.topics import FolderTopic
 from txnrisk.spreading import spread
 from txnrisk.streaming.scoring import Scorer, ScoringOutputs, score_topic
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Outage:
@@ -31,42 +39,58 @@ class Outage:
         self.store.upsert(rows, batch)
 
 
-def rehearse_restart(messages: DataFrame, scorer: Scorer, folder: str, batches: int = 3, stop_in: int = 1) -> bool:
-    """Score ``messages`` in about so many ``batches``, with a crash in the one numbered ``stop_in``.
+def rehearse_restart(
+    spark: SparkSession,
+    recording: str,
+    models: str,
+    folder: str,
+    start_from: str | None = None,
+    batches: int = 3,
+    stop_in: int = 1,
+) -> bool:
+    """Score recorded messages in about so many ``batches``, with a crash in the one numbered ``stop_in``.
 
     That batch writes its predictions but not its alerts, and its progress is not recorded. The job is
     then restarted from its checkpoint, and once more when there is nothing left to do. Afterwards the
-    scorer's tables hold what an undisturbed run would have left. Returns whether there were enough
-    messages to reach the crash.
+    tables hold what an undisturbed run would have left. Returns whether the crash was reached.
     """
-    spark = messages.sparkSession
-    topic, checkpoint = FolderTopic(f"{folder}/topic"), f"{folder}/checkpoint"
-    if len(messages.inputFiles()) < batches:
-        messages = messages.repartition(batches * max(1, messages.rdd.getNumPartitions()), *MESSAGE_ORDER)
-    topic.publish(messages)
-    topic = replace(topic, files_per_batch=max(1, len(topic.read(spark).inputFiles()) // batches))
+    outputs, checkpoint = ScoringOutputs.under(folder), f"{folder}/checkpoint"
+    served = load_models(spark, models, DEFAULT_MODELS)
+    prediction_store(spark, outputs.predictions, start_from)
+    topic = _in_batches(FolderTopic(recording).read(spark), f"{folder}/topic", batches)
 
+    scorer = Scorer.open(spark, served, outputs)
     outage = Outage(scorer.alerts, stop_in)
     try:
         replace(scorer, alerts=outage).start(topic.subscribe(spark), checkpoint).awaitTermination()
+        log.warning("%s has too few messages to reach batch %d", recording, stop_in)
     except StreamingQueryException:
         if not outage.happened:
             raise
     for _restart in range(2):
-        scorer.start(topic.subscribe(spark), checkpoint).awaitTermination()
+        Scorer.open(spark, served, outputs).start(topic.subscribe(spark), checkpoint).awaitTermination()
     return outage.happened
 
 
-def rehearse_live_run(messages: DataFrame, models: str, outputs: ScoringOutputs, folder: str) -> None:
-    """Start the endless scoring job on an idle topic, send it ``messages``, and stop it once it has caught up."""
-    spark = messages.sparkSession
-    topic = FolderTopic(f"{folder}/topic")
-    Location(spark, topic.path).make_folder()
+def rehearse_live_run(spark: SparkSession, recording: str, models: str, folder: str) -> None:
+    """Start the endless scoring job on an idle topic, send it recorded messages, and stop it once it has caught up."""
+    topic, outputs = FolderTopic(f"{folder}/topic"), ScoringOutputs.under(folder)
+    topic.create(spark)
     job = score_topic(spark, topic, models, outputs, f"{folder}/checkpoint", interval="250 milliseconds")
     try:
-        topic.publish(spread(messages))
+        topic.publish(spread(FolderTopic(recording).read(spark)))
         job.processAllAvailable()
         # That may have been answered by a poll that began before the last file arrived; the next cannot be.
         job.processAllAvailable()
     finally:
         job.stop()
+
+
+def _in_batches(messages: DataFrame, path: str, batches: int) -> FolderTopic:
+    """Publish the messages to a new topic that hands them out in about so many batches."""
+    if len(messages.inputFiles()) < batches:
+        messages = messages.repartition(batches * max(1, messages.rdd.getNumPartitions()), *MESSAGE_ORDER)
+    topic = FolderTopic(path)
+    topic.publish(messages)
+    files = len(topic.read(messages.sparkSession).inputFiles())
+    return replace(topic, files_per_batch=max(1, files // batches))

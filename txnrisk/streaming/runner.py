@@ -16,6 +16,13 @@ from txnrisk.sources.tables import Batch
 
 log = logging.getLogger(__name__)
 
+# Set on the stream's private copy of the session. A batch is cached too briefly for compression to
+# pay, and a small one should be cached, and so written, in few partitions.
+_BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that records its progress in ``checkpoint``.
@@ -46,8 +53,8 @@ def start_job(
         return json.loads((Location(stream.sparkSession, checkpoint) / "metadata").read_text())["id"]
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        # A batch is cached too briefly for compression to pay. The session is the stream's private copy.
-        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        for name, value in _BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(name, value)
         started = time.monotonic()
         on_batch(rows, Batch(stream_id(), number))
         log.info("Finished batch %d of %s in %.1f s", number, checkpoint, time.monotonic() - started)
