@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txnrisk.operators.features import FEATURES
-from txnrisk.schemas import NUMBERED_TRANSACTION, STANDARD_TABLES, TRANSACTION
+from txnrisk.schemas import HISTORY_TABLES, NUMBERED_TRANSACTION, STANDARD_TABLES, TRANSACTION
 
 NAN, INF = math.nan, math.inf
 START = datetime(2025, 2, 8, tzinfo=timezone.utc)
@@ -311,3 +311,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "saved_models": MODELS,
     }
+
+
+def learnable_tables() -> dict[str, list[dict]]:
+    """The odd history and later file, relabelled so that there is a rule to find: fraud is above $300."""
+
+    def relabelled(row: dict) -> dict:
+        is_fraud = int(300 < (row.get("amt") or 0) < INF)
+        return row | {"is_fraud": is_fraud} if row.get("is_fraud") in (0, 1) else row
+
+    tables = odd_tables()
+    return {name: list(map(relabelled, tables[name])) for name in HISTORY_TABLES}

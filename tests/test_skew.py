@@ -68,6 +68,7 @@ def test_rows_are_numbered_in_order_across_tasks(spark):
 def test_only_an_input_with_few_row_groups_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for files in {1, cores}:
-        spark.range(cores * MIN_ROWS_PER_TASK, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
-        is_shuffled = "Exchange" in plan_of(spread(spark.read.parquet(f"{tmp_path}/{files}")))
+        path = f"{tmp_path}/in {files} files"
+        spark.range(cores * MIN_ROWS_PER_TASK, numPartitions=files).write.parquet(path)
+        is_shuffled = "Exchange" in plan_of(spread(spark.read.parquet(path)))
         assert is_shuffled == (files < cores)

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 
 from tests.comparing import assert_same_rows, fetch, rows_of, values_of
-from tests.samples import add_file, frame, transaction
+from tests.samples import add_file, frame, learnable_tables, transaction, write_tables
 from txnrisk.models.catalog import load_models, save_model
 from txnrisk.models.fitted import ALL_MODELS, feature_assembler, fit_model
 from txnrisk.models.scoring import score_models
@@ -28,6 +28,11 @@ def trained(spark, medium_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def learnable_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("learnable"), learnable_tables())
+
+
 def roc_area(labels: np.ndarray, scores: np.ndarray) -> float:
     return (np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2
 
@@ -90,11 +95,27 @@ def test_a_split_is_repeatable_and_near_its_shares(spark, key):
 
 
 @pytest.mark.parametrize("query", [queries.train_random_forest, queries.train_gbt, queries.train_logistic])
-def test_every_held_out_odd_row_is_scored(spark, odd_dir, query):
-    scored = rows_of(query(spark, odd_dir))
-    held_out = fetch(f"SELECT row_no, is_fraud FROM ({queries.TRAINING_SET_SQL}) WHERE split = 'holdout'", odd_dir)
-    assert sorted(row[:2] for row in scored) == sorted(held_out)
+def test_every_held_out_odd_row_is_scored_and_the_rule_is_found(spark, learnable_dir, query):
+    scored = rows_of(query(spark, learnable_dir))
+    held_out = f"SELECT row_no, is_fraud FROM ({queries.TRAINING_SET_SQL}) WHERE split = 'holdout'"
+    assert sorted(row[:2] for row in scored) == sorted(fetch(held_out, learnable_dir))
     assert all(0 <= probability <= 1 and verdict == (probability > 0.5) for *_, probability, verdict in scored)
+    _, labels, scores, _ = np.array(scored).T
+    assert roc_area(labels, scores) >= 0.9
+
+
+def test_the_comparison_counts_the_usable_odd_rows_on_each_side(spark, learnable_dir):
+    sides = dict(fetch(f"SELECT split, count(*) FROM ({queries.TRAINING_SET_SQL}) GROUP BY 1", learnable_dir))
+    compared = queries.train_and_compare_models(spark, learnable_dir).collect()
+    assert {row[:3] for row in compared} == {(name, sides["train"], sides["holdout"]) for name in ALL_MODELS}
+    assert all(row.auc >= 0.9 for row in compared)
+
+
+def test_a_rule_found_in_odd_rows_holds_in_the_later_ones(spark, learnable_dir):
+    (counts,) = fetch(f"SELECT count(*), sum(is_fraud) FROM txn_test WHERE {sql.TRAINABLE}", learnable_dir)
+    judged = queries.evaluate_on_later_file(spark, learnable_dir).collect()
+    assert [(row.test_rows, row.test_frauds) for row in judged] == [counts] * len(ALL_MODELS)
+    assert all(row.auc >= 0.9 and row.caught > row.false_alarms for row in judged)
 
 
 @pytest.mark.parametrize("tables", ["tiny_dir", "small_dir", "odd_dir"])

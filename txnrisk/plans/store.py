@@ -13,6 +13,7 @@ from txnrisk.models.fitted import DEFAULT_MODELS
 from txnrisk.models.scoring import prediction_rows, score_models
 from txnrisk.operators.cleaning import is_servable
 from txnrisk.operators.keyed import MergeRule, latest_per_key, row_id
+from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.writes import has_key
 from txnrisk.schemas import PREDICTION_KEY, PREDICTION_WRITE
 from txnrisk.session import run_together, stored
@@ -75,7 +76,10 @@ def backfill_predictions(
     predictions = existing_prediction_store(spark, store)
     present = predictions.read().where(F.col("model") == name).select(F.col("transaction_id").alias("trans_num"))
     transactions = read_transactions(spark, source).where(is_servable())
-    lost = latest_per_key(transactions, ["trans_num"], row_id(transactions)).join(present, "trans_num", "left_anti")
+    # Only ids are compared, so that the many whole rows that did reach the store are not shuffled.
+    delivered = transactions.select("trans_num").distinct()
+    lost_ids = Lookup(delivered.join(present, "trans_num", "left_anti"), ["trans_num"])
+    lost = latest_per_key(lost_ids.join(transactions, "inner"), ["trans_num"], row_id(transactions))
     added = stored(prediction_rows(score_models(lost, served, full_features)), "added-predictions")
     predictions.upsert(added, distinct_keys=True)
     return added

@@ -48,7 +48,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         stream = stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
-        return spread(stream, [self.path]) if Location(spark, self.path).is_file() else stream
+        return spread(stream, self.path) if Location(spark, self.path).is_file() else stream
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far, as a batch."""

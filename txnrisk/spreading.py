@@ -7,7 +7,7 @@ input has more row groups than the cluster has cores, and is never shuffled here
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 
@@ -17,14 +17,14 @@ from txnrisk.files import Location
 MIN_ROWS_PER_TASK = 20_000
 
 
-def spread(df: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
-    """``df`` over more tasks, if that at least doubles them. For a stream, name the ``files`` that it reads."""
+def spread(df: DataFrame, file: str | None = None) -> DataFrame:
+    """``df`` over more tasks, if that at least doubles them. For a stream, name the one ``file`` that it reads."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     # Unlike ``df.inputFiles()``, this doesn't copy a large table's every file name into Python.
-    files = df._jdf.inputFiles() if files is None else files
-    if not 0 < 2 * len(files) <= cores or not all(name.endswith(".parquet") for name in files):
+    urls = [quote(file)] if file else df._jdf.inputFiles()
+    if not 0 < 2 * len(urls) <= cores or not all(url.endswith(".parquet") for url in urls):
         return df
-    row_groups = [rows for name in files for rows in Location(spark, name).row_group_sizes()]
+    row_groups = [rows for url in urls for rows in Location(spark, unquote(url)).row_group_sizes()]
     tasks = min(cores, sum(row_groups) // MIN_ROWS_PER_TASK)
     return df.repartition(tasks) if 0 < 2 * len(row_groups) <= tasks else df
