@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -54,6 +55,12 @@ def test_a_much_rewritten_key_is_reduced_before_the_shuffle(spark, small_dir):
     assert "row_number(), 1, Partial" in plan_of(winning_writes(read_standard(spark, small_dir, "prediction_writes")))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     work_folder(spark, "first")
     session = spark.newSession()

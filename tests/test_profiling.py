@@ -33,6 +33,7 @@ def test_a_table_of_any_flat_schema_is_summarized(any_table):
         ("value", 6, "timestamp_ntz", 4, 0, 2, 2),
     ]
     assert rows_of(profiling.table_shape(any_table))[0] == ("a.b", 1, "float", 4, 6)
+    assert values_of(profiling.approximate_distinct_counts(any_table), "distinct_estimate") == [1, 2, 1, 2, 2, 2]
     assert rows_of(profiling.missing_counts(any_table)) == [("a.b", 1, 4, 25.0), ("the day", 1, 4, 25.0)]
 
 
@@ -44,6 +45,14 @@ def test_numbers_and_dates_of_any_table_are_described(any_table):
         profiling.describe_columns(any_table, ["raw"])
 
 
+def test_a_preview_is_the_start_of_the_sorted_table(spark):
+    rows = [(1, 0, "e"), (0, 9, "d"), (0, None, "c"), (None, 7, "b"), (1, 1, "a")]
+    df = table(spark, "file int, line bigint, text string", rows)
+    assert values_of(profiling.preview_rows(df, ["file", "line", "text"], 4), "text") == list("bcde")
+    assert values_of(profiling.preview_rows(df, ["file"], 1), "text") == ["b"]
+    assert values_of(profiling.preview_rows(df, ["text", "file"], 2), "text") == ["a", "b"]
+
+
 def test_the_percentile_interpolates_between_finite_amounts(spark):
     found = amounts.amount_percentile(table(spark, "amt double", [4, 1, NAN, INF, None, 3, 2]))
     assert_same_rows(rows_of(found), [(4, 3.97)])

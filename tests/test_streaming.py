@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -127,6 +128,26 @@ def test_merchant_rates(spark, odd_dir, places, run_with_a_crash):
     assert_matches_sql(rates.read_merchant_rates(spark, places.output), streams.STREAM_MERCHANT_RATES_SQL, odd_dir)
 
 
+def test_a_batch_whose_cached_blocks_are_lost_is_recomputed(spark, odd_dir, models_path, places, monkeypatch):
+    """Every write finds the cache emptied, as it would after the loss of all executors."""
+    upsert, lock = Table.upsert, threading.Lock()
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+
+    def lose_blocks_and_upsert(self, *args, **kwargs):
+        with lock:
+            cached_ids = list(spark.sparkContext._jsc.getPersistentRDDs())
+            assert cached_ids
+            for cached_id in cached_ids:
+                blocks.removeRdd(cached_id, True)
+            upsert(self, *args, **kwargs)
+
+    monkeypatch.setattr(Table, "upsert", lose_blocks_and_upsert)
+    topic, outputs = FolderTopic(standard_path(odd_dir, "txn_messages")), ScoringOutputs.under(places.output)
+    score_topic(spark, topic, models_path, outputs, places.checkpoint).awaitTermination()
+    assert_matches_sql(read_dataset(spark, outputs.predictions, PREDICTION), streams.SCORE_STREAM_SQL, odd_dir)
+    assert_matches_sql(read_dataset(spark, outputs.rejects), streams.REJECTED_MESSAGES_SQL, odd_dir)
+
+
 def test_a_restart_reads_only_new_messages(spark, models_path, places):
     outputs = ScoringOutputs.under(places.output)
 

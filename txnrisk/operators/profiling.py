@@ -69,16 +69,25 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 def approximate_distinct_counts(df: DataFrame) -> DataFrame:
     """Like ``distinct_counts``, but estimated from sketches, so that no value is shuffled."""
+    hashes = df.select([sketch_hash(present_value(field)).alias(field.name) for field in df.schema])
     measures = [
-        F.struct(F.count(value).alias("value_count"), estimate(distinct_sketch(value)).alias("distinct_estimate"))
-        for value in map(present_value, df.schema)
+        F.struct(F.count(name).alias("value_count"), estimate(distinct_sketch(name)).alias("distinct_estimate"))
+        for name in map(quoted, hashes.columns)
     ]
-    return _one_row_per_measure(df, df.schema.fields, measures)
+    return _one_row_per_measure(hashes, df.schema.fields, measures)
 
 
-def distinct_sketch(value: Column) -> Column:
-    """An aggregate that sketches the distinct non-null values, of any type. Sketches can be united."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+def sketch_hash(value: Column) -> Column:
+    """A value of any type as ``distinct_sketch`` takes it; null stays null.
+
+    Select it before aggregating. Inside a sketch's aggregate it would be interpreted, at twice the cost.
+    """
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def distinct_sketch(hashes: ColumnOrName) -> Column:
+    """An aggregate that sketches the distinct non-null hashes. Sketches can be united."""
+    return F.hll_sketch_agg(hashes, DISTINCT_SKETCH_BITS)
 
 
 def estimate(sketch: ColumnOrName) -> Column:
@@ -144,8 +153,7 @@ def approximate_quartiles(df: DataFrame, columns: Sequence[str] | None = None) -
 def numeric_values(df: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Numeric and date columns as rows of (column_no from 0, value), where a value is a finite double or null."""
     numbers = F.array(*map(_as_number, _measurable_fields(df, columns)))
-    # The array is never empty, but for a plain ``posexplode`` Spark would check that by building it twice.
-    return df.select(*keep, F.posexplode_outer(numbers).alias("column_no", "value"))
+    return df.select(*keep, F.posexplode(numbers).alias("column_no", "value"))
 
 
 def is_measurable(field: StructField) -> bool:

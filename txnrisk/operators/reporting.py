@@ -13,7 +13,7 @@ from txnrisk.functions.times import age_at_transaction, calendar_date, event_dat
 from txnrisk.functions.values import has_text, zero_if_missing
 from txnrisk.functions.verdicts import flag_counts, fraud_rate, is_flagged, status
 from txnrisk.operators.monitoring import fraud_rate_by
-from txnrisk.operators.profiling import distinct_sketch, estimate
+from txnrisk.operators.profiling import distinct_sketch, estimate, sketch_hash
 from txnrisk.operators.reshape import require_columns, stacked
 from txnrisk.schemas import PREDICTION_KEY
 
@@ -77,12 +77,13 @@ def fraud_trend(predictions: DataFrame, grains: Sequence[str] = ("day", "week",
 
 def affected_cards(predictions: DataFrame, grains: Sequence[str] = ("day", "month")) -> DataFrame:
     """Estimated numbers of active and of flagged cards per period. Longer periods unite the days' sketches."""
-    card = F.col("cc_num")
+    card = sketch_hash(F.col("cc_num"))
     cards = {"active_cards": card, "flagged_cards": F.when(is_flagged(), card)}
     days = (
-        predictions.where(has_text(card))
+        predictions.where(has_text("cc_num"))
+        .withColumns(cards)
         .groupBy(event_date().alias("day"))
-        .agg(F.count("*").alias("row_count"), *(distinct_sketch(value).alias(name) for name, value in cards.items()))
+        .agg(F.count("*").alias("row_count"), *(distinct_sketch(name).alias(name) for name in cards))
     )
     estimates = (estimate(F.hll_union_agg(name)).alias(name) for name in cards)
     return _by_period(days, grains, *_sums("row_count"), *estimates)
