@@ -8,13 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.batches import MIB
 from txnrisk.llm.byte_pairs import BytePairCodec, encode_documents
+from txnrisk.llm.chat_format import format_reply_trees, read_loss_texts, read_turns
 from txnrisk.llm.decontamination import find_contamination
+from txnrisk.llm.line_dedup import remove_repeated_lines
+from txnrisk.llm.minhash import MinHashScheme
+from txnrisk.llm.near_duplicates import near_duplicate_groups
+from txnrisk.llm.neighbours import nearest_neighbours
+from txnrisk.llm.personal_data import find_personal_data, fit_tagger, label_by_rules
+from txnrisk.llm.pii_patterns import BASE_KINDS
 from txnrisk.llm.quality import GOOD, fit_quality_model, grades_from_labels, score_quality
+from txnrisk.llm.reply_trees import as_reply_chains
 from txnrisk.llm.sharding import write_shards
 from txnrisk.llm.token_counts import TokenCounter, count_tokens
 from txnrisk.session import work_folder
@@ -52,12 +60,65 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of what the patterns find, and all spans as text."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_personal_data(documents, fit_tagger(label_by_rules(documents)), keep=["doc_id"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(listed("base_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, listed("spans").alias("spans"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose words are 80% those of an earlier line, and which lines went."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_percent=80)
+    return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+
+
+def chat_read_back(conversations: DataFrame) -> DataFrame:
+    """Format linear conversations, and vouch for each with digests of what can be read back from the result."""
+    formatted = format_reply_trees(as_reply_chains(conversations))
+    read = formatted.select(
+        "conv_id",
+        read_turns(F.col("formatted")).alias("turns"),
+        F.array_join(read_loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss_text"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for each embedding whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
     counter = TokenCounter.from_file(vocabulary_path(WORD_VOCABULARY))
     return count_tokens(read_table(spark, data_dir, "documents"), counter, limit=2048, keep=["doc_id"])
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked by a Jaccard similarity of 0.8 of their word pairs."""
+    scheme = MinHashScheme(shingle_words=2, min_percent=80)
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), scheme)
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade, and whether it is more likely good than junk or toxic."""
     documents = read_table(spark, data_dir, "documents")
