@@ -1,8 +1,8 @@
 """Grading documents with an ordinal regression on hashed text, and selecting the good ones.
 
-A text's features are the words that it holds, and the share of each word shape (``Aa,`` or ``A!!``) and
-of words that repeat the one before. Words count by presence, so one offensive word weighs as much in a
-long text as in a short one. Spark hashes and screens the features of a bounded sample of rated
+A text's features are the words and stems that it holds, and the share of each word shape (``Aa,`` or
+``A!!``) and of words that repeat the one before. Words count by presence, so an offensive one weighs as much
+in a long text as in a short one. Spark hashes and screens the features of a bounded sample of rated
 documents, ``ordinal`` fits them, and scoring is one pass over all documents without a shuffle.
 """
 
@@ -29,6 +29,8 @@ JUNK, TOXIC, GOOD = range(3)
 
 # A share of all words is this many times as strong a feature as the presence of one word.
 SHARE_SCALE = 8.0
+# The start of a word stands for its stem, so that a rare form can be judged by the common ones.
+STEM_BYTES = 4
 
 _SHAPE_SPELLING = re.sub(rb"[a-z\x80-\xFF]", b"a", re.sub(rb"[A-Z]", b"A", re.sub(rb"[0-9]", b"9", AS_WRITTEN)))
 _FEATURE_BITS = 32
@@ -133,10 +135,12 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     """One row per text, whose columns are 32-bit feature hashes. The entries are sorted by row."""
     words, shapes = split_words(texts, ALPHANUMERIC), split_words(texts, _SHAPE_SPELLING)
     word_rows = row_numbers(words.offsets)
-    occurrences = _cells(word_rows, hash_words(words.vocabulary.to_pylist())[words.ids])
-    present = sorted_distinct(occurrences)
+    vocabulary = words.vocabulary.to_pylist()
+    occurrences = _cells(word_rows, hash_words(vocabulary)[words.ids])
+    # The blanks keep a stem and a shape apart from the word that is spelled like them.
+    stems = _cells(word_rows, hash_words([word[:STEM_BYTES] + b" " for word in vocabulary])[words.ids])
+    present = sorted_distinct(np.concatenate([occurrences, stems]))
 
-    # The leading blank keeps a shape apart from the word that is spelled like it.
     squeezed = [b" " + re.sub(rb"([aA9])\1+", rb"\1", shape) for shape in shapes.vocabulary.to_pylist()]
     repeats = _cells(word_rows[1:][occurrences[1:] == occurrences[:-1]], np.uint64(_REPEATED_WORD))
     counted = np.concatenate([_cells(row_numbers(shapes.offsets), hash_words(squeezed)[shapes.ids]), repeats])
