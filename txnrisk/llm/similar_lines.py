@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.reshape import computed_once
 from txnrisk.session import stored
 
 # Words are counted in this many hashed counters, of one byte each in every task.
@@ -87,7 +88,7 @@ def later_matches(lines: DataFrame, rarity: DataFrame, min_percent: int) -> Data
 def _prefix_postings(lines: DataFrame, rarity: DataFrame, min_percent: int) -> DataFrame:
     """For each of a line's rarest words: its hash and ``position``, and the line's ``key``, ``size`` and bitmaps."""
     hashes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
-    hashed = lines.select("key", hashes.alias("hashes"))
+    hashed = lines.select("key", computed_once(hashes).alias("hashes"))
     size = F.size("hashes")
 
     def bitmap(quarter: int | None = None) -> Column:
