@@ -22,7 +22,6 @@ from txnrisk.llm.arrays import row_numbers, sorted_distinct
 from txnrisk.llm.batches import map_slices, whole_text
 from txnrisk.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabilities
 from txnrisk.llm.words import ALPHANUMERIC, AS_WRITTEN, hash_words, split_words
-from txnrisk.operators.lookup import Lookup
 from txnrisk.session import stored
 
 JUNK, TOXIC, GOOD = range(3)
@@ -79,12 +78,8 @@ def fit_quality_model(
         return QualityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), grades)
 
     entries = rated.select("key", "grade", F.inline(F.arrays_zip("features", "values")))
-    chosen = _strongest_features(entries, float(grades[levels].mean()), max_features)
-    matrix = entries.join(F.broadcast(chosen), "features").select("key", "features", "values").toArrow()
-    keys, hashes, values = (column.to_numpy() for column in matrix.columns)
-    order = np.lexsort((hashes, keys))
-    features, columns = np.unique(hashes[order], return_inverse=True)
-    rows = SparseRows(len(texts), np.searchsorted(texts["key"].to_numpy(), keys[order]), columns, values[order])
+    features = _strongest_features(entries, float(grades[levels].mean()), max_features)
+    rows = _matrix(entries, texts["key"].to_numpy(), features)
     weights, thresholds = fit_cumulative_link(rows, len(features), levels, l1_penalty)
     return QualityModel(features[weights != 0], weights[weights != 0], thresholds, grades)
 
@@ -174,10 +169,22 @@ def _rated_features(documents: DataFrame, ratings: DataFrame, max_rated: int) ->
     return stored(hashed.where(F.size("features") > 0), "rated-features")
 
 
-def _strongest_features(entries: DataFrame, mean_grade: float, size: int) -> DataFrame:
-    """By the score test for a trend in the grade, among the features of at least three texts."""
+def _strongest_features(entries: DataFrame, mean_grade: float, size: int) -> np.ndarray:
+    """Sorted hashes, chosen by the score test for a trend in the grade, among the features of at least three texts."""
     trend = F.sum(F.col("values") * (F.col("grade") - mean_grade))
     # Rounding keeps the order of summation from deciding ties.
     strength = F.round(trend * trend / F.sum(F.col("values") * F.col("values")), 6)
     tested = entries.groupBy("features").agg(strength.alias("strength"), F.count("*").alias("n_texts"))
-    return tested.where("n_texts >= 3").orderBy(F.desc("strength"), "features").limit(size).select("features")
+    strongest = tested.where("n_texts >= 3").orderBy(F.desc("strength"), "features").limit(size)
+    return np.sort(np.array([row.features for row in strongest.collect()], np.int64))
+
+
+def _matrix(entries: DataFrame, keys: np.ndarray, features: np.ndarray) -> SparseRows:
+    """The chosen features of the sample. Spark numbers, groups and sorts the entries, so each arrives as 8 bytes."""
+    columns = np.arange(len(features), dtype=np.int32)
+    numbered = entries.sparkSession.createDataFrame(pa.table({"features": features, "column": columns}))
+    entry = F.struct("column", "values")
+    by_text = entries.join(F.broadcast(numbered), "features").groupBy("key").agg(F.sort_array(F.collect_list(entry)))
+    found_keys, lists = (column.combine_chunks() for column in by_text.toArrow().sort_by("key").columns)
+    rows = np.repeat(np.searchsorted(keys, found_keys.to_numpy()), lists.value_lengths().to_numpy())
+    return SparseRows(len(keys), rows, *(part.to_numpy() for part in lists.flatten().flatten()))
