@@ -6,13 +6,14 @@ import gzip
 
 import pytest
 
-from tests.comparing import rows_of, values_of
-from tests.samples import CSV_HEADER, add_file, csv_line, csv_lines, frame, transaction
+from tests.comparing import assert_same_rows, rows_of, values_of
+from tests.samples import CSV_HEADER, INF, add_file, csv_line, csv_lines, frame, transaction
 from txnrisk.operators.deliveries import audit_files, infer_types
 from txnrisk.plans.ingest import combine_files, ingest_csv
 from txnrisk.schemas import CSV_LINE
-from txnrisk.sources.csv_files import read_csv_lines, read_transactions_csv
+from txnrisk.sources.csv_files import read_csv_lines, read_transactions_csv, write_transactions_csv
 from txnrisk.sources.datasets import read_dataset, read_transactions
+from txnrisk.sources.tables import Table
 
 
 def test_files_are_loaded_once_and_bad_lines_are_set_aside(spark, tmp_path):
@@ -31,6 +32,38 @@ def test_files_are_loaded_once_and_bad_lines_are_set_aside(spark, tmp_path):
     assert as_delivered.first().asDict() == transaction()
 
 
+@pytest.mark.parametrize(
+    "corrected",
+    [["a", "c"], ["a", "b", "c"], [None, None, "c"], [None], []],
+    ids=["shortened", "repaired", "newly broken", "all broken", "emptied"],
+)
+def test_loading_a_changed_file_again_equals_a_fresh_load(spark, tmp_path, corrected):
+    def deliver(name: str, ids: list[str | None]) -> None:
+        (tmp_path / name).write_text("\n".join([CSV_HEADER, *(csv_line(trans_num=n) if n else "bad" for n in ids)]))
+
+    for name in ("changed.csv", "other.csv"):
+        deliver(name, ["a", None, "c"])
+    ingest_csv(spark, f"{tmp_path}/*.csv", f"{tmp_path}/again")
+    Table(spark, f"{tmp_path}/again").compact()
+    deliver("changed.csv", corrected)
+    ingest_csv(spark, f"{tmp_path}/changed.csv", f"{tmp_path}/again")
+    ingest_csv(spark, f"{tmp_path}/*.csv", f"{tmp_path}/fresh")
+    for ending in ("", "_quarantine"):
+        assert_same_rows(*(rows_of(read_dataset(spark, f"{tmp_path}/{name}{ending}")) for name in ("again", "fresh")))
+
+
+def test_written_files_come_back_trimmed_but_otherwise_unchanged(spark, tmp_path):
+    awkward = {"merchant": 'a "b",\\ c\\', "job": "x\r\ny\rz\n#", "amt": -INF, "lat": 0.1 + 0.2}
+    padded = transaction(row_no=7, city=" \n", first=' \t"A" ', **awkward)
+    write_transactions_csv(frame(spark, [padded]), f"{tmp_path}/out")
+    read = read_transactions_csv(spark, f"{tmp_path}/out", multi_line=True)
+    assert read.first().asDict() == transaction(row_no=7, city=None, first='"A"', **awkward)
+    assert all(part.read_text().startswith(f",{CSV_HEADER}\n") for part in tmp_path.glob("out/*.csv"))
+
+    (tmp_path / "plain.csv.gz").write_bytes(gzip.compress(f"{CSV_HEADER}\r\n{csv_line()}\r\n".encode()))
+    assert read_transactions_csv(spark, f"{tmp_path}/plain.csv.gz", multi_line=True).first().asDict() == transaction()
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")

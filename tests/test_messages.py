@@ -7,12 +7,13 @@ from datetime import datetime
 
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
-from tests.samples import START, frame, message, table, transaction
+from tests.comparing import assert_same_rows, rows_of, values_of
+from tests.samples import INF, START, add_file, frame, message, table, transaction
 from txnrisk.operators.cleaning import parse_dates
 from txnrisk.operators.messages import checked_messages, encode_transactions, rejected_messages
+from txnrisk.plans.ingest import publish_file
 from txnrisk.queries.ingestion import publish_transactions
-from txnrisk.schemas import MESSAGE, TRANSACTION
+from txnrisk.schemas import CSV_LINE, MESSAGE, TRANSACTION, struct_of
 from txnrisk.sources.datasets import read_standard
 from txnrisk.sources.topics import FolderTopic, messages_of_records, open_topic
 
@@ -39,6 +40,35 @@ def test_the_first_reason_that_applies_rejects_a_message(spark):
     assert [row.reason for row in rejected.collect()] == [reason for reason, group in reasons.items() for _ in group]
 
 
+def test_a_message_cannot_break_out_of_the_text_that_it_is_parsed_in(spark):
+    whole = json.dumps(transaction())
+    bodies = [f'{whole}],"x":[1', f'{whole}],"complete":true}} junk', f'1],"values":[{{}},{whole}', f"{whole},{{}}]}}"]
+    assert rows_of(parsed(spark, *bodies).select("reason", "trans_num", "amt")) == [("malformed", None, None)] * 4
+
+
+def test_a_number_in_a_text_field_keeps_its_own_spelling(spark):
+    tokens = ["12.50", "12.5", "1e5", "-1.0E-7", "NaN", "-Infinity", "1e999", "-0", "0", "4000000000000000002.0"]
+    bodies = [f'{{"job": "\\"cc_num\\": 1.50", "trans_num" : {token}, "cc_num":{token}}}' for token in tokens]
+    assert rows_of(parsed(spark, *bodies).select("trans_num", "cc_num")) == [(token, token) for token in tokens]
+    assert parsed(spark, '{"trans_num": "12.5", "other": {"trans_num": 7.0}}').first().trans_num == "12.5"
+
+
+def test_only_the_word_infinity_or_an_overflowing_number_is_infinite(spark):
+    amounts = {'"+INF"': None, '"-INF"': None, '"+Infinity"': None, '"Infinity"': INF, "-Infinity": -INF, "1e999": INF}
+    assert values_of(parsed(spark, *(f'{{"amt": {token}}}' for token in amounts)), "amt") == list(amounts.values())
+
+
+def test_files_published_to_one_topic_share_no_position_and_keep_their_order(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    numbered = [transaction(row_no=n, amt=float(n)) for n in (1, 0)]
+    places = [("b", 1, 4.0), ("a", 9, 3.0), ("a", 2, 2.0)]
+    lines = [transaction(file_name=name, line_no=n, amt=amt) for name, n, amt in places]
+    publish_file(spark, add_file(tmp_path / "numbered", numbered), topic)
+    publish_file(spark, add_file(tmp_path / "ingested", lines, struct_of(CSV_LINE, TRANSACTION)), topic)
+    published = checked_messages(topic.read(spark)).orderBy("msg_partition", "msg_offset")
+    assert values_of(published, "amt") == [0, 1, 2, 3, 4] and len(set(values_of(published, "msg_offset"))) == 5
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_publishing_and_decoding_lose_nothing(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -13,9 +13,11 @@ from txnrisk.models.scoring import score_models
 from txnrisk.operators.deliveries import bad_lines, check_lines
 from txnrisk.operators.messages import accepted_messages, checked_messages
 from txnrisk.operators.writes import winning_writes
+from txnrisk.plans import store
 from txnrisk.queries import dashboard
-from txnrisk.session import SHARED_FOLDER_SETTING, work_folder
-from txnrisk.sources.datasets import read_standard
+from txnrisk.session import SHARED_FOLDER_SETTING, stored, work_folder
+from txnrisk.sources.datasets import read_standard, standard_path
+from txnrisk.sources.stores import prediction_store, read_predictions
 
 
 def test_a_rate_reads_two_columns_and_shuffles_only_partial_counts(spark, small_dir):
@@ -39,6 +41,28 @@ def test_lists_filter_in_the_scan_and_sort_no_more_than_their_limit(spark, small
     assert "PushedFilters" in plan and "TakeOrderedAndProject" in plan
 
 
+def test_filters_reach_the_base_of_a_store_after_several_large_upserts(spark, small_dir, tmp_path):
+    table = prediction_store(spark, str(tmp_path), standard_path(small_dir, "stored_predictions"))
+    table.compact()
+    for lot in range(3):
+        table.upsert(read_standard(spark, small_dir, "stored_predictions").selectExpr("*", f"{lot}L AS write_seq"))
+    plan = plan_of(read_predictions(spark, str(tmp_path)).where("cc_num = '1' AND trans_date_trans_time >= '2025'"))
+
+    scans = re.findall(r"Location: .*\n(?:PushedFilters: (.*)\n)?ReadSchema: (.*)", plan)
+    (filters,) = (filters for filters, columns in scans if "merchant" in columns and "_commit" not in columns)
+    assert "EqualTo(cc_num,1)" in filters and "GreaterThanOrEqual(trans_date_trans_time,2025)" in filters
+    assert list(tmp_path.glob("data/*/event_date=2025-01-01"))
+
+
+def test_rescoring_evaluates_one_model_per_row(spark, tiny_dir, models_path, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(store, "stored", lambda df, label: plans.append(plan_of(df)) or stored(df, label))
+    store.create_store(spark, str(tmp_path), standard_path(tiny_dir, "stored_predictions"))
+    store.rescore_predictions(spark, models_path, str(tmp_path))
+    assert sorted(re.findall(r"PushedFilters: .*EqualTo\(model,(\w+)\)", plans[0])) == ["GBT", "LR", "RF"]
+    assert plans[0].count("EXP(") == 2
+
+
 def test_scoring_parses_once_and_needs_no_shuffle_join_or_python(spark, small_dir, models_path):
     accepted = accepted_messages(checked_messages(read_standard(spark, small_dir, "txn_messages")))
     plan = plan_of(score_models(accepted, load_models(spark, models_path)))

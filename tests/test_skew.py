@@ -11,7 +11,6 @@ from tests.samples import table
 from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.quantiles import exact_quantiles
 from txnrisk.operators.ranking import numbered
-from txnrisk.spreading import MIN_ROWS_PER_TASK, spread
 
 FRACTIONS = {"p0": 0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "p100": 1}
 
@@ -58,17 +57,16 @@ def test_narrowed_quantiles_equal_those_of_a_full_sort(request, session):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_settled_groups_can_be_left_out_of_later_passes(spark):
+    groups = {0: np.arange(5.0), 1: np.random.default_rng(6).lognormal(3, 5, 3000)}
+    df = table(spark, "key int, x double", [(key, float(value)) for key, values in groups.items() for value in values])
+    found = exact_quantiles(df, ["key"], "x", FRACTIONS, max_sorted_rows=100, few_groups=True).select("key", *FRACTIONS)
+    expected = [(key, *np.quantile(x, list(FRACTIONS.values())).tolist()) for key, x in groups.items()]
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_rows_are_numbered_in_order_across_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     ranked = numbered(session.range(1000).selectExpr("id * 7 % 1000 AS x"), [F.desc("x")])
     assert values_of(ranked.orderBy("x"), "position") == list(range(1000, 0, -1))
-
-
-def test_only_an_input_with_few_row_groups_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for files in {1, cores}:
-        path = f"{tmp_path}/in {files} files"
-        spark.range(cores * MIN_ROWS_PER_TASK, numPartitions=files).write.parquet(path)
-        is_shuffled = "Exchange" in plan_of(spread(spark.read.parquet(path)))
-        assert is_shuffled == (files < cores)

@@ -5,16 +5,18 @@ from __future__ import annotations
 import random
 import threading
 from collections.abc import Callable
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, rows_of, values_of
-from tests.samples import add_file, message, odd_tables, transaction
+from tests.samples import add_file, message, odd_tables, prediction, transaction
 from txnrisk.models.fitted import ALL_MODELS
+from txnrisk.plans.store import apply_writes
 from txnrisk.queries import streams
-from txnrisk.schemas import ALERT, MESSAGE, PREDICTION, SCORE, STANDARD_TABLES
+from txnrisk.schemas import ALERT, MESSAGE, PREDICTION, PREDICTION_WRITE, SCORE, STANDARD_TABLES
 from txnrisk.session import SHUFFLE_PARTITIONS_SETTING
 from txnrisk.sources.datasets import read_dataset, standard_path
 from txnrisk.sources.tables import Table
@@ -41,9 +43,9 @@ def places(tmp_path):
 
 @pytest.fixture
 def run_with_a_crash(places, monkeypatch):
-    """Feeds a job a table's shuffled odd rows in two lots, and kills it right after a write of the second."""
+    """Feeds a job a table's shuffled odd rows in two lots, and kills it at a write of the second."""
 
-    def run(table: str, start: Callable, after_writing: str = "") -> None:
+    def run(table: str, start: Callable, after_writing: bool = True) -> None:
         rows = odd_tables()[table]
         random.Random(2).shuffle(rows)
         add_file(places.source, rows[::2], STANDARD_TABLES[table])
@@ -52,9 +54,9 @@ def run_with_a_crash(places, monkeypatch):
         upsert = Table.upsert
 
         def upsert_and_crash(self, *args, **kwargs):
-            upsert(self, *args, **kwargs)
-            if self.path.endswith(after_writing):
-                raise ConnectionError("crash made up for the test")
+            if after_writing:
+                upsert(self, *args, **kwargs)
+            raise ConnectionError("crash made up for the test")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash made up"):
             patch.setattr(Table, "upsert", upsert_and_crash)
@@ -116,7 +118,7 @@ def test_model_quality(spark, odd_dir, models_path, places, run_with_a_crash):
     assert sum(values_of(read_dataset(spark, places.output), "tn")) == 2 * sum(values_of(quality, "tn"))
 
 
-@pytest.mark.parametrize("after_writing", ["totals", "current"])
+@pytest.mark.parametrize("after_writing", [False, True])
 def test_hourly_counts(spark, odd_dir, places, run_with_a_crash, after_writing):
     run_with_a_crash("prediction_writes", lambda: rates.track_hourly_counts(spark, *places), after_writing)
     assert_matches_sql(rates.read_hourly_counts(spark, places.output), streams.STREAM_HOURLY_COUNTS_SQL, odd_dir)
@@ -168,12 +170,41 @@ def test_a_restart_reads_only_new_messages(spark, models_path, places):
     assert values_of(read_dataset(spark, outputs.alerts), "amt") == [900.0]
 
 
-def test_the_restart_rehearsal_really_crashes_and_leaves_the_session_as_it_was(spark, models_path, places):
-    add_file(places.source, [message(n, transaction(trans_num=f"t{n}", amt=900.0)) for n in range(30)], MESSAGE)
-    settings = spark.conf.getAll
-    assert rehearse_restart(spark, places.source, models_path, places.output)
-    assert read_dataset(spark, ScoringOutputs.under(places.output).alerts).count() == 30
-    assert spark.conf.getAll == settings
+@pytest.mark.parametrize("files", [1, 3, 10])
+def test_the_restart_rehearsal_crashes_whatever_the_files_and_leaves_the_session_as_it_was(
+    spark, models_path, places, files
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    messages = [message(n // 3, transaction(trans_num=f"t{n}", amt=900.0), partition=n % 3) for n in range(90)]
+    for file in range(files):
+        add_file(places.source, messages[file::files], MESSAGE)
+    settings = session.conf.getAll
+    assert rehearse_restart(session, places.source, models_path, places.output) == 1
+    assert read_dataset(session, ScoringOutputs.under(places.output).alerts).count() == 90
+    assert sorted(path.name for path in Path(places.output, "checkpoint/commits").glob("[0-9]")) == ["0", "1", "2"]
+    assert session.conf.getAll == settings
+
+
+def test_a_message_replaces_a_row_that_a_numbered_write_left(spark, models_path, places, tmp_path):
+    outputs = ScoringOutputs.under(places.output)
+    writes = add_file(tmp_path / "writes", [prediction(write_seq=7, amt=5.0)], PREDICTION_WRITE)
+    apply_writes(spark, writes, outputs.predictions, f"{tmp_path}/keyless")
+    add_file(places.source, [message(0, transaction(amt=900.0))], MESSAGE)
+    score_topic(spark, places.topic, models_path, outputs, places.checkpoint).awaitTermination()
+    assert rows_of(read_dataset(spark, outputs.predictions).select("amt", "prediction")) == [(900.0, 1)]
+    assert values_of(read_dataset(spark, outputs.alerts), "amt") == [900.0]
+
+
+def test_a_trackers_batch_touches_only_its_own_keys(spark, places, tmp_path):
+    store = add_file(tmp_path / "store", [prediction(f"t{n}") for n in range(500)], PREDICTION)
+    for write_seq in (1, 2):
+        add_file(places.source, [prediction(f"t{write_seq}", write_seq=write_seq, prediction=1)], PREDICTION_WRITE)
+        job = rates.track_merchant_rates(spark, *places, start_from=store, state_partitions=2)
+        job.awaitTermination()
+    (state,) = job.lastProgress.stateOperators
+    assert (job.lastProgress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (1, 1, 500)
+    assert rows_of(rates.read_merchant_rates(spark, places.output)) == [("Test Mart", 500, 2, 0.4, 10_000)]
 
 
 def test_a_small_state_gets_few_partitions_however_large_the_cluster(spark, places):

@@ -14,7 +14,7 @@ from txnrisk.operators.keyed import MergeRule
 from txnrisk.schemas import BIGINT, MESSAGE_ORDER, MESSAGE_POSITION, PREDICTION, PREDICTION_KEY, TEXT, struct_of
 from txnrisk.sources.connectors import ConnectorTable
 from txnrisk.sources.stores import alert_store
-from txnrisk.sources.tables import MAX_LAYERS, Batch, Table
+from txnrisk.sources.tables import Batch, Table
 from txnrisk.sources.versions import Versions
 
 SCHEMA = struct_of(key=TEXT, version=BIGINT, value=BIGINT)
@@ -26,14 +26,16 @@ def keyed(spark, tmp_path):
     return Table(spark, f"{tmp_path}/table").declare(SCHEMA, NEWEST)
 
 
-def test_the_highest_version_wins_in_any_order_and_across_folding(spark, keyed):
+def test_the_highest_version_wins_in_any_order_and_across_compacting(spark, keyed):
     rng = random.Random(1)
     writes = [(f"k{rng.randrange(9)}", version, rng.choice([version, None])) for version in range(60)]
-    shuffled, lots = rng.sample(writes, len(writes)), MAX_LAYERS + 2
+    shuffled, lots = rng.sample(writes, len(writes)), 10
     for lot in range(lots):
         keyed.upsert(table(spark, SCHEMA, shuffled[lot::lots]))
+        if lot == 4:
+            keyed.compact()
     expected = sorted({row[0]: row for row in writes}.values())
-    assert len(keyed.folders()) <= MAX_LAYERS
+    assert len(keyed.folders()) == 6
     assert sorted(rows_of(keyed.read())) == expected
 
     keyed.compact()
@@ -97,6 +99,59 @@ def test_any_upsert_outranks_the_rows_of_a_copy_and_leaves_the_original_alone(sp
     assert {path: path.read_bytes() for path in Path(original).iterdir()} == before
 
 
+def test_a_copy_does_not_follow_its_source(spark, tmp_path):
+    original = add_file(tmp_path / "original", [{"key": "a", "value": 1}], SCHEMA)
+    copy = Table(spark, f"{tmp_path}/copy").declare(SCHEMA, NEWEST, start_from=original)
+    add_file(original, [{"key": "a", "value": 2}], SCHEMA)
+    assert values_of(copy.read(), "value") == [1]
+
+
+def test_a_merge_that_fails_midway_leaves_the_table_as_it_was(spark, keyed, monkeypatch):
+    for version in (1, 2):
+        keyed.upsert(table(spark, SCHEMA, [("a", version, version)]))
+
+    def fail(*_):
+        raise OSError("failure made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Versions, "publish", fail)
+        keyed.compact()
+    assert rows_of(Table(spark, keyed.path).read()) == [("a", 2, 2)]
+
+
+def test_a_change_that_arrives_during_a_merge_stays_pending(spark, keyed, monkeypatch):
+    keyed.upsert(table(spark, SCHEMA, [("a", 1, 1)]))
+    write = keyed._write
+
+    def write_while_a_stream_appends(*args):
+        Table(spark, keyed.path).upsert(table(spark, SCHEMA, [("a", 1, 2)]))
+        return write(*args)
+
+    monkeypatch.setattr(keyed, "_write", write_while_a_stream_appends)
+    keyed.compact()
+    assert rows_of(keyed.read()) == [("a", 1, 2)]
+
+
+@pytest.mark.parametrize("compacting", [False, True])
+def test_each_kind_of_writer_is_ordered_among_its_own_and_otherwise_the_later_commit_wins(spark, tmp_path, compacting):
+    schema = struct_of(SCHEMA, offset=BIGINT)
+    both = Table(spark, str(tmp_path)).declare(schema, MergeRule(["key"], ["version"], other_order=["offset"]))
+    seen = []
+    for value, (version, offset) in enumerate([(9, None), (None, 5), (8, None), (10, None), (None, 4), (None, 6)]):
+        both.upsert(table(spark, schema, [("a", version, value, offset)]))
+        if compacting:
+            both.compact()
+        seen += values_of(both.read(), "value")
+    assert seen == [0, 1, 1, 3, 3, 5]
+
+
+def test_the_newest_of_many_notes_is_found(spark, tmp_path):
+    writer = Versions(spark, str(tmp_path))
+    for number in range(20):
+        writer.publish({"number": number})
+        assert Versions(spark, str(tmp_path)).current() == {"number": number}
+
+
 def test_the_slower_of_two_writers_fails_instead_of_losing_the_others_change(spark, tmp_path):
     first, second = Versions(spark, str(tmp_path)), Versions(spark, str(tmp_path))
     first.publish({"by": "first"})

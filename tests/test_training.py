@@ -8,15 +8,17 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 
 from tests.comparing import assert_same_rows, fetch, rows_of, values_of
-from tests.samples import add_file, frame, learnable_tables, transaction, write_tables
+from tests.samples import MODELS, add_file, frame, learnable_tables, message, transaction, write_tables
 from txnrisk.models.catalog import load_models, save_model
 from txnrisk.models.fitted import ALL_MODELS, feature_assembler, fit_model
 from txnrisk.models.scoring import score_models
-from txnrisk.models.training_data import split_train_test
-from txnrisk.plans import training
+from txnrisk.models.training_data import TrainingSet, split_train_test, split_usable
+from txnrisk.plans import renewal, training
 from txnrisk.queries import sql_parts as sql
 from txnrisk.queries import training as queries
+from txnrisk.schemas import MESSAGE, SAVED_MODEL
 from txnrisk.sources.datasets import read_dataset, read_standard, standard_path
+from txnrisk.sources.tables import Table
 
 LEAST_ROC_AREA = {"GBT": 0.85, "RF": 0.85, "LR": 0.8}
 
@@ -51,13 +53,74 @@ def test_models_find_held_out_fraud_and_the_comparison_says_how_well(spark, trai
     assert reported.auc >= LEAST_ROC_AREA[name] and reported.fraud_recall > 0.5
 
 
-def test_exported_models_score_like_the_trained_ones(spark, trained, small_dir, odd_dir, tmp_path):
-    training.export_models(spark, trained, str(tmp_path))
+def test_exported_models_score_like_the_trained_ones(spark, harsh_spark, trained, small_dir, odd_dir, tmp_path):
+    training.export_models(harsh_spark, trained, str(tmp_path))
     rows = read_standard(spark, small_dir, "txn_test").union(read_standard(spark, odd_dir, "txn_test"))
-    scores = (score_models(rows, load_models(spark, path)) for path in (trained, str(tmp_path)))
+    # The exported form treats a null category like one that training never saw.
+    inputs = {trained: rows.na.fill("never seen", ["category"]), str(tmp_path): rows}
+    scores = (score_models(given, load_models(spark, path)) for path, given in inputs.items())
     assert_same_rows(*(rows_of(df.select("row_no", "trans_num", "model", "probability")) for df in scores))
 
 
+def test_the_export_is_complete_and_reproduces_the_fitted_mean(spark, learnable_dir, tmp_path):
+    exported = training.train_and_export(spark, standard_path(learnable_dir, "txn_train"), str(tmp_path)).collect()
+    assert {(row.model, len(row.coefficients), len(row.trees)) for row in exported} == {
+        ("GBT", 0, 20),
+        ("RF", 0, 20),
+        ("LR", 14, 0),
+    }
+    assert all(row.category_means == sorted(row.category_means) for row in exported)
+    held_out = split_usable(read_standard(spark, learnable_dir, "txn_train")).where("split = 'holdout'")
+    scored = score_models(held_out.where("category IS NOT NULL"), load_models(spark, str(tmp_path)))
+    fitted = [(row.model, row.fitted_mean_probability) for row in exported]
+    assert_same_rows(rows_of(scored.groupBy("model").avg("probability")), fitted)
+
+
+def test_the_same_rows_give_the_same_trees_in_one_file_and_in_eight(spark, small_dir, tmp_path):
+    history, scores = read_standard(spark, small_dir, "txn_train"), []
+    for files in (1, 8):
+        history.repartition(files).write.parquet(f"{tmp_path}/{files}")
+        data = TrainingSet.of(spark.read.parquet(f"{tmp_path}/{files}"))
+        scored = score_models(history, [data.fit("RF"), data.fit("GBT", maxIter=5)])
+        scores.append(rows_of(scored.select("row_no", "model", "probability")))
+    assert_same_rows(*scores)
+
+
+def test_the_regression_that_is_explained_is_the_one_that_is_served(spark, trained, medium_dir):
+    (served,) = load_models(spark, trained, ["LR"])
+    explained = values_of(queries.logistic_coefficients(spark, medium_dir).orderBy("position"), "coefficient")
+    assert explained == pytest.approx([served.intercept, *served.coefficients])
+
+
+def test_cross_validation_saves_the_forest_of_the_best_mean_area(spark, learnable_dir, tmp_path):
+    history = standard_path(learnable_dir, "txn_train")
+    report = renewal.tune_forest_depth(spark, history, str(tmp_path), [0, 4]).collect()
+    by_fold = f"""SELECT ('0x' || md5('42:' || trans_num)[-4:])::INTEGER % 3, count(*), sum(is_fraud)
+        FROM txn_train WHERE {sql.TRAINABLE} AND md5('42:' || trans_num) < 'cccd' GROUP BY 1"""
+    folds = fetch(by_fold, learnable_dir)
+    total = sum(size for _, size, _ in folds)
+    expected = [(depth, fold, total - size, size, frauds) for depth in (0, 4) for fold, size, frauds in folds]
+    assert_same_rows([row[:5] for row in report], expected)
+    assert all(row.chosen == (row.max_depth == 4) == (row.mean_auc > 0.8) for row in report)
+    assert load_models(spark, str(tmp_path), ["RF"])[0].pipeline.stages[-1].getMaxDepth() == 4
+
+
+def test_only_a_successor_that_does_strictly_better_is_promoted(spark, tmp_path):
+    def labelled(name: str, amounts: range) -> list[dict]:
+        return [transaction(row_no=n, trans_num=f"{name}{n}", amt=float(n), is_fraud=int(n > 300)) for n in amounts]
+
+    history, newer = labelled("old", range(5, 500, 5)), labelled("new", range(150, 500, 100))
+    bodies = [newer[0] | {"is_fraud": 1}, *newer, history[0], transaction(is_fraud=None)]
+    recording = add_file(tmp_path / "topic", [message(n, body) for n, body in enumerate(bodies)], MESSAGE)
+    served = Table(spark, f"{tmp_path}/served").replace(frame(spark, MODELS, SAVED_MODEL))
+    report = renewal.retrain_and_promote(spark, [add_file(tmp_path / "history", history)], recording, served.path)
+    # The served trees score all four amounts alike, while the served regression already ranks them rightly.
+    expected = [("GBT", 99, 4, 2, 0.5, 1.0, True), ("RF", 99, 4, 2, 0.5, 1.0, True), ("LR", 99, 4, 2, 1.0, 1.0, False)]
+    assert_same_rows(rows_of(report), expected)
+    after = served.read().selectExpr("model", "size(trees)", "intercept")
+    assert sorted(rows_of(after)) == [("GBT", 20, 0.0), ("LR", 0, -2.0), ("RF", 20, 0.0)]
+
+
 def test_saving_again_replaces_a_model_and_it_reloads_unchanged(spark, odd_dir, tmp_path):
     data = training.prepare_training_set(spark, standard_path(odd_dir, "txn_train"), str(tmp_path))
     for trees in (1, 3):

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators import alerting, bursts, deliveries, evaluation, monitoring, reporting, search
-from txnrisk.plans import alerts, ingest, profiling, reports, store, training, upkeep
+from txnrisk.plans import alerts, ingest, profiling, renewal, reports, store, training, upkeep
 from txnrisk.queries import all_queries
 from txnrisk.session import build_session
-from txnrisk.sources.csv_files import write_report_csv
+from txnrisk.sources.csv_files import read_transactions_csv, write_report_csv
 from txnrisk.sources.datasets import read_dataset, read_delivery, read_transactions
 from txnrisk.sources.stores import read_alerts, read_predictions
 from txnrisk.sources.topics import Topic, open_topic
@@ -46,10 +46,12 @@ JOBS: dict[str, Callable[..., Any]] = {
     "explore": profiling.write_exploration,
     "train": training.train_and_compare,
     "export-models": training.export_models,
+    "train-and-export": training.train_and_export,
+    "tune-depth": renewal.tune_forest_depth,
+    "renew-models": renewal.retrain_and_promote,
     "publish": ingest.publish_file,
     "score-topic": scoring.score_topic,
     "rehearse-restart": rehearsals.rehearse_restart,
-    "rehearse-live": rehearsals.rehearse_live_run,
     "preview-topic": landing.preview_topic,
     "land-topic": landing.land_transactions,
     "quarantine-topic": landing.quarantine_topic,
@@ -94,11 +96,13 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "audit-files": deliveries.audit_files,
     "infer-types": deliveries.infer_types,
     "evaluate-later": training.evaluate_on_later,
+    "explain-flags": store.explain_file,
     "thresholds": evaluation.threshold_sweep,
     "weekly-quality": evaluation.weekly_quality,
     "sliding-totals": monitors.read_sliding_totals,
     "tracked-hours": rates.read_hourly_counts,
     "tracked-merchants": rates.read_merchant_rates,
+    "read-csv": read_transactions_csv,
     "table": read_dataset,
     "query": run_query,
 }
@@ -127,6 +131,7 @@ _MEANINGS = {
     "models": "a folder of trained models, or a table of exported ones",
     "names": "the models to use",
     "outbox": "the table of notifications to send",
+    "partitions": "how many tasks fit a tree model; like the seed, this decides what it samples",
     "predictions": "the prediction store: a path, or cassandra://keyspace/table",
     "quarantine": "the table for rows that are set aside",
     "recording": "a Parquet file or folder of messages",
@@ -135,6 +140,7 @@ _MEANINGS = {
     "source": "transactions as CSV, Parquet or a table",
     "sources": "transactions as CSV, Parquet or tables",
     "start_from": "existing predictions to begin with",
+    "state_partitions": "how many tasks hold the stream's state; fixed once it has a checkpoint",
     "store": "the prediction store: a path, or cassandra://keyspace/table",
     "table": "the path of the table",
     "topic": "kafka://host:port/name, or a folder of messages",

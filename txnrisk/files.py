@@ -20,10 +20,6 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
-    def absolute(self) -> str:
-        """The path with its scheme, so that it means the same from any working directory."""
-        return self._file_system.makeQualified(self._hadoop_path).toString()
-
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -33,28 +29,11 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
-    def row_group_sizes(self) -> list[int]:
-        """The number of rows in each row group of this Parquet file, from its footer."""
-        jvm, settings = self._spark._jvm, self._file_system.getConf()
-        file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._hadoop_path, settings)
-        with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-            groups = reader.getRowGroups()
-            return [groups.get(index).getRowCount() for index in range(groups.size())]
-
     def names(self) -> list[str]:
         """The names of this folder's entries."""
         entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob pattern."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self) -> str:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.files import Location
-from txnrisk.models.fitted import FittedModel, check_model_names
+from txnrisk.models.fitted import FittedModel, Model, check_model_names
 from txnrisk.models.formula import LOG_ODDS_SCALE, FormulaModel
 from txnrisk.operators.features import CategoryMeans
 from txnrisk.operators.lookup import Lookup
@@ -19,13 +19,11 @@ from txnrisk.session import run_together
 from txnrisk.sources.datasets import read_dataset
 from txnrisk.sources.versions import NOTES_FOLDER, Versions
 
-Model = FittedModel | FormulaModel
-
 _MEANS = struct_of(category=TEXT, mean_amt=DOUBLE, amounts=BIGINT)
 
 
-def save_model(spark: SparkSession, model: FittedModel, folder: str) -> None:
-    """Save a trained model as ``<folder>/<name>``: its pipeline, its input list and its category means.
+def save_model(spark: SparkSession, model: Model, folder: str) -> None:
+    """Save a trained model as ``<folder>/<name>``: its parameters, its input list and its category means.
 
     The older model is replaced only when all parts are written, so a job that starts meanwhile never
     loads a new pipeline with old means.
@@ -33,12 +31,14 @@ def save_model(spark: SparkSession, model: FittedModel, folder: str) -> None:
     versions = Versions(spark, f"{folder}/{model.name}")
     versions.current()
     parts = versions.new_folder()
-    run_together(
-        spark,
-        partial(model.pipeline.save, f"{versions.resolve(parts)}/pipeline"),
-        partial(model.means.as_table().write.parquet, f"{versions.resolve(parts)}/category_means"),
-    )
-    versions.publish({"folder": parts, "input_cols": list(model.inputs), "overall_mean": model.means.overall})
+    note = {"folder": parts, "input_cols": list(model.inputs), "overall_mean": model.means.overall}
+    writes = [partial(model.means.as_table().write.parquet, f"{versions.resolve(parts)}/category_means")]
+    if isinstance(model, FittedModel):
+        writes.append(partial(model.pipeline.save, f"{versions.resolve(parts)}/pipeline"))
+    else:
+        note |= {"intercept": model.intercept, "coefficients": list(model.coefficients)}
+    run_together(spark, *writes)
+    versions.publish(note)
 
 
 def load_models(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> list[Model]:
@@ -64,15 +64,17 @@ def load_models(spark: SparkSession, path: str, names: Sequence[str] | None = No
     return [FormulaModel.from_row(stored[name]) for name in names]
 
 
-def _load_fitted(spark: SparkSession, folder: str, name: str) -> FittedModel:
+def _load_fitted(spark: SparkSession, folder: str, name: str) -> Model:
     versions = Versions(spark, f"{folder}/{name}")
     note = versions.current()
     if note is None:
         return FittedModel(name, PipelineModel.load(f"{folder}/{name}"), CategoryMeans({}, None))
     parts = versions.resolve(note["folder"])
-    pipeline, means = run_together(
-        spark,
-        partial(PipelineModel.load, f"{parts}/pipeline"),
-        partial(Lookup, spark.read.schema(_MEANS).parquet(f"{parts}/category_means"), ["category"]),
-    )
-    return FittedModel(name, pipeline, CategoryMeans(means, note["overall_mean"]))
+
+    def load_means() -> CategoryMeans:
+        by_category = spark.read.schema(_MEANS).parquet(f"{parts}/category_means")
+        return CategoryMeans(Lookup(by_category, ["category"]), note["overall_mean"])
+
+    if "coefficients" in note:
+        return FormulaModel(name, note["input_cols"], note["intercept"], note["coefficients"], [], load_means())
+    return FittedModel(name, *run_together(spark, partial(PipelineModel.load, f"{parts}/pipeline"), load_means))

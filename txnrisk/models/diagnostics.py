@@ -1,8 +1,9 @@
-"""Looking inside models: what missing inputs cost, how many trees are needed, what drives a regression."""
+"""Looking inside models: what missing inputs cost, how many trees are needed, what drives a verdict."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from txnrisk.functions.verdicts import confusion_counts, verdict
 from txnrisk.models.catalog import Model
 from txnrisk.models.formula import LOG_ODDS_SCALE, FormulaModel
-from txnrisk.models.newton import logistic_optimum
 from txnrisk.models.scoring import with_scores
 from txnrisk.operators.cleaning import is_servable, is_trainable
-from txnrisk.operators.features import FEATURES, build_features, finite_fields, model_inputs
-from txnrisk.operators.reshape import one_row_each
+from txnrisk.operators.features import build_features, finite_fields, model_inputs
+from txnrisk.operators.keyed import row_id
+from txnrisk.operators.reshape import combine_datasets, computed_once, one_row_each
 from txnrisk.schemas import LABEL
+from txnrisk.session import run_together
 
 
 def serving_skew(transactions: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -59,9 +61,38 @@ def boosting_curve(transactions: DataFrame, model: FormulaModel) -> DataFrame:
     )
 
 
-def logistic_terms(train: DataFrame, inputs: Sequence[str] = FEATURES) -> DataFrame:
-    """The best regression's intercept and coefficients on the inputs' own scales, with its weighted loss."""
-    intercept, coefficients = logistic_optimum(train, inputs)
+def explain_flags(transactions: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """For every flag and input: the probability had only that input been at its mean, and whether that clears it."""
+    rows = transactions.where(is_servable())
+    ids = [*row_id(rows), "transaction_id"]
+
+    def explain(model: Model) -> DataFrame:
+        inputs = build_features(rows, model.means).withColumns(model_inputs())
+        inputs = inputs.withColumnRenamed("trans_num", "transaction_id").select(*ids, *model.inputs)
+        usual = dict(zip(model.inputs, inputs.agg(*map(F.avg, model.inputs)).first()))
+        scored = model.with_probability(inputs).withColumn("given", computed_once(F.col("probability")))
+        cells = (cell for name in usual for cell in (F.lit(name), F.col(name), F.lit(usual[name]).cast("double")))
+        cases = scored.where(verdict("given") == 1).drop("probability")
+        cases = cases.select("*", F.stack(F.lit(len(usual)), *cells).alias("feature", "input_value", "usual_value"))
+        varied = cases.withColumns({name: F.expr(f"IF(feature = '{name}', usual_value, `{name}`)") for name in usual})
+        return model.with_probability(varied).select(
+            *row_id(rows),
+            F.lit(model.name).alias("model"),
+            "feature",
+            "transaction_id",
+            "input_value",
+            "usual_value",
+            F.col("given").alias("probability"),
+            F.col("probability").alias("probability_if_usual"),
+            (verdict("probability") == 0).alias("decisive"),
+        )
+
+    return combine_datasets(*run_together(rows.sparkSession, *(partial(explain, model) for model in models)))
+
+
+def logistic_terms(train: DataFrame, model: FormulaModel) -> DataFrame:
+    """A regression's intercept and coefficients on the inputs' own scales, with its weighted loss on ``train``."""
+    inputs, intercept, coefficients = model.inputs, model.intercept, model.coefficients
     log_odds = sum((F.col(name) * weight for name, weight in zip(inputs, coefficients)), F.lit(intercept))
     loss = train.agg((F.sum(log_loss(log_odds) * F.col("class_weight")) / F.sum("class_weight")).alias("train_loss"))
     terms = F.map_from_arrays(F.lit(["intercept", *inputs]), F.lit([intercept, *coefficients]))

@@ -1,37 +1,44 @@
-"""Turning a trained MLlib model into plain numbers, the form that is served as a SQL expression."""
+"""Turning a trained model into plain numbers, the form that is served as a SQL expression."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.models.fitted import FittedModel, check_model_names
+from txnrisk.models.fitted import FittedModel, Model, check_model_names
 from txnrisk.operators.lookup import Lookup
 from txnrisk.schemas import SAVED_MODEL
 from txnrisk.session import work_folder
 
+# All of a model goes into one row, and its category means into every query that it scores in.
+MAX_CATEGORIES = 100_000
 
-def as_saved_model(spark: SparkSession, model: FittedModel) -> DataFrame:
-    """One row of ``schemas.SAVED_MODEL`` that gives the same probabilities as ``model``."""
+
+def as_saved_model(spark: SparkSession, model: Model) -> DataFrame:
+    """One row of ``schemas.SAVED_MODEL`` that gives the same probabilities as a trained ``model``.
+
+    That form lists only named categories, so a transaction without one falls back on the overall mean.
+    """
     check_model_names([model.name])
-    means = model.means.by_category
-    if not (isinstance(means, Lookup) and means.is_small):
-        raise ValueError(f"The category means of {model.name} are unknown, or too many for one row")
+    if not isinstance(model.means.by_category, Lookup):
+        raise ValueError(f"{model.name} was not trained by this library, or is exported already")
+    means = model.means.as_table().select("category", "mean_amt").dropna()
+    if means.count() > MAX_CATEGORIES:
+        raise ValueError(f"{model.name} has over {MAX_CATEGORIES} categories; serve it from its folder instead")
 
-    classifier = model.pipeline.stages[-1]
-    if isinstance(classifier, LogisticRegressionModel):
-        intercept, coefficients, trees = classifier.intercept, classifier.coefficients.toArray().tolist(), F.array()
-    else:
+    if isinstance(model, FittedModel):
         intercept, coefficients, trees = 0.0, [], _trees(spark, model).scalar()
-    listed = means.table.agg(F.collect_list(F.struct("category", "mean_amt")).alias("category_means"))
+    else:
+        intercept, coefficients, trees = model.intercept, list(model.coefficients), F.array()
+    listed = means.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("category_means"))
     parts = {
         "model": F.lit(model.name),
         "input_cols": F.lit(list(model.inputs)),
         "intercept": F.lit(intercept),
         "coefficients": F.lit(coefficients),
         "trees": trees,
-        "overall_mean": F.lit(model.means.overall),
+        "overall_mean": F.lit(model.means.overall or 0.0),
     }
     return listed.withColumns(parts).select([F.col(field.name).cast(field.dataType) for field in SAVED_MODEL])
 

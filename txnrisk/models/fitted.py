@@ -1,4 +1,4 @@
-"""The three class-weighted MLlib classifiers, and a fitted one as a model that can score."""
+"""Fitting the three class-weighted classifiers, and a fitted MLlib pipeline as a model that can score."""
 
 from __future__ import annotations
 
@@ -7,22 +7,23 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from txnrisk.models.formula import FormulaModel
+from txnrisk.models.newton import logistic_optimum
 from txnrisk.operators.features import FEATURES, CategoryMeans
 from txnrisk.schemas import LABEL
 
-# Each model's estimator and settings.
+# Each tree model's estimator and settings.
 _TREES = {"maxDepth": 5, "maxBins": 64, "seed": 42}
 ESTIMATORS = {
     "GBT": (GBTClassifier, {**_TREES, "maxIter": 20, "stepSize": 0.1, "lossType": "logistic"}),
     "RF": (RandomForestClassifier, {**_TREES, "numTrees": 20, "impurity": "gini"}),
-    "LR": (LogisticRegression, {"maxIter": 100, "regParam": 0.0, "fitIntercept": True}),
 }
-ALL_MODELS = tuple(ESTIMATORS)
+ALL_MODELS = (*ESTIMATORS, "LR")
 DEFAULT_MODELS = ("GBT",)
 
 # The columns that an MLlib classification pipeline adds.
@@ -47,6 +48,9 @@ class FittedModel:
         return self.pipeline.transform(df).select(*df.columns, vector_to_array("probability")[1].alias("probability"))
 
 
+Model = FittedModel | FormulaModel
+
+
 def check_model_names(names: Sequence[str], known: Sequence[str] = ALL_MODELS) -> None:
     """Raise a ``ValueError`` unless ``names`` lists one or more of the ``known`` models, each once."""
     unknown = [name for name in names if name not in known]
@@ -61,9 +65,14 @@ def feature_assembler(columns: Sequence[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
-def fit_model(name: str, train: DataFrame, means: CategoryMeans, **settings: Any) -> FittedModel:
-    """Fit one of ``ESTIMATORS`` on rows with the 14 inputs, the label and ``class_weight``."""
+def fit_model(name: str, train: DataFrame, means: CategoryMeans, **settings: Any) -> Model:
+    """Fit one of ``ALL_MODELS`` on rows with the 14 inputs, the label and ``class_weight``.
+
+    The trees are MLlib's, and take its ``settings``. The regression is solved by ``newton``.
+    """
     check_model_names([name])
+    if name not in ESTIMATORS:
+        return FormulaModel(name, FEATURES, *logistic_optimum(train, FEATURES), [], means)
     estimator, defaults = ESTIMATORS[name]
     classifier = estimator(labelCol=LABEL, weightCol="class_weight", **{**defaults, **settings})
     return FittedModel(name, Pipeline(stages=[feature_assembler(), classifier]).fit(train), means)

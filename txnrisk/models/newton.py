@@ -1,6 +1,6 @@
 """The exact optimum of a weighted logistic regression, by Newton's method.
 
-MLlib's quasi-Newton solver is good enough for scoring, but can stop on a plateau: ``unix_time`` and
+MLlib's quasi-Newton solver can stop on a plateau far above the optimum, because ``unix_time`` and
 ``trans_date`` are nearly equal, except in the few rows where one is missing. Newton's method doesn't
 mind that. Each pass is one scan, in which every task reduces its rows to a few hundred sums.
 """

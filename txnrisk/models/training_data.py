@@ -4,20 +4,30 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.models.fitted import FittedModel, fit_model
+from txnrisk.models.fitted import ESTIMATORS, Model, fit_model
 from txnrisk.operators.cleaning import is_trainable, unservable_reason
-from txnrisk.operators.features import CategoryMeans, amount_sums, build_features, drop_non_features, model_inputs
+from txnrisk.operators.features import (
+    FEATURES,
+    FIELD_FEATURES,
+    CategoryMeans,
+    amount_sums,
+    build_features,
+    drop_non_features,
+    model_inputs,
+)
 from txnrisk.operators.keyed import row_id
 from txnrisk.schemas import LABEL
 from txnrisk.session import checkpointed, run_together, stored
-from txnrisk.spreading import spread
 
 TRAIN, HOLDOUT = SIDES = "train", "holdout"
 CLASSES = (0, 1)
+# Raise this with the data, to about one partition per million training rows.
+FIT_PARTITIONS = 4
 
 
 def split_train_test(df: DataFrame, train: float = 0.8, seed: int = 42, key: str | None = None) -> DataFrame:
@@ -91,8 +101,12 @@ class TrainingSet:
 
     @classmethod
     def of(cls, transactions: DataFrame, train: float = 0.8) -> TrainingSet:
+        """The usable transactions, of which the share ``train`` trains."""
+        return cls.of_split(split_usable(transactions, train))
+
+    @classmethod
+    def of_split(cls, split: DataFrame) -> TrainingSet:
         """Category means and class weights come from the training side alone, so nothing leaks from the other."""
-        split = split_usable(transactions, train)
         cells = checkpointed(split.groupBy("split", LABEL, "category").agg(F.count("*").alias("count"), *amount_sums()))
         sizes, means = run_together(
             split.sparkSession,
@@ -115,8 +129,17 @@ class TrainingSet:
     def holdout(self) -> DataFrame:
         return self.rows.where(~is_training_row())
 
-    def fit(self, name: str) -> FittedModel:
-        return fit_model(name, spread(self.train), self.means)
+    def fit(self, name: str, partitions: int = FIT_PARTITIONS, **settings: Any) -> Model:
+        """Fit a model that depends on the rows, the seed and ``partitions``, but not on files or cores.
+
+        MLlib samples within each partition. So its rows are dealt out by a hash of their id, or of
+        their fields where they have none, and put in a fixed order.
+        """
+        rows = self.train
+        if name in ESTIMATORS:
+            order = [*row_id(rows), LABEL, *FEATURES]
+            rows = rows.repartition(partitions, *(row_id(rows) or FIELD_FEATURES)).sortWithinPartitions(order)
+        return fit_model(name, rows, self.means, **settings)
 
 
 def _by_class(counts: DataFrame) -> DataFrame:

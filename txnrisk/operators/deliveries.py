@@ -13,7 +13,6 @@ from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.reshape import computed_once
 from txnrisk.schemas import BIGINT, CSV_LINE, TEXT, TYPED_TRANSACTION, struct_of
 from txnrisk.session import checkpointed
-from txnrisk.spreading import spread
 
 LOADED_LINE = struct_of(struct_of(file_name=TEXT, line_no=BIGINT), TYPED_TRANSACTION)
 QUARANTINED_LINE = struct_of(CSV_LINE, reason=TEXT, detail=TEXT)
@@ -96,7 +95,7 @@ def _layouts(headers: DataFrame) -> Lookup:
 
 
 def _split(lines: DataFrame, layouts: Lookup) -> DataFrame:
-    data = layouts.join(spread(lines), "inner").where("line_no > header_no").drop("header_no")
+    data = layouts.join(lines, "inner").where("line_no > header_no").drop("header_no")
     return data.withColumn("fields", computed_once(split_fields("line_text")))
 
 

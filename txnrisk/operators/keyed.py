@@ -5,31 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ranking import first_per_key
-from txnrisk.operators.reshape import combine_datasets
 from txnrisk.schemas import LINE_KEY
 
+# Changes carry the number of the commit that brought them, from 1, and say whether they are rows at all:
+# a change that is not live only announces that its key was written.
+COMMIT, LIVE = "_commit", "_live"
+
 
 @dataclass(frozen=True)
 class MergeRule:
     """How rows with equal ``keys`` become one.
 
     Columns in ``sums`` add up and columns in ``minima`` keep their smallest value. All others come
-    from the row that is greatest in ``order``, where null is older than any value.
+    from the row that is greatest in ``order``, and on a tie from the later commit.
+
+    Rows from a second kind of writer are ordered by ``other_order`` instead. The two orders cannot be
+    compared, so between the greatest rows of each, and rows that have neither, the later commit wins.
+
+    With ``whole_groups`` a key has many rows, and those of its last commit replace all earlier ones.
     """
 
     keys: Sequence[str]
     order: Sequence[str] = ()
     sums: Sequence[str] = ()
     minima: Sequence[str] = ()
+    other_order: Sequence[str] = ()
+    whole_groups: bool = False
 
     @property
     def picks_whole_rows(self) -> bool:
         return not self.sums and not self.minima
 
+    @property
+    def order_columns(self) -> list[str]:
+        return [*self.order, *self.other_order]
+
 
 def row_id(transactions: DataFrame) -> list[str]:
     """The columns that trace a row back to its file, if the data has any. A greater id was delivered later."""
@@ -42,9 +56,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def merge_rows(df: DataFrame, rule: MergeRule) -> DataFrame:
-    """One row per key. Merging in several steps gives the same rows as merging at once."""
+    """One row per key, from the rows of one commit."""
     if rule.picks_whole_rows:
-        return latest_per_key(df, rule.keys, rule.order)
+        return latest_per_key(df, rule.keys, rule.order_columns)
     combined = [F.sum(name).alias(name) for name in rule.sums] + [F.min(name).alias(name) for name in rule.minima]
     others = [name for name in df.columns if name not in (*rule.keys, *rule.sums, *rule.minima)]
     if not others:
@@ -53,22 +67,40 @@ def merge_rows(df: DataFrame, rule: MergeRule) -> DataFrame:
     return df.groupBy(*rule.keys).agg(latest, *combined).select("*", "_latest.*").select(df.columns)
 
 
-def merge_lots(lots: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
-    """Merge tables that each have one row per key, in one shuffle. On equal order, the later table wins."""
-    if len(lots) == 1:
-        return lots[0]
-    numbered = (lot.withColumn("_lot", F.lit(number)) for number, lot in enumerate(lots))
-    return merge_rows(combine_datasets(*numbered), replace(rule, order=(*rule.order, "_lot"))).drop("_lot")
+def merge_changes(base: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+    """The rows of ``base`` after ``changes``, which have its columns as well as ``COMMIT`` and ``LIVE``.
 
-
-def merge_into(base: DataFrame, changes: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
-    """Like ``merge_lots`` for a large table and small changes: rows whose key is not changed are not shuffled."""
+    The plan is the same at every size: the base without the replaced keys, plus the rows that replace
+    them. So filters reach the scan of the base, and Spark picks the join by the size of the changes.
+    """
     keys = list(rule.keys)
-    changed_keys = combine_datasets(*changes).select(keys)
-    merged = merge_lots([base.join(changed_keys, keys, "left_semi"), *changes], rule)
-    return base.join(changed_keys, keys, "left_anti").unionByName(merged).select(base.columns)
-
-
-def overwrite_rows(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All ``changes``, and the rows of ``base`` whose key is not among them."""
-    return base.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes).select(base.columns)
+    if rule.whole_groups:
+        replaced = changes.groupBy(keys).agg(F.max(COMMIT).alias(COMMIT))
+        new_rows = changes.where(LIVE).join(replaced, [*keys, COMMIT], "left_semi")
+    else:
+        rivals = base.join(changes.select(keys), keys, "left_semi").withColumn(COMMIT, F.lit(0))
+        if rule.picks_whole_rows:
+            replaced = new_rows = _winning_changes(rivals, changes, rule)
+        else:
+            versions = rivals.unionByName(changes.drop(LIVE))
+            replaced, new_rows = changes, merge_rows(versions, replace(rule, order=(*rule.order, COMMIT)))
+    untouched = base.join(replaced.select(keys), keys, "left_anti")
+    return untouched.select(base.columns).union(new_rows.select(base.columns))
+
+
+def _winning_changes(rivals: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+    """Only the keys and orders of the base's rows are read. A key has at most one row per commit here.
+
+    A winner takes on the greatest value of each order, so that it still outranks the rows that lost
+    once it has become part of the base.
+    """
+    if not rule.order_columns:
+        return latest_per_key(changes, rule.keys, [COMMIT])
+    versions = changes.unionByName(rivals.select(*rule.keys, *rule.order_columns, COMMIT), allowMissingColumns=True)
+    is_current, greatest = F.lit(True), {}
+    for order in filter(None, (rule.order, rule.other_order)):
+        highest = F.max(F.struct(*order)).over(Window.partitionBy(*rule.keys))
+        is_current &= F.isnull(order[0]) | (F.struct(*order) == highest)
+        greatest |= {name: highest[name] for name in order}
+    judged = versions.withColumns({"_current": is_current, **greatest})
+    return latest_per_key(judged, rule.keys, ["_current", COMMIT]).where(F.col(COMMIT) > 0)

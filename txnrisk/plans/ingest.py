@@ -12,25 +12,27 @@ from txnrisk.operators.cleaning import parse_dates
 from txnrisk.operators.keyed import MergeRule
 from txnrisk.operators.messages import encode_transactions
 from txnrisk.operators.reshape import combine_datasets
-from txnrisk.schemas import LINE_KEY, NUMBERED_TRANSACTION
+from txnrisk.schemas import NUMBERED_TRANSACTION
 from txnrisk.sources.datasets import read_delivery, read_transactions
 from txnrisk.sources.tables import Table
 from txnrisk.sources.topics import Topic
-from txnrisk.spreading import spread
 
 
 def ingest_csv(spark: SparkSession, source: str, table: str, quarantine: str | None = None) -> DataFrame:
     """Load delivered CSV files into a typed table, setting bad lines aside, and return the table.
 
-    Both tables are keyed by file and line, so loading a file again doubles nothing. The quarantine is
-    ``<table>_quarantine`` unless given.
+    A load replaces all that its files brought before, in both tables, so a file can be loaded again,
+    corrected or not. The quarantine is ``<table>_quarantine`` unless given.
     """
-    rule = MergeRule(LINE_KEY)
+    rule = MergeRule(["file_name"], whole_groups=True)
     loaded = Table(spark, table).declare(deliveries.LOADED_LINE, rule)
     set_aside = Table(spark, quarantine or f"{table.rstrip('/')}_quarantine").declare(deliveries.QUARANTINED_LINE, rule)
-    checked = deliveries.check_lines(read_delivery(spark, source))
-    bad = loaded.upsert_where(deliveries.lines_to_store(checked), F.isnull("reason"))
-    set_aside.upsert(bad)
+    lines = read_delivery(spark, source)
+    checked = deliveries.lines_to_store(deliveries.check_lines(lines))
+    # One row without a line stands for each file, so that it is replaced even where no line is left of it.
+    rows = checked.unionByName(lines.select("file_name").distinct(), allowMissingColumns=True)
+    others = loaded.replace_groups(rows, F.isnotnull("line_no") & F.isnull("reason"))
+    set_aside.replace_groups(others.to(deliveries.QUARANTINED_LINE), F.isnotnull("reason"))
     return loaded.read()
 
 
@@ -45,4 +47,4 @@ def combine_files(spark: SparkSession, sources: Mapping[str, str], table: str) -
 
 def publish_file(spark: SparkSession, source: str, topic: Topic) -> None:
     """Publish every row of a transaction file to the topic as one JSON message."""
-    topic.publish(encode_transactions(spread(read_transactions(spark, source))))
+    topic.publish(encode_transactions(read_transactions(spark, source)))

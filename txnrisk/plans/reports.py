@@ -23,7 +23,7 @@ def refresh_dashboard(spark: SparkSession, store: str, writes: str, folder: str)
     Each panel is a partition of that table. All come from one scan of one version of the store and are
     replaced together, so they never disagree.
     """
-    predictions = apply_writes(spark, writes, store, quarantine=f"{folder}/keyless_writes")
+    predictions = apply_writes(spark, writes, store, quarantine=f"{folder}/keyless_writes", append_only=True)
     return Table(spark, f"{folder}/panels").replace(dashboard_panels(predictions), partition_by=["panel"]).read()
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.times import is_readable_time
 from txnrisk.models.catalog import load_models
+from txnrisk.models.diagnostics import explain_flags
 from txnrisk.models.fitted import DEFAULT_MODELS
 from txnrisk.models.scoring import prediction_rows, score_models
 from txnrisk.operators.cleaning import is_servable
 from txnrisk.operators.keyed import MergeRule, latest_per_key, row_id
 from txnrisk.operators.lookup import Lookup
+from txnrisk.operators.reshape import combine_datasets
 from txnrisk.operators.writes import has_key
 from txnrisk.schemas import PREDICTION_KEY, PREDICTION_WRITE
 from txnrisk.session import run_together, stored
@@ -36,18 +38,21 @@ def score_file(
     return Table(spark, table).replace(scores).read()
 
 
-def create_store(spark: SparkSession, store: str, start_from: str | None = None) -> None:
-    """Create a prediction store, empty or as a writable copy of existing predictions.
+def explain_file(spark: SparkSession, source: str, models: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Why the models flag a file's transactions: which single inputs, had they been ordinary, would clear them."""
+    return explain_flags(read_transactions(spark, source), load_models(spark, models, names))
 
-    Plain Parquet is copied on write: its files are never changed, and are needed until the store is compacted.
-    """
+
+def create_store(spark: SparkSession, store: str, start_from: str | None = None) -> None:
+    """Create a prediction store, empty or as an independent, writable copy of existing predictions."""
     prediction_store(spark, store, start_from)
 
 
-def apply_writes(spark: SparkSession, writes: str, store: str, quarantine: str) -> DataFrame:
+def apply_writes(spark: SparkSession, writes: str, store: str, quarantine: str, append_only: bool = False) -> DataFrame:
     """Merge numbered writes into the prediction store, setting aside those without a key; return the store.
 
     The store remembers each row's ``write_seq``, so writes can be applied twice or in any order.
+    The merged store is written anew, unless ``append_only`` leaves that to a later ``compact``.
     """
     pending = read_dataset(spark, writes, PREDICTION_WRITE)
     predictions = prediction_store(spark, store)
@@ -57,6 +62,8 @@ def apply_writes(spark: SparkSession, writes: str, store: str, quarantine: str)
         lambda: predictions.upsert(pending.where(has_key())),
         lambda: keyless.upsert(pending.where(~has_key())),
     )
+    if isinstance(predictions, Table) and not append_only:
+        predictions.compact()
     return read_store(predictions)
 
 
@@ -93,13 +100,14 @@ def rescore_predictions(spark: SparkSession, models: str, store: str) -> DataFra
     """
     successors = load_models(spark, models)
     predictions = existing_prediction_store(spark, store)
-    eligible = F.col("model").isin([model.name for model in successors]) & is_readable_time()
-    own_names = {"model": "own_model", "prediction": "old_prediction"}
-    scored = score_models(predictions.read().where(eligible).withColumnsRenamed(own_names), successors)
-    changes = stored(scored.where("model = own_model AND NOT prediction <=> old_prediction"), "changed-predictions")
-    predictions.upsert(changes, distinct_keys=True)
-
-    replaced = changes.select(*PREDICTION_KEY, "old_prediction", F.lit(True).alias("changed"))
-    after = predictions.read().where(eligible).join(replaced, list(PREDICTION_KEY), "left").na.fill(False, ["changed"])
-    old_prediction = F.when(F.col("changed"), F.col("old_prediction")).otherwise(F.col("prediction"))
-    return after.select(*PREDICTION_KEY, old_prediction.alias("old_prediction"), "prediction", "changed")
+    eligible = predictions.read().where(is_readable_time()).withColumnRenamed("prediction", "old_prediction")
+    # One branch per model, so that every row meets only its own.
+    branches = (score_models(eligible.where(F.col("model") == own.name).drop("model"), [own]) for own in successors)
+    changed = ~F.col("prediction").eqNullSafe(F.col("old_prediction"))
+    report = [*PREDICTION_KEY, "old_prediction", "prediction"]
+    whole_row = F.when(changed, F.struct("*")).alias("row")
+    verdicts = stored(combine_datasets(*branches).select(*report, changed.alias("changed"), whole_row), "verdicts")
+    predictions.upsert(verdicts.where("changed").select("row.*"), distinct_keys=True)
+
+    rewritten = predictions.read().join(verdicts.where("changed").drop("prediction"), list(PREDICTION_KEY))
+    return combine_datasets(*(rows.select(*report, "changed") for rows in (verdicts.where("NOT changed"), rewritten)))

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.models.catalog import load_models, save_model
 from txnrisk.models.export import as_saved_model
-from txnrisk.models.fitted import ALL_MODELS, check_model_names
+from txnrisk.models.fitted import ALL_MODELS, Model, check_model_names
 from txnrisk.models.scoring import holdout_rows, score_models
-from txnrisk.models.training_data import TrainingSet, unusable_rows
+from txnrisk.models.training_data import FIT_PARTITIONS, TrainingSet, is_training_row, split_usable, unusable_rows
 from txnrisk.operators.cleaning import is_servable, is_trainable
 from txnrisk.operators.evaluation import auc_roc, classification_metrics
 from txnrisk.operators.keyed import latest_per_key, row_id
@@ -48,21 +48,25 @@ def prepare_training_set(spark: SparkSession, source: str, folder: str, train: f
     return replace(data, rows=written.read())
 
 
-def train_model(spark: SparkSession, source: str, folder: str, name: str) -> DataFrame:
+def train_model(
+    spark: SparkSession, source: str, folder: str, name: str, partitions: int = FIT_PARTITIONS
+) -> DataFrame:
     """Fit and save one model, and return its scores of the held-out rows."""
     check_model_names([name])
-    return _fit_save_and_test(spark, prepare_training_set(spark, source, folder), folder, name)
+    return _fit_save_and_test(spark, prepare_training_set(spark, source, folder), folder, name, partitions)
 
 
-def train_and_compare(spark: SparkSession, source: str, folder: str, names: Sequence[str] = ALL_MODELS) -> DataFrame:
+def train_and_compare(
+    spark: SparkSession, source: str, folder: str, names: Sequence[str] = ALL_MODELS, partitions: int = FIT_PARTITIONS
+) -> DataFrame:
     """Fit and save the named models side by side, and write and return their hold-out metrics.
 
     Metrics are unweighted, come from the written hold-out scores, and are 0 where undefined.
     """
     check_model_names(names)
     data = prepare_training_set(spark, source, folder)
-    holdouts = run_together(spark, *(partial(_fit_save_and_test, spark, data, folder, name) for name in names))
-    comparison = _metrics(combine_datasets(*holdouts), names).select(
+    fits = (partial(_fit_save_and_test, spark, data, folder, name, partitions) for name in names)
+    comparison = _metrics(combine_datasets(*run_together(spark, *fits)), names).select(
         "model",
         _row_count(data.sizes.train).alias("train_rows"),
         _row_count(data.sizes.holdout).alias("holdout_rows"),
@@ -80,15 +84,36 @@ def export_models(spark: SparkSession, folder: str, table: str, names: Sequence[
 
     Every scoring job takes that table in place of the folder, and then needs no MLlib.
     """
-    rows = (as_saved_model(spark, model) for model in load_models(spark, folder, names))
+    return write_model_table(spark, load_models(spark, folder, names), table)
+
+
+def train_and_export(spark: SparkSession, source: str, table: str, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Fit all models as ``train_and_compare`` does, and replace a table with them as ``export_models`` does.
+
+    Returns that table with each model's ``fitted_mean_probability`` on the held-out rows that have a
+    category. It is taken before the export, so whoever loads the table can check the numbers against it.
+    """
+    transactions = read_transactions(spark, source)
+    data = TrainingSet.of(transactions).in_shared_folder()
+    models = run_together(spark, *(partial(data.fit, name, partitions) for name in ALL_MODELS))
+    held_out = split_usable(transactions).where(~is_training_row() & F.isnotnull("category"))
+    means = score_models(held_out, models).groupBy("model").agg(F.avg("probability").alias("fitted_mean_probability"))
+    return write_model_table(spark, models, table).join(means, "model", "left")
+
+
+def write_model_table(spark: SparkSession, models: Sequence[Model], table: str) -> DataFrame:
+    """Replace a table with trained models as plain numbers, and read it back."""
+    rows = run_together(spark, *(partial(as_saved_model, spark, model) for model in models))
     return Table(spark, table).replace(combine_datasets(*rows)).read()
 
 
-def evaluate_on_later(spark: SparkSession, history: str, later: str, names: Sequence[str] = ALL_MODELS) -> DataFrame:
+def evaluate_on_later(
+    spark: SparkSession, history: str, later: str, names: Sequence[str] = ALL_MODELS, partitions: int = FIT_PARTITIONS
+) -> DataFrame:
     """Fit the named models on the whole history and judge them on a later file, as they would fare in service."""
     check_model_names(names)
     data = TrainingSet.of(read_transactions(spark, history), train=1.0).in_shared_folder()
-    models = run_together(spark, *(partial(data.fit, name) for name in names))
+    models = run_together(spark, *(partial(data.fit, name, partitions) for name in names))
     scored = score_models(read_transactions(spark, later).where(is_trainable()), models)
     counts = _metrics(stored(holdout_rows(scored), "later-scores"), names).na.fill(0, ["tp", "fp", "fn", "tn"])
     return counts.withColumn("train_rows", _row_count(data.sizes.train)).selectExpr(
@@ -102,7 +127,9 @@ def evaluate_on_later(spark: SparkSession, history: str, later: str, names: Sequ
     )
 
 
-def train_then_serve(spark: SparkSession, history: str, later: str, folder: str, name: str = "RF") -> DataFrame:
+def train_then_serve(
+    spark: SparkSession, history: str, later: str, folder: str, name: str = "RF", partitions: int = FIT_PARTITIONS
+) -> DataFrame:
     """The whole flow: train and save a model, publish a later file, and score that stream with the saved model.
 
     Returns each streamed prediction next to ``batch_probability``, which the model gives to the same
@@ -111,7 +138,7 @@ def train_then_serve(spark: SparkSession, history: str, later: str, folder: str,
     check_model_names([name])
     models, topic, outputs = f"{folder}/models", FolderTopic(f"{folder}/topic"), ScoringOutputs.under(folder, "scores")
     data = prepare_training_set(spark, history, models, train=1.0)
-    model, _ = run_together(spark, partial(data.fit, name), partial(publish_file, spark, later, topic))
+    model, _ = run_together(spark, partial(data.fit, name, partitions), partial(publish_file, spark, later, topic))
     save_model(spark, model, models)
     score_topic(spark, topic, models, outputs, f"{folder}/checkpoint", [name], full_features=True).awaitTermination()
 
@@ -129,9 +156,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> Table:
     return Table(spark, f"{folder}/training/{name}")
 
 
-def _fit_save_and_test(spark: SparkSession, data: TrainingSet, folder: str, name: str) -> DataFrame:
+def _fit_save_and_test(spark: SparkSession, data: TrainingSet, folder: str, name: str, partitions: int) -> DataFrame:
     """The held-out rows are scored by the reloaded model, so the metrics describe what will be served."""
-    save_model(spark, data.fit(name), folder)
+    save_model(spark, data.fit(name, partitions), folder)
     (reloaded,) = load_models(spark, folder, [name])
     scored = reloaded.with_probability(data.holdout).withColumn("model", F.lit(name))
     return _table(spark, folder, f"holdout/{name}").replace(holdout_rows(scored, row_id(scored))).read()

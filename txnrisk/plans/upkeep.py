@@ -10,9 +10,10 @@ from txnrisk.sources.tables import Table
 
 
 def compact_table(spark: SparkSession, table: str, sort_by: Sequence[str] = ()) -> list[str]:
-    """Fold a table into one folder of plain Parquet that any tool can read, and return that folder.
+    """Merge a table's changes into one folder of plain Parquet that any tool can read, and return that folder.
 
-    Sort a prediction store by ``trans_date_trans_time``, and a time window reads only its own files.
+    Schedule this next to a streaming job, whose batches only append. Predictions and alerts are
+    partitioned by ``event_date``, so a time window skips the files of all other days.
     """
     target = Table(spark, table)
     target.compact(sort_by)

@@ -8,8 +8,9 @@ from txnrisk.operators import cleaning, deliveries
 from txnrisk.operators.messages import parse_transactions
 from txnrisk.plans import ingest
 from txnrisk.queries import sql_parts as sql
-from txnrisk.schemas import TRANSACTION, TYPED_TRANSACTION
+from txnrisk.schemas import TEXT, TRANSACTION, TYPED_TRANSACTION
 from txnrisk.session import work_folder
+from txnrisk.sources.csv_files import read_transactions_csv, write_transactions_csv
 from txnrisk.sources.datasets import read_standard, standard_path
 from txnrisk.sources.topics import FolderTopic
 
@@ -56,6 +57,21 @@ INGEST_TRANSACTIONS_CSV_SQL = f"""{_CHECKED_LINES}
 SELECT file_name, line_no, {sql.FIELDS} FROM checked WHERE outcome = 'good'"""
 
 
+def csv_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history written as CSV files and read back from them, which is where every batch job starts."""
+    folder = work_folder(spark, "csv-files")
+    write_transactions_csv(read_standard(spark, data_dir, "txn_train"), folder)
+    return read_transactions_csv(spark, folder, multi_line=True).drop("row_no")
+
+
+_TRIMMED_TEXTS = ", ".join(
+    rf"""nullif(regexp_replace("{f.name}", '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS "{f.name}" """
+    for f in TRANSACTION
+    if f.dataType == TEXT
+)
+CSV_FILES_ROUND_TRIP_SQL = f"SELECT * EXCLUDE (row_no) REPLACE ({_TRIMMED_TEXTS}) FROM txn_train"
+
+
 def quarantined_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that loading would set aside, with the reason, for their senders to repair."""
     return deliveries.bad_lines(deliveries.check_lines(_lines(spark, data_dir))).drop("detail")

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.plans.store import apply_writes, backfill_predictions, create_store, rescore_predictions, score_file
+from txnrisk.plans.store import (
+    apply_writes,
+    backfill_predictions,
+    create_store,
+    explain_file,
+    rescore_predictions,
+    score_file,
+)
 from txnrisk.queries import sql_parts as sql
 from txnrisk.session import work_folder
 from txnrisk.sources.datasets import standard_path
@@ -20,6 +27,11 @@ SCORE_MODELS_BATCH_SQL = f"""{sql.scoring(f"(FROM txn_test WHERE {sql.SERVABLE})
 SELECT row_no, model, trans_num AS transaction_id, probability, verdict AS prediction FROM scored"""
 
 
+def explain_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flag in the later file, the inputs that would have cleared it had they been ordinary."""
+    return explain_file(spark, standard_path(data_dir, "txn_test"), standard_path(data_dir, "saved_models"))
+
+
 def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the store after the pending writes have been merged into it."""
     writes = standard_path(data_dir, "prediction_writes")

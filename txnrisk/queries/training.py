@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from txnrisk.models import diagnostics, training_data
 from txnrisk.operators.features import FEATURES, CategoryMeans, build_features, drop_non_features
-from txnrisk.plans import training
+from txnrisk.plans import renewal, training
 from txnrisk.queries import sql_parts as sql
 from txnrisk.schemas import HISTORY_TABLES, LABEL
 from txnrisk.session import work_folder
 from txnrisk.sources.datasets import read_standard, standard_path
+from txnrisk.sources.tables import Table
 
 _SPLIT_ROWS = f"(SELECT *, md5('42:' || trans_num) < 'cccd' AS trains FROM txn_train WHERE {sql.TRAINABLE})"
 
@@ -81,7 +82,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the weighted logistic regression at its optimum, so that its decisions can be explained."""
     data = training_data.TrainingSet.of(read_standard(spark, data_dir, "txn_train")).in_shared_folder()
-    return diagnostics.logistic_terms(data.train)
+    return diagnostics.logistic_terms(data.train, data.fit("LR"))
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,23 @@ def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_then_serve(spark, history, later, work_folder(spark, "serving"), "RF")
 
 
+def export_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three freshly trained classifiers as rows that scoring loads like the saved models."""
+    return training.train_and_export(spark, standard_path(data_dir, "txn_train"), work_folder(spark, "exported"))
+
+
+def cross_validate_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's ROC areas at depths 3, 5 and 8 on three folds of the training rows, and the depth chosen."""
+    return renewal.tune_forest_depth(spark, standard_path(data_dir, "txn_train"), work_folder(spark, "models"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successors trained on both files against the served models, on the topic's newer transactions."""
+    served = Table(spark, work_folder(spark, "served")).replace(read_standard(spark, data_dir, "saved_models"))
+    sources = [standard_path(data_dir, name) for name in HISTORY_TABLES]
+    return renewal.retrain_and_promote(spark, sources, standard_path(data_dir, "txn_messages"), served.path)
+
+
 def _holdout_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     holdout = training.train_model(spark, standard_path(data_dir, "txn_train"), work_folder(spark, "models"), name)
     return holdout.selectExpr("row_no", LABEL, "probability[1] AS probability", "int(prediction) AS prediction")

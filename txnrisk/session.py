@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -39,14 +41,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     A cluster has to name it in ``spark.checkpoint.dir``. Only a local session may leave it unset,
-    and then gets a temporary folder.
+    and then gets a temporary folder that goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="txnrisk-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -84,15 +86,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-@contextmanager
-def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Cap the session's shuffle partitions for a moment. A stream started meanwhile keeps that number for good."""
-    usual = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(int(usual), limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``. Jobs never change the session that they are given."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -105,3 +106,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="txnrisk-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

@@ -33,7 +33,8 @@ class ConnectorTable:
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, distinct_keys: bool = False) -> None:
         if not distinct_keys:
-            rows = latest_per_key(rows, self.rule.keys, [name for name in self.rule.order if name in rows.columns])
+            order = [name for name in self.rule.order_columns if name in rows.columns]
+            rows = latest_per_key(rows, self.rule.keys, order)
         columns, options = list(self.schema.names), dict(self.options)
         if batch and self.write_time_option:
             columns.append(F.unix_micros("sent_at").alias("written_at"))

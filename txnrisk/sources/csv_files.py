@@ -12,6 +12,7 @@ from txnrisk.operators.reshape import require_columns
 from txnrisk.schemas import CSV_LINE, NUMBERED_TRANSACTION, TRANSACTION
 from txnrisk.session import stored
 
+_WHITE_SPACE = "".join(map(chr, range(ord(" ") + 1)))
 _DELIVERY_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
 # RFC 4180 quoting. A fixed line separator keeps carriage returns inside values from being rewritten.
 _REPORT_OPTIONS = {
@@ -23,22 +24,32 @@ _REPORT_OPTIONS = {
 }
 
 
-def read_transactions_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_transactions_csv(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = False) -> DataFrame:
     """Read well-formed transaction files that share one header. An unnamed index column becomes ``row_no``.
 
-    Fields get their declared types, and a value that misfits becomes null. With ``infer``, Spark
-    guesses the types in an extra pass instead. Files that may be dirty, or differ in their headers,
-    are better loaded through ``read_csv_lines`` and the ingest job.
+    ``path`` is a file, a folder or a glob, plain or compressed. Fields are trimmed and get their declared
+    types, and a value that is empty or misfits becomes null. With ``infer``, Spark guesses the types in an
+    extra pass instead. With ``multi_line`` a quoted field may hold line breaks, but each file is then read
+    by a single task. Files that may be dirty, or differ in their headers, are better loaded through
+    ``read_csv_lines`` and the ingest job.
     """
-    found = spark.read.csv(path, inferSchema=infer, **_DELIVERY_OPTIONS).schema
+    options = _DELIVERY_OPTIONS | ({"multiLine": True, "lineSep": "\n"} if multi_line else {})
+    found = spark.read.csv(path, inferSchema=infer, **options).schema
     # Spark calls the unnamed column _c0, but would then refuse each header for not saying so.
     as_written = StructType([StructField("" if f.name == "_c0" else f.name, f.dataType) for f in found])
-    raw = spark.read.csv(path, as_written, enforceSchema=False, **_DELIVERY_OPTIONS).withColumnRenamed("", "row_no")
+    raw = spark.read.csv(path, as_written, enforceSchema=False, **options).withColumnRenamed("", "row_no")
     if infer:
         return raw
     require_columns(raw, TRANSACTION.names)
     declared = [field for field in NUMBERED_TRANSACTION if field.name in raw.columns]
-    return raw.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in declared])
+    trimmed = (F.nullif(F.btrim(field.name, F.lit(_WHITE_SPACE)), F.lit("")) for field in declared)
+    return raw.select([text.try_cast(field.dataType).alias(field.name) for text, field in zip(trimmed, declared)])
+
+
+def write_transactions_csv(transactions: DataFrame, path: str) -> None:
+    """Write numbered transactions to a new folder as they are delivered: ``row_no`` is the unnamed first column."""
+    rows = transactions.select(NUMBERED_TRANSACTION.names).withColumnRenamed("row_no", "")
+    rows.write.csv(path, emptyValue="", **_REPORT_OPTIONS)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from txnrisk.operators.messages import REJECTED_MESSAGE
 from txnrisk.schemas import (
     ALERT,
     BIGINT,
+    EVENT_TIME,
     MESSAGE_ORDER,
     MESSAGE_POSITION,
     NOTIFICATION,
@@ -31,11 +32,11 @@ from txnrisk.sources.tables import Table
 
 Store = Table | ConnectorTable
 
-# Rows remember where they came from. A numbered write outranks any message, a later message outranks
-# an earlier one, and both outrank the rows that a store started with, where all of this is null.
+# Rows remember the newest numbered write and the newest message of their key, so that an older one of
+# either kind changes nothing. Between a write and a message, the one that was stored later wins.
 ORIGIN = struct_of(struct_of(write_seq=BIGINT), MESSAGE_POSITION)
-_BY_PREDICTION = MergeRule(PREDICTION_KEY, ORIGIN.names)
-_BY_ALERT = MergeRule(["alert_id"], ORIGIN.names)
+_BY_PREDICTION = MergeRule(PREDICTION_KEY, ["write_seq"], other_order=MESSAGE_ORDER)
+_BY_ALERT = MergeRule(["alert_id"], ["write_seq"], other_order=MESSAGE_ORDER)
 
 
 def prediction_store(spark: SparkSession, address: str, start_from: str | None = None) -> Store:
@@ -94,7 +95,8 @@ def _open(
     spark: SparkSession, address: str, schema: StructType, rule: MergeRule, start_from: str | None = None
 ) -> Store:
     if not is_database(address):
-        return Table(spark, address).declare(struct_of(schema, ORIGIN), rule, start_from)
+        dated_by = EVENT_TIME if EVENT_TIME in schema.names else None
+        return Table(spark, address).declare(struct_of(schema, ORIGIN), rule, start_from, dated_by)
     if start_from:
         raise ValueError("Only a store on a file system can start from another dataset")
     url = urlsplit(address)

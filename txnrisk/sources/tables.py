@@ -1,9 +1,8 @@
 """Where jobs keep their results: Parquet that can be replaced or upserted without a table-format plug-in.
 
-A table is a short list of Parquet folders, its *layers*, oldest first. An upsert writes only the new
-rows as one more layer, so its cost follows the batch and not the table. This module only keeps that
-list. Rows are merged by the joins and windows of ``operators.keyed``: on reading, and when small
-layers pile up.
+A table is a *base* folder and the folders of *changes* appended since. An upsert writes only its own
+rows, so its cost follows the batch. Reading applies the changes to the base with one Spark merge
+(``operators.keyed.merge_changes``), and ``compact`` writes that same result as the new base.
 """
 
 from __future__ import annotations
@@ -14,17 +13,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from txnrisk.files import Location
-from txnrisk.operators.keyed import MergeRule, merge_into, merge_lots, merge_rows, overwrite_rows
+from txnrisk.operators.keyed import COMMIT, LIVE, MergeRule, merge_changes, merge_rows
+from txnrisk.schemas import BIGINT, DATE, struct_of
 from txnrisk.sources.versions import DATA_FOLDER, NOTES_FOLDER, Versions
 
-MAX_LAYERS = 8
-# While the newer layers are this small, Spark can broadcast their keys, and the oldest layer's other
-# rows bypass the merge unshuffled. Beyond it, one shuffle of everything is cheaper than two joins.
-MAX_BYPASS_BYTES = 32 * 1024 * 1024
-MAX_BYPASS_SHARE = 0.25
+DAY = "event_date"
 
 
 class Batch(NamedTuple):
@@ -34,20 +30,14 @@ class Batch(NamedTuple):
     number: int
 
 
-class Layer(NamedTuple):
-    """Parquet data with one row per key: a folder of the table's own, or a ``borrowed`` outside path."""
-
-    folder: str
-    size: int
-    borrowed: bool = False
-
-
-class Snapshot(NamedTuple):
-    """One version of a table. ``batches`` holds the last batch that each stream has written."""
+class _Version(NamedTuple):
+    """What a note says. ``batches`` holds the last batch that each stream has written."""
 
     schema: StructType
-    layers: list[Layer]
     rule: MergeRule | None
+    dated_by: str | None
+    base: str | None
+    changes: list[str]
     batches: dict[str, int]
 
 
@@ -66,161 +56,137 @@ class Table:
         """Make ``rows`` the table's whole content. Such a table has no keys and takes no upserts."""
         if not self.exists():
             self._require_free_path()
-        elif self._snapshot().rule:
+        elif self._version().rule:
             raise ValueError(f"{self.path} is a keyed table; it can only be upserted")
-        self._publish(Snapshot(rows.schema, [self._write_layer(rows, partition_by)], None, {}))
+        self._publish(_Version(rows.schema.toNullable(), None, None, self._write(rows, partition_by), [], {}))
         return self
 
-    def declare(self, schema: StructType, rule: MergeRule, start_from: str | None = None) -> Table:
+    def declare(
+        self, schema: StructType, rule: MergeRule, start_from: str | None = None, dated_by: str | None = None
+    ) -> Table:
         """Create a keyed table unless it exists already.
 
-        ``start_from`` names a dataset with the first rows, one per key; columns that it lacks are
-        null. Another table is copied at once. Plain Parquet is copied on write: its files are read
-        where they are and never changed, and any upsert outranks its rows.
+        ``start_from`` names a table or plain Parquet to copy the first rows from, one per key. Columns that
+        it lacks are null, and any upsert outranks its rows. Compacting partitions the base by the day of
+        the time text in the column ``dated_by``.
         """
         if not self.exists():
             self._require_free_path()
-            self._publish(Snapshot(schema, [self._first_layer(start_from, schema)] if start_from else [], rule, {}))
-        elif tuple(self._keyed_snapshot().rule.keys) != tuple(rule.keys):
+            base = None
+            if start_from:
+                source = Table(self.spark, start_from)
+                rows = source.read() if source.exists() else self.spark.read.schema(schema).parquet(start_from)
+                base = self._write(rows.drop(*(set(rule.order_columns) - set(rule.keys))).to(schema))
+            self._publish(_Version(schema, rule, dated_by, base, [], {}))
+        elif tuple(self._keyed_version().rule.keys) != tuple(rule.keys):
             raise ValueError(f"{self.path} exists and is not keyed by {', '.join(rule.keys)}")
         return self
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, distinct_keys: bool = False) -> None:
-        """Merge ``rows`` in by the table's rule; on equal order the later upsert wins.
+        """Append ``rows`` as changes, to be merged by the table's rule. The very first rows become the base.
 
         Keys must not be null; other columns that ``rows`` lacks are. The ``batch`` is recorded in the
         same step as its rows, so replaying it changes nothing. A caller that knows that no key comes
         twice in ``rows`` can say so with ``distinct_keys`` and saves a shuffle.
         """
-        if batch and self.has_batch(batch):
-            return
-        before = self._keyed_snapshot()
-        rows = rows.to(before.schema)
-        self._add(before, self._write_layer(rows if distinct_keys else merge_rows(rows, before.rule)), batch)
+        if not (batch and self.has_batch(batch)):
+            version = self._keyed_version()
+            rows = rows.to(version.schema)
+            self._append(rows if distinct_keys else merge_rows(rows, version.rule), F.lit(True), batch)
 
-    def upsert_where(self, rows: DataFrame, accepted: Column) -> DataFrame:
-        """Upsert the ``accepted`` among rows with distinct keys, and return the others.
+    def replace_groups(self, rows: DataFrame, accepted: Column) -> DataFrame:
+        """In a table of ``whole_groups``, make the ``accepted`` rows all that the keys in ``rows`` have.
 
-        Both kinds are written in one pass, so costly ``rows`` are neither cached nor computed twice.
+        Returns the other rows. Both kinds are written in one pass, so costly ``rows`` are computed once.
         """
-        before, folder = self._keyed_snapshot(), self._versions.new_folder()
-        marked = rows.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
-        marked.write.parquet(self._versions.resolve(folder), partitionBy="accepted")
-        kept, others = (self._layer_at(f"{folder}/accepted={flag}") for flag in ("true", "false"))
-        self._add(before, kept)
-        return self.spark.read.schema(rows.schema).parquet(self._path_of(others))
+        folder = self._append(rows, F.coalesce(accepted, F.lit(False)))
+        return self._scan(struct_of(rows.schema, **{LIVE: BooleanType()}), [folder]).where(~F.col(LIVE)).drop(LIVE)
 
     def has_batch(self, batch: Batch) -> bool:
         """Whether this micro-batch has been upserted already."""
-        return self._snapshot().batches.get(batch.stream, -1) >= batch.number
+        return self._version().batches.get(batch.stream, -1) >= batch.number
 
     def compact(self, sort_by: Sequence[str] = ()) -> None:
-        """Fold all layers into one of the table's own, after which reading is a plain Parquet scan.
+        """Write the merged rows as the new base, after which reading is a plain Parquet scan.
 
-        Sorting lets later filters on the ``sort_by`` columns skip most of the files.
+        Sorting lets later filters on the ``sort_by`` columns skip most of the data. Changes that a
+        stream appends meanwhile stay pending.
         """
-        snapshot = self._snapshot()
-        if sort_by or len(snapshot.layers) != 1 or snapshot.layers[0].borrowed:
-            rows = self._read(snapshot)
-            self._publish(snapshot._replace(layers=[self._write_layer(rows.orderBy(*sort_by) if sort_by else rows)]))
+        merged = self._version()
+        rows, days = self._read(merged), [DAY] if merged.dated_by else []
+        if days:
+            rows = rows.withColumn(DAY, F.left(merged.dated_by, F.lit(10)).try_cast(DATE))
+        if sort_by or days:
+            rows = rows.orderBy(*days, *sort_by) if sort_by else rows.hint("rebalance", DAY)
+        base, now = self._write(rows, days), self._version()
+        if now.base != merged.base:
+            raise FileExistsError(f"Another job has given {self.path} a new base")
+        self._publish(now._replace(base=base, changes=[name for name in now.changes if name not in merged.changes]))
 
     def read(self) -> DataFrame:
         """The current content. Later changes to the table don't affect the returned DataFrame."""
-        return self._read(self._snapshot())
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys; no other rows are merged."""
-        snapshot = self._keyed_snapshot()
-        wanted = [scan.join(keys, list(snapshot.rule.keys), "left_semi") for scan in self._scans(snapshot)]
-        return merge_lots(wanted, snapshot.rule)
+        return self._read(self._version())
 
     def folders(self) -> list[str]:
         """The Parquet folders of the current version. A replaced or compacted table has just one."""
-        return [self._path_of(layer) for layer in self._snapshot().layers]
+        version = self._version()
+        return [self._versions.resolve(name) for name in (version.base, *version.changes) if name]
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version, for a retention job to remove once nobody uses them."""
-        stored = Location(self.spark, self._versions.data_folder).names()
-        used = {layer.folder.partition("/")[0] for layer in self._snapshot().layers}
-        return [self._versions.resolve(name) for name in stored if name not in used]
+        stored = map(self._versions.resolve, Location(self.spark, self._versions.data_folder).names())
+        return sorted(set(stored) - set(self.folders()))
 
     def _require_free_path(self) -> None:
         """A table created among other files would hide them from every reader of that path."""
         if set(Location(self.spark, self.path).names()) - {DATA_FOLDER, NOTES_FOLDER}:
             raise ValueError(f"{self.path} holds files that are no table; start a table elsewhere from them")
 
-    def _snapshot(self) -> Snapshot:
+    def _version(self) -> _Version:
         note = self._versions.current()
         if note is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        layers = [Layer(*layer) for layer in note["layers"]]
         rule = note["rule"] and MergeRule(**note["rule"])
-        return Snapshot(StructType.fromJson(note["schema"]), layers, rule, note["batches"])
+        return _Version(**note)._replace(schema=StructType.fromJson(note["schema"]), rule=rule)
 
-    def _keyed_snapshot(self) -> Snapshot:
-        snapshot = self._snapshot()
-        if snapshot.rule is None:
+    def _keyed_version(self) -> _Version:
+        version = self._version()
+        if version.rule is None:
             raise ValueError(f"{self.path} has no keys; it can only be replaced")
-        return snapshot
-
-    def _publish(self, snapshot: Snapshot) -> None:
-        plain = {"schema": snapshot.schema.jsonValue(), "rule": snapshot.rule and asdict(snapshot.rule)}
-        self._versions.publish(snapshot._asdict() | plain)
-
-    def _add(self, before: Snapshot, layer: Layer, batch: Batch | None = None) -> None:
-        layers = [*before.layers, layer]
-        if len(layers) > MAX_LAYERS:
-            start = _first_small_layer(layers)
-            layers[start:] = [self._write_layer(self._read(before._replace(layers=layers[start:])))]
-        batches = before.batches | ({batch.stream: batch.number} if batch else {})
-        self._publish(before._replace(layers=layers, batches=batches))
-
-    def _path_of(self, layer: Layer) -> str:
-        return layer.folder if layer.borrowed else self._versions.resolve(layer.folder)
-
-    def _write_layer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Layer:
+        return version
+
+    def _publish(self, version: _Version) -> None:
+        plain = {"schema": version.schema.jsonValue(), "rule": version.rule and asdict(version.rule)}
+        self._versions.publish(version._asdict() | plain)
+
+    def _append(self, rows: DataFrame, live: Column, batch: Batch | None = None) -> str:
+        self._keyed_version()
+        folder = self._write(rows.withColumns({COMMIT: F.lit(self._versions.number).cast(BIGINT), LIVE: live}))
+        now = self._version()
+        batches = now.batches | ({batch.stream: batch.number} if batch else {})
+        if now.base or now.rule.whole_groups:
+            self._publish(now._replace(changes=[*now.changes, folder], batches=batches))
+        else:
+            self._publish(now._replace(base=folder, batches=batches))
+        return folder
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = self._versions.new_folder()
         rows.write.parquet(self._versions.resolve(folder), partitionBy=list(partition_by) or None)
-        return self._layer_at(folder)
-
-    def _layer_at(self, folder: str) -> Layer:
-        files = Location(self.spark, self._versions.resolve(folder))
-        files.make_folder()
-        return Layer(folder, files.size())
-
-    def _first_layer(self, path: str, schema: StructType) -> Layer:
-        source = Table(self.spark, path)
-        if source.exists():
-            return self._write_layer(source.read().to(schema))
-        files = Location(self.spark, path)
-        return Layer(files.absolute(), files.size(), borrowed=True)
-
-    def _scans(self, snapshot: Snapshot) -> list[DataFrame]:
-        def scan(layer: Layer) -> DataFrame:
-            rows = self.spark.read.schema(snapshot.schema).parquet(self._path_of(layer))
-            return _outranked_by_all(rows, snapshot.rule) if layer.borrowed else rows
-
-        return list(map(scan, snapshot.layers)) or [self.spark.createDataFrame([], snapshot.schema).limit(0)]
-
-    def _read(self, snapshot: Snapshot) -> DataFrame:
-        oldest, *newer = self._scans(snapshot)
-        if not newer:
-            # Spark lists partition columns last; this puts them back in their place.
-            return oldest.to(snapshot.schema.toNullable())
-
-        rule, (first, *others) = snapshot.rule, snapshot.layers
-        if rule.picks_whole_rows and (first.borrowed or not rule.order):
-            return overwrite_rows(oldest, merge_lots(newer, rule), rule.keys)
-        if sum(layer.size for layer in others) <= min(MAX_BYPASS_BYTES, MAX_BYPASS_SHARE * first.size):
-            return merge_into(oldest, newer, rule)
-        return merge_lots([oldest, *newer], rule)
-
-
-def _outranked_by_all(rows: DataFrame, rule: MergeRule) -> DataFrame:
-    return rows.drop(*rule.order).to(rows.schema)
-
-
-def _first_small_layer(layers: Sequence[Layer]) -> int:
-    """Where folding starts: a layer is rewritten only along with at least its own size in newer data."""
-    sizes = [layer.size for layer in layers]
-    return next((index for index in range(len(sizes) - 1) if sizes[index] <= sum(sizes[index + 1 :])), len(sizes) - 2)
+        return folder
+
+    def _scan(self, schema: StructType, folders: Sequence[str | None]) -> DataFrame:
+        paths = [self._versions.resolve(name) for name in folders if name]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        # Spark lists partition columns last; this puts them back in their place.
+        return self.spark.read.schema(schema).parquet(*paths).to(schema)
+
+    def _read(self, version: _Version) -> DataFrame:
+        base = self._scan(version.schema, [version.base])
+        if not version.changes:
+            return base
+        changes = self._scan(struct_of(version.schema, **{COMMIT: BIGINT, LIVE: BooleanType()}), version.changes)
+        if not version.base and len(version.changes) == 1:
+            return changes.where(LIVE).to(version.schema)
+        return merge_changes(base, changes, version.rule)

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from txnrisk.files import Location
 from txnrisk.schemas import MESSAGE
-from txnrisk.spreading import spread
 
 # Upper bounds on one micro-batch, so that a backlog is worked off in steps of a manageable size.
 MAX_BYTES_PER_BATCH = 16 * 1024**3
@@ -44,11 +43,15 @@ class FolderTopic:
         Location(spark, self.path).make_folder()
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select(MESSAGE.names).write.mode("append").parquet(self.path)
+        """Append messages whose offsets count from 0. They continue from the topic's end, as on a broker."""
+        spark = messages.sparkSession
+        self.create(spark)
+        end = self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        continued = messages.withColumn("msg_offset", F.col("msg_offset") + end)
+        continued.select(MESSAGE.names).write.mode("append").parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        stream = stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
-        return spread(stream, self.path) if Location(spark, self.path).is_file() else stream
+        return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far, as a batch."""

@@ -28,15 +28,19 @@ class Versions:
         self.path = path.rstrip("/")
         self.data_folder = f"{self.path}/{DATA_FOLDER}"
         self._notes = Location(spark, f"{self.path}/{NOTES_FOLDER}")
-        newest = self._notes.last_name("*.json")
-        self._number = int(newest.removesuffix(".json")) - 1 if newest else 0
+        self.number = 0
         self._current: dict[str, Any] | None = None
 
     def current(self) -> dict[str, Any] | None:
-        """The newest note, or ``None`` if nothing has been published."""
-        while (note := self._next_note()).exists():
-            self._current = json.loads(note.read_text())
-            self._number += 1
+        """The newest note, or ``None`` if nothing has been published.
+
+        Notes are numbered without gaps, so steps that double and then halve find it without a listing.
+        """
+        newest, step = self.number, 1
+        while step:
+            newest, step = (newest + step, 2 * step) if self._note(newest + step).exists() else (newest, step // 2)
+        if newest > self.number:
+            self._current, self.number = json.loads(self._note(newest).read_text()), newest
         return self._current
 
     def new_folder(self) -> str:
@@ -49,10 +53,10 @@ class Versions:
 
     def publish(self, note: dict[str, Any]) -> None:
         """Make ``note`` current. Fails if someone else has published since the last ``current()``."""
-        self._next_note().create_text(json.dumps(note))
+        self._note(self.number + 1).create_text(json.dumps(note))
         self._current = note
-        self._number += 1
-        log.info("Published version %d of %s", self._number, self.path)
+        self.number += 1
+        log.info("Published version %d of %s", self.number, self.path)
 
-    def _next_note(self) -> Location:
-        return self._notes / f"{self._number + 1:012d}.json"
+    def _note(self, number: int) -> Location:
+        return self._notes / f"{number:012d}.json"

@@ -23,10 +23,9 @@ from txnrisk.operators.features import FIELD_FEATURES
 from txnrisk.operators.keyed import MergeRule
 from txnrisk.operators.messages import accepted_messages, checked_messages, parse_transactions
 from txnrisk.schemas import BIGINT, DOUBLE, EVENT_TIME, LABEL, TEXT, TIMESTAMP, struct_of
-from txnrisk.session import at_most_partitions
 from txnrisk.sources.tables import Batch, Table
 from txnrisk.sources.topics import Topic
-from txnrisk.streaming.runner import start_job
+from txnrisk.streaming.runner import start_job, start_stateful_job, stateful_session
 
 # Every state partition writes a file in every batch, so a state this small should not have thousands.
 STATE_PARTITIONS = 8
@@ -36,9 +35,15 @@ _WINDOW_SUMS = struct_of(message_count=BIGINT, labelled_frauds=BIGINT, total_amo
 
 
 def watch_topic_health(
-    spark: SparkSession, topic: Topic, table: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Per partition and hour of sending: all messages, rejected ones, missing amounts and delays."""
+    spark = stateful_session(spark, state_partitions)
     parsed = parse_transactions(topic.subscribe(spark), ["trans_num", EVENT_TIME, "amt"])
     delay = F.unix_seconds("sent_at") - F.unix_seconds(instant())
     timed = parsed.withColumn("delay", F.when(has_text("trans_num"), delay))
@@ -62,8 +67,10 @@ def watch_model_quality(
     name: str = DEFAULT_MODELS[0],
     full_features: bool = False,
     interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Per day: a model's hits, misses and false alarms on the messages that carry a label."""
+    spark = stateful_session(spark, state_partitions)
     served = load_models(spark, models, [name])
     needed = ["trans_num", EVENT_TIME, "category", "dob", LABEL, *FIELD_FEATURES]
     parsed = parse_transactions(topic.subscribe(spark), needed)
@@ -108,13 +115,4 @@ def _mirror_aggregate(
 ) -> StreamingQuery:
     """After each batch, upsert the rows of a streaming aggregate that have changed."""
     mirror = Table(aggregate.sparkSession, table).declare(aggregate.schema.toNullable(), MergeRule(keys))
-
-    def write_changes(changed: DataFrame, batch: Batch) -> None:
-        if mirror.has_batch(batch):
-            # A replayed batch has to be computed all the same, or Spark would not advance its state.
-            changed.write.format("noop").mode("append").save()
-        else:
-            mirror.upsert(changed, batch)
-
-    with at_most_partitions(aggregate.sparkSession, STATE_PARTITIONS):
-        return start_job(aggregate, write_changes, checkpoint, interval, output_mode="update")
+    return start_stateful_job(aggregate, mirror, checkpoint, interval)

@@ -1,31 +1,32 @@
 """Fraud rates that follow a stream of prediction writes, also when a write replaces an earlier one.
 
 A streaming aggregate can only add. Here a rewrite must also take back what the old row contributed,
-possibly in another group. So each job keeps two tables in its folder: ``current``, the few columns
-that it needs of every key's winning row, and ``totals``. A batch looks up only its own keys, and adds
-the difference between their new and old rows to the totals. Nothing is recomputed from the start.
+possibly in another group. So Spark's state store holds the few needed columns of every key's winning
+row, and emits the old and the new row whenever that changes. A batch touches only its own keys there,
+and adds the differences to the table ``totals`` in the job's folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from txnrisk.functions.times import hour_start, instant
 from txnrisk.functions.values import finite
 from txnrisk.functions.verdicts import fraud_rate, is_flagged
 from txnrisk.operators.keyed import MergeRule
-from txnrisk.operators.writes import winning_writes
-from txnrisk.schemas import BIGINT, EVENT_TIME, PREDICTION_KEY, PREDICTION_WRITE, struct_of
-from txnrisk.session import cached
-from txnrisk.sources.tables import Batch, Table
+from txnrisk.operators.writes import has_key
+from txnrisk.schemas import BIGINT, EVENT_TIME, PREDICTION, PREDICTION_KEY, PREDICTION_WRITE, struct_of
+from txnrisk.sources.stores import read_predictions
+from txnrisk.sources.tables import Table
 from txnrisk.sources.topics import stream_parquet
-from txnrisk.streaming.runner import start_job
+from txnrisk.streaming.runner import start_stateful_job, stateful_session
 
 
 def track_hourly_counts(
@@ -35,14 +36,12 @@ def track_hourly_counts(
     checkpoint: str,
     start_from: str | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each model's counts per clock hour current; see ``read_hourly_counts``."""
-
-    def contribution(rows: DataFrame) -> DataFrame:
-        return rows.select("model", hour_start(instant()).alias("hour_start"), *_signed_counts())
-
-    tracker = Tracker.open(spark, folder, [EVENT_TIME], ["model", "hour_start"], contribution, start_from)
-    return start_job(tracker.subscribe(writes), tracker, checkpoint, interval)
+    changes = _signed_changes(spark, writes, folder, [EVENT_TIME], start_from, state_partitions)
+    contributions = changes.select("model", hour_start(instant()).alias("hour_start"), *_signed_counts())
+    return _add_to_totals(contributions, ["model", "hour_start"], folder, checkpoint, interval)
 
 
 def track_merchant_rates(
@@ -52,18 +51,16 @@ def track_merchant_rates(
     checkpoint: str,
     start_from: str | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each merchant's counts and flagged cents current; see ``read_merchant_rates``.
 
     Money is summed in whole cents, so that taking a row back leaves no floating-point residue.
     """
-
-    def contribution(rows: DataFrame) -> DataFrame:
-        cents = F.coalesce(F.when(is_flagged(), F.round(finite("amt") * 100).try_cast("bigint")), F.lit(0))
-        return rows.select("merchant", *_signed_counts(), (F.col("sign") * cents).alias("fraud_cents"))
-
-    tracker = Tracker.open(spark, folder, ["merchant", "amt"], ["merchant"], contribution, start_from)
-    return start_job(tracker.subscribe(writes), tracker, checkpoint, interval)
+    changes = _signed_changes(spark, writes, folder, ["merchant", "amt"], start_from, state_partitions)
+    cents = F.coalesce(F.when(is_flagged(), F.round(finite("amt") * 100).try_cast("bigint")), F.lit(0))
+    contributions = changes.select("merchant", *_signed_counts(), (F.col("sign") * cents).alias("fraud_cents"))
+    return _add_to_totals(contributions, ["merchant"], folder, checkpoint, interval)
 
 
 def read_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,57 +73,65 @@ def read_merchant_rates(spark: SparkSession, folder: str) -> DataFrame:
     return _occupied_groups(spark, folder).select("merchant", "total_count", "fraud_count", fraud_rate(), "fraud_cents")
 
 
-@dataclass(frozen=True)
-class Tracker:
-    """What happens to one micro-batch of writes.
+def _signed_changes(
+    spark: SparkSession,
+    writes: str,
+    folder: str,
+    columns: Sequence[str],
+    start_from: str | None,
+    state_partitions: int | None,
+) -> DataFrame:
+    """A stream of the rows that become current, with ``sign`` 1, and of those that they replace, with -1.
 
-    ``contribution`` maps rows that have a ``sign`` of 1 or -1 to their ``groups`` and to what they add
-    there. Rows with a null group count nowhere.
+    The predictions at ``start_from`` are copied on the first run, and enter as older than any write.
     """
+    spark = stateful_session(spark, state_partitions or spark.sparkContext.defaultParallelism, on_disk=True)
+    needed = StructType([PREDICTION[name] for name in ("model", "prediction", *columns)])
+
+    def versions(rows: DataFrame, write_seq: Column, is_write: bool) -> DataFrame:
+        row = F.to_json(F.struct(*needed.names))
+        return rows.select(*PREDICTION_KEY, F.lit(is_write).alias("is_write"), write_seq.alias("seq"), row.alias("row"))
+
+    stream = versions(stream_parquet(spark, writes, PREDICTION_WRITE).where(has_key()), F.col("write_seq"), True)
+    if start_from:
+        opening = Table(spark, f"{folder}/opening")
+        if not opening.exists():
+            opening.replace(read_predictions(spark, start_from).select("transaction_id", *needed.names))
+        first_rows = stream_parquet(spark, opening.folders()[0], opening.read().schema)
+        stream = stream.union(versions(first_rows, F.lit(0), False))
 
-    current: Table
-    totals: Table
-    groups: Sequence[str]
-    contribution: Callable[[DataFrame], DataFrame]
-
-    @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        columns: Sequence[str],
-        groups: Sequence[str],
-        contribution: Callable[[DataFrame], DataFrame],
-        start_from: str | None,
-    ) -> Tracker:
-        """Open the two tables. On the first run they take in the predictions at ``start_from``, if given."""
-        kept = StructType([PREDICTION_WRITE[name] for name in (*PREDICTION_KEY, "write_seq", "prediction", *columns)])
-        current = Table(spark, f"{folder}/current").declare(kept, MergeRule(PREDICTION_KEY, ["write_seq"]), start_from)
-        opening = contribution(current.read().withColumn("sign", F.lit(1))).dropna(subset=list(groups))
-        sums = [name for name in opening.columns if name not in groups]
-        schema = struct_of(opening.schema, **dict.fromkeys(sums, BIGINT))
-        totals = Table(spark, f"{folder}/totals").declare(schema, MergeRule(groups, sums=sums))
-        if current.folders() and not totals.folders():
-            totals.upsert(opening)
-        return cls(current, totals, groups, contribution)
-
-    def subscribe(self, writes: str) -> DataFrame:
-        """The needed columns of the writes in a Parquet file or folder, as a stream."""
-        return stream_parquet(self.current.spark, writes, self.current.read().schema)
-
-    def __call__(self, writes: DataFrame, batch: Batch) -> None:
-        with cached(winning_writes(writes)) as winners:
-            # Totals go first: a replay can work out the same differences only while ``current`` is unchanged.
-            self.totals.upsert(self._differences(winners), batch)
-            self.current.upsert(winners, batch, distinct_keys=True)
-
-    def _differences(self, winners: DataFrame) -> DataFrame:
-        keys = list(PREDICTION_KEY)
-        old = self.current.read_keys(winners.select(keys)).select(*keys, F.struct(*winners.columns).alias("old"))
-        new = winners.select(*keys, F.struct(*winners.columns).alias("new"))
-        changes = new.join(old, keys, "left").where("old.write_seq IS NULL OR old.write_seq < new.write_seq")
-        entries = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, entry)").where("entry IS NOT NULL")
-        return self.contribution(entries.select("sign", "entry.*")).dropna(subset=list(self.groups))
+    thin_out, swap_winner = _state_functions(list(PREDICTION_KEY))
+    by_key = stream.mapInPandas(thin_out, stream.schema).groupBy(*PREDICTION_KEY)
+    output, state = "sign int, row string", "is_write boolean, seq bigint, row string"
+    swaps = by_key.applyInPandasWithState(swap_winner, output, state, "update", GroupStateTimeout.NoTimeout)
+    return swaps.select("sign", F.from_json("row", needed).alias("row")).select("sign", "row.*")
+
+
+def _state_functions(keys: list[str]) -> tuple[Callable, Callable]:
+    """As closures they travel with the tasks, so executors need not have this package installed."""
+
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Before the shuffle, so that a much rewritten key sends few rows to its task."""
+        return (batch.sort_values(["is_write", "seq"]).drop_duplicates(keys, keep="last") for batch in batches)
+
+    def swap_winner(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = max(tuple(row[len(keys) :]) for batch in batches for row in batch.to_numpy().tolist())
+        old = state.getOption
+        if old is None or tuple(old[:2]) < new[:2]:
+            state.update(new)
+            yield pd.DataFrame({"sign": [1, -1], "row": [new[2], old[2]]} if old else {"sign": [1], "row": [new[2]]})
+
+    return thin_out, swap_winner
+
+
+def _add_to_totals(
+    contributions: DataFrame, groups: list[str], folder: str, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Rows with a null group count nowhere."""
+    sums = [name for name in contributions.columns if name not in groups]
+    schema = struct_of(contributions.schema, **dict.fromkeys(sums, BIGINT))
+    totals = Table(contributions.sparkSession, f"{folder}/totals").declare(schema, MergeRule(groups, sums=sums))
+    return start_stateful_job(contributions.dropna(subset=groups), totals, checkpoint, interval)
 
 
 def _signed_counts() -> list[Column]:

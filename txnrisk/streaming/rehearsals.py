@@ -1,4 +1,4 @@
-"""Rehearsing the scoring job on a recorded topic, before it is trusted with the live one.
+"""Rehearsing a crash of the scoring job on a recorded topic, before it is trusted with the live one.
 
 A rehearsal shows that a cluster, its storage and a set of models work together. It keeps everything in
 its own folder, where its tables are those of ``ScoringOutputs.under``.
@@ -6,22 +6,19 @@ its own folder, where its tables are those of ``ScoringOutputs.under``.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnrisk.files import Location
 from txnrisk.models.catalog import load_models
 from txnrisk.models.fitted import DEFAULT_MODELS
-from txnrisk.schemas import MESSAGE_ORDER
 from txnrisk.sources.stores import Store, prediction_store
 from txnrisk.sources.tables import Batch
 from txnrisk.sources.topics import FolderTopic
-from txnrisk.spreading import spread
-from txnrisk.streaming.scoring import Scorer, ScoringOutputs, score_topic
-
-log = logging.getLogger(__name__)
+from txnrisk.streaming.scoring import Scorer, ScoringOutputs
 
 
 @dataclass
@@ -40,57 +37,56 @@ class Outage:
 
 
 def rehearse_restart(
-    spark: SparkSession,
-    recording: str,
-    models: str,
-    folder: str,
-    start_from: str | None = None,
-    batches: int = 3,
-    stop_in: int = 1,
-) -> bool:
-    """Score recorded messages in about so many ``batches``, with a crash in the one numbered ``stop_in``.
-
-    That batch writes its predictions but not its alerts, and its progress is not recorded. The job is
-    then restarted from its checkpoint, and once more when there is nothing left to do. Afterwards the
-    tables hold what an undisturbed run would have left. Returns whether the crash was reached.
+    spark: SparkSession, recording: str, models: str, folder: str, start_from: str | None = None, batches: int = 3
+) -> int | None:
+    """Score recorded messages in up to ``batches`` ranges of offsets, with a crash in the last but one.
+
+    That batch writes its predictions but not its alerts, its progress is not recorded, and the last
+    range is still unread. The job is then restarted from its checkpoint, and once more when there is
+    nothing left to do. Afterwards the tables hold what an undisturbed run would have left.
+
+    Returns the number of the batch that crashed. Only an empty recording has none; for any other it is
+    an error if the crash does not happen.
     """
+    if batches < 2:
+        raise ValueError("A rehearsal needs at least two batches")
     outputs, checkpoint = ScoringOutputs.under(folder), f"{folder}/checkpoint"
     served = load_models(spark, models, DEFAULT_MODELS)
     prediction_store(spark, outputs.predictions, start_from)
-    topic = _in_batches(FolderTopic(recording).read(spark), f"{folder}/topic", batches)
+    messages, n_batches = _replay(FolderTopic(recording).read(spark), f"{folder}/ranges", batches)
 
     scorer = Scorer.open(spark, served, outputs)
-    outage = Outage(scorer.alerts, stop_in)
+    if not n_batches:
+        return None
+    outage = Outage(scorer.alerts, max(n_batches - 2, 0))
     try:
-        replace(scorer, alerts=outage).start(topic.subscribe(spark), checkpoint).awaitTermination()
-        log.warning("%s has too few messages to reach batch %d", recording, stop_in)
+        replace(scorer, alerts=outage).start(messages, checkpoint).awaitTermination()
     except StreamingQueryException:
         if not outage.happened:
             raise
+    else:
+        raise RuntimeError(f"The job did not reach batch {outage.from_batch}, so nothing was rehearsed")
     for _restart in range(2):
-        Scorer.open(spark, served, outputs).start(topic.subscribe(spark), checkpoint).awaitTermination()
-    return outage.happened
+        Scorer.open(spark, served, outputs).start(messages, checkpoint).awaitTermination()
+    return outage.from_batch
 
 
-def rehearse_live_run(spark: SparkSession, recording: str, models: str, folder: str) -> None:
-    """Start the endless scoring job on an idle topic, send it recorded messages, and stop it once it has caught up."""
-    topic, outputs = FolderTopic(f"{folder}/topic"), ScoringOutputs.under(folder)
-    topic.create(spark)
-    job = score_topic(spark, topic, models, outputs, f"{folder}/checkpoint", interval="250 milliseconds")
-    try:
-        topic.publish(spread(FolderTopic(recording).read(spark)))
-        job.processAllAvailable()
-        # That may have been answered by a poll that began before the last file arrived; the next cannot be.
-        job.processAllAvailable()
-    finally:
-        job.stop()
-
-
-def _in_batches(messages: DataFrame, path: str, batches: int) -> FolderTopic:
-    """Publish the messages to a new topic that hands them out in about so many batches."""
-    if len(messages.inputFiles()) < batches:
-        messages = messages.repartition(batches * max(1, messages.rdd.getNumPartitions()), *MESSAGE_ORDER)
-    topic = FolderTopic(path)
-    topic.publish(messages)
-    files = len(topic.read(messages.sparkSession).inputFiles())
-    return replace(topic, files_per_batch=max(1, files // batches))
+def _replay(recorded: DataFrame, folder: str, batches: int) -> tuple[DataFrame, int]:
+    """The messages as a stream with one range of positions per batch, and the number of those batches.
+
+    What is streamed is a tiny file naming each range. The messages are joined to it where they lie, so
+    nothing is copied, and how they are laid out in files plays no part.
+    """
+    partitions = recorded.agg(F.max("msg_partition") - F.min("msg_partition") + 1).first()[0]
+    position = F.col("msg_offset").cast("decimal(19)") * partitions + F.col("msg_partition")
+    first, last = recorded.agg(F.min(position), F.max(position)).first()
+    span = F.lit(last) - F.lit(first) + 1
+    ranged = recorded.withColumn("range", F.floor((position - first) * batches / span).cast("string"))
+    occupied = sorted(ranged.select("range").distinct().collect(), key=lambda row: int(row.range))
+
+    schedule = Location(recorded.sparkSession, folder)
+    schedule.make_folder()
+    for row in occupied:
+        (schedule / row.range).create_text(row.range)
+    due = recorded.sparkSession.readStream.option("maxFilesPerTrigger", 1).text(folder).toDF("range")
+    return F.broadcast(due).join(ranged, "range").drop("range"), len(occupied)

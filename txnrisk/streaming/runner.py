@@ -8,11 +8,12 @@ import time
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnrisk.files import Location
-from txnrisk.sources.tables import Batch
+from txnrisk.session import SHUFFLE_PARTITIONS_SETTING, private_session
+from txnrisk.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,13 @@ _BATCH_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# For state that grows with the traffic: it lives on disk, and a batch uploads only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -60,3 +68,22 @@ def start_job(
         log.info("Finished batch %d of %s in %.1f s", number, checkpoint, time.monotonic() - started)
 
     return stream_writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(run_batch).start()
+
+
+def stateful_session(spark: SparkSession, state_partitions: int, on_disk: bool = False) -> SparkSession:
+    """A private session to build a stateful stream in. A checkpoint keeps its number of partitions for good."""
+    settings = {SHUFFLE_PARTITIONS_SETTING: str(state_partitions)}
+    return private_session(spark, settings | _STATE_ON_DISK if on_disk else settings)
+
+
+def start_stateful_job(changes: DataFrame, table: Table, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """After each batch, upsert the rows that a stateful stream has changed."""
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        if table.has_batch(batch):
+            # A replayed batch has to be computed all the same, or Spark would not advance its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(rows, batch)
+
+    return start_job(changes, write, checkpoint, interval, output_mode="update")
