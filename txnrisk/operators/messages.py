@@ -6,28 +6,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from txnrisk.operators.cleaning import format_dates, unservable_reason
+from txnrisk.operators.keyed import row_id
 from txnrisk.operators.reshape import computed_once
-from txnrisk.schemas import EVENT_TIME, MESSAGE, TEXT, TRANSACTION, struct_of
+from txnrisk.schemas import DOUBLE, EVENT_TIME, MESSAGE, TEXT, TRANSACTION, struct_of
 
 ALL_FIELDS = tuple(TRANSACTION.names)
 REJECTED_MESSAGE = struct_of(
     StructType([MESSAGE[name] for name in ("msg_partition", "msg_offset", "sent_at")]), reason=TEXT, msg_value=TEXT
 )
 
+# How Spark's parser writes a number into a text field, and the numbers that it may change by that.
+_REWRITTEN_NUMBER = r'^(-?\d+\.\d+(E-?\d+)?|0|"(NaN|-?Infinity)")$'
+_SENT_NUMBER = r"(-?\d[-+.\deE]*|NaN|-?Infinity)"
+
 
 def encode_transactions(transactions: DataFrame) -> DataFrame:
     """One message per row, stamped with the time of publishing. Null fields are written as JSON null.
 
-    ``row_no`` becomes the offset where there is one, so that the later of two versions stays later.
+    Offsets are distinct and rise from 0, with gaps, in the order in which the rows were delivered. So
+    the later of two versions stays later.
     """
-    offset = F.col("row_no") if "row_no" in transactions.columns else F.monotonically_increasing_id()
-    return format_dates(transactions).select(
+    order = row_id(transactions)
+    return format_dates(transactions.orderBy(order) if order else transactions).select(
         F.current_timestamp().alias("sent_at"),
         F.lit(0).cast("bigint").alias("msg_partition"),
-        offset.cast("bigint").alias("msg_offset"),
+        F.monotonically_increasing_id().alias("msg_offset"),
         F.to_json(F.struct(*TRANSACTION.names), {"ignoreNullFields": "false"}).alias("msg_value"),
     )
 
@@ -39,10 +45,11 @@ def parse_transactions(messages: DataFrame, fields: Sequence[str] = ALL_FIELDS)
     object makes all of them null. No message is dropped, and none raises an error.
     """
     schema = StructType([TRANSACTION[name] for name in fields])
-    parsed = messages.withColumn("_envelope", computed_once(_parse_in_envelope(schema)))
-    body = F.when(F.col("_envelope.complete") & (F.size("_envelope.values") == 1), F.get("_envelope.values", 0))
-    unpacked = parsed.withColumns({"_body": body, "is_object": body.isNotNull()})
-    return unpacked.select(*messages.columns, "is_object", "_body.*")
+    sealed = messages.withColumn("_seal", F.sha1("msg_value"))
+    listed = sealed.withColumn("_values", computed_once(_parse_between_seals(schema)))
+    is_alone = F.expr("size(_values) = 3 AND get(_values, 0)._seal = _seal AND get(_values, 2)._seal = _seal")
+    parsed = listed.select(*messages.columns, F.when(is_alone, F.get("_values", 1)).alias("_body"))
+    return parsed.select(*messages.columns, F.isnotnull("_body").alias("is_object"), *map(_as_sent, schema))
 
 
 def checked_messages(messages: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
@@ -66,12 +73,28 @@ def rejected_messages(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select(REJECTED_MESSAGE.names)
 
 
-def _parse_in_envelope(schema: StructType) -> Column:
-    """Parse the message as the content of a list inside a larger object.
+def _parse_between_seals(schema: StructType) -> Column:
+    """Parse a list of a seal, the message, and the seal again.
 
     On its own, ``from_json`` ignores whatever follows the first object, and reports a broken message
-    just like one with a mistyped field. The envelope's last key is reached only after whole values.
+    just like one with a mistyped field. The seals end up first and third in one list only if exactly
+    one whole value stands between them. A message cannot forge them, because they hold its digest.
     """
-    text = F.concat(F.lit('{"values":['), "msg_value", F.lit('],"complete":true}'))
-    envelope = struct_of(values=ArrayType(schema), complete=BooleanType())
-    return F.from_json(text, envelope, {"allowSingleQuotes": "false"})
+    text = F.expr("""concat('{"values":[{"_seal":"', _seal, '"},', msg_value, ',{"_seal":"', _seal, '"}]}')""")
+    envelope = struct_of(values=ArrayType(struct_of(schema, _seal=TEXT)))
+    return F.from_json(text, envelope, {"allowSingleQuotes": "false"})["values"]
+
+
+def _as_sent(field: StructField) -> Column:
+    """A parsed field without the parser's liberties. The message is searched only for the rare suspect values."""
+    value, key = f"_body.`{field.name}`", rf'"{field.name}"\s*:\s*'
+    if field.dataType == TEXT:
+        # The parser turns 12.50 into 12.5, which would merge two ids, and rounds long card numbers.
+        token = f"regexp_extract(msg_value, r'(?s)^.*{key}{_SENT_NUMBER}')"
+        is_same_number = f"""try_cast({token} AS double) = try_cast(btrim({value}, '"') AS double)"""
+        value = f"IF({value} RLIKE r'{_REWRITTEN_NUMBER}' AND {is_same_number}, {token}, {value})"
+    elif field.dataType == DOUBLE:
+        # The parser takes "+INF" and its like for infinity too.
+        is_spelled_out = f"""msg_value RLIKE r'{key}("-?Infinity"|{_SENT_NUMBER})'"""
+        value = f"IF(abs({value}) = double('Infinity') AND NOT {is_spelled_out}, NULL, {value})"
+    return F.expr(value).alias(field.name)
