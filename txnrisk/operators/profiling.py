@@ -12,7 +12,8 @@ from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, Num
 from txnrisk.functions.times import TEMPORAL_TYPES, epoch_seconds
 from txnrisk.functions.values import ColumnOrName, as_column, fingerprint, finite, percent, present_value, quoted
 from txnrisk.operators.quantiles import exact_quantiles
-from txnrisk.operators.reshape import one_row_each, require_columns
+from txnrisk.operators.reshape import combine_datasets, one_row_each, require_columns
+from txnrisk.session import stored
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # The rank error of an approximate quantile is at most the number of values divided by this.
@@ -113,11 +114,14 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """Count, mean, sample deviation, extremes and exact quartiles of the finite values of each column.
 
     By default all numeric and date columns are described. Dates count as epoch seconds and have no
-    deviation.
+    deviation. ``df`` is read once: the passes that narrow down the quartiles go over a copy of its numbers.
     """
     fields = _measurable_fields(df, columns)
+    numbers = stored(df.select([_as_number(field).alias(f"value_{n}") for n, field in enumerate(fields)]), "numbers")
+    scans = (numbers.selectExpr(f"{n} AS column_no", f"value_{n} AS value") for n in range(len(fields)))
+    values = combine_datasets(*scans)
     moments = {"mean": F.avg("value"), "stddev": F.stddev_samp("value")}
-    described = exact_quantiles(numeric_values(df, columns), ["column_no"], "value", QUARTILES, also=moments)
+    described = exact_quantiles(values, ["column_no"], "value", QUARTILES, also=moments, few_groups=True)
     dates = [number for number, field in enumerate(fields) if isinstance(field.dataType, TEMPORAL_TYPES)]
     every_column = one_row_each(df.sparkSession, "column_no", range(len(fields)))
     return every_column.join(described, "column_no", "left").select(

@@ -34,11 +34,15 @@ def exact_quantiles(
     fractions: Mapping[str, float],
     also: Mapping[str, Column] | None = None,
     max_sorted_rows: int = MAX_SORTED_ROWS,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Per group: ``value_count``, ``minimum``, ``maximum``, the aggregates in ``also``, and each quantile.
 
     The quantile for a fraction p lies at position p * (n - 1) of the n sorted values, interpolated
     linearly. Values have to be finite or null; nulls are left out, and so are groups without values.
+
+    A caller whose single key takes only a short, fixed list of values can say so with ``few_groups``.
+    Each pass then filters on the groups that are still open, so that Spark need not read the others.
     """
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"Quantiles need fractions from 0 to 1, not {dict(fractions)}")
@@ -50,11 +54,15 @@ def exact_quantiles(
     too_large = (F.col("_rows") > max_sorted_rows) & (F.col("_low") < F.col("_high"))
     wanted = _holds_any(fractions.values())
     whole = summaries.selectExpr("*", "minimum AS _low", "maximum AS _high", "value_count AS _rows", "0L AS _before")
-    groups = spans = Lookup(whole, keys, "value_count", too_large=F.count_if(too_large))
+    measures = {"too_large": F.count_if(too_large)}
+    if few_groups:
+        measures["open_keys"] = F.collect_set(F.when(too_large, F.col(keys[0])))
+    groups = spans = Lookup(whole, keys, "value_count", **measures)
     while spans.measures["too_large"]:
-        narrowed = _cut(values, spans.where(too_large), _histogram_cell()).where(wanted)
+        still_open = values.where(F.col(keys[0]).isin(spans.measures["open_keys"])) if few_groups else values
+        narrowed = _cut(still_open, spans.where(too_large), _histogram_cell()).where(wanted)
         settled = spans.table.where(~too_large).select(*keys, *_SPAN)
-        spans = Lookup(settled.unionByName(narrowed), keys, "value_count", too_large=F.count_if(too_large))
+        spans = Lookup(settled.unionByName(narrowed), keys, "value_count", **measures)
 
     # Cut at every distinct value, a span's ends are the value that holds its ranks.
     ranked = _cut(values, spans, F.col("_value")).where(wanted)

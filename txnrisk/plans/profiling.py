@@ -32,12 +32,12 @@ def write_profile(spark: SparkSession, sources: Sequence[str], folder: str) -> D
 
     Replaces the tables ``summary``, ``statistics`` and ``first_rows`` in the folder, and returns the summary.
     """
-    history = parse_dates(read_history(spark, sources))
-    fields = history.select(TRANSACTION.names)
+    history = read_history(spark, sources)
+    fields = parse_dates(history).select(TRANSACTION.names)
     tables = {
         "summary": lambda: summarize_table(fields),
         "statistics": lambda: describe_columns(fields),
-        "first_rows": lambda: preview_rows(history, FILE_ORDER).select(fields.columns),
+        "first_rows": lambda: parse_dates(preview_rows(history, FILE_ORDER)).select(fields.columns),
     }
     return _replace_tables(spark, folder, tables)["summary"].read()
 
