@@ -65,8 +65,8 @@ def test_any_role_and_text_come_back_and_cannot_forge_a_turn(spark):
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.randrange(8))) for _ in range(100))]
     turns = [(rng.choice(["assistant", None, rng.choice(texts[-100:])]), text) for text in texts]
     formatted = format_reply_trees(as_reply_chains(table(spark, TURNS, [(1, n, *t) for n, t in enumerate(turns)])))
-    text = F.col("formatted")
-    written, read, trained = formatted.select(text, read_turns(text), read_loss_texts(text, F.col("loss_spans"))).first()
+    text, spans = F.col("formatted"), F.col("loss_spans")
+    written, read, trained = formatted.select(text, read_turns(text), read_loss_texts(text, spans)).first()
     assert written.count("<|") == 2 * len(turns)
     assert read == [(role or "", text or "") for role, text in turns]
     assert trained == [text or "" for role, text in turns if role == "assistant"]

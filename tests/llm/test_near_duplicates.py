@@ -55,8 +55,8 @@ def test_exactly_the_threshold_links_and_null_ids_name_no_group(spark):
 
 
 def test_one_row_of_each_group_stays_even_among_repeated_rows_and_shared_ids(spark):
-    rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (None, "c"), (None, "c"), (3, "d"), (4, None), (5, None)]
-    docs = with_clashes(with_ids(spark, rows))
+    rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (None, "c"), (None, "c"), (3, "d")]
+    docs = with_clashes(with_ids(spark, [*rows, (4, None), (5, None)]))
     kept = remove_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(rows_of(kept.select("doc_id", "text")), [(2, "a b"), (None, "c"), (3, "d"), (4, None), (5, None)])

@@ -34,7 +34,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        return {"card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}.get(kind, True)
 
     found = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
     return [(kind, *match.span()) for kind, match in found if passes(kind, match[0])]
@@ -79,7 +79,8 @@ def test_very_long_runs_take_linear_time():
 
 def test_gradients_equal_the_differences_of_a_brute_force_loss():
     model, rng = CharTagger(["a", "b"], 2, 3), np.random.default_rng(3)
-    model.embedding, model.lstm, model.readout, model.transitions = (rng.normal(size=p.shape) for p in model.parameters())
+    doubles = (rng.normal(size=values.shape) for values in model.parameters())
+    model.embedding, model.lstm, model.readout, model.transitions = doubles
     symbols, tags = rng.integers(3, size=(5, 1)), rng.integers(3, size=(5, 1))
     every_path = np.array(list(product(range(3), repeat=5)))
 
@@ -108,7 +109,8 @@ def test_windows_are_reconciled_into_the_best_path_of_the_whole_text(seed):
 def test_held_out_spans_that_no_pattern_knows_are_found(spark, tagger):
     rng = random.Random(4)
     texts, labels = zip(*(labelled_text(rng) for _ in range(100)))
-    found = {(row.doc_id, *span) for row in find_personal_data(documents(spark, texts), tagger).collect() for span in row.spans}
+    rows = find_personal_data(documents(spark, texts), tagger).collect()
+    found = {(row.doc_id, *span) for row in rows for span in row.spans}
     expected = {(doc_id, *span) for doc_id, spans in enumerate(labels) for span in spans}
     assert len(found & expected) >= 0.95 * max(len(found), len(expected))
 
@@ -144,7 +146,8 @@ def test_the_query_keeps_the_base_spans_adds_secrets_and_leaves_clean_documents_
     rows = queries.personal_data_spans(spark, small_dir).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        base = [f"{kind}:{start}:{end}" for kind, start, end in sorted(plain_spans(texts[row.doc_id]), key=lambda s: s[1])]
+        by_start = sorted(plain_spans(texts[row.doc_id]), key=lambda span: span[1])
+        base = [f"{kind}:{start}:{end}" for kind, start, end in by_start]
         assert row[1:5] == tuple(sum(span.startswith(kind) for span in base) for kind in BASE_KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert set(base) <= set(row.spans.split(","))

@@ -11,7 +11,15 @@ from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, with_ids
 from tests.samples import table
 from txnrisk.llm import queries
 from txnrisk.llm.ordinal import SparseRows, fit_cumulative_link
-from txnrisk.llm.quality import GOOD, JUNK, TOXIC, fit_quality_model, grades_from_labels, score_quality, select_by_quality
+from txnrisk.llm.quality import (
+    GOOD,
+    JUNK,
+    TOXIC,
+    fit_quality_model,
+    grades_from_labels,
+    score_quality,
+    select_by_quality,
+)
 
 
 def ratings(spark, rows):

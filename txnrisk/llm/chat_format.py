@@ -76,6 +76,7 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip((text.as_py() for text in texts), spans.to_pylist())
-        return pa.array([[text[span["start"] : span["end"]] for span in own] for text, own in rows], pa.list_(pa.string()))
+        pieces = [[text[span["start"] : span["end"]] for span in own] for text, own in rows]
+        return pa.array(pieces, pa.list_(pa.string()))
 
     return F.transform(cut(formatted, loss_spans), unescape)

@@ -76,7 +76,7 @@ def fit_tagger(labelled: DataFrame, examples_per_kind: int = 500, steps: int = 4
 def find_personal_data(
     documents: DataFrame, tagger: CharTagger, redact: bool = False, keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add the ``base_spans`` that the checked patterns find in each whole ``text``, and ``spans``: those and the tagger's.
+    """Add the ``base_spans`` that patterns find in each whole ``text``, and ``spans``: those and the tagger's.
 
     Spans are (``kind``, ``start``, ``end``) in code points, sorted by start and then by kind in the order
     email, ip, card, phone, others. A span of the tagger is left out if it lies inside a base span or

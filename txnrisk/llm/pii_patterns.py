@@ -13,7 +13,7 @@ Span = tuple[str, int, int]
 
 
 class Rule(NamedTuple):
-    """Matches of ``pattern`` that ``accept`` passes. Only texts that hold the cheap RE2 pattern ``cue`` are searched."""
+    """Matches of ``pattern`` that ``accept`` passes. Only texts with the cheap RE2 pattern ``cue`` are searched."""
 
     kind: str
     cue: str
