@@ -48,18 +48,18 @@ def test_lines_around_the_threshold_and_odd_texts_go_as_by_brute_force(request,
 
 def test_a_removed_line_still_removes_later_ones_and_null_ids_come_last(spark):
     rows = [(None, "a b c d\nnew"), (1, "a b c d\n\ne d c b a"), (1, "a b c d\n\ne d c b a"), (2, "b c d e\n\nb c d")]
-    cleaned = remove_repeated_lines(with_clashes(with_ids(spark, rows), "n_lines", "removed_lines"), counters=64)
-    expected = [(None, "new", 2, [0]), *[(1, "a b c d\n", 3, [2])] * 2, (2, "\nb c d", 3, [0])]
-    assert_same_rows(rows_of(cleaned.select("doc_id", "text", "n_lines", "removed_lines")), expected)
+    cleaned = remove_repeated_lines(with_clashes(with_ids(spark, rows), "removed_lines"), counters=64)
+    expected = [(None, "new", [0]), *[(1, "a b c d\n", [2])] * 2, (2, "\nb c d", [0])]
+    assert_same_rows(rows_of(cleaned.select("doc_id", "text", "removed_lines")), expected)
 
 
 def test_as_a_filter_it_drops_emptied_documents_and_keeps_the_columns(spark):
-    docs = with_clashes(documents(spark, ["a\nb", "b\n\na", "b\nown", None, ""]), "n_lines")
+    docs = with_clashes(documents(spark, ["a\nb", "b\n\na", "b\nown", None, ""]), "removed_lines")
     docs = docs.withColumn("n_chars", F.lit(99).cast("long"))
     kept = keep_first_lines(docs)
     assert kept.dtypes == docs.dtypes
     expected = [("a\nb", 99, "own"), ("own", 3, "own"), (None, 99, "own"), ("", 99, "own")]
-    assert_same_rows(rows_of(kept.select("text", "n_chars", "n_lines")), expected)
+    assert_same_rows(rows_of(kept.select("text", "n_chars", "removed_lines")), expected)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -36,7 +36,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     others = {500: texts[1].replace("\n", " "), 600: f"{line()} {item}", 700: None, 701: ""}
     rows = [*(texts | junk | toxic | repeats | others).items(), (2, texts[2])]
     labels = [(n, int(n not in junk), int(n in toxic)) for n in (*range(80), *range(200, 225), *range(300, 325))]
-    docs = with_clashes(with_ids(spark, rows), "kept", "contaminated", "n_lines", "n_tokens")
+    docs = with_clashes(with_ids(spark, rows), "kept", "contaminated", "removed_lines", "n_tokens")
     folder = write_folder(spark, tmp_path, docs, [*labels, (None, 0, 0), (5, None, None)], [(1, item), (None, None)])
 
     dropped, columns = [], docs.dtypes

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.values import as_column, fingerprint
-from txnrisk.llm.similar_lines import RARITY_COUNTERS, later_matches, rarity_table
+from txnrisk.llm.similar_lines import RARITY_COUNTERS, later_matches
 from txnrisk.operators.lookup import Lookup
+from txnrisk.session import stored
 
 _DOCUMENT_KEY = ["doc_id", "text_hash"]
 
 
 def remove_repeated_lines(documents: DataFrame, min_percent: int = 80, counters: int = RARITY_COUNTERS) -> DataFrame:
-    """Take the later matches out of each ``text``; add its former ``n_lines`` and the ``removed_lines``, from 0.
+    """Take the later matches out of each ``text``; add their numbers, from 0, as ``removed_lines``.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by position. A line goes if its set of
     words (see ``similar_lines.words_of``) has a Jaccard similarity of at least ``min_percent`` percent
@@ -23,24 +24,23 @@ def remove_repeated_lines(documents: DataFrame, min_percent: int = 80, counters:
     Lines without words always stay. A null text stays null and, like an empty one, has no lines. Texts
     and lines of any length are compared whole. Null ids come last, and texts that share an id are ordered
     by their hashes. Repeated rows (same id and text) are one document and each get its result. Other
-    columns pass through unless they have one of the added names. An empty table gives an empty table.
+    columns pass through unless they have the added name. An empty table gives an empty table.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    whole_row = F.struct(*map(as_column, documents.drop("n_lines", "removed_lines").columns)).alias("document")
+    whole_row = F.struct(*map(as_column, documents.drop("removed_lines").columns)).alias("document")
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", whole_row)
     texts = keyed.drop("document")
 
     copies = Lookup(_by_document(_later_copies(_lines(texts))), _DOCUMENT_KEY)
     originals = _lines(copies.join(texts)).where(~F.array_contains(_or_none("removed"), F.col("place.line_no")))
-    matches = later_matches(originals.select("place", "line"), rarity_table(texts, counters), min_percent)
+    matches = later_matches(originals.select("place", "line"), min_percent, counters)
 
     found = copies.table.unionByName(_by_document(matches)).groupBy(*_DOCUMENT_KEY)
     removals = found.agg(F.sort_array(F.flatten(F.collect_list("removed"))).alias("removed"))
-    marked = Lookup(removals, _DOCUMENT_KEY).join(keyed).select("document.*", _or_none("removed").alias("removed_lines"))
-    lines = F.split("text", "\n")
-    n_lines = F.when(F.col("text") != "", F.size(lines)).otherwise(0)
-    return marked.withColumns({"text": _without(lines, F.col("removed_lines")), "n_lines": n_lines})
+    marked = Lookup(removals, _DOCUMENT_KEY).join(keyed)
+    marked = marked.select("document.*", _or_none("removed").alias("removed_lines"))
+    return marked.withColumn("text", _without(F.col("text"), F.col("removed_lines")))
 
 
 def keep_first_lines(documents: DataFrame, min_percent: int = 80) -> DataFrame:
@@ -73,9 +73,11 @@ def _lines(texts: DataFrame) -> DataFrame:
 def _later_copies(lines: DataFrame) -> DataFrame:
     """The places of verbatim repeats. Settling them on fingerprints keeps boilerplate out of the similarity join."""
     keys = ["fingerprint_1", "fingerprint_2"]
-    marks = lines.select(*fingerprint("line"), "place")
-    repeated = marks.groupBy(*keys).agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return Lookup(repeated, keys, "copies").join(marks, "inner").where("place != first").select("place")
+    marks = stored(lines.select(*fingerprint("line"), "place"), "line-fingerprints")
+    # Counting needs no sort, so the first places are sought only among the few lines that repeat.
+    repeated = Lookup(marks.groupBy(*keys).count().where("count > 1"), keys, "count").join(marks, "inner")
+    firsts = repeated.groupBy(*keys).agg(F.min("place").alias("first"))
+    return Lookup(firsts, keys).join(repeated).where("place != first").select("place")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -86,6 +88,7 @@ def _or_none(line_numbers: str) -> Column:
     return F.coalesce(line_numbers, F.array().cast("array<int>"))
 
 
-def _without(lines: Column, removed: Column) -> Column:
+def _without(text: Column, removed: Column) -> Column:
     """The text of the other lines."""
-    return F.array_join(F.filter(lines, lambda _, number: ~F.array_contains(removed, number)), "\n")
+    others = F.filter(F.split(text, "\n"), lambda _, number: ~F.array_contains(removed, number))
+    return F.when(F.size(removed) > 0, F.array_join(others, "\n")).otherwise(text)

@@ -14,38 +14,38 @@ is verified on the words themselves.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.reshape import computed_once
 from txnrisk.session import stored
 
 # Words are counted in this many hashed counters, of one byte each in every task.
 RARITY_COUNTERS = 1 << 20
-# One 64-bit bitmap is too full to tell lines of more words apart, so they get three more.
-WIDE_BITMAP_WORDS = 80
+# A bitmap of 64 bits is too full to tell long lines apart. Beyond these numbers of words, a line also
+# gets bitmaps for the halves of the vocabulary, and for its quarters.
+HALVES_BEYOND, QUARTERS_BEYOND = 90, 200
 
 _COUNTERS_PER_PAGE = 1024
-_WIDE_BITMAPS = ["bitmap_1", "bitmap_2", "bitmap_3"]
 
 
-def words_of(text: Column) -> Column:
-    """The runs between blanks, tabs and line ends, as written."""
-    spaced = reduce(lambda text, gap: F.replace(text, F.lit(gap), F.lit(" ")), "\t\r\n", text)
-    return F.array_remove(F.split(spaced, " "), "")
+def words_of(line: Column) -> Column:
+    """The runs between blanks, tabs and carriage returns, as written."""
+    # Splitting at one plain character avoids the regex engine, which takes several times as long.
+    has_other_gaps = line.contains("\t") | line.contains("\r")
+    return F.array_remove(F.when(has_other_gaps, F.split(line, "[ \t\r]")).otherwise(F.split(line, " ")), "")
 
 
-def rarity_table(texts: DataFrame, counters: int = RARITY_COUNTERS) -> DataFrame:
-    """One row: an array of ``counters`` bytes, each the logarithm of how often its words occur in all ``text``.
+def _rarity_table(lines: DataFrame, counters: int) -> DataFrame:
+    """One row: an array of ``counters`` bytes, each the logarithm of how often its words occur in all lines.
 
     Words that share a counter get the same rarity. Any one order of the words keeps the join exact, and
     a table of fixed size reaches every task without a shuffle of all words or a broadcast that grows.
     """
-    occurrences = texts.select(F.explode_outer(words_of(F.col("text"))).alias("word"))
+    occurrences = lines.select(F.explode_outer(words_of(F.col("line"))).alias("word"))
     slots = occurrences.select(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("id"))
-    counts = slots.union(texts.sparkSession.range(counters)).groupBy("id").count()
+    counts = slots.union(lines.sparkSession.range(counters)).groupBy("id").count()
     entry = F.col("id") * 128 + F.floor(2.5 * F.log2("count"))
     levels = F.transform(F.sort_array(F.collect_list(entry)), lambda entry: (entry % 128).cast("byte"))
     pages = counts.groupBy(F.floor(F.col("id") / _COUNTERS_PER_PAGE).alias("page")).agg(levels.alias("levels"))
@@ -53,7 +53,7 @@ def rarity_table(texts: DataFrame, counters: int = RARITY_COUNTERS) -> DataFrame
     return stored(pages.agg(F.flatten(in_order["levels"]).alias("levels")), "word-rarity")
 
 
-def later_matches(lines: DataFrame, rarity: DataFrame, min_percent: int) -> DataFrame:
+def later_matches(lines: DataFrame, min_percent: int, counters: int = RARITY_COUNTERS) -> DataFrame:
     """The ``place`` of each ``line`` whose words have a Jaccard similarity of ``min_percent`` with an earlier one's.
 
     ``lines`` must be distinct, hold words, and have distinct sortable places. One match settles a line,
@@ -61,41 +61,42 @@ def later_matches(lines: DataFrame, rarity: DataFrame, min_percent: int) -> Data
     each of its prefix words, and only the lines that remain search the others, up to their first match.
     """
     keyed = lines.withColumn("key", F.xxhash64("line"))
-    postings = _prefix_postings(keyed, rarity, min_percent)
+    postings = _prefix_postings(keyed, min_percent, counters)
     may_match = _may_match(min_percent)
     shared = stored(_having(postings, postings, may_match & (F.col("a.key") != F.col("b.key"))), "line-postings")
 
-    suspects = keyed.join(shared.select("key").distinct(), "key")
-    suspects = stored(suspects.select("key", "place", F.array_distinct(words_of(F.col("line"))).alias("words")), "lines")
-    words = suspects.select("place", "words")
+    suspects = stored(Lookup(shared.select("key").distinct(), ["key"]).join(keyed, "inner"), "suspect-lines")
+    texts = suspects.select("place", "line")
     placed = shared.join(suspects.select("key", "place"), "key")
-    leaders = placed.groupBy("word").agg(F.min("place").alias("leader"))
-    followers = stored(placed.join(leaders, "word").where("place != leader"), "line-postings")
+    leaders = Lookup(placed.groupBy("word").agg(F.min("place").alias("leader")), ["word"])
+    followers = stored(leaders.join(placed).where("place != leader"), "line-postings")
 
-    pairs = followers.select("place", "leader").distinct().join(words, "place")
-    pairs = pairs.join(words.toDF("leader", "leader_words"), "leader")
-    similar = _similar(F.col("words"), F.col("leader_words"), min_percent)
+    pairs = followers.select("place", "leader").distinct().join(texts, "place")
+    pairs = pairs.join(texts.toDF("leader", "leading_line"), "leader")
+    similar = _similar(F.col("line"), F.col("leading_line"), min_percent)
     settled = stored(pairs.where(similar).select("place").distinct(), "matched-lines")
 
     follows = may_match & (F.col("a.place") > F.col("b.place"))
     probes = stored(_having(followers.join(settled, "place", "left_anti"), followers, follows), "line-postings")
-    earlier = followers.join(probes.select("word").distinct(), "word")
-    verified = follows & _similar(F.col("a.words"), F.col("b.words"), min_percent)
-    found = _having(probes.join(words, "place"), earlier.join(words, "place"), verified)
+    earlier = followers.join(probes.select("word"), "word", "left_semi")
+    verified = follows & _similar(F.col("a.line"), F.col("b.line"), min_percent)
+    found = _having(probes.join(texts, "place"), earlier.join(texts, "place"), verified)
     return settled.union(found.select("place").distinct())
 
 
-def _prefix_postings(lines: DataFrame, rarity: DataFrame, min_percent: int) -> DataFrame:
+def _prefix_postings(lines: DataFrame, min_percent: int, counters: int) -> DataFrame:
     """For each of a line's rarest words: its hash and ``position``, and the line's ``key``, ``size`` and bitmaps."""
     hashes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
     hashed = lines.select("key", computed_once(hashes).alias("hashes"))
     size = F.size("hashes")
 
-    def bitmap(quarter: int | None = None) -> Column:
+    def bitmap(part: int = 0) -> Column:
+        """Each word whose hash has all bits of ``part`` flips one bit."""
+
         def flip(bits: Column, word: Column) -> Column:
             bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(word, 40).cast("int"))
             flipped = bits.bitwiseXOR(bit)
-            return flipped if quarter is None else F.when(word.bitwiseAND(3) == quarter, flipped).otherwise(bits)
+            return F.when(word.bitwiseAND(part) == part, flipped).otherwise(bits) if part else flipped
 
         return F.aggregate("hashes", F.lit(0).cast("long"), flip)
 
@@ -103,13 +104,13 @@ def _prefix_postings(lines: DataFrame, rarity: DataFrame, min_percent: int) -> D
         level = F.get("levels", F.pmod(word, F.lit(counters)).cast("int"))
         return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
-    counters = rarity.select(F.size("levels")).first()[0]
     prefix_length = size - F.floor((size * F.lit(min_percent).cast("long") + 99) / 100) + 1
     prefix = F.slice(F.sort_array(F.transform("hashes", rank)), 1, prefix_length.cast("int"))
-    wide = (F.when(size > WIDE_BITMAP_WORDS, bitmap(n)).alias(name) for n, name in enumerate(_WIDE_BITMAPS, 1))
+    halves = F.when(size > HALVES_BEYOND, F.array(bitmap(1)))
+    parts = F.when(size > QUARTERS_BEYOND, F.array(bitmap(1), bitmap(2), bitmap(3))).otherwise(halves)
     # A lambda cannot hold a subquery, but Spark inlines this column into it, so no row carries the table.
-    described = hashed.withColumn("levels", rarity.scalar()).select(
-        "key", size.alias("size"), bitmap().alias("bitmap"), *wide, prefix.alias("prefix")
+    described = hashed.withColumn("levels", _rarity_table(lines, counters).scalar()).select(
+        "key", size.alias("size"), bitmap().alias("bitmap"), parts.alias("parts"), prefix.alias("prefix")
     )
     postings = described.select("*", F.posexplode_outer("prefix").alias("position", "ranked"))
     return postings.withColumn("word", F.hash("ranked")).drop("prefix", "ranked")
@@ -128,14 +129,19 @@ def _may_match(min_percent: int) -> Column:
     most_shared = F.least(size_a - F.col("a.position"), size_b - F.col("b.position"))
     enough_follow = (100 + min_percent) * most_shared >= min_percent * (size_a + size_b)
 
-    # Each differing bit takes a word that only one line has. The first bitmap is the XOR of four quarters.
-    whole, *quarters = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ["bitmap", *_WIDE_BITMAPS])
-    quarters.append(reduce(lambda bits, more: bits.bitwiseXOR(more), quarters, whole))
-    least_unshared = F.coalesce(sum(map(F.bit_count, quarters)), F.bit_count(whole))
+    # Each bit that differs in a part's bitmaps takes a word of that part which only one line has.
+    def differing(*bitmaps: str) -> Column:
+        return F.bit_count(F.expr(" ^ ".join(bitmap.format(side) for bitmap in bitmaps for side in "ab")))
+
+    whole, first, second, both = "{}.bitmap", "get({}.parts, 0)", "get({}.parts, 1)", "get({}.parts, 2)"
+    quarters = sum(differing(both, *others) for others in ((), (first,), (second,), (whole, first, second)))
+    least_unshared = F.coalesce(quarters, differing(first) + differing(whole, first), differing(whole))
     few_unshared = (100 + min_percent) * least_unshared <= (100 - min_percent) * (size_a + size_b)
     return close_in_length & enough_follow & few_unshared
 
 
 def _similar(first: Column, second: Column, min_percent: int) -> Column:
-    shared = F.size(F.array_intersect(first, second)).cast("long")
-    return (100 + min_percent) * shared >= min_percent * (F.size(first).cast("long") + F.size(second))
+    """The exact test, on the words themselves."""
+    words = words_of(first), words_of(second)
+    shared, either = (F.size(combine(*words)).cast("long") for combine in (F.array_intersect, F.array_union))
+    return 100 * shared >= min_percent * either
