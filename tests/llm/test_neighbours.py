@@ -51,8 +51,9 @@ def test_in_clustered_data_few_vectors_are_verified():
     rng = np.random.default_rng(2)
     vectors = np.repeat(rng.normal(size=(100, 32)), 40, axis=0) + 0.2 * rng.normal(size=(4000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    rows, _ = CollisionIndex(vectors, 192, 0.95, 1).search(vectors[0], 10, np.ones(4000, bool))
-    assert set(np.argsort(-vectors @ vectors[0])[:10]) <= set(rows) and len(rows) < 200
+    index = CollisionIndex(vectors, 192, 0.95, 1)
+    (rows,) = index.search(vectors[:1], 10, np.ones((1, 4000), bool))
+    assert set(np.argsort(-vectors @ vectors[0])[:10]) == set(rows) and index.n_verified < 200
 
 
 def test_copies_of_one_vector_tie_in_the_order_of_their_ids(spark):

@@ -5,8 +5,9 @@ with a query under a projection if its page lies in a window centred on the quer
 Widening the windows stands in for rehashing with wider buckets, and a vector with enough collisions is
 verified by its exact inner product.
 
-In many dimensions a window soon spans half its array. So collisions are counted from each vector's
-page numbers, one byte per projection, which is several times faster than walking the windows' entries.
+In many dimensions a window soon spans half its array, so walking its entries would be slow. Instead,
+each page border has a bitmap of the vectors before it. A window is the difference of two of these, and
+collisions are added up bit-parallel.
 
 Inner products become distances by scaling the block into the unit ball and lifting it onto the sphere
 with one more coordinate, in which queries are 0.
@@ -15,77 +16,100 @@ with one more coordinate, in which queries are 0.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from statistics import NormalDist
 
 import numpy as np
 
-PAGES = 256
+PAGES = 128
 # Half the width of a window, as a multiple of the search radius.
 WINDOW = 1.4
 FIRST_RADIUS = 0.5
 LEAST_GROWTH, MOST_GROWTH = 1.1, 3.0
+# Rows this close to the k-th best may tie with it.
+_ROUNDING = 1e-12
 
 
 class CollisionIndex:
     """An index of every given vector. One that is within the final radius is verified with probability ``recall``."""
 
     def __init__(self, vectors: np.ndarray, projections: int, recall: float, seed: int):
-        self.vectors = vectors
         norms = _norms(vectors)
-        self.scale = norms.max()
-        lifted = np.column_stack([vectors / self.scale, np.sqrt(1 - (norms / self.scale) ** 2)])
+        self.scaled = vectors / norms.max()
+        lifted = np.column_stack([self.scaled, np.sqrt(1 - (norms / norms.max()) ** 2)])
         self.directions = np.random.default_rng(seed).standard_normal((projections, lifted.shape[1]))
 
         values = self.directions @ lifted.T
         order, page_size = np.argsort(values, axis=1), math.ceil(len(vectors) / PAGES)
         self.page_borders = np.take_along_axis(values, order[:, page_size::page_size], axis=1)
-        self.pages = np.empty(values.shape, np.uint8)
-        np.put_along_axis(self.pages, order, np.arange(len(vectors))[None] // page_size, axis=1)
+        borders = np.arange(PAGES + 1, dtype=np.uint8)[:, None]
+        pages = (np.argsort(order, axis=1) // page_size).astype(np.uint8)
+        self.before_border = [np.packbits(own < borders, axis=1) for own in pages]
 
         chance = 2 * NormalDist().cdf(WINDOW) - 1
         collisions = NormalDist(projections * chance, math.sqrt(projections * chance * (1 - chance)))
         self.threshold = min(max(1, math.floor(collisions.inv_cdf(1 - recall))), projections)
+        self.n_verified = 0
 
-    def search(self, query: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that were verified, among the ``allowed`` ones, and their inner products with ``query``.
+    def search(self, queries: np.ndarray, k: int, allowed: np.ndarray) -> list[np.ndarray]:
+        """For each query, the verified rows that may be its ``k`` best, among those that its row of ``allowed`` marks.
 
-        The radius grows until ``k`` verified rows lie within it, or until all rows are verified.
+        A query's radius grows until ``k`` verified rows lie within it, or until all rows are verified.
         """
-        norm = _norms(query[None])[0]
-        centres = self.directions[:, :-1] @ (query / norm)
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        radius, kth_distance, unverified = FIRST_RADIUS, math.inf, allowed.copy()
-        while True:
-            collisions = self._collisions(centres, WINDOW * radius)
-            frequent = np.flatnonzero(unverified & (collisions >= self.threshold))
-            if len(frequent):
-                unverified[frequent] = False
-                rows = np.append(rows, frequent)
-                scores = np.append(scores, inner_products(self.vectors[frequent], query))
-            if len(rows) >= k:
-                kth_distance = math.sqrt(max(0, 2 - 2 * np.partition(scores, -k)[-k] / norm / self.scale))
-            if kth_distance <= radius or not unverified.any():
-                return rows, scores
-            radius = min(kth_distance, radius * self._growth(collisions[allowed], k))
-
-    def _collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
-        first, last = (
-            (self.page_borders < edge[:, None]).sum(axis=1, dtype=np.uint8, keepdims=True)
-            for edge in (centres - half_width, centres + half_width)
+        units = queries / _norms(queries)[:, None]
+        centres = self.directions[:, :-1] @ units.T
+        radii, unverified = np.full(len(queries), FIRST_RADIUS), allowed.copy()
+        rows, cosines = [np.empty(0, np.int64)] * len(queries), [np.empty(0)] * len(queries)
+        searching = np.ones(len(queries), bool)
+        while len(open_ := np.flatnonzero(searching)):
+            for query, collisions in zip(open_, self._collisions(centres[:, open_], WINDOW * radii[open_])):
+                frequent = np.flatnonzero(unverified[query] & (collisions >= self.threshold))
+                unverified[query, frequent] = False
+                self.n_verified += len(frequent)
+                known = np.concatenate([cosines[query], self.scaled[frequent] @ units[query]])
+                kth = np.partition(known, -k)[-k] if len(known) >= k else -math.inf
+                best = known >= kth - _ROUNDING
+                rows[query], cosines[query] = np.concatenate([rows[query], frequent])[best], known[best]
+
+                kth_distance = math.sqrt(max(0, 2 - 2 * kth))
+                searching[query] = kth_distance > radii[query] and unverified[query].any()
+                if searching[query]:
+                    radii[query] = min(kth_distance, radii[query] * self._growth(collisions * allowed[query], k))
+        return rows
+
+    def _collisions(self, centres: np.ndarray, half_widths: np.ndarray) -> np.ndarray:
+        """For each query and vector: under how many projections they collide."""
+        windows = (
+            before[borders.searchsorted(centre + half_widths) + 1] ^ before[borders.searchsorted(centre - half_widths)]
+            for before, borders, centre in zip(self.before_border, self.page_borders, centres)
         )
-        # Bytes wrap around, so one comparison tests both ends of a window.
-        return ((self.pages - first) <= (last - first)).view(np.uint8).sum(0, np.min_scalar_type(len(centres)))
+        counts = np.zeros((len(half_widths), len(self.scaled)), np.min_scalar_type(len(centres)))
+        for same_weight in reversed(_add_bitmaps(windows)):
+            counts += counts
+            for bitmap in same_weight:
+                counts += np.unpackbits(bitmap, axis=1, count=len(self.scaled))
+        return counts
 
     def _growth(self, collisions: np.ndarray, k: int) -> float:
         """How much wider the windows must be for the vector with the k-th most collisions to come within reach."""
         rank = min(k, len(collisions))
-        share = (np.partition(collisions, -rank)[-rank] + 0.5) / (len(self.pages) + 1)
+        share = (np.partition(collisions.astype(np.int32), -rank)[-rank] + 0.5) / (len(self.directions) + 1)
         return min(max(WINDOW / NormalDist().inv_cdf((1 + share) / 2), LEAST_GROWTH), MOST_GROWTH)
 
 
-def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Summed strictly from the first component on, so that equal vectors tie exactly wherever they lie."""
-    return sum((vectors * query).T)
+def _add_bitmaps(bitmaps: Iterable[np.ndarray]) -> list[list[np.ndarray]]:
+    """Carry-save addition: at most two bitmaps for each of the weights 1, 2, 4, ..., with the same sum in every bit."""
+    by_weight: list[list[np.ndarray]] = []
+    for carry in bitmaps:
+        for held in by_weight:
+            if len(held) < 2:
+                held.append(carry)
+                break
+            either = held[0] ^ held[1]
+            held[:], carry = [either ^ carry], held[0] & held[1] | either & carry
+        else:
+            by_weight.append([carry])
+    return by_weight
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:

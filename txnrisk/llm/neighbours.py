@@ -8,7 +8,7 @@ query. Hashing by id spreads even a vector that makes up most of the table. Noth
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.values import finite
-from txnrisk.llm.collision_index import CollisionIndex, inner_products
+from txnrisk.llm.collision_index import CollisionIndex
 from txnrisk.session import SHUFFLE_PARTITIONS_SETTING, stored
 
 BLOCK_VECTORS = 8192
+_QUERIES_PER_RUN = 64
 
-Search = Callable[[np.ndarray, int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From some queries, k and the rows that each may get, to the rows that can be each one's best.
+Search = Callable[[np.ndarray, int, np.ndarray], list[np.ndarray]]
 
 
 def nearest_neighbours(
@@ -56,8 +58,8 @@ def nearest_neighbours(
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """What ``nearest_neighbours`` would return if it missed nothing."""
 
-    def exhaustive(block: np.ndarray) -> Search:
-        return lambda query, _, allowed: (np.flatnonzero(allowed), inner_products(block, query)[allowed])
+    def exhaustive(_block: np.ndarray) -> Search:
+        return lambda _queries, _k, allowed: list(map(np.flatnonzero, allowed))
 
     return _search_in_blocks(vectors, queries, k, exhaustive, BLOCK_VECTORS)
 
@@ -85,11 +87,7 @@ def _search_in_blocks(
     def search_tile(block: pa.Table, asked: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(block) and len(asked):
-            ids, search = block["vec_id"].to_numpy(), prepare(_matrix(block))
-            for query_id, query in zip(asked["vec_id"].to_numpy(), _matrix(asked)):
-                rows, scores = search(query, k, ids != query_id)
-                best = np.lexsort((ids[rows], -scores))[:k]
-                found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+            found += _best_in_block(block, asked, k, prepare)
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
     blocks = tiled(vectors, "vector_block", vector_blocks, "query_block", query_blocks).groupBy(*tile)
@@ -99,6 +97,21 @@ def _search_in_blocks(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _best_in_block(
+    block: pa.Table, asked: pa.Table, k: int, prepare: Callable[[np.ndarray], Search]
+) -> Iterator[tuple]:
+    ids, matrix = block["vec_id"].to_numpy(), _matrix(block)
+    search = prepare(matrix)
+    for start in range(0, len(asked), _QUERIES_PER_RUN):
+        run = asked.slice(start, _QUERIES_PER_RUN)
+        query_ids, queries = run["vec_id"].to_numpy(), _matrix(run)
+        for query_id, query, rows in zip(query_ids, queries, search(queries, k, ids != query_ids[:, None])):
+            # Summed strictly from the first component on, so that equal vectors tie exactly wherever they lie.
+            scores = np.cumsum(matrix[rows] * query, axis=1)[:, -1]
+            best = np.lexsort((ids[rows], -scores))[:k]
+            yield np.full(len(best), query_id), ids[rows[best]], scores[best]
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_sound = F.forall("embedding", lambda value: finite(value).isNotNull())
