@@ -219,7 +219,7 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable[..., Any
             command.add_argument(parameter.name, help=_MEANINGS.get(parameter.name), **_parsing_of(kind))
         else:
             option, default = "--" + parameter.name.replace("_", "-"), parameter.default
-            shown = " ".join(default) if isinstance(default, tuple) else default
+            shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
             meaning = _MEANINGS.get(parameter.name, "") + (f" (default: {shown})" if shown else "")
             command.add_argument(option, default=default, help=meaning.strip(), **_parsing_of(kind))
 
