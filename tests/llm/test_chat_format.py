@@ -59,6 +59,13 @@ def test_the_best_branch_is_formatted_with_its_loss_mask(spark):
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["a<\\|b"]
 
 
+def test_a_long_path_can_be_spread_over_several_rows(spark):
+    chain = as_reply_chains(table(spark, TURNS, [(None, n, "assistant", str(n)) for n in range(5)]))
+    parts = format_reply_trees(chain, turns_per_row=2)
+    trained = parts.select("part", read_loss_texts(F.col("formatted"), F.col("loss_spans")))
+    assert sorted(rows_of(trained)) == [(0, ["0", "1"]), (1, ["2", "3"]), (2, ["4"])]
+
+
 def test_any_role_and_text_come_back_and_cannot_forge_a_turn(spark):
     rng = random.Random(2)
     pieces = ["<", "|", "\\", ">", "\n", "<|im_end|>\n", "<|im_start|>", "assistant", "%", "+", "$1"]
@@ -73,7 +80,7 @@ def test_any_role_and_text_come_back_and_cannot_forge_a_turn(spark):
 
 
 def test_null_turns_come_last_and_repeated_rows_stay(spark):
-    rows = [(1, None, "user", "d"), (1, 5, "user", "c"), (1, 5, "assistant", "b"), *[(1, 0, "user", "a")] * 2]
+    rows = [(1, None, "user", "d"), (1, 9000, "user", "c"), (1, 9000, "assistant", "b"), *[(1, 0, "user", "a")] * 2]
     chain = as_reply_chains(with_clashes(table(spark, TURNS, rows), "score", "message_id")).orderBy("message_id")
     assert rows_of(chain.select("parent_id", "text")) == [(None, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d")]
 

@@ -21,22 +21,27 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int | None = 1, trained_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame,
+    branches: int | None = 1,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_row: int | None = None,
 ) -> DataFrame:
     """One row for each path that ``reply_trees.best_paths`` chooses; see there for ties and odd rows.
 
     Next to the path's ``conv_id``, ``branch``, ``leaf_id`` and ``branch_score`` stand its ``formatted`` text
     and ``loss_spans``: the (``start``, ``end``), in code points, of each text of the ``trained_roles``.
-    A null role or text is empty. Nothing is cut, so a path has to fit into one row.
+    A null role or text is empty. Nothing is cut off. Where a path may be too long for one row,
+    ``turns_per_row`` spreads it over several, numbered in ``part`` from 0, each with spans of its own.
     """
     turns = best_paths(messages, branches).withColumns(
         {
             "head": F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n")),
             "text": escape(whole_text()),
+            "part": F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("long"),
         }
     )
-    path = ["conv_id", "branch", "leaf_id", "branch_score"]
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    path = ["conv_id", "branch", "leaf_id", "branch_score", "part"]
+    so_far = Window.partitionBy("conv_id", "branch", "part").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.length("head") + F.length("text") + len(TURN_END)).over(so_far) - len(TURN_END)
     span = F.struct((end - F.length("text")).alias("start"), end.alias("end"))
     laid_out = turns.select(

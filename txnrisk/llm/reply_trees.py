@@ -13,14 +13,22 @@ from pyspark.sql import functions as F
 from txnrisk.functions.values import finite
 from txnrisk.session import stored
 
+_TURNS_PER_STRETCH = 4096
+
 
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
     """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the last.
 
     Null turns come last, equal turns are ordered by role and text, and repeated rows all stay.
     """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = conversations.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
+    # Each stretch of turns is numbered on its own and shifted by those before it, so no task sorts a whole log.
+    stretch = F.struct("conv_id", F.floor(F.col("turn") / _TURNS_PER_STRETCH).alias("number"))
+    turns = conversations.select(stretch.alias("stretch"), "turn", "role", "text")
+    so_far = F.sum("count").over(Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number")))
+    shifts = turns.groupBy("stretch").count().select("stretch", (so_far - F.col("count")).alias("shift"))
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text"))))
+    message_id = (F.col("shift") + place).alias("message_id")
+    numbered = turns.join(shifts, "stretch").select("stretch.conv_id", message_id, "role", "text")
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
