@@ -7,6 +7,8 @@ empty tables get the results that each stage's operator documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from txnrisk.llm.minhash import MinHashScheme
 from txnrisk.llm.near_duplicates import remove_near_duplicates
 from txnrisk.llm.quality import GOOD, fit_quality_model, grades_from_labels, select_by_quality
 from txnrisk.llm.queries import BYTE_VOCABULARY, read_table, vocabulary_path
-from txnrisk.session import stored
+from txnrisk.session import build_session, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
