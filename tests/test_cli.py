@@ -49,6 +49,7 @@ def test_from_delivered_files_to_reports(spark, run, tmp_path):
     assert (kpis["total_transactions"], kpis["fraud_transactions"]) == ("100", "20")
     assert run(f"search {at}/store --merchant 'test m' --amount-min 500 --limit 3").count("FRAUD") == 3
     assert "FRAUD" not in run(f"feed {at}/store --model GBT")
+    assert "FRAUD" not in run(f"feed {at}/store --days 2024-01-02 2024-12-31")
     assert run(f"recent-alerts {at}/alerts {at}/store").count("SUSPECTED_FRAUD") == 10
     assert "VALID" not in run(f"drill-down {at}/store --months 1 --filters status=FRAUD")
     assert "18000.0" in run(f"weekly-quality {at}/store {at}/history")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -17,7 +18,7 @@ from txnrisk.plans import store
 from txnrisk.queries import dashboard
 from txnrisk.session import SHARED_FOLDER_SETTING, stored, work_folder
 from txnrisk.sources.datasets import read_standard, standard_path
-from txnrisk.sources.stores import prediction_store, read_predictions
+from txnrisk.sources.stores import prediction_store, read_prediction_days, read_predictions
 
 
 def test_a_rate_reads_two_columns_and_shuffles_only_partial_counts(spark, small_dir):
@@ -51,7 +52,11 @@ def test_filters_reach_the_base_of_a_store_after_several_large_upserts(spark, sm
     scans = re.findall(r"Location: .*\n(?:PushedFilters: (.*)\n)?ReadSchema: (.*)", plan)
     (filters,) = (filters for filters, columns in scans if "merchant" in columns and "_commit" not in columns)
     assert "EqualTo(cc_num,1)" in filters and "GreaterThanOrEqual(trans_date_trans_time,2025)" in filters
-    assert list(tmp_path.glob("data/*/event_date=2025-01-01"))
+
+    new_year = read_prediction_days(spark, str(tmp_path), date(2025, 1, 1), date(2025, 1, 1))
+    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-01-01", plan_of(new_year))
+    expected = read_standard(spark, small_dir, "stored_predictions").where("trans_date_trans_time LIKE '2025-01-01%'")
+    assert new_year.count() == expected.count() > 0
 
 
 def test_rescoring_evaluates_one_model_per_row(spark, tiny_dir, models_path, tmp_path, monkeypatch):

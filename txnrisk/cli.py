@@ -11,6 +11,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import date
 from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -24,7 +25,7 @@ from txnrisk.queries import all_queries
 from txnrisk.session import build_session
 from txnrisk.sources.csv_files import read_transactions_csv, write_report_csv
 from txnrisk.sources.datasets import read_dataset, read_delivery, read_transactions
-from txnrisk.sources.stores import read_alerts, read_predictions
+from txnrisk.sources.stores import read_alerts, read_prediction_days, read_predictions
 from txnrisk.sources.topics import Topic, open_topic
 from txnrisk.streaming import landing, monitors, rates, rehearsals, scoring
 
@@ -109,7 +110,6 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 # How an address on the command line becomes a DataFrame, by the name of the parameter.
 _READERS = {
-    "predictions": read_predictions,
     "alerts": read_alerts,
     "transactions": read_transactions,
     "lines": read_delivery,
@@ -170,6 +170,8 @@ def build_parser() -> argparse.ArgumentParser:
         if name in REPORTS:
             if "predictions" in inspect.signature(function).parameters:
                 command.add_argument("--model", help="use only this model's predictions")
+                days = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
+                command.add_argument("--days", help="use only the predictions of these event dates", **days)
             command.add_argument("--rows", type=int, default=100, help="how many rows to print (default: 100)")
             command.add_argument("--output", help="a new folder for all rows: CSV if it ends in .csv, else Parquet")
     return parser
@@ -246,15 +248,20 @@ def _call(function: Callable[..., Any], spark: SparkSession, args: argparse.Name
     for parameter, kind in _parameters(function):
         value = _call(kind, spark, args) if dataclasses.is_dataclass(kind) else getattr(args, parameter.name)
         if kind is DataFrame:
-            value = _READERS[parameter.name](spark, value)
-            if parameter.name == "predictions" and args.model:
-                value = value.where(value.model == args.model)
+            value = _read(spark, parameter.name, value, args)
         elif value and get_origin(kind) is Mapping:
             value = dict(value)
         values[parameter.name] = value
     return function(**values)
 
 
+def _read(spark: SparkSession, parameter: str, address: str, args: argparse.Namespace) -> DataFrame:
+    if parameter != "predictions":
+        return _READERS[parameter](spark, address)
+    rows = read_prediction_days(spark, address, *args.days) if args.days else read_predictions(spark, address)
+    return rows.where(rows.model == args.model) if args.model else rows
+
+
 def _deliver(report: DataFrame, output: str | None, rows: int) -> None:
     if output is None:
         report.show(rows, truncate=False)

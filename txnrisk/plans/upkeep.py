@@ -13,7 +13,7 @@ def compact_table(spark: SparkSession, table: str, sort_by: Sequence[str] = ())
     """Merge a table's changes into one folder of plain Parquet that any tool can read, and return that folder.
 
     Schedule this next to a streaming job, whose batches only append. Predictions and alerts are
-    partitioned by ``event_date``, so a time window skips the files of all other days.
+    partitioned by ``event_date``, so a report on some ``--days`` opens no others.
     """
     target = Table(spark, table)
     target.compact(sort_by)

@@ -6,9 +6,11 @@ database holds.
 
 from __future__ import annotations
 
+from datetime import date
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.operators.keyed import MergeRule
@@ -28,7 +30,7 @@ from txnrisk.schemas import (
 )
 from txnrisk.sources.connectors import ConnectorTable, cassandra_table
 from txnrisk.sources.datasets import read_dataset
-from txnrisk.sources.tables import Table
+from txnrisk.sources.tables import DAY, Table, day_of
 
 Store = Table | ConnectorTable
 
@@ -82,6 +84,15 @@ def read_predictions(spark: SparkSession, address: str) -> DataFrame:
     return prediction_store(spark, address).read() if is_database(address) else read_dataset(spark, address, PREDICTION)
 
 
+def read_prediction_days(spark: SparkSession, address: str, first: date, last: date) -> DataFrame:
+    """The predictions whose event falls on these days or between them. A compacted store reads no other day."""
+    if not is_database(address) and Table(spark, address).exists():
+        dated = Table(spark, address).read_with_days()
+    else:
+        dated = read_predictions(spark, address).withColumn(DAY, day_of(EVENT_TIME))
+    return dated.where(F.col(DAY).between(first, last)).select(PREDICTION.names)
+
+
 def read_alerts(spark: SparkSession, address: str) -> DataFrame:
     """The eight common columns of alerts, from a store or from plain Parquet. Nothing is created."""
     return alert_store(spark, address).read() if is_database(address) else read_dataset(spark, address, STORED_ALERT)

@@ -23,6 +23,11 @@ from txnrisk.sources.versions import DATA_FOLDER, NOTES_FOLDER, Versions
 DAY = "event_date"
 
 
+def day_of(time: str) -> Column:
+    """The date that a time text starts with, or null."""
+    return F.left(time, F.lit(10)).try_cast(DATE)
+
+
 class Batch(NamedTuple):
     """A micro-batch's identity. It is the same when the batch is replayed after a restart."""
 
@@ -39,6 +44,7 @@ class _Version(NamedTuple):
     base: str | None
     changes: list[str]
     batches: dict[str, int]
+    base_by_day: bool = False
 
 
 class Table:
@@ -115,18 +121,23 @@ class Table:
         merged = self._version()
         rows, days = self._read(merged), [DAY] if merged.dated_by else []
         if days:
-            rows = rows.withColumn(DAY, F.left(merged.dated_by, F.lit(10)).try_cast(DATE))
+            rows = rows.withColumn(DAY, day_of(merged.dated_by))
         if sort_by or days:
             rows = rows.orderBy(*days, *sort_by) if sort_by else rows.hint("rebalance", DAY)
         base, now = self._write(rows, days), self._version()
         if now.base != merged.base:
             raise FileExistsError(f"Another job has given {self.path} a new base")
-        self._publish(now._replace(base=base, changes=[name for name in now.changes if name not in merged.changes]))
+        pending = [name for name in now.changes if name not in merged.changes]
+        self._publish(now._replace(base=base, changes=pending, base_by_day=bool(days)))
 
     def read(self) -> DataFrame:
         """The current content. Later changes to the table don't affect the returned DataFrame."""
         return self._read(self._version())
 
+    def read_with_days(self) -> DataFrame:
+        """Like ``read``, with the column ``DAY`` of a dated table. A filter on it opens only those days' folders."""
+        return self._read(self._version(), with_days=True)
+
     def folders(self) -> list[str]:
         """The Parquet folders of the current version. A replaced or compacted table has just one."""
         version = self._version()
@@ -182,11 +193,16 @@ class Table:
         # Spark lists partition columns last; this puts them back in their place.
         return self.spark.read.schema(schema).parquet(*paths).to(schema)
 
-    def _read(self, version: _Version) -> DataFrame:
-        base = self._scan(version.schema, [version.base])
+    def _read(self, version: _Version, with_days: bool = False) -> DataFrame:
+        days = {DAY: day_of(version.dated_by)} if with_days else {}
+        if days and version.base_by_day:
+            base = self._scan(struct_of(version.schema, **{DAY: DATE}), [version.base])
+        else:
+            base = self._scan(version.schema, [version.base]).withColumns(days)
         if not version.changes:
             return base
-        changes = self._scan(struct_of(version.schema, **{COMMIT: BIGINT, LIVE: BooleanType()}), version.changes)
+        marked = struct_of(version.schema, **{COMMIT: BIGINT, LIVE: BooleanType()})
+        changes = self._scan(marked, version.changes).withColumns(days)
         if not version.base and len(version.changes) == 1:
-            return changes.where(LIVE).to(version.schema)
+            return changes.where(LIVE).select(base.columns)
         return merge_changes(base, changes, version.rule)
