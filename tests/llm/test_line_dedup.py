@@ -33,7 +33,7 @@ def compare_with_all_earlier(docs: list[tuple[int, str | None]], min_percent: in
 
 
 @pytest.mark.parametrize(
-    ("session", "min_percent", "counters"), [("spark", 80, 4096), ("harsh_spark", 50, 7), ("spark", 100, 1)]
+    ("session", "min_percent", "counters"), [("spark", 80, 4096), ("harsh_spark", 50, 8), ("spark", 100, 1)]
 )
 def test_lines_around_the_threshold_and_odd_texts_go_as_by_brute_force(request, session, min_percent, counters):
     rng = random.Random(min_percent)
@@ -62,6 +62,12 @@ def test_as_a_filter_it_drops_emptied_documents_and_keeps_the_columns(spark):
     assert_same_rows(rows_of(kept.select("text", "n_chars", "removed_lines")), expected)
 
 
+def test_a_text_of_very_many_lines_and_a_much_repeated_row_take_linear_time(spark):
+    docs = with_ids(spark, [(1, "a\nb\n" * 200_000 + "c"), *[(None, "d e\nc")] * 100_000])
+    cleaned = remove_repeated_lines(docs, counters=64).groupBy("text", F.size("removed_lines")).count()
+    assert sorted(rows_of(cleaned)) == [("a\nb\nc", 399_998, 1), ("d e", 1, 100_000)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, []), counters=64).isEmpty()
 

@@ -19,28 +19,30 @@ def remove_repeated_lines(documents: DataFrame, min_percent: int = 80, counters:
     Lines end at line feeds, and are ordered by ``doc_id`` and then by position. A line goes if its set of
     words (see ``similar_lines.words_of``) has a Jaccard similarity of at least ``min_percent`` percent
     with any earlier line's, in any document and whether or not that line stays. The result is exact for
-    any number of ``counters``; more of them order a larger vocabulary better, which saves candidates.
+    any power of two of ``counters``; more of them order a larger vocabulary better, which saves candidates.
 
     Lines without words always stay. A null text stays null and, like an empty one, has no lines. Texts
     and lines of any length are compared whole. Null ids come last, and texts that share an id are ordered
     by their hashes. Repeated rows (same id and text) are one document and each get its result. Other
     columns pass through unless they have the added name. An empty table gives an empty table.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must be from 1 to 100")
+    if not 0 < min_percent <= 100 or counters < 1 or counters.bit_count() != 1:
+        raise ValueError("min_percent must be from 1 to 100, and counters a power of two")
     whole_row = F.struct(*map(as_column, documents.drop("removed_lines").columns)).alias("document")
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", whole_row)
     texts = keyed.drop("document")
 
-    copies = Lookup(_by_document(_later_copies(_lines(texts))), _DOCUMENT_KEY)
-    originals = _lines(copies.join(texts)).where(~F.array_contains(_or_none("removed"), F.col("place.line_no")))
-    matches = later_matches(originals.select("place", "line"), min_percent, counters)
+    copies = Lookup(_verbatim_copies(texts), _DOCUMENT_KEY, any_repeated=F.bool_or("is_repeated"))
+    matches = later_matches(_first_occurrences(texts, copies), min_percent, counters)
+    matches = matches.select("place.*").select(*_DOCUMENT_KEY, F.array("line_no").alias("removed"))
 
-    found = copies.table.unionByName(_by_document(matches)).groupBy(*_DOCUMENT_KEY)
+    found = copies.table.drop("is_repeated").unionByName(matches).groupBy(*_DOCUMENT_KEY)
     removals = found.agg(F.sort_array(F.flatten(F.collect_list("removed"))).alias("removed"))
-    marked = Lookup(removals, _DOCUMENT_KEY).join(keyed)
-    marked = marked.select("document.*", _or_none("removed").alias("removed_lines"))
-    return marked.withColumn("text", _without(F.col("text"), F.col("removed_lines")))
+    marked = Lookup(removals, _DOCUMENT_KEY).join(keyed).withColumn("removed", _or_none("removed"))
+    split = marked.withColumn("lines", F.when(F.size("removed") > 0, F.split("text", "\n")))
+    text = F.coalesce(F.array_join(_other_lines()["line"], "\n"), "text")
+    cleaned = split.select(F.col("document").withField("text", text).alias("document"), "removed")
+    return cleaned.select("document.*", F.col("removed").alias("removed_lines"))
 
 
 def keep_first_lines(documents: DataFrame, min_percent: int = 80) -> DataFrame:
@@ -63,32 +65,45 @@ def _has_words(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")) != ""
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """Each ``line`` that holds a word, with its ``place`` in the corpus."""
-    lines = texts.select("*", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    place = F.struct(F.isnull("doc_id").alias("last"), *_DOCUMENT_KEY, "line_no")
-    return lines.where(_has_words(F.col("line"))).withColumn("place", place)
-
+def _verbatim_copies(texts: DataFrame) -> DataFrame:
+    """Per document: the lines that are ``removed`` as exact repeats, and whether the whole row ``is_repeated``.
 
-def _later_copies(lines: DataFrame) -> DataFrame:
-    """The places of verbatim repeats. Settling them on fingerprints keeps boilerplate out of the similarity join."""
+    Settling these on fingerprints keeps boilerplate, however common, out of the similarity join.
+    """
     keys = ["fingerprint_1", "fingerprint_2"]
+    lines = _placed(texts.select(*_DOCUMENT_KEY, F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")))
     marks = stored(lines.select(*fingerprint("line"), "place"), "line-fingerprints")
     # Counting needs no sort, so the first places are sought only among the few lines that repeat.
     repeated = Lookup(marks.groupBy(*keys).count().where("count > 1"), keys, "count").join(marks, "inner")
-    firsts = repeated.groupBy(*keys).agg(F.min("place").alias("first"))
-    return Lookup(firsts, keys).join(repeated).where("place != first").select("place")
+    firsts = Lookup(repeated.groupBy(*keys).agg(F.min("place").alias("first")), keys)
+    judged = firsts.join(repeated).select("place.*", (F.col("place") != F.col("first")).alias("is_later"))
+    return judged.groupBy(*_DOCUMENT_KEY).agg(
+        F.collect_set(F.when(F.col("is_later"), F.col("line_no"))).alias("removed"),
+        (F.count("*") > F.size(F.collect_set("line_no"))).alias("is_repeated"),
+    )
 
 
-def _by_document(places: DataFrame) -> DataFrame:
-    return places.select("place.*").groupBy(*_DOCUMENT_KEY).agg(F.collect_list("line_no").alias("removed"))
+def _first_occurrences(texts: DataFrame, copies: Lookup) -> DataFrame:
+    """Every distinct ``line`` once, at its first ``place``."""
+    marked = copies.join(texts)
+    if copies.measures["any_repeated"]:
+        once_each = marked.where("is_repeated").dropDuplicates(_DOCUMENT_KEY)
+        marked = marked.where("is_repeated IS NOT TRUE").unionByName(once_each)
+    split = marked.select(*_DOCUMENT_KEY, F.split("text", "\n").alias("lines"), _or_none("removed").alias("removed"))
+    return _placed(split.select(*_DOCUMENT_KEY, F.inline_outer(_other_lines())))
 
 
-def _or_none(line_numbers: str) -> Column:
-    return F.coalesce(line_numbers, F.array().cast("array<int>"))
+def _placed(lines: DataFrame) -> DataFrame:
+    """Each ``line`` that holds a word, with its ``place`` in the corpus."""
+    place = F.struct(F.isnull("doc_id").alias("last"), *_DOCUMENT_KEY, "line_no")
+    return lines.where(_has_words(F.col("line"))).select(place.alias("place"), "line")
+
 
+def _other_lines() -> Column:
+    """The (``line_no``, ``line``) of the ``lines`` that are not ``removed``, in time linear in their number."""
+    numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
+    return F.transform(numbers, lambda number: F.struct(number.alias("line_no"), F.get("lines", number).alias("line")))
 
-def _without(text: Column, removed: Column) -> Column:
-    """The text of the other lines."""
-    others = F.filter(F.split(text, "\n"), lambda _, number: ~F.array_contains(removed, number))
-    return F.when(F.size(removed) > 0, F.array_join(others, "\n")).otherwise(text)
+
+def _or_none(line_numbers: str) -> Column:
+    return F.coalesce(line_numbers, F.array().cast("array<int>"))

@@ -24,8 +24,8 @@ from txnrisk.session import stored
 # Words are counted in this many hashed counters, of one byte each in every task.
 RARITY_COUNTERS = 1 << 20
 # A bitmap of 64 bits is too full to tell long lines apart. Beyond these numbers of words, a line also
-# gets bitmaps for the halves of the vocabulary, and for its quarters.
-HALVES_BEYOND, QUARTERS_BEYOND = 90, 200
+# gets bitmaps for parts of the vocabulary: the first gives its halves, and all three its quarters.
+_PARTS_BEYOND = {1: 80, 2: 180, 3: 180}
 
 _COUNTERS_PER_PAGE = 1024
 
@@ -37,14 +37,48 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.when(has_other_gaps, F.split(line, "[ \t\r]")).otherwise(F.split(line, " ")), "")
 
 
+def later_matches(lines: DataFrame, min_percent: int, counters: int = RARITY_COUNTERS) -> DataFrame:
+    """The ``place`` of each ``line`` whose words have a Jaccard similarity of ``min_percent`` with an earlier one's.
+
+    ``lines`` must be distinct, hold words, and have distinct sortable places. One match settles a line,
+    so a group of similar lines never yields all its pairs: each line first meets the earliest line of
+    one of its prefix words, and only the lines that remain search the others, up to their first match.
+    """
+    keyed = lines.withColumn("key", F.xxhash64("line"))
+    may_match = _may_match(min_percent)
+    every = _prefix_postings(keyed, min_percent, counters)
+    shared = stored(_having(every, every, may_match & (F.col("a.key") != F.col("b.key"))), "line-postings")
+
+    # From here on, only the few lines take part that have a candidate. They are numbered in corpus order.
+    suspects = stored(Lookup(shared.select("key", "size").distinct(), ["key"]).join(keyed, "inner"), "suspect-lines")
+    suspects = stored(suspects.orderBy("place").withColumn("number", F.monotonically_increasing_id()), "suspect-lines")
+    postings = Lookup(suspects.select("key", "number"), ["key"]).join(shared)
+    texts = suspects.select("number", "line")
+
+    earliest = Lookup(postings.groupBy("word").agg(F.min("number").alias("leader")), ["word"]).join(postings)
+    # A word that unrelated lines share has an earlier leader than the words of the line's own group.
+    pairs = earliest.where("leader < number").groupBy("number").agg(F.max("leader").alias("leader"))
+    pairs = pairs.join(suspects.alias("a"), "number")
+    pairs = pairs.join(suspects.withColumnRenamed("number", "leader").alias("b"), "leader")
+    tried = stored(pairs.select("number", "leader", _similar(min_percent).alias("matched")), "tried-lines")
+
+    untried = may_match & (F.col("a.leader") != F.col("b.number")) & (F.col("b.number") < F.col("a.number"))
+    unsettled = Lookup(tried.where("NOT matched").drop("matched"), ["number"]).join(postings, "inner")
+    probes = stored(_having(unsettled, postings, untried), "line-postings")
+    earlier = postings.join(probes.select("word"), "word", "left_semi")
+    found = _having(probes.join(texts, "number"), earlier.join(texts, "number"), untried & _similar(min_percent))
+    matched = tried.where("matched").select("number").union(found.select("number"))
+    return suspects.join(matched, "number", "left_semi").select("place")
+
+
 def _rarity_table(lines: DataFrame, counters: int) -> DataFrame:
     """One row: an array of ``counters`` bytes, each the logarithm of how often its words occur in all lines.
 
     Words that share a counter get the same rarity. Any one order of the words keeps the join exact, and
     a table of fixed size reaches every task without a shuffle of all words or a broadcast that grows.
     """
-    occurrences = lines.select(F.explode_outer(words_of(F.col("line"))).alias("word"))
-    slots = occurrences.select(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("id"))
+    occurrences = lines.select(F.explode(words_of(F.col("line"))).alias("word"))
+    slots = occurrences.select(_slot(F.xxhash64("word"), counters).alias("id"))
     counts = slots.union(lines.sparkSession.range(counters)).groupBy("id").count()
     entry = F.col("id") * 128 + F.floor(2.5 * F.log2("count"))
     levels = F.transform(F.sort_array(F.collect_list(entry)), lambda entry: (entry % 128).cast("byte"))
@@ -53,41 +87,18 @@ def _rarity_table(lines: DataFrame, counters: int) -> DataFrame:
     return stored(pages.agg(F.flatten(in_order["levels"]).alias("levels")), "word-rarity")
 
 
-def later_matches(lines: DataFrame, min_percent: int, counters: int = RARITY_COUNTERS) -> DataFrame:
-    """The ``place`` of each ``line`` whose words have a Jaccard similarity of ``min_percent`` with an earlier one's.
-
-    ``lines`` must be distinct, hold words, and have distinct sortable places. One match settles a line,
-    so a group of similar lines never yields all its pairs: each line first meets the earliest line of
-    each of its prefix words, and only the lines that remain search the others, up to their first match.
-    """
-    keyed = lines.withColumn("key", F.xxhash64("line"))
-    postings = _prefix_postings(keyed, min_percent, counters)
-    may_match = _may_match(min_percent)
-    shared = stored(_having(postings, postings, may_match & (F.col("a.key") != F.col("b.key"))), "line-postings")
-
-    suspects = stored(Lookup(shared.select("key").distinct(), ["key"]).join(keyed, "inner"), "suspect-lines")
-    texts = suspects.select("place", "line")
-    placed = shared.join(suspects.select("key", "place"), "key")
-    leaders = Lookup(placed.groupBy("word").agg(F.min("place").alias("leader")), ["word"])
-    followers = stored(leaders.join(placed).where("place != leader"), "line-postings")
-
-    pairs = followers.select("place", "leader").distinct().join(texts, "place")
-    pairs = pairs.join(texts.toDF("leader", "leading_line"), "leader")
-    similar = _similar(F.col("line"), F.col("leading_line"), min_percent)
-    settled = stored(pairs.where(similar).select("place").distinct(), "matched-lines")
-
-    follows = may_match & (F.col("a.place") > F.col("b.place"))
-    probes = stored(_having(followers.join(settled, "place", "left_anti"), followers, follows), "line-postings")
-    earlier = followers.join(probes.select("word"), "word", "left_semi")
-    verified = follows & _similar(F.col("a.line"), F.col("b.line"), min_percent)
-    found = _having(probes.join(texts, "place"), earlier.join(texts, "place"), verified)
-    return settled.union(found.select("place").distinct())
+def _slot(word: Column, counters: int) -> Column:
+    return word.bitwiseAND(counters - 1)
 
 
 def _prefix_postings(lines: DataFrame, min_percent: int, counters: int) -> DataFrame:
-    """For each of a line's rarest words: its hash and ``position``, and the line's ``key``, ``size`` and bitmaps."""
-    hashes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
-    hashed = lines.select("key", computed_once(hashes).alias("hashes"))
+    """For each of a line's rarest words: its hash and ``position``, and the line's ``key``, ``size`` and bitmaps.
+
+    No column that the join requires can be null. Spark would otherwise add different filters to its two
+    sides, and then compute and shuffle the postings twice.
+    """
+    hashes = F.transform(words_of(F.coalesce("line", F.lit(""))), lambda word: F.xxhash64(word))
+    hashed = lines.select("key", computed_once(F.array_distinct(hashes)).alias("hashes"))
     size = F.size("hashes")
 
     def bitmap(part: int = 0) -> Column:
@@ -101,19 +112,19 @@ def _prefix_postings(lines: DataFrame, min_percent: int, counters: int) -> DataF
         return F.aggregate("hashes", F.lit(0).cast("long"), flip)
 
     def rank(word: Column) -> Column:
-        level = F.get("levels", F.pmod(word, F.lit(counters)).cast("int"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+        # No level is null, but only an array that cannot hold nulls is sorted as plain numbers.
+        level = F.coalesce(F.get("levels", _slot(word, counters).cast("int")).cast("long"), F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
-    prefix_length = size - F.floor((size * F.lit(min_percent).cast("long") + 99) / 100) + 1
-    prefix = F.slice(F.sort_array(F.transform("hashes", rank)), 1, prefix_length.cast("int"))
-    halves = F.when(size > HALVES_BEYOND, F.array(bitmap(1)))
-    parts = F.when(size > QUARTERS_BEYOND, F.array(bitmap(1), bitmap(2), bitmap(3))).otherwise(halves)
+    by_rarity = F.sort_array(F.transform("hashes", rank))
+    parts = (F.when(size > words, bitmap(part)).alias(f"part_{part}") for part, words in _PARTS_BEYOND.items())
     # A lambda cannot hold a subquery, but Spark inlines this column into it, so no row carries the table.
     described = hashed.withColumn("levels", _rarity_table(lines, counters).scalar()).select(
-        "key", size.alias("size"), bitmap().alias("bitmap"), parts.alias("parts"), prefix.alias("prefix")
+        "key", size.alias("size"), F.coalesce(bitmap(), F.lit(0)).alias("bitmap"), *parts, by_rarity.alias("by_rarity")
     )
-    postings = described.select("*", F.posexplode_outer("prefix").alias("position", "ranked"))
-    return postings.withColumn("word", F.hash("ranked")).drop("prefix", "ranked")
+    prefix = F.expr(f"slice(by_rarity, 1, int(size * {100 - min_percent}L DIV 100) + 1)")
+    postings = described.select("*", F.posexplode(prefix).alias("position", "ranked"))
+    return postings.withColumn("word", F.hash("ranked")).drop("by_rarity", "ranked")
 
 
 def _having(postings: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
@@ -131,17 +142,19 @@ def _may_match(min_percent: int) -> Column:
 
     # Each bit that differs in a part's bitmaps takes a word of that part which only one line has.
     def differing(*bitmaps: str) -> Column:
-        return F.bit_count(F.expr(" ^ ".join(bitmap.format(side) for bitmap in bitmaps for side in "ab")))
+        return F.bit_count(F.expr(" ^ ".join(f"a.{name} ^ b.{name}" for name in bitmaps)))
+
+    def are_few(unshared: Column) -> Column:
+        return (100 + min_percent) * unshared <= (100 - min_percent) * (size_a + size_b)
 
-    whole, first, second, both = "{}.bitmap", "get({}.parts, 0)", "get({}.parts, 1)", "get({}.parts, 2)"
-    quarters = sum(differing(both, *others) for others in ((), (first,), (second,), (whole, first, second)))
-    least_unshared = F.coalesce(quarters, differing(first) + differing(whole, first), differing(whole))
-    few_unshared = (100 + min_percent) * least_unshared <= (100 - min_percent) * (size_a + size_b)
-    return close_in_length & enough_follow & few_unshared
+    quarters = [(), ("part_1",), ("part_2",), ("bitmap", "part_1", "part_2")]
+    in_quarters = sum(differing("part_3", *others) for others in quarters)
+    in_parts = F.coalesce(in_quarters, differing("part_1") + differing("bitmap", "part_1"), F.lit(0))
+    # The test that nearly always fails goes first.
+    return are_few(differing("bitmap")) & close_in_length & enough_follow & are_few(in_parts)
 
 
-def _similar(first: Column, second: Column, min_percent: int) -> Column:
-    """The exact test, on the words themselves."""
-    words = words_of(first), words_of(second)
-    shared, either = (F.size(combine(*words)).cast("long") for combine in (F.array_intersect, F.array_union))
-    return 100 * shared >= min_percent * either
+def _similar(min_percent: int) -> Column:
+    """The exact test for two lines ``a`` and ``b``, on the words themselves."""
+    shared = F.size(F.array_intersect(words_of(F.col("a.line")), words_of(F.col("b.line")))).cast("long")
+    return (100 + min_percent) * shared >= min_percent * (F.col("a.size").cast("long") + F.col("b.size"))
