@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# For this many steps, only the columns are visited whose weight is not zero or is being pulled away from it.
+STEPS_PER_WORKING_SET = 10
+
 
 class SparseRows(NamedTuple):
     """A matrix of ``n_rows`` rows, as the places and values of its entries that are not zero."""
@@ -22,6 +25,13 @@ class SparseRows(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows).astype(float)
 
+    def column_sums(self, row_weights: np.ndarray, n_columns: int) -> np.ndarray:
+        return np.bincount(self.columns, self.values * row_weights[self.rows], n_columns)
+
+    def only(self, is_wanted_column: np.ndarray) -> SparseRows:
+        wanted = np.flatnonzero(is_wanted_column[self.columns])
+        return SparseRows(self.n_rows, self.rows[wanted], self.columns[wanted], self.values[wanted])
+
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Column ``k`` holds the probability of at least grade ``k``: 1 in the first column, and 0 in the last."""
@@ -40,12 +50,15 @@ def fit_cumulative_link(
     n_grades, everyone = grades.max() + 1, np.arange(len(grades))
     parameters = np.zeros(n_columns + n_grades - 1)
     weights, cuts = parameters[:n_columns], parameters[n_columns:]
-    momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
+    momentum, variance, working = np.zeros_like(parameters), np.zeros_like(parameters), features
     for step in range(1, steps + 1):
         gaps = np.exp(cuts[1:])
-        tails = tail_probabilities(features.times(weights), np.cumsum([cuts[0], *gaps]))
+        tails = tail_probabilities(working.times(weights), np.cumsum([cuts[0], *gaps]))
         too_low, too_high = 1 - tails[everyone, grades], tails[everyone, grades + 1]
-        by_weight = np.bincount(features.columns, features.values * (too_high - too_low)[features.rows], n_columns)
+        if step % STEPS_PER_WORKING_SET == 0:
+            pull = np.abs(features.column_sums(too_high - too_low, n_columns))
+            working = features.only((weights != 0) | (np.maximum(pull, np.abs(momentum[:n_columns])) > l1_penalty))
+        by_weight = working.column_sums(too_high - too_low, n_columns)
         by_threshold = np.bincount(grades, too_low)[1:] - np.bincount(grades, too_high)[:-1]
         by_cut = np.cumsum(by_threshold[::-1])[::-1]
         by_cut[1:] = gaps * (by_cut[1:] - np.bincount(grades)[1:-1] / np.expm1(gaps))

@@ -60,12 +60,14 @@ def fit_quality_model(
     ratings: DataFrame,
     max_rated: int = 20_000,
     max_features: int = 4096,
+    max_entries: int = 1_000_000,
     l1_penalty: float = 1.0,
 ) -> QualityModel:
     """Learn from the documents that ``ratings`` (``doc_id``, numeric ``grade``; higher is better) covers.
 
-    At most ``max_rated`` distinct texts are used, drawn by hash, and of their features the ``max_features``
-    that go most with the grade. These two bound the matrix that is fitted in the calling process.
+    At most ``max_rated`` distinct texts are used, drawn by hash, and of their features those that go most
+    with the grade: up to ``max_features``, with up to ``max_entries`` occurrences between them. That
+    bounds the matrix that is fitted in the calling process.
 
     Ratings without an id or a finite grade are ignored, and so are texts without words. A text that is
     rated several times, under one id or more, counts once with its lowest grade. With a single grade
@@ -78,7 +80,7 @@ def fit_quality_model(
         return QualityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), grades)
 
     entries = rated.select("key", "grade", F.inline(F.arrays_zip("features", "values")))
-    features = _strongest_features(entries, float(grades[levels].mean()), max_features)
+    features = _strongest_features(entries, grades[levels], max_features, max_entries)
     rows = _matrix(entries, texts["key"].to_numpy(), features)
     weights, thresholds = fit_cumulative_link(rows, len(features), levels, l1_penalty)
     return QualityModel(features[weights != 0], weights[weights != 0], thresholds, grades)
@@ -169,14 +171,19 @@ def _rated_features(documents: DataFrame, ratings: DataFrame, max_rated: int) ->
     return stored(hashed.where(F.size("features") > 0), "rated-features")
 
 
-def _strongest_features(entries: DataFrame, mean_grade: float, size: int) -> np.ndarray:
-    """Sorted hashes, chosen by the score test for a trend in the grade, among the features of at least three texts."""
-    trend = F.sum(F.col("values") * (F.col("grade") - mean_grade))
+def _strongest_features(entries: DataFrame, grades: np.ndarray, max_features: int, max_entries: int) -> np.ndarray:
+    """Sorted hashes of the features of at least three texts that shift the grade most.
+
+    A feature counts for its shift less two standard errors. Significance alone would favour the
+    frequent words, whose tiny effects fill the matrix and decide nothing.
+    """
+    trend = F.sum(F.col("values") * (F.col("grade") - float(grades.mean()))) / float(grades.std())
+    significance = F.abs(trend) / F.sqrt(F.sum(F.col("values") * F.col("values")))
     # Rounding keeps the order of summation from deciding ties.
-    strength = F.round(trend * trend / F.sum(F.col("values") * F.col("values")), 6)
-    tested = entries.groupBy("features").agg(strength.alias("strength"), F.count("*").alias("n_texts"))
-    strongest = tested.where("n_texts >= 3").orderBy(F.desc("strength"), "features").limit(size)
-    return np.sort(np.array([row.features for row in strongest.collect()], np.int64))
+    shift = F.round((significance - 2) / F.sqrt(F.count("*")), 6)
+    tested = entries.groupBy("features").agg(shift.alias("shift"), F.count("*").alias("n_texts"))
+    strongest = tested.where("n_texts >= 3").orderBy(F.desc("shift"), "features").limit(max_features).toArrow()
+    return np.sort(strongest["features"].to_numpy()[np.cumsum(strongest["n_texts"].to_numpy()) <= max_entries])
 
 
 def _matrix(entries: DataFrame, keys: np.ndarray, features: np.ndarray) -> SparseRows:
