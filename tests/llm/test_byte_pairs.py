@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows, plan_of, rows_of, values_of
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, with_ids
 from tests.samples import table
 from txnrisk.llm import queries
+from txnrisk.llm.batches import in_small_batches
 from txnrisk.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
 
 
@@ -81,3 +82,9 @@ def test_the_query_gives_the_digests_of_the_librarys_ids_without_a_shuffle(spark
     result = queries.byte_pair_round_trip(spark, small_dir)
     assert "Exchange" not in plan_of(result)
     assert_same_rows(rows_of(result), expected)
+
+
+def test_small_batches_change_neither_the_result_nor_the_given_session(spark, codec):
+    docs, settings = documents(spark, ODD_TEXTS), spark.conf.getAll
+    assert_same_rows(*(rows_of(encode_documents(rows, codec)) for rows in (in_small_batches(docs, 100), docs)))
+    assert spark.conf.getAll == settings

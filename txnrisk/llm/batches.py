@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.functions.values import ColumnOrName, as_column
+from txnrisk.session import private_session
 
 MIB = 1024 * 1024
 
@@ -48,10 +50,32 @@ def map_slices(
             for part in _slices(batch, slice_bytes):
                 *others, values = part.columns
                 yield pa.record_batch([*others, *compute(values)], names=names)
+                release_memory()
 
     return inputs.mapInArrow(run, schema).toDF(*kept, *fields.names)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark keeps its Python workers, and each would hold on to the most it ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def in_small_batches(rows: DataFrame, batch_bytes: int = 8 * MIB) -> DataFrame:
+    """The same rows in a private session that sends Python about ``batch_bytes`` at a time.
+
+    Spark's default is 64 MiB, of which a task holds several copies outside the heap. This is for executors
+    with little memory there, when the job should not change the settings of the session that it is given.
+    """
+    spark, name = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    session = private_session(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)})
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def distinct_sample(rows: DataFrame, by: Column, size: int) -> DataFrame:
     """The rows that hold one of ``size`` pseudo-random values of ``by``, one row for each value.
 

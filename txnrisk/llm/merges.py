@@ -14,10 +14,12 @@ from typing import AnyStr
 
 import numpy as np
 
-from txnrisk.llm.arrays import row_numbers, sorted_distinct, starts_run
+from txnrisk.llm.arrays import sorted_distinct, starts_run
 
 # Stands between words, and at positions that a merge has absorbed. No merge involves it.
 _GAP = 2**31 - 1
+# The first pairs are indexed in runs, which keeps the temporary arrays small.
+_PAIRS_PER_RUN = 1 << 18
 
 
 class MergeTable:
@@ -72,8 +74,7 @@ def replay_merges(table: MergeTable, tokens: np.ndarray, offsets: np.ndarray) ->
     Each word ends up as if its lowest-ranked pair, the leftmost among equals, were merged again and again.
     """
     gaps = offsets + np.arange(len(offsets))
-    token = np.full(gaps[-1] + 1, _GAP, np.int32)
-    token[np.arange(len(tokens)) + row_numbers(offsets) + 1] = tokens
+    token = np.insert(tokens.astype(np.int32, copy=False), offsets, _GAP)
     places = np.arange(len(token), dtype=np.int32)
     before, after = places - 1, places + 1
     index = _PairIndex()
@@ -82,7 +83,8 @@ def replay_merges(table: MergeTable, tokens: np.ndarray, offsets: np.ndarray) ->
         found, ranks = table.find(token[positions], token[after[positions]])
         index.add(positions[found], ranks)
 
-    index_pairs_at(places[:-1])
+    for run in np.array_split(places[:-1], len(places) // _PAIRS_PER_RUN + 1):
+        index_pairs_at(run)
     while index.waiting:
         rank, at = index.pop_lowest()
         left, right, merged = table.merges[rank].tolist()
