@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.batches import whole_text
+from txnrisk.llm.batches import in_small_batches, whole_text
 from txnrisk.llm.byte_pairs import BytePairCodec, encode_documents
 from txnrisk.llm.decontamination import remove_contaminated
 from txnrisk.llm.line_dedup import keep_first_lines
@@ -20,11 +20,12 @@ from txnrisk.llm.minhash import MinHashScheme
 from txnrisk.llm.near_duplicates import remove_near_duplicates
 from txnrisk.llm.quality import GOOD, fit_quality_model, grades_from_labels, select_by_quality
 from txnrisk.llm.queries import BYTE_VOCABULARY, read_table, vocabulary_path
-from txnrisk.session import build_session, stored
+from txnrisk.session import build_session, work_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk or toxic than good, and those without words."""
+    docs = in_small_batches(docs)
     model = fit_quality_model(docs, grades_from_labels(read_table(spark, sf_dir, "labels")))
     return select_by_quality(docs, model, min_grade=GOOD)
 
@@ -36,17 +37,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    return remove_near_duplicates(docs, MinHashScheme(shingle_words=5, min_percent=80))
+    return remove_near_duplicates(in_small_batches(docs), MinHashScheme(shingle_words=5, min_percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text."""
-    return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=13, min_hit_percent=5)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return remove_contaminated(in_small_batches(docs), benchmark, window=13, min_hit_percent=5)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``n_tokens``, ``token_ids`` and ``round_trips``: whether the ids decode to the text, null being empty."""
-    encoded = encode_documents(docs, BytePairCodec.from_file(vocabulary_path(BYTE_VOCABULARY)), round_trip=True)
+    codec = BytePairCodec.from_file(vocabulary_path(BYTE_VOCABULARY))
+    encoded = encode_documents(in_small_batches(docs), codec, round_trip=True)
     return encoded.withColumn("round_trips", F.col("decoded") == whole_text().cast("binary")).drop("decoded")
 
 
@@ -63,7 +66,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result, folder = stage(spark, docs, sf_dir), work_folder(spark, name)
+        result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
 
 
