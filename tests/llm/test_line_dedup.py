@@ -32,16 +32,17 @@ def compare_with_all_earlier(docs: list[tuple[int, str | None]], min_percent: in
     return results
 
 
+@pytest.mark.parametrize("packed", [False, True])
 @pytest.mark.parametrize(
     ("session", "min_percent", "counters"), [("spark", 80, 4096), ("harsh_spark", 50, 8), ("spark", 100, 1)]
 )
-def test_lines_around_the_threshold_and_odd_texts_go_as_by_brute_force(request, session, min_percent, counters):
+def test_lines_around_the_threshold_and_odd_texts_go_as_by_brute_force(request, session, min_percent, counters, packed):
     rng = random.Random(min_percent)
     originals = [prose(rng, length, 10**5) for length in (1, 2, 4, 5, 9, 10, 20, 40, 85, 100, 110, 300, 1500)]
     lines = [" ".join(edited(rng, words, rng.randrange(2 + len(words) // 2))) for words in originals for _ in range(30)]
     rng.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[n::50]) for n in range(50)), *ODD_TEXTS]
-    cleaned = remove_repeated_lines(documents(request.getfixturevalue(session), texts), min_percent, counters)
+    cleaned = remove_repeated_lines(documents(request.getfixturevalue(session), texts), min_percent, counters, packed)
     expected = compare_with_all_earlier(list(enumerate(texts)), min_percent)
     assert_same_rows(rows_of(cleaned.select("doc_id", "text", "removed_lines")), expected)
 
@@ -68,17 +69,31 @@ def test_a_text_of_very_many_lines_and_a_much_repeated_row_take_linear_time(spar
     assert sorted(rows_of(cleaned)) == [("a\nb\nc", 399_998, 1), ("d e", 1, 100_000)]
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_large_group_behind_an_earlier_near_miss_keeps_one_line(spark, packed):
+    shared = " ".join(f"w{n}" for n in range(20))
+    texts = [shared.replace("w1 ", "a b ").replace("w2 ", "c "), *(f"{shared} own{n}" for n in range(60_000))]
+    cleaned = remove_repeated_lines(documents(spark, texts), packed=packed)
+    assert sorted(rows_of(cleaned.where("text != ''").select("doc_id"))) == [(0,), (1,)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, []), counters=64).isEmpty()
 
 
-def test_the_query_equals_brute_force_on_the_sample_and_runs_no_python(spark, tiny_dir, monkeypatch):
-    plans = []
-    monkeypatch.setattr(similar_lines, "stored", lambda df, label: plans.append(plan_of(df)) or stored(df, label))
+def test_the_query_equals_brute_force_on_the_sample(spark, tiny_dir):
     docs = rows_of(queries.read_table(spark, tiny_dir, "documents").select("doc_id", "text"))
     result = queries.deduplicated_lines(spark, tiny_dir)
     assert_same_rows(rows_of(result.select("doc_id", "text", "removed_lines")), compare_with_all_earlier(docs, 80))
 
+
+def test_by_default_no_python_runs_and_the_result_is_the_same(spark, medium_dir, monkeypatch):
+    plans, docs = [], queries.read_table(spark, medium_dir, "documents")
+    packed = remove_repeated_lines(docs, packed=True)
+    monkeypatch.setattr(similar_lines, "stored", lambda df, label: plans.append(plan_of(df)) or stored(df, label))
+    result = remove_repeated_lines(docs)
+    assert_same_rows(rows_of(result), rows_of(packed))
+
     everything = "".join([*plans, plan_of(result)])
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", everything)
     # As a column of its own, the rarity table would be copied into every row.

@@ -1,4 +1,4 @@
-"""Removing every line that repeats, or nearly repeats, an earlier line of the corpus. No Python runs in tasks."""
+"""Removing every line that repeats, or nearly repeats, an earlier line of the corpus."""
 
 from __future__ import annotations
 
@@ -13,13 +13,16 @@ from txnrisk.session import stored
 _DOCUMENT_KEY = ["doc_id", "text_hash"]
 
 
-def remove_repeated_lines(documents: DataFrame, min_percent: int = 80, counters: int = RARITY_COUNTERS) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, min_percent: int = 80, counters: int = RARITY_COUNTERS, packed: bool = False
+) -> DataFrame:
     """Take the later matches out of each ``text``; add their numbers, from 0, as ``removed_lines``.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by position. A line goes if its set of
     words (see ``similar_lines.words_of``) has a Jaccard similarity of at least ``min_percent`` percent
     with any earlier line's, in any document and whether or not that line stays. The result is exact for
     any power of two of ``counters``; more of them order a larger vocabulary better, which saves candidates.
+    No Python runs in tasks, unless ``packed`` chooses the cheaper filter step of ``packed_postings``.
 
     Lines without words always stay. A null text stays null and, like an empty one, has no lines. Texts
     and lines of any length are compared whole. Null ids come last, and texts that share an id are ordered
@@ -33,7 +36,7 @@ def remove_repeated_lines(documents: DataFrame, min_percent: int = 80, counters:
     texts = keyed.drop("document")
 
     copies = Lookup(_verbatim_copies(texts), _DOCUMENT_KEY, any_repeated=F.bool_or("is_repeated"))
-    matches = later_matches(_first_occurrences(texts, copies), min_percent, counters)
+    matches = later_matches(_first_occurrences(texts, copies), min_percent, counters, packed)
     matches = matches.select("place.*").select(*_DOCUMENT_KEY, F.array("line_no").alias("removed"))
 
     found = copies.table.drop("is_repeated").unionByName(matches).groupBy(*_DOCUMENT_KEY)

@@ -1,4 +1,4 @@
-"""An exact set-similarity join of lines with earlier lines, in Spark SQL expressions only.
+"""An exact set-similarity join of lines with earlier lines, in Spark SQL expressions.
 
 This is PPJoin (Xiao et al., 2008). A line's distinct words are ordered by rarity, and two lines can
 reach a Jaccard threshold only if
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm import packed_postings
 from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.reshape import computed_once
 from txnrisk.session import stored
@@ -37,7 +38,7 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.when(has_other_gaps, F.split(line, "[ \t\r]")).otherwise(F.split(line, " ")), "")
 
 
-def later_matches(lines: DataFrame, min_percent: int, counters: int = RARITY_COUNTERS) -> DataFrame:
+def later_matches(lines: DataFrame, min_percent: int, counters: int, packed: bool) -> DataFrame:
     """The ``place`` of each ``line`` whose words have a Jaccard similarity of ``min_percent`` with an earlier one's.
 
     ``lines`` must be distinct, hold words, and have distinct sortable places. One match settles a line,
@@ -45,9 +46,8 @@ def later_matches(lines: DataFrame, min_percent: int, counters: int = RARITY_COU
     one of its prefix words, and only the lines that remain search the others, up to their first match.
     """
     keyed = lines.withColumn("key", F.xxhash64("line"))
-    may_match = _may_match(min_percent)
-    every = _prefix_postings(keyed, min_percent, counters)
-    shared = stored(_having(every, every, may_match & (F.col("a.key") != F.col("b.key"))), "line-postings")
+    find_candidates = packed_postings.candidate_postings if packed else _candidate_postings
+    shared = stored(find_candidates(keyed, min_percent, counters), "line-postings")
 
     # From here on, only the few lines take part that have a candidate. They are numbered in corpus order.
     suspects = stored(Lookup(shared.select("key", "size").distinct(), ["key"]).join(keyed, "inner"), "suspect-lines")
@@ -62,7 +62,7 @@ def later_matches(lines: DataFrame, min_percent: int, counters: int = RARITY_COU
     pairs = pairs.join(suspects.withColumnRenamed("number", "leader").alias("b"), "leader")
     tried = stored(pairs.select("number", "leader", _similar(min_percent).alias("matched")), "tried-lines")
 
-    untried = may_match & (F.col("a.leader") != F.col("b.number")) & (F.col("b.number") < F.col("a.number"))
+    untried = _may_match(min_percent) & F.expr("b.number < a.number AND b.number != a.leader")
     unsettled = Lookup(tried.where("NOT matched").drop("matched"), ["number"]).join(postings, "inner")
     probes = stored(_having(unsettled, postings, untried), "line-postings")
     earlier = postings.join(probes.select("word"), "word", "left_semi")
@@ -71,6 +71,12 @@ def later_matches(lines: DataFrame, min_percent: int, counters: int = RARITY_COU
     return suspects.join(matched, "number", "left_semi").select("place")
 
 
+def _candidate_postings(lines: DataFrame, min_percent: int, counters: int) -> DataFrame:
+    """The prefix postings that pass all filters together with some posting of another line."""
+    every = _prefix_postings(lines, min_percent, counters)
+    return _having(every, every, _may_match(min_percent) & (F.col("a.key") != F.col("b.key")))
+
+
 def _rarity_table(lines: DataFrame, counters: int) -> DataFrame:
     """One row: an array of ``counters`` bytes, each the logarithm of how often its words occur in all lines.
 
