@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.lookup import Lookup
 from txnrisk.session import stored
 
 
@@ -12,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links (``node``, ``other``) to each ``node``'s ``component``, the smallest node that it reaches.
 
     Nodes that are their component's smallest get no row. No step adds to the number of links, each is
-    a partial minimum and a join that Spark can split, and the links are written out after each pair of steps.
+    a partial minimum and a join that salts busy nodes, and the links are written out after each pair of steps.
     """
     downward = links.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
     edges = stored(downward.where("high != low").distinct(), "links")
@@ -29,12 +30,12 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's larger neighbours to its smallest one."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    return Lookup(smallest, ["low"]).join(edges).select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(edges.groupBy("high").agg(F.min("low").alias("smallest")), "high")
+    joined = Lookup(edges.groupBy("high").agg(F.min("low").alias("smallest")), ["high"]).join(edges)
     attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(attached.alias("high"), F.col("smallest").alias("low")).distinct()
 

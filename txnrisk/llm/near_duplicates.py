@@ -92,8 +92,8 @@ def _grouped_rows(documents: DataFrame, scheme: MinHashScheme, block_nodes: int)
     labelled = with_component(nodes.drop("signature"), _components(nodes, keyed, scheme, block_nodes))
     first_row = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", *_TEXT_KEY))
     groups = labelled.groupBy("component").agg(first_row.alias("keeper"), F.sum("n_rows").alias("n_rows"))
-    keepers = labelled.join(groups.where("n_rows > 1"), "component").select(*_TEXT_KEY, "keeper")
-    return Lookup(keepers, _TEXT_KEY).join(rows.drop("signature"))
+    keepers = Lookup(groups.where("n_rows > 1"), ["component"]).join(labelled, "inner")
+    return Lookup(keepers.select(*_TEXT_KEY, "keeper"), _TEXT_KEY).join(rows.drop("signature"))
 
 
 def _components(nodes: DataFrame, keyed: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataFrame:
@@ -103,15 +103,15 @@ def _components(nodes: DataFrame, keyed: DataFrame, scheme: MinHashScheme, block
     def links(to_compare: DataFrame) -> DataFrame:
         return _verified_links(to_compare, candidates, scheme, block_nodes)
 
-    is_leader = F.col("node") == F.col("leader")
     stars = members.select("leader", "node").distinct()
-    stars = stars.select("node", F.col("leader").alias("bucket"), F.col("node").alias("component"), is_leader.alias("probe"))
-    first = connected_components(links(stars.withColumn("band", F.lit(0))))
+    stars = stars.selectExpr("node", "leader AS bucket", "node AS component", "node = leader AS probe", "0 AS band")
+    first = connected_components(links(stars))
 
-    followers = with_component(members.where(~is_leader).drop("leader"), first)
+    followers = with_component(members.where("node != leader").drop("leader"), first)
     parts = followers.groupBy("bucket", "component").count().groupBy("bucket")
-    split = parts.agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("n_parts"))
-    unsettled = followers.join(split.where("n_parts > 1"), "bucket")
+    largest = F.max(F.struct("count", "component"))["component"]
+    split = parts.agg(largest.alias("largest"), F.count("*").alias("n_parts"))
+    unsettled = Lookup(split.where("n_parts > 1"), ["bucket"]).join(followers, "inner")
     unsettled = unsettled.withColumn("probe", F.col("component") != F.col("largest")).drop("largest", "n_parts")
     return connected_components(links(unsettled).union(first))
 
@@ -119,7 +119,7 @@ def _components(nodes: DataFrame, keyed: DataFrame, scheme: MinHashScheme, block
 def _shared_buckets(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """The members of every band bucket that holds several nodes, with the bucket's first node as ``leader``."""
     width = 2 * HASHES_PER_BAND
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(scheme.n_bands)]
+    keys = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(scheme.n_bands)]
     banded = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n_nodes"))
     return Lookup(buckets.where("n_nodes > 1"), ["bucket"], "n_nodes").join(banded, "inner").drop("n_nodes")
@@ -150,15 +150,15 @@ def _in_cells(members: DataFrame, block_nodes: int) -> DataFrame:
     """Hash a bucket's probes and its other members into blocks, and pair each block of probes with every block."""
 
     def n_blocks(chosen: Column) -> Column:
-        load = F.sum(F.when(chosen, 1 / block_nodes + F.col("n_bytes") / BLOCK_BYTES).otherwise(0).cast("decimal(20,9)"))
-        return F.least(F.ceil(load).cast("long"), F.count_if(chosen))
+        n_nodes, n_bytes = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")).otherwise(0))
+        return F.least(F.ceil(n_nodes / block_nodes + n_bytes / BLOCK_BYTES), n_nodes)
 
     probe, probing, passive = F.col("probe"), F.col("probing"), F.col("passive")
     blocks = members.groupBy("bucket").agg(n_blocks(probe).alias("probing"), n_blocks(~probe).alias("passive"))
     draw = F.xxhash64("node")
     block = F.when(probe, F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, passive))
     opposite = F.explode(F.sequence(F.lit(0), probing + F.when(probe, passive).otherwise(0) - 1))
-    paired = members.join(blocks, "bucket").withColumn("block", block).withColumn("opposite", opposite)
+    paired = Lookup(blocks, ["bucket"]).join(members).withColumn("block", block).withColumn("opposite", opposite)
     cell = F.least("block", "opposite").alias("left_block"), F.greatest("block", "opposite").alias("right_block")
     return paired.select("bucket", *cell, "block", "band", "node", "component")
 
