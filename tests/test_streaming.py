@@ -207,6 +207,19 @@ def test_a_trackers_batch_touches_only_its_own_keys(spark, places, tmp_path):
     assert rows_of(rates.read_merchant_rates(spark, places.output)) == [("Test Mart", 500, 2, 0.4, 10_000)]
 
 
+def test_merchant_rates_take_back_replaced_rows_without_python_for_each_key(spark, places, tmp_path):
+    store = add_file(tmp_path / "store", [prediction("t", merchant="Stored", prediction=1)], PREDICTION)
+    for numbers, winner in [((3, 5), 5), ((4, 5), 5), ((9, 2, 7), 9)]:
+        for n in numbers:
+            write = prediction("t", write_seq=n, merchant=f"Shop {n}", amt=float(n), prediction=1)
+            add_file(places.source, [write], PREDICTION_WRITE)
+        job = rates.track_merchant_rates(spark, *places, start_from=store, state_partitions=2)
+        job.awaitTermination()
+        expected = [(f"Shop {winner}", 1, 1, 100.0, 100 * winner)]
+        assert rows_of(rates.read_merchant_rates(spark, places.output)) == expected
+        assert [state.operatorName for state in job.lastProgress.stateOperators] == ["stateStoreSave"]
+
+
 def test_a_small_state_gets_few_partitions_however_large_the_cluster(spark, places):
     session = spark.newSession()
     session.conf.set(SHUFFLE_PARTITIONS_SETTING, "4000")

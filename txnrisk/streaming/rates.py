@@ -1,28 +1,27 @@
 """Fraud rates that follow a stream of prediction writes, also when a write replaces an earlier one.
 
 A streaming aggregate can only add. Here a rewrite must also take back what the old row contributed,
-possibly in another group. So Spark's state store holds the few needed columns of every key's winning
-row, and emits the old and the new row whenever that changes. A batch touches only its own keys there,
-and adds the differences to the table ``totals`` in the job's folder.
+possibly in another group. So an aggregate collects the few needed columns of each key's versions, marked
+with the batch that brought them, which tells the winning row both before and after a batch. A batch
+touches only its own keys in Spark's state store, and adds the differences to the table ``totals`` in the
+job's folder. Nothing calls Python once per key, which would cost far more than all the other work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from txnrisk.functions.times import hour_start, instant
 from txnrisk.functions.values import finite
 from txnrisk.functions.verdicts import fraud_rate, is_flagged
 from txnrisk.operators.keyed import MergeRule
 from txnrisk.operators.writes import has_key
-from txnrisk.schemas import BIGINT, EVENT_TIME, PREDICTION, PREDICTION_KEY, PREDICTION_WRITE, struct_of
+from txnrisk.schemas import BIGINT, EVENT_TIME, PREDICTION_KEY, PREDICTION_WRITE, struct_of
 from txnrisk.sources.stores import read_predictions
 from txnrisk.sources.tables import Table
 from txnrisk.sources.topics import stream_parquet
@@ -86,42 +85,42 @@ def _signed_changes(
     The predictions at ``start_from`` are copied on the first run, and enter as older than any write.
     """
     spark = stateful_session(spark, state_partitions or spark.sparkContext.defaultParallelism, on_disk=True)
-    needed = StructType([PREDICTION[name] for name in ("model", "prediction", *columns)])
+    needed = ["prediction", *columns]
+    # In a stream this is the batch's recorded start. Negated, it lets the first of two equal versions win.
+    this_batch = -F.unix_micros(F.current_timestamp())
 
     def versions(rows: DataFrame, write_seq: Column, is_write: bool) -> DataFrame:
-        row = F.to_json(F.struct(*needed.names))
-        return rows.select(*PREDICTION_KEY, F.lit(is_write).alias("is_write"), write_seq.alias("seq"), row.alias("row"))
+        order = [F.lit(is_write).alias("is_write"), write_seq.cast(BIGINT).alias("seq"), this_batch.alias("batch")]
+        return rows.select(*PREDICTION_KEY, F.struct(*order, *needed).alias("version"))
 
-    stream = versions(stream_parquet(spark, writes, PREDICTION_WRITE).where(has_key()), F.col("write_seq"), True)
+    written = stream_parquet(spark, writes, PREDICTION_WRITE).where(has_key())
+    stream = versions(_thinned_out(written.select(*PREDICTION_KEY, "write_seq", *needed)), F.col("write_seq"), True)
     if start_from:
         opening = Table(spark, f"{folder}/opening")
         if not opening.exists():
-            opening.replace(read_predictions(spark, start_from).select("transaction_id", *needed.names))
+            opening.replace(read_predictions(spark, start_from).select(*PREDICTION_KEY, *needed))
         first_rows = stream_parquet(spark, opening.folders()[0], opening.read().schema)
         stream = stream.union(versions(first_rows, F.lit(0), False))
 
-    thin_out, swap_winner = _state_functions(list(PREDICTION_KEY))
-    by_key = stream.mapInPandas(thin_out, stream.schema).groupBy(*PREDICTION_KEY)
-    output, state = "sign int, row string", "is_write boolean, seq bigint, row string"
-    swaps = by_key.applyInPandasWithState(swap_winner, output, state, "update", GroupStateTimeout.NoTimeout)
-    return swaps.select("sign", F.from_json("row", needed).alias("row")).select("sign", "row.*")
+    touched = stream.groupBy(*PREDICTION_KEY).agg(F.collect_set("version").alias("versions"))
+    earlier = F.filter("versions", lambda version: version["batch"] != this_batch)
+    winners = touched.select("model", F.array_max("versions").alias("new"), F.array_max(earlier).alias("old"))
+    swaps = winners.where(F.col("new.batch") == this_batch)
+    signed = swaps.selectExpr("model", "stack(2, 1, new, -1, old) AS (sign, version)").where("version IS NOT NULL")
+    return signed.select("sign", "model", *(f"version.{name}" for name in needed))
 
 
-def _state_functions(keys: list[str]) -> tuple[Callable, Callable]:
-    """As closures they travel with the tasks, so executors need not have this package installed."""
+def _thinned_out(writes: DataFrame) -> DataFrame:
+    """Each key's last write in every Arrow batch, so that a much rewritten key adds few versions to the state."""
+    keys = list(PREDICTION_KEY)
 
-    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Before the shuffle, so that a much rewritten key sends few rows to its task."""
-        return (batch.sort_values(["is_write", "seq"]).drop_duplicates(keys, keep="last") for batch in batches)
+    # As a closure it travels with the tasks, so executors need not have this package installed.
+    def keep_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_order = batch.select([*keys, "write_seq"]).to_pandas().sort_values("write_seq")
+            yield batch.take(in_order.drop_duplicates(keys, keep="last").index.to_numpy())
 
-    def swap_winner(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = max(tuple(row[len(keys) :]) for batch in batches for row in batch.to_numpy().tolist())
-        old = state.getOption
-        if old is None or tuple(old[:2]) < new[:2]:
-            state.update(new)
-            yield pd.DataFrame({"sign": [1, -1], "row": [new[2], old[2]]} if old else {"sign": [1], "row": [new[2]]})
-
-    return thin_out, swap_winner
+    return writes.mapInArrow(keep_last, writes.schema)
 
 
 def _add_to_totals(
