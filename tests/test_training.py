@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 
 from tests.comparing import assert_same_rows, fetch, rows_of, values_of
 from tests.samples import MODELS, add_file, frame, learnable_tables, message, transaction, write_tables
+from txnrisk.models import training_data
 from txnrisk.models.catalog import load_models, save_model
 from txnrisk.models.fitted import ALL_MODELS, feature_assembler, fit_model
 from txnrisk.models.scoring import score_models
@@ -86,6 +87,28 @@ def test_the_same_rows_give_the_same_trees_in_one_file_and_in_eight(spark, small
     assert_same_rows(*scores)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.retrain_and_promote,
+    ],
+)
+def test_more_training_rows_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch, query):
+    rows = [transaction(row_no=n, trans_num=f"t{n}", amt=float(n), is_fraud=n % 2) for n in range(900)]
+    data_dir, task_rows = write_tables(tmp_path, {"txn_train": rows, "saved_models": MODELS}), []
+
+    def measure_and_stop(name, train, *_, **__):
+        if name != "LR":
+            task_rows.extend(np.bincount(values_of(train.selectExpr("spark_partition_id() AS task"), "task")))
+        raise InterruptedError("stop made up for the test")
+
+    monkeypatch.setattr(training_data, "ROWS_PER_FIT_PARTITION", 40)
+    monkeypatch.setattr(training_data, "fit_model", measure_and_stop)
+    with pytest.raises(InterruptedError):
+        query(spark, data_dir)
+    assert sum(task_rows) > 400 and max(task_rows) <= 80
+
+
 def test_the_regression_that_is_explained_is_the_one_that_is_served(spark, trained, medium_dir):
     (served,) = load_models(spark, trained, ["LR"])
     explained = values_of(queries.logistic_coefficients(spark, medium_dir).orderBy("position"), "coefficient")

@@ -131,7 +131,7 @@ _MEANINGS = {
     "models": "a folder of trained models, or a table of exported ones",
     "names": "the models to use",
     "outbox": "the table of notifications to send",
-    "partitions": "how many tasks fit a tree model; like the seed, this decides what it samples",
+    "partitions": "how many tasks fit a tree model, by default set by its rows; like the seed, decides what it samples",
     "predictions": "the prediction store: a path, or cassandra://keyspace/table",
     "quarantine": "the table for rows that are set aside",
     "recording": "a Parquet file or folder of messages",

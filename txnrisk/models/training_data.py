@@ -26,8 +26,9 @@ from txnrisk.session import checkpointed, run_together, stored
 
 TRAIN, HOLDOUT = SIDES = "train", "holdout"
 CLASSES = (0, 1)
-# Raise this with the data, to about one partition per million training rows.
-FIT_PARTITIONS = 4
+# MLlib caches a few hundred bytes per row, so a task that fits trees reads about 100 MB at most.
+ROWS_PER_FIT_PARTITION = 250_000
+MIN_FIT_PARTITIONS = 4
 
 
 def split_train_test(df: DataFrame, train: float = 0.8, seed: int = 42, key: str | None = None) -> DataFrame:
@@ -81,6 +82,10 @@ class ClassSizes:
         class_rows = F.when(F.col(LABEL) == 1, self.train[1]).otherwise(self.train[0])
         return sum(self.train.values()) / (2.0 * class_rows)
 
+    def fit_partitions(self) -> int:
+        """How many tasks share the training rows, so that a task's part stays bounded as they grow."""
+        return max(MIN_FIT_PARTITIONS, math.ceil(sum(self.train.values()) / ROWS_PER_FIT_PARTITION))
+
 
 def class_weights(split: DataFrame) -> DataFrame:
     """One row per class: ``train_rows``, ``holdout_rows`` and ``class_weight``. Fails like ``ClassSizes.of``."""
@@ -129,14 +134,16 @@ class TrainingSet:
     def holdout(self) -> DataFrame:
         return self.rows.where(~is_training_row())
 
-    def fit(self, name: str, partitions: int = FIT_PARTITIONS, **settings: Any) -> Model:
+    def fit(self, name: str, partitions: int | None = None, **settings: Any) -> Model:
         """Fit a model that depends on the rows, the seed and ``partitions``, but not on files or cores.
 
         MLlib samples within each partition. So its rows are dealt out by a hash of their id, or of
-        their fields where they have none, and put in a fixed order.
+        their fields where they have none, and put in a fixed order. Unless it is given, the number of
+        partitions follows from the number of training rows.
         """
         rows = self.train
         if name in ESTIMATORS:
+            partitions = self.sizes.fit_partitions() if partitions is None else partitions
             order = [*row_id(rows), LABEL, *FEATURES]
             rows = rows.repartition(partitions, *(row_id(rows) or FIELD_FEATURES)).sortWithinPartitions(order)
         return fit_model(name, rows, self.means, **settings)

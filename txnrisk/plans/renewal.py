@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txnrisk.models.catalog import load_models, save_model
 from txnrisk.models.fitted import ALL_MODELS
 from txnrisk.models.scoring import holdout_rows, score_models
-from txnrisk.models.training_data import FIT_PARTITIONS, HOLDOUT, TRAIN, TrainingSet, is_training_row, split_usable
+from txnrisk.models.training_data import HOLDOUT, TRAIN, TrainingSet, is_training_row, split_usable
 from txnrisk.operators.cleaning import is_trainable
 from txnrisk.operators.evaluation import auc_roc
 from txnrisk.operators.keyed import latest_per_key
@@ -32,7 +32,7 @@ def tune_forest_depth(
     folder: str,
     depths: Sequence[int] = (3, 5, 8),
     folds: int = 3,
-    partitions: int = FIT_PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Choose the forest's depth by cross-validation, then refit it on all training rows and save it as ``RF``.
 
@@ -74,7 +74,7 @@ def tune_forest_depth(
 
 
 def retrain_and_promote(
-    spark: SparkSession, sources: Sequence[str], recording: str, table: str, partitions: int = FIT_PARTITIONS
+    spark: SparkSession, sources: Sequence[str], recording: str, table: str, partitions: int | None = None
 ) -> DataFrame:
     """Retrain all models, and replace each one in a table of exported models only if its successor does better.
 

@@ -18,7 +18,7 @@ from txnrisk.models.catalog import load_models, save_model
 from txnrisk.models.export import as_saved_model
 from txnrisk.models.fitted import ALL_MODELS, Model, check_model_names
 from txnrisk.models.scoring import holdout_rows, score_models
-from txnrisk.models.training_data import FIT_PARTITIONS, TrainingSet, is_training_row, split_usable, unusable_rows
+from txnrisk.models.training_data import TrainingSet, is_training_row, split_usable, unusable_rows
 from txnrisk.operators.cleaning import is_servable, is_trainable
 from txnrisk.operators.evaluation import auc_roc, classification_metrics
 from txnrisk.operators.keyed import latest_per_key, row_id
@@ -48,16 +48,14 @@ def prepare_training_set(spark: SparkSession, source: str, folder: str, train: f
     return replace(data, rows=written.read())
 
 
-def train_model(
-    spark: SparkSession, source: str, folder: str, name: str, partitions: int = FIT_PARTITIONS
-) -> DataFrame:
+def train_model(spark: SparkSession, source: str, folder: str, name: str, partitions: int | None = None) -> DataFrame:
     """Fit and save one model, and return its scores of the held-out rows."""
     check_model_names([name])
     return _fit_save_and_test(spark, prepare_training_set(spark, source, folder), folder, name, partitions)
 
 
 def train_and_compare(
-    spark: SparkSession, source: str, folder: str, names: Sequence[str] = ALL_MODELS, partitions: int = FIT_PARTITIONS
+    spark: SparkSession, source: str, folder: str, names: Sequence[str] = ALL_MODELS, partitions: int | None = None
 ) -> DataFrame:
     """Fit and save the named models side by side, and write and return their hold-out metrics.
 
@@ -87,7 +85,7 @@ def export_models(spark: SparkSession, folder: str, table: str, names: Sequence[
     return write_model_table(spark, load_models(spark, folder, names), table)
 
 
-def train_and_export(spark: SparkSession, source: str, table: str, partitions: int = FIT_PARTITIONS) -> DataFrame:
+def train_and_export(spark: SparkSession, source: str, table: str, partitions: int | None = None) -> DataFrame:
     """Fit all models as ``train_and_compare`` does, and replace a table with them as ``export_models`` does.
 
     Returns that table with each model's ``fitted_mean_probability`` on the held-out rows that have a
@@ -108,7 +106,7 @@ def write_model_table(spark: SparkSession, models: Sequence[Model], table: str)
 
 
 def evaluate_on_later(
-    spark: SparkSession, history: str, later: str, names: Sequence[str] = ALL_MODELS, partitions: int = FIT_PARTITIONS
+    spark: SparkSession, history: str, later: str, names: Sequence[str] = ALL_MODELS, partitions: int | None = None
 ) -> DataFrame:
     """Fit the named models on the whole history and judge them on a later file, as they would fare in service."""
     check_model_names(names)
@@ -128,7 +126,7 @@ def evaluate_on_later(
 
 
 def train_then_serve(
-    spark: SparkSession, history: str, later: str, folder: str, name: str = "RF", partitions: int = FIT_PARTITIONS
+    spark: SparkSession, history: str, later: str, folder: str, name: str = "RF", partitions: int | None = None
 ) -> DataFrame:
     """The whole flow: train and save a model, publish a later file, and score that stream with the saved model.
 
