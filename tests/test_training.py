@@ -97,6 +97,7 @@ def test_the_same_rows_give_the_same_trees_in_one_file_and_in_eight(spark, small
         queries.train_gbt,
         queries.train_and_serve,
         queries.cross_validate_depth,
+        queries.train_random_forest,
     ],
 )
 def test_more_training_rows_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch, query):
