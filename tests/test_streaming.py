@@ -220,6 +220,19 @@ def test_merchant_rates_take_back_replaced_rows_without_python_for_each_key(spar
         assert [state.operatorName for state in job.lastProgress.stateOperators] == ["stateStoreSave"]
 
 
+def test_hourly_counts_follow_a_much_rewritten_key_without_python_for_each_key(spark, places):
+    # The numbers are too large for a float to tell apart.
+    for first, time in [(2**60, "2024-01-01 10:30:00"), (2**60 + 3000, "2024-01-01 11:30:00")]:
+        changes = [{"write_seq": first + n, "prediction": int(n == 2999)} for n in reversed(range(3000))]
+        add_file(places.source, [prediction(trans_date_trans_time=time, **row) for row in changes], PREDICTION_WRITE)
+        job = rates.track_hourly_counts(spark, *places, state_partitions=2)
+        job.awaitTermination()
+    hours = rates.read_hourly_counts(spark, places.output)
+    assert rows_of(hours.selectExpr("hour(hour_start)", "total_count", "fraud_count")) == [(11, 1, 1)]
+    (state,) = job.lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal) == ("stateStoreSave", 1)
+
+
 def test_a_small_state_gets_few_partitions_however_large_the_cluster(spark, places):
     session = spark.newSession()
     session.conf.set(SHUFFLE_PARTITIONS_SETTING, "4000")
