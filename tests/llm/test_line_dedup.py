@@ -87,6 +87,15 @@ def test_the_query_equals_brute_force_on_the_sample(spark, tiny_dir):
     assert_same_rows(rows_of(result.select("doc_id", "text", "removed_lines")), compare_with_all_earlier(docs, 80))
 
 
+def test_the_query_runs_no_python_in_tasks(spark, tmp_path, monkeypatch):
+    plans = []
+    documents(spark, ["a b c d e", "a b c d\nown"]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(similar_lines, "stored", lambda df, label: plans.append(plan_of(df)) or stored(df, label))
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+    assert sorted(rows_of(result.select("doc_id", "text"))) == [(0, "a b c d e"), (1, "own")]
+    assert plans and not re.search("Python|Pandas|Arrow", "".join([*plans, plan_of(result)]))
+
+
 def test_by_default_no_python_runs_and_the_result_is_the_same(spark, medium_dir, monkeypatch):
     plans, docs = [], queries.read_table(spark, medium_dir, "documents")
     packed = remove_repeated_lines(docs, packed=True)

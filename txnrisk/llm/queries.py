@@ -78,7 +78,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose words are 80% those of an earlier line, and which lines went."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cleaned = remove_repeated_lines(documents, min_percent=80, packed=True)
+    cleaned = remove_repeated_lines(documents, min_percent=80)
     return cleaned.select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
 
 
