@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.comparing import assert_matches_sql, rows_of, values_of
 from tests.samples import add_file, message, odd_tables, prediction, transaction
@@ -17,7 +17,7 @@ from txnrisk.models.fitted import ALL_MODELS
 from txnrisk.plans.store import apply_writes
 from txnrisk.queries import streams
 from txnrisk.schemas import ALERT, MESSAGE, PREDICTION, PREDICTION_WRITE, SCORE, STANDARD_TABLES
-from txnrisk.session import SHUFFLE_PARTITIONS_SETTING
+from txnrisk.session import SHUFFLE_PARTITIONS_SETTING, private_session
 from txnrisk.sources.datasets import read_dataset, standard_path
 from txnrisk.sources.tables import Table
 from txnrisk.sources.topics import FolderTopic
@@ -243,6 +243,16 @@ def test_a_small_state_gets_few_partitions_however_large_the_cluster(spark, plac
     assert session.conf.get(SHUFFLE_PARTITIONS_SETTING) == "4000"
 
 
+def test_a_private_session_inherits_all_but_start_up_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.txnrisk.own", "kept")
+    # This is what a second builder does to a session that is running already.
+    session._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "7g")
+    assert private_session(session, {}).conf.get("spark.txnrisk.own") == "kept"
+    with pytest.raises(AnalysisException, match="CANNOT_MODIFY"):
+        private_session(session, {"spark.driver.memory": "8g"})
+
+
 def test_an_unknown_model_stops_the_job_before_it_writes(spark, models_path, places, tmp_path):
     with pytest.raises(ValueError, match="Unknown models"):
         score_topic(spark, places.topic, models_path, ScoringOutputs.under(places.output), places.checkpoint, ["SVM"])

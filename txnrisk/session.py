@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -92,7 +93,12 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     inherited = session.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            try:
+                session.conf.set(name, value)
+            except AnalysisException:
+                # A builder that found a running session leaves its start-up settings there, without effect.
+                if name in settings or session.conf.isModifiable(name):
+                    raise
     return session
 
 
